@@ -26,7 +26,7 @@ def changes_between_fulls(store: ObjectStore) -> DataFrame:
     fulls = snapshots.last_period(store.listing(_ENTITY_PREFIXES)).where(F.col("kind") == "FULL")
     is_newest = F.col("is_newest")
     pairs = (
-        records.validate(store.fetch(fulls))
+        records.validate(store.fetch(fulls, _ENTITY_PREFIXES))
         .groupBy("directory", records.record_id().alias("record_id"))
         .agg(
             F.max_by("record", F.when(~is_newest, F.col("pos"))).alias("older"),
@@ -52,7 +52,7 @@ def _differing_members(older: str, newer: str) -> Column:
 
 def replay_check(store: ObjectStore) -> DataFrame:
     """Per directory, whether the previous FULL plus the change files since give the newest FULL, as the loads assume."""
-    files = store.fetch(snapshots.last_period(store.listing(_ENTITY_PREFIXES)))
+    files = store.read_chosen(snapshots.last_period, _ENTITY_PREFIXES)
     order = F.struct("file_date", snapshots.kind_rank(), "pos")
     # Rows without an id count for nothing, but keep a directory without records in the result.
     counts = F.isnotnull("record_id")
@@ -81,7 +81,7 @@ def replay_check(store: ObjectStore) -> DataFrame:
 
 def acreage_check(store: ObjectStore) -> DataFrame:
     """Each farm of the newest FULLs against the sum of its fields, and the farms that only fields know of."""
-    files = store.fetch(snapshots.newest_fulls(store.listing(["farm/", "field/"])))
+    files = store.read_chosen(snapshots.newest_fulls, ["farm/", "field/"])
     versions = records.records(files).select(
         keys.first_segment("object_key").alias("folder"),
         *records.project("record", ["Id", "FarmId"]),

@@ -21,9 +21,10 @@ def farm_access(store: ObjectStore) -> DataFrame:
 
     Farms are counted per account before they meet users, so an account's users and farms are never paired up.
     """
-    files = store.fetch(snapshots.newest_fulls(store.listing(["user/", "farm/"])))
-    users, farms = (records.records(files.where(F.col("object_key").startswith(one))) for one in ("user/", "farm/"))
-    versions = farms.select(_key("record", "Id").alias("id"), _key("record", "AccountId").alias("account"), "object_key", "pos")
+    users, farms = (records.records(store.read_chosen(snapshots.newest_fulls, [one])) for one in ("user/", "farm/"))
+    versions = farms.select(
+        _key("record", "Id").alias("id"), _key("record", "AccountId").alias("account"), "object_key", "pos"
+    )
     per_account = (
         keep_last(versions.where(F.isnotnull("id")), ["id"], ["object_key", "pos"])
         .groupBy("account")
@@ -46,9 +47,8 @@ def organization_groups(store: ObjectStore) -> DataFrame:
     """Each user's group: all users that a chain of shared organizations links to it, named after the least of them."""
     links = _links(store, "Eid")
     user_node = F.concat(F.lit(_USER), "user_eid")
-    labels = graphs.components(
-        links.where(F.isnotnull("other")).select(user_node.alias("a"), F.concat(F.lit(_ORGANIZATION), "other").alias("b"))
-    ).rows
+    memberships = links.where(F.isnotnull("other"))
+    labels = graphs.components(memberships.select(user_node, F.concat(F.lit(_ORGANIZATION), "other")).toDF("a", "b"))
     is_user = F.col("node").startswith(_USER)
     groups = labels.groupBy("component").agg(
         F.min(F.when(is_user, F.substr("node", F.lit(len(_USER) + 1)))).alias("group_id"),

@@ -18,8 +18,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "max
 _MARK = "\x00number:"
 _ESCAPED_MARK = r"\u0000number:"
 _MARK_IN_REGEX = "\\" + _ESCAPED_MARK
-_END = "\x00end"
-_ESCAPED_END = r'"\u0000end"'
+_END_NAME = "granary:end-of-text"
+_END = f'{{"{_END_NAME}":{{}}}}'
 
 # A quick test for negative zeros, trailing zeros, exponents and very long numbers. It may also fire inside strings.
 _FRAGILE_NUMBER = r"[:,\[]\s*+(?=[-\d])(?:-0(?!\.)|-?+(?:\d{19}|\d++(?:[eE]|\.(?:\d{19}|\d++(?:[eE]|(?<=0))))))"
@@ -44,7 +44,7 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_value(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
     """Add `text` parsed as a VARIANT; null unless it is exactly one JSON value."""
-    parsed = _with_terminated(rows, text, name, _ESCAPED_END, "variant")
+    parsed = _with_terminated(rows, text, name, _END, "variant")
     return parsed.withColumn(name, _if_complete(name, F.get(name, 1)))
 
 
@@ -53,7 +53,7 @@ def with_elements(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
 
     The size limit of a VARIANT applies to each element and not to the whole text.
     """
-    parsed = _with_terminated(rows, text, name, f"[{_ESCAPED_END}]", "array<variant>")
+    parsed = _with_terminated(rows, text, name, f"[{_END}]", "array<variant>")
     return parsed.withColumn(name, _if_complete(name, F.get(F.get(name, 1), 0)))
 
 
@@ -67,7 +67,8 @@ def _with_terminated(rows: DataFrame, text: Column | str, name: str, end: str, d
 
 
 def _if_complete(pair: str, end: Column) -> Column:
-    return F.when((F.array_size(pair) == 2) & (end.try_cast("string") == _END), F.get(pair, 0))
+    is_end = F.try_variant_get(end, f'$["{_END_NAME}"]', "struct<>").isNotNull()
+    return F.when((F.array_size(pair) == 2) & is_end, F.get(pair, 0))
 
 
 def member(value: Column | str, *steps: str | int) -> Column:

@@ -18,13 +18,13 @@ from granary.sources.stores import ObjectStore
 from granary.tasks import together
 from granary.warehouse import Warehouse
 
-COMPACTION_CHUNK_LIMIT = 1_500_000_000
-_REPORT_COLUMNS = "n_files bigint, n_skipped bigint, table_name string, table_status string, n_rows bigint"
+CHUNK_LIMIT = 1_500_000_000
+_REPORT_COLUMNS = "n_files bigint, n_skipped bigint, table_name string, table_status string"
 
 
 def chunk_index(warehouse: Warehouse) -> Table:
-    """What went into each chunk, and the lines and distinct ids that were read back from it."""
-    schema = "folder string, chunk bigint, n_files bigint, total_bytes bigint, n_lines bigint, n_ids bigint"
+    """The files and bytes that went into each chunk."""
+    schema = "folder string, chunk bigint, n_files bigint, total_bytes bigint, n_skipped bigint"
     return warehouse.table("compacted_chunks", schema, "folder")
 
 
@@ -39,7 +39,7 @@ def compact_folders(
     statements: DataFrame,
     run_time: datetime,
     folders: Sequence[str] | None = None,
-    chunk_limit: int = COMPACTION_CHUNK_LIMIT,
+    chunk_limit: int = CHUNK_LIMIT,
     database: str | None = None,
 ) -> Run:
     """Replace the compacted files of some or all folders and re-create their catalog tables in `database`.
@@ -51,45 +51,57 @@ def compact_folders(
     stored = figures_by_folder(in_folders(statements, folders))
 
     def compact(some: list[str]) -> Figures:
-        listed = store.list_documents(warehouse.layout, some).drop("last_modified")
-        with cached(documents.classify(store.fetch(plan_greedy(listed, chunk_limit)))) as files:
-            staged_lines = compacted.stage(files)
+        planned = plan_greedy(store.list_documents(warehouse.layout, some).drop("last_modified"), chunk_limit)
+        with cached(documents.classify(store.fetch(planned, warehouse.layout.prefixes_of(some)))) as files:
             gave_no_line = ~F.col("is_object")
-            totals = files.groupBy("folder").agg(
-                F.count("*").alias("n_files"), F.count_if(gave_no_line).alias("n_skipped")
+            chunks = files.groupBy("folder", "chunk").agg(
+                F.count("*").alias("n_files"),
+                F.sum("size").alias("total_bytes"),
+                F.count_if(gave_no_line).alias("n_skipped"),
             )
-            staged_index, staged_skipped, counts = together(
+            staged_index = index.stage(chunks)
+            staged_lines, staged_skipped = together(
                 warehouse.spark,
-                lambda: index.stage(_describe_chunks(files, compacted.read_staged(staged_lines))),
-                lambda: skipped.stage(files.where(gave_no_line).withColumnRenamed("fault", "reason")),
-                lambda: figures_by_folder(totals),
+                partial(compacted.stage, files),
+                partial(skipped.stage, files.where(gave_no_line).withColumnRenamed("fault", "reason")),
             )
         compacted.publish(staged_lines, some)
         index.publish(staged_index, some)
         skipped.publish(staged_skipped, some)
-        tables = together(warehouse.spark, *[partial(declare, folder) for folder in some])
+        totals = index.read().groupBy("folder").agg(*[F.sum(name).alias(name) for name in ("n_files", "n_skipped")])
+        counts, *tables = together(
+            warehouse.spark, partial(figures_by_folder, totals), *[partial(declare, folder) for folder in some]
+        )
         nothing = {"n_files": 0, "n_skipped": 0}
         return {folder: counts.get(folder, nothing) | table for folder, table in zip(some, tables)}
 
     def declare(folder: str) -> dict[str, Any]:
         statement = stored.get(folder, {}).get("statement")
-        status = catalog.recreate_table(warehouse.spark, folder, statement, str(compacted.root), database)
-        n_rows = warehouse.spark.table(catalog.qualified_name(folder, database)).count() if status == "ok" else None
-        return {
-            "table_name": catalog.table_name(folder),
-            "table_status": status,
-            "n_rows": n_rows,
-            "status": "failed" if status == "failed" else "ok",
-        }
+        outcome = catalog.recreate_table(warehouse.spark, folder, statement, str(compacted.root), database)
+        status = "failed" if outcome == "failed" else "ok"
+        return {"table_name": catalog.table_name(folder), "table_status": outcome, "status": status}
 
     if folders is None:
         folders = [*store.folders(warehouse.layout), *index.partitions()]
     return finish(warehouse, "compact_folders", run_time, run_folders(folders, compact), _REPORT_COLUMNS)
 
 
-def _describe_chunks(files: DataFrame, lines: DataFrame) -> DataFrame:
-    planned = files.groupBy("folder", "chunk").agg(F.count("*").alias("n_files"), F.sum("size").alias("total_bytes"))
-    return planned.join(count_lines(lines, "chunk"), ["folder", "chunk"], "left").fillna(0)
+def read_back_chunks(warehouse: Warehouse) -> DataFrame:
+    """What went into each chunk, beside the lines and distinct ids that its files really hold."""
+    index = chunk_index(warehouse)
+    written = count_lines(warehouse.compacted.read(index.partitions()), "chunk")
+    return index.read().drop("n_skipped").join(written, ["folder", "chunk"], "left").fillna(0)
+
+
+def read_back_tables(run: Run, database: str | None = None) -> DataFrame:
+    """The `status` of each catalog table after a run, and `n_rows` as read through those that were re-created."""
+    spark = run.report.sparkSession
+    tables = run.report.select("folder", "table_name", F.coalesce("table_status", "status").alias("status"))
+    rows = tables.select("folder").where(F.lit(False))
+    for folder in figures_by_folder(tables.where(F.col("status") == "ok")):
+        rows = rows.union(spark.table(catalog.qualified_name(folder, database)).select(F.lit(folder)))
+    n_rows = F.when(F.col("status") == "ok", F.zeroifnull("count"))
+    return tables.join(rows.groupBy("folder").count(), "folder", "left").select(*tables.columns, n_rows.alias("n_rows"))
 
 
 def count_lines(lines: DataFrame, part: str) -> DataFrame:

@@ -42,13 +42,9 @@ def insert_missing(
     store: ObjectStore, warehouse: Warehouse, run_time: datetime, folders: Sequence[str] | None = None
 ) -> Merge:
     """Add the new documents of the folders that are not audited. Stored rows never change."""
-    plain = store.scan(
-        lambda objects: in_folders(warehouse.layout.document_files(objects), folders).where(
-            ~F.col("folder").isin(*AUDITED_FOLDERS)
-        ),
-        warehouse.layout.prefixes,
-    )
-    with cached(_classified(plain)) as files:
+    candidates = store.folders(warehouse.layout) if folders is None else folders
+    plain = [folder for folder in candidates if folder not in AUDITED_FOLDERS]
+    with cached(_classified(store.read_documents(warehouse.layout, plain))) as files:
         offered = documents.bulk_winners(files)
         return _merge(warehouse, "insert_missing", files, offered, F.lit("ignored"), run_time)
 
@@ -71,7 +67,7 @@ def load_changed(
         .where(~unchanged.eqNullSafe(True))
         .select("object_key", "folder", "fname", "size", "last_modified", "delivery_seq")
     )
-    with cached(_classified(store.fetch(due))) as files:
+    with cached(_classified(store.fetch(due, warehouse.layout.prefixes_of(folders)))) as files:
         newest = keep_last(files.where(F.isnotnull("id")), ["folder", "id"], ["last_modified", "fname"])
         offered = newest.select("folder", "id", F.col("content").alias("json"), "last_modified")
         on_conflict = F.when(F.col("stored_at") > F.col("last_modified"), "kept").otherwise("updated")

@@ -68,7 +68,7 @@ def load_in_waves(
     durations, progress, parts = [], [], []
     for wave in waves:
         started = time.monotonic()
-        files = read_listed(store, warehouse.layout, planned.where(F.col("wave") == wave.wave))
+        files = read_listed(store, warehouse.layout, planned.where(F.col("wave") == wave.wave), folders)
         parts.append(materialize(files.where(F.isnotnull("id")).select("folder", "id", "fname", "content")))
         durations.append(time.monotonic() - started)
         remaining, estimate = waves[len(durations) :], seconds_left(waves, durations)

@@ -36,6 +36,7 @@ _MEMBERS_OF_TABLE = {
     "organization": (*ORGANIZATION_MEMBERS, "User_Eid"),
     "account": (*ACCOUNT_MEMBERS, "Organization_Eid"),
 }
+TABLES = tuple(_MEMBERS_OF_TABLE)
 _USER_TABLES = ["user", "organization", "account"]
 _FAILED = ("no_full", "bad_file")
 
@@ -81,8 +82,7 @@ def mask_snapshots(
     countries: Sequence[str] = DEFAULT_COUNTRIES,
 ) -> None:
     """Write masked copies of the files that a load of these folders would choose."""
-    chosen = snapshots.current_files(store.listing(_prefixes(folders, countries)))
-    area.add(store.fetch(chosen.select("object_key")), run_time)
+    area.add(store.read_chosen(snapshots.current_files, _prefixes(folders, countries)), run_time)
 
 
 def load_snapshots(
@@ -177,7 +177,8 @@ def _read_current(store: ObjectStore, warehouse: Warehouse, prefixes: Sequence[s
     if not warehouse.layout.is_production:
         store = MaskedArea(warehouse).store()
         chosen = chosen.withColumn("object_key", F.concat(F.lit(MASKED_RECORD_PREFIX), "object_key"))
-    with cached(records.validate(store.fetch(chosen))) as checked:
+        prefixes = [MASKED_RECORD_PREFIX + prefix for prefix in prefixes]
+    with cached(records.validate(store.fetch(chosen, prefixes))) as checked:
         report = measure(_directory_report(listing, checked), n_failed=F.count_if(F.col("status").isin(*_FAILED)))
         verdicts = replace(report, rows=report.rows.select("directory", "status"))
         usable = lookup(checked.where("is_record"), verdicts, "directory").where(F.col("status") == "ok")

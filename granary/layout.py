@@ -1,5 +1,6 @@
 """Where each environment finds its files in the object stores."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,15 +40,12 @@ class Layout:
     def is_production(self) -> bool:
         return self.environment == "prd"
 
-    @property
-    def prefixes(self) -> tuple[str, ...]:
-        """The prefixes that hold this environment's document files."""
-        return (self.raw_prefix,) if self.is_production else (self.raw_prefix, self.masked_prefix)
-
-    def folder_prefix(self, folder: str) -> str:
-        """The prefix of all files of one folder."""
-        masked = not self.is_production and folder in PERSONAL_FOLDERS
-        return f"{self.masked_prefix if masked else self.raw_prefix}{folder}/"
+    def prefixes_of(self, folders: Sequence[str] | None = None) -> list[str]:
+        """The prefixes below which the files of the given folders lie; None stands for all folders."""
+        if folders is None:
+            return [self.raw_prefix] if self.is_production else [self.raw_prefix, self.masked_prefix]
+        masked = () if self.is_production else PERSONAL_FOLDERS
+        return [f"{self.masked_prefix if folder in masked else self.raw_prefix}{folder}/" for folder in folders]
 
     def is_masked(self) -> Column:
         """Whether a row's `folder` is read from masked copies."""

@@ -19,7 +19,7 @@ from granary.layout import AUDITED_FOLDERS
 from granary.paths import SharedPath
 from granary.scratch import measure
 
-_N_FEATURES = 2**16
+_N_FEATURES = 2**14
 # The penalty weighs as much as this many training rows, so a trait needs a few examples before it counts.
 _PENALTY_ROWS = 1.5
 
@@ -78,30 +78,28 @@ def train_and_score(stored: DataFrame, train_before: datetime, model_path: str)
 
 
 def _with_traits(stored: DataFrame) -> DataFrame:
-    entity = F.try_element_at(J.members("_document"), F.col("folder"))
-    of_members = F.flatten(F.map_values(F.transform_values(J.members(entity), _member_traits)))
+    members = J.members(F.try_element_at(J.members("_document"), F.col("folder")))
+    described = F.transform_values(
+        members, lambda _, value: F.struct(J.kind(value).alias("kind"), J.text(value).alias("text"))
+    )
+    of_members = F.flatten(F.map_values(F.transform_values(described, _member_traits)))
     traits = F.array_append(F.coalesce(of_members, F.lit(["unusable"])), F.concat(F.lit("folder "), "folder"))
-    return J.with_value(stored, "json", "_document").withColumn("traits", F.array_distinct(traits)).drop("_document")
+    return J.with_value(stored, "json", "_document").withColumn("traits", traits).drop("_document")
 
 
 def _member_traits(name: Column, value: Column) -> Column:
-    """A member's state, both by itself and pooled with other members so that small folders share what is learned."""
-    content, amount = J.string(value), J.quantity(value)
-    state = (
-        F.when(F.trim(content) == "", "empty")
-        .when(amount <= 0, "not positive")
-        .when(J.kind(value) == "boolean", J.text(value))
-        .otherwise(J.kind(value))
-    )
+    """A member's state and words. All ids of parents are pooled, so that small folders share what is learned."""
+    kind, text = value["kind"], value["text"]
     role = F.when(name.endswith("_id"), "parent").otherwise(name)
-    is_lacking = state.isin("null", "empty", "not positive")
-    states = F.array(
-        F.concat_ws(" ", role, F.lit("is"), state),
-        F.when(is_lacking, F.concat(role, F.lit(" is lacking"))),
-        F.when(is_lacking, "something is lacking"),
+    is_lacking = (kind == "null") | (F.trim(text) == "") | ((kind == "number") & (text.try_cast("double") <= 0))
+    state = F.concat_ws(" ", role, F.lit("is"), F.when(kind == "boolean", text).otherwise(kind))
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"(?<!\S)\p{L}{2,}+(?!\S)"), 0)
+    wording = F.transform(words, lambda word: F.concat_ws(" ", role, F.lit("has"), word))
+    return (
+        F.when(is_lacking, F.array(state, F.concat(role, F.lit(" is lacking")), F.lit("something is lacking")))
+        .when(kind == "string", F.array_append(wording, state))
+        .otherwise(F.array(state))
     )
-    words = F.regexp_extract_all(F.lower(F.coalesce(content, F.lit(""))), F.lit(r"(?<!\S)\p{L}{2,}(?!\S)"), 0)
-    return F.concat(F.array_compact(states), F.transform(words, lambda word: F.concat_ws(" ", role, F.lit("has"), word)))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

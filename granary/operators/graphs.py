@@ -4,6 +4,8 @@ No step gathers the neighbours of a node, and every join goes through `lookup`,
 Both algorithms run until they are done, however long the paths are.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from granary.operators.lookup import lookup
 from granary.scratch import Measured, measure
 
 
-def components(links: DataFrame) -> Measured:
+def components(links: DataFrame) -> DataFrame:
     """Label the `node`s of the undirected links (`a`, `b`) with a `component`. Nodes without a link are left out.
 
     Each pass merges every node into its neighbour of least hash, which shrinks the graph by a constant share even
@@ -22,11 +24,18 @@ def components(links: DataFrame) -> Measured:
     while remaining.count or not merges:
         merges.append(measure(_representatives(remaining.rows, seed=len(merges))))
         remaining = measure(_simple(_relabel(_relabel(remaining.rows, merges[-1]), merges[-1])))
-    labels = merges.pop()
-    while merges:
-        earlier = merges.pop().rows.select(F.col("component").alias("a"), F.col("node").alias("b"))
-        labels = measure(_relabel(earlier, labels).toDF("node", "component"))
-    return labels
+    # Carry the last labels back to the first nodes. Small passes are chained as broadcasts, large ones written.
+    later: list[Measured] = []
+    for merge in reversed(merges):
+        if merge.fits_broadcast and merge is not merges[0]:
+            later.insert(0, merge)
+        else:
+            later = [measure(reduce(_follow, later, merge.rows))]
+    return later[0].rows
+
+
+def _follow(labels: DataFrame, later: Measured) -> DataFrame:
+    return _relabel(labels.toDF("b", "a"), later).toDF("node", "component")
 
 
 def _simple(links: DataFrame) -> DataFrame:
@@ -63,9 +72,12 @@ def nearest_sinks(edges: DataFrame) -> DataFrame:
     while True:
         known = measure(_summarize(routes), improved=F.count_if("best.is_new"), unsettled=F.count_if("unsettled"))
         if not (known.metrics["improved"] and known.metrics["unsettled"]):
-            return known.rows.select("node", F.col("best.target").alias("sink"), F.col("best.steps").alias("steps"))
+            break
         # A route longer than the number of edges is circling.
         routes = measure(_extend(routes, known).where(F.col("steps") <= distinct.count)).rows
+    # Nodes whose routes have all come full circle are no longer among the known ones.
+    every_node = sources.rows.select(F.col("target").alias("node")).join(known.rows, "node", "left")
+    return every_node.select("node", F.col("best.target").alias("sink"), F.col("best.steps").alias("steps"))
 
 
 def _route(target: Column, steps: Column, arrived: Column | bool, is_new: bool) -> Column:

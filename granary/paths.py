@@ -1,5 +1,9 @@
 """Small file operations on any file system that Spark is configured for."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # What Spark calls the partition directory of null and of the empty string.
@@ -24,9 +28,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this directory."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def usage(self) -> tuple[int, int]:
+        """The number of files at or below this path, and their bytes."""
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def names(self) -> list[str]:
         """Names of the entries of this directory; none if it does not exist."""
@@ -37,6 +42,16 @@ class SharedPath:
     def make_directory(self) -> None:
         self._fs.mkdirs(self._path)
 
+    @contextmanager
+    def temporary_directory(self) -> Iterator["SharedPath"]:
+        """Make a new, uniquely named directory below this path, and remove that directory afterwards."""
+        own = self / f"temporary-{uuid.uuid4().hex}"
+        own.make_directory()
+        try:
+            yield own
+        finally:
+            own._fs.delete(own._path, True)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

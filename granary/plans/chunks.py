@@ -40,26 +40,28 @@ def plan_greedy(
     width = limit + 1
     # A file above the limit closes its chunk however large it is.
     weight = F.least(F.greatest("size", F.lit(0)), F.lit(width))
-    folders = sized.groupBy("folder").agg(F.sum(weight).alias("total"), F.count_if(weight > 0).alias("n_files"))
-    extent, files_per_byte = (
-        folders.where(F.col("total") > limit).agg(F.max("total"), F.max(F.col("n_files") / F.col("total"))).first()
-    )
-    if extent is None:
-        return sized.withColumn("chunk", F.lit(0).cast("bigint"))
-
-    placed = materialize(with_total_before(sized, "offset", weight, "folder", ["fname"]))
+    totals = sized.groupBy("folder").agg(F.sum(weight).alias("total"), F.count_if(weight > 0).alias("n_files"))
+    large = totals.where(F.col("total") > limit).collect()
+    is_large = F.col("folder").isin([folder.folder for folder in large])
+    single_chunks = sized.where(~is_large).withColumn("chunk", F.lit(0).cast("bigint"))
+    if not large:
+        return single_chunks
+
+    placed = materialize(with_total_before(sized.where(is_large), "offset", weight, "folder", ["fname"]))
     end = F.col("offset") + weight
     stops = placed.where(weight > 0).select("folder", end.alias("end"), end.alias("resume"), F.lit(1).alias("closed"))
-    fan_in = int(np.clip(offsets_per_task / (files_per_byte * width), 2, _MAX_FAN_IN))
-    ends = _chunk_ends(stops, limit, width * fan_in, fan_in, extent)
+    files_per_chunk = max(width * folder.n_files / folder.total for folder in large)
+    fan_in = int(np.clip(offsets_per_task / files_per_chunk, 2, _MAX_FAN_IN))
+    ends = _chunk_ends(stops, limit, width * fan_in, fan_in, extent=max(folder.total for folder in large))
 
     # The files of a chunk start within `limit` bytes of its border, which makes at most two cells of that width.
     cell = _quotient(F.col("end"), width)
     borders = ends.select("folder", F.explode(F.array(cell, cell + 1)).alias("cell"), "end", "before")
     last_border = borders.groupBy("folder", "cell").agg(F.max("end").alias("end"), F.max("before").alias("before"))
-    located = lookup(placed.withColumn("cell", _quotient(F.col("offset"), width)), measure(last_border), "folder", "cell")
+    in_cells = placed.withColumn("cell", _quotient(F.col("offset"), width))
+    located = lookup(in_cells, measure(last_border), "folder", "cell")
     chunk = F.zeroifnull(F.col("before") + (F.col("offset") >= F.col("end")).cast("bigint"))
-    return located.select(*files.columns, chunk.alias("chunk"))
+    return located.select(*files.columns, chunk.alias("chunk")).unionByName(single_chunks)
 
 
 def chunk_statistics(planned: DataFrame, limit: int = DEFAULT_CHUNK_LIMIT) -> DataFrame:

@@ -1,7 +1,7 @@
 """Every job and audit as a function of a session and a folder of input tables (see `granary.sources.dataset`).
 
 A query that writes does so in a new warehouse below `spark.checkpoint.dir`, at a fixed run time, and returns what it
-reads back from there. The `.sql` files beside the modules state the same results in DuckDB's SQL, for the tests.
+reads back from there. The `_sql` modules state the same results in DuckDB's SQL, for the tests.
 """
 
 from datetime import UTC, datetime

@@ -27,12 +27,12 @@ def _bulk_load(data_dir: str, warehouse: Warehouse, plain: bool = False) -> Run:
     return bulk_load.load_documents(data.store("lake_objects"), warehouse, manifest, RUN_TIME, plain=plain)
 
 
-def _compact(data_dir: str, warehouse: Warehouse) -> Run:
-    """Compact into a catalog database of its own, so that no existing table is replaced."""
+def _compact(data_dir: str, warehouse: Warehouse) -> tuple[Run, str]:
+    """Compact into a new catalog database, so that no existing table is replaced, and return its name too."""
     data, database = Dataset(warehouse.spark, data_dir), f"granary_{uuid.uuid4().hex}"
     warehouse.spark.sql(f"CREATE DATABASE {database} LOCATION '{warehouse.path('catalog')}'")
-    stored = data.table("table_statements")
-    return compaction.compact_folders(data.store("lake_objects"), warehouse, stored, RUN_TIME, database=database)
+    store, stored = data.store("lake_objects"), data.table("table_statements")
+    return compaction.compact_folders(store, warehouse, stored, RUN_TIME, database=database), database
 
 
 def _with_actions(warehouse: Warehouse, merge: merges.Merge, columns: tuple[str, ...]) -> DataFrame:
@@ -79,13 +79,12 @@ def folder_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks of line-per-document files that each folder is compacted into."""
     warehouse = new_warehouse(spark)
     _compact(data_dir, warehouse)
-    return compaction.chunk_index(warehouse).read()
+    return compaction.read_back_chunks(warehouse)
 
 
 def catalog_table_recreate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's catalog table, re-created over its compacted files, with the rows read through it."""
-    report = _compact(data_dir, new_warehouse(spark)).report
-    return report.select("folder", "table_name", F.coalesce("table_status", "status").alias("status"), "n_rows")
+    return compaction.read_back_tables(*_compact(data_dir, new_warehouse(spark)))
 
 
 def document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,10 +80,10 @@ def masking_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def farm_cross_source_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor's farms matched with the farm master by equal name and place."""
     data = Dataset(spark, data_dir)
-    return masters.match_farms(data.table("stored_documents"), data.table("farm_extract"))
+    return masters.match_farms(data.spread_table("stored_documents"), data.table("farm_extract"))
 
 
 def farm_linkage_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor's farms linked with the farm master by a learned model that tolerates errors and gaps."""
     data = Dataset(spark, data_dir)
-    return linkage.link_farms(data.table("stored_documents"), data.table("farm_extract"))
+    return linkage.link_farms(data.spread_table("stored_documents"), data.table("farm_extract"))

@@ -4,22 +4,41 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from granary.paths import SharedPath
 from granary.session import is_local
 
 BROADCAST_LIMIT_SETTING = "spark.granary.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path below `spark.checkpoint.dir`."""
-    return f"{_shared_folder(spark).rstrip('/')}/granary/{label}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or _scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of this block when it ends. DataFrames over them are of no use after that."""
+    with SharedPath(spark, _scratch_root(spark)).temporary_directory() as folder:
+        outer = _scope.set(str(folder))
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/granary"
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +17,6 @@ def directory_name(folder: str) -> str:
     return re.sub(r"[^\w .-]", lambda unsafe: quote(unsafe[0], safe=""), folder) + "_all"
 
 
-def read_lines(spark: SparkSession, path: str, part: str) -> DataFrame:
-    """The `content` of text files that are partitioned by `folder` and by the column that `part` declares."""
-    schema = f"content string, folder string, {part}"
-    lines = spark.read.schema(schema).text(path)
-    if not lines.inputFiles():
-        return spark.createDataFrame([], schema)
-    return lines.withColumn("folder", F.coalesce("folder", F.lit("")))
-
-
 class CompactedFiles:
     """New files are staged in full and then swapped in folder by folder, so old and new chunks never mix."""
 
@@ -44,9 +35,14 @@ class CompactedFiles:
         lines.hint("rebalance", "folder", "chunk").write.partitionBy("folder", "chunk").text(str(staging))
         return staging
 
-    def read_staged(self, staging: SharedPath) -> DataFrame:
-        """`folder`, `chunk` and `content` of every staged line."""
-        return read_lines(self.spark, str(staging), "chunk bigint")
+    def read(self, folders: Iterable[str]) -> DataFrame:
+        """`folder`, `chunk` and `content` of the published lines of the given folders."""
+        lines = self.spark.createDataFrame([], "content string, chunk bigint, folder string").where(F.lit(False))
+        for folder in folders:
+            if self.directory(folder).names():
+                own = self.spark.read.schema("content string, chunk bigint").text(str(self.directory(folder)))
+                lines = lines.unionByName(own.withColumn("folder", F.lit(folder)))
+        return lines
 
     def publish(self, staging: SharedPath, folders: Sequence[str]) -> None:
         """Swap the staged folders in. The files that they replace are kept below `_previous`."""

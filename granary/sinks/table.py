@@ -85,7 +85,7 @@ class Table:
         version = self._current()
         kept = []
         if partitions is not None:
-            if not set(staged.partitions) <= set(partitions):
+            if not (self.partition_by and set(staged.partitions) <= set(partitions)):
                 raise ValueError("the staged rows reach beyond the partitions to be replaced")
             remains = (replace(old, partitions=sorted(set(old.partitions) - set(partitions))) for old in version.writes)
             kept = [old for old in remains if old.partitions]

@@ -6,8 +6,7 @@ from granary.paths import SharedPath
 from granary.sources import streams
 from granary.sources.stores import TableStore
 
-# Spark's default split size. A smaller table may be a single row group, which only one task can read.
-_ONE_SPLIT_BYTES = 128 * 1024 * 1024
+_SPLIT_BYTES = 128 * 1024 * 1024
 
 
 class Dataset:
@@ -37,11 +36,13 @@ class Dataset:
         return self._spread(name, streams.read_objects(self.spark, self.stream_path(name)))
 
     def store(self, name: str) -> TableStore:
-        objects = self.table(name)
-        return TableStore(self._spread(name, objects), inventory=objects)
+        return TableStore(self.table(name), is_small=self._is_small(name))
+
+    def _is_small(self, name: str) -> bool:
+        """Whether a scan would leave cores idle. A file may be a single row group, which only one task can read."""
+        n_files, n_bytes = SharedPath(self.spark, self.path(name)).usage()
+        return max(n_files, n_bytes / _SPLIT_BYTES) < self.spark.sparkContext.defaultParallelism
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
         """Deal the rows of a small table out to all cores before they are parsed. A large table is left as it lies."""
-        if SharedPath(self.spark, self.path(name)).size() >= _ONE_SPLIT_BYTES:
-            return rows
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, rows.columns[0])
+        return rows.repartition(self.spark.sparkContext.defaultParallelism) if self._is_small(name) else rows

@@ -20,55 +20,62 @@ class ObjectStore(ABC):
         """`object_key`, `size` and `last_modified` of the objects below the prefixes. No content is read."""
 
     @abstractmethod
-    def fetch(self, files: DataFrame) -> DataFrame:
-        """Read the object that each row's `object_key` names, adding `found` and `content` (null if unreadable)."""
+    def fetch(self, files: DataFrame, prefixes: Sequence[str] = EVERYTHING) -> DataFrame:
+        """Read the object that each row's `object_key` names, adding `found` and `content` (null if unreadable).
+
+        The keys are known to lie below `prefixes`, so the rest of the store need not be searched.
+        """
 
     @abstractmethod
     def folders(self, layout: Layout = PRODUCTION) -> list[str]:
         """The document folders. There is one per kind of document, so the list is short."""
 
+    def read_chosen(self, choose: Callable[[DataFrame], DataFrame], prefixes: Sequence[str] = EVERYTHING) -> DataFrame:
+        """The rows that `choose` makes of the listing, each with its object's `content`."""
+        return self.fetch(choose(self.listing(prefixes)), prefixes).drop("found")
+
     def scan(self, choose: Callable[[DataFrame], DataFrame], prefixes: Sequence[str] = EVERYTHING) -> DataFrame:
-        """The objects that `choose` keeps, judging each row of the listing by itself, with their `content`."""
-        return self.fetch(choose(self.listing(prefixes))).drop("found")
+        """Like `read_chosen` for a choice that judges each row by itself, which a store may make while it reads."""
+        return self.read_chosen(choose, prefixes)
 
     def list_documents(self, layout: Layout = PRODUCTION, folders: Sequence[str] | None = None) -> DataFrame:
         """The listing of the document files of some or all folders, with `folder` and `fname`."""
-        return layout.document_files(self.listing(_document_prefixes(layout, folders)))
+        return layout.document_files(self.listing(layout.prefixes_of(folders)))
 
     def read_documents(self, layout: Layout = PRODUCTION, folders: Sequence[str] | None = None) -> DataFrame:
         """Like `list_documents`, with each file's `content`."""
-        return self.scan(layout.document_files, _document_prefixes(layout, folders))
+        return self.scan(layout.document_files, layout.prefixes_of(folders))
 
     def read_json_files(self, prefixes: Sequence[str] = EVERYTHING) -> DataFrame:
         """All objects below the prefixes whose key ends in 'json', with their `content`."""
         return self.scan(lambda objects: objects.where(F.col("object_key").endswith("json")), prefixes)
 
 
-def _document_prefixes(layout: Layout, folders: Sequence[str] | None) -> Sequence[str]:
-    return layout.prefixes if folders is None else [layout.folder_prefix(folder) for folder in folders]
-
-
 class TableStore(ObjectStore):
     """A store that is kept as a table with one row per object: the listing columns and `content`."""
 
-    def __init__(self, objects: DataFrame, inventory: DataFrame | None = None):
-        """`inventory` is a cheaper source of the same listing, if there is one."""
-        self._objects = objects
-        self._inventory = objects if inventory is None else inventory
+    def __init__(self, objects: DataFrame, is_small: bool = False):
+        """The contents of a table that `is_small` are dealt out to all cores by key before they are read."""
+        cores = objects.sparkSession.sparkContext.defaultParallelism
+        self._listing = objects.select(*LISTING_COLUMNS)
+        self._objects = objects.repartition(cores, "object_key") if is_small else objects
+        self._is_small = is_small
 
     def listing(self, prefixes: Sequence[str] = EVERYTHING) -> DataFrame:
-        return self._inventory.where(keys.has_prefix("object_key", prefixes)).select(*LISTING_COLUMNS)
-
-    def fetch(self, files: DataFrame) -> DataFrame:
-        wanted = measure(files)
-        contents = self._objects.select("object_key", "content", F.lit(True).alias("found"))
-        if not wanted.fits_broadcast:
-            return wanted.rows.join(contents.hint("merge"), "object_key", "left").fillna({"found": False})
-        # Few files: pick them out where they lie instead of shuffling all contents.
-        present = contents.join(F.broadcast(wanted.rows), "object_key")
-        present_keys = self._inventory.select("object_key").join(F.broadcast(wanted.rows), "object_key", "left_semi")
-        missing = wanted.rows.join(F.broadcast(present_keys), "object_key", "left_anti")
-        return present.unionByName(missing.withColumn("found", F.lit(False)), allowMissingColumns=True)
+        return self._listing.where(keys.has_prefix("object_key", prefixes))
+
+    def fetch(self, files: DataFrame, prefixes: Sequence[str] = EVERYTHING) -> DataFrame:
+        objects = self._objects.where(keys.has_prefix("object_key", prefixes))
+        contents = objects.select("object_key", "content", F.lit(True).alias("found"))
+        if not self._is_small:
+            wanted = measure(files)
+            files = wanted.rows
+            if wanted.fits_broadcast:
+                # Few files: pick them out where they lie instead of shuffling all contents.
+                present = self.listing(prefixes).join(F.broadcast(files), "object_key", "left_semi")
+                missing = files.join(F.broadcast(present), "object_key", "left_anti").withColumn("found", F.lit(False))
+                return contents.join(F.broadcast(files), "object_key").unionByName(missing, allowMissingColumns=True)
+        return files.join(contents.hint("merge"), "object_key", "left").fillna({"found": False})
 
     def folders(self, layout: Layout = PRODUCTION) -> list[str]:
         return sorted(row.folder for row in self.list_documents(layout).select("folder").distinct().collect())

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from granary.functions import json as J
 from granary.functions import times
 from granary.operators.documents import one_line
-from granary.sinks.compacted import read_lines
 from granary.streaming.runner import run
 from granary.warehouse import Warehouse
 
@@ -39,4 +38,9 @@ def append_lines(objects: DataFrame, warehouse: Warehouse, every: str | None = N
 
 def appended_lines(warehouse: Warehouse) -> DataFrame:
     """`folder`, `month` and `content` of every committed line."""
-    return read_lines(warehouse.spark, warehouse.path("appended"), "month string")
+    schema = "content string, folder string, month string"
+    lines = warehouse.spark.read.schema(schema).text(warehouse.path("appended"))
+    if not lines.inputFiles():
+        return warehouse.spark.createDataFrame([], schema)
+    # A directory name cannot tell the empty string from null.
+    return lines.fillna({"folder": ""})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from granary.functions.json import allow_repeated_names
+from granary.scratch import scratch_scope
 from granary.sinks.table import Batch
 
 
@@ -31,6 +32,7 @@ def for_each_batch(
     def identify(batch_rows: DataFrame, number: int) -> None:
         # The query id lasts as long as the checkpoint, and so as long as the numbering of its batches.
         stream = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch_rows, Batch(stream or checkpoint, number))
+        with scratch_scope(batch_rows.sparkSession):
+            handle(batch_rows, Batch(stream or checkpoint, number))
 
     run(rows.writeStream.outputMode(mode).foreachBatch(identify), checkpoint, every)

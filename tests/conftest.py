@@ -1,4 +1,4 @@
-from contextlib import contextmanager
+from contextlib import nullcontext
 
 import pytest
 
@@ -6,6 +6,7 @@ from granary.scratch import BROADCAST_LIMIT_SETTING
 from granary.session import build_session
 from granary.warehouse import Warehouse
 from tests.odd_rows import OddLake, write_tables
+from tests.support import as_if_large
 
 
 @pytest.fixture(scope="session")
@@ -35,22 +36,8 @@ def odd_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), OddLake(seed=1).tables())
 
 
-@contextmanager
-def _settings(spark, values):
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    yield
-    for name in values:
-        spark.conf.unset(name)
-
-
-@pytest.fixture
-def as_if_large(spark):
-    """Take the paths of large data: nothing fits a broadcast, and partitions are not merged."""
-    values = {
-        BROADCAST_LIMIT_SETTING: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with _settings(spark, values):
+@pytest.fixture(params=["small", "large"])
+def any_size(spark, request):
+    """Run the test twice: as it is, and on the paths that large data takes."""
+    with as_if_large(spark) if request.param == "large" else nullcontext():
         yield

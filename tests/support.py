@@ -3,10 +3,16 @@
 import math
 import os
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
+import duckdb
+
+from granary.scratch import BROADCAST_LIMIT_SETTING
 from granary.sources.stores import TableStore
 from granary.sources.streams import OBJECT_SCHEMA
+from tests.odd_rows import COLUMNS
 
 RUN_TIME = datetime(2024, 3, 1, tzinfo=UTC)
 WRITTEN_AT = datetime(2024, 2, 1, tzinfo=UTC)
@@ -16,6 +22,47 @@ def generated_data(scale):
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+@contextmanager
+def as_if_large(spark):
+    """Nothing fits a broadcast, and partitions are not merged."""
+    settings = {
+        BROADCAST_LIMIT_SETTING: "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def run_queries(spark, queries, folder):
+    """Run the queries side by side. Each finished future gives the result's columns and rows, or raises its error."""
+
+    def run(query):
+        result = query(spark, folder)
+        return result.columns, rows_of(result)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, query) for name, query in queries.items()}
+
+
+def run_sql(statement, folder):
+    """The columns and rows that DuckDB gives."""
+    with duckdb.connect() as connection:
+        for table in COLUMNS:
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        result = connection.sql(statement)
+        return result.columns, result.fetchall()
+
+
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(frame):
     return list(zip(*[column.to_pylist() for column in frame.toArrow().columns]))
 
