@@ -25,6 +25,20 @@ def missed_files(store: ObjectStore, messages: DataFrame, layout: Layout = PRODU
     )
 
 
+def misencoded_keys(store: ObjectStore, messages: DataFrame) -> DataFrame:
+    """Announced keys that match no object as they stand but do once they are URL-decoded, ready for a replay."""
+    existing = store.listing().select("object_key")
+    return (
+        decode(messages)
+        .where(F.col("object_key").rlike("[%+]"))
+        .groupBy(F.col("object_key").alias("announced_key"))
+        .agg(F.count("*").alias("n_deliveries"), F.max("delivery_seq").alias("last_delivery_seq"))
+        .join(existing.toDF("announced_key"), "announced_key", "left_anti")
+        .withColumn("object_key", F.try_url_decode("announced_key"))
+        .join(existing, "object_key", "left_semi")
+    )
+
+
 def agreement_with_bulk_load(
     store: ObjectStore, messages: DataFrame, manifest: DataFrame, layout: Layout = PRODUCTION
 ) -> DataFrame:

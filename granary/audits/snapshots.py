@@ -21,6 +21,16 @@ _ENTITY_PREFIXES = [f"{folder}/" for folder in ENTITIES]
 _ACRES_TOLERANCE = 0.005
 
 
+def selection_differences(store: ObjectStore) -> DataFrame:
+    """The files that a choice by text order 'missed', or took although they were 'superfluous', by the calendar."""
+    listing = store.listing(_ENTITY_PREFIXES)
+    by_calendar = snapshots.current_files(listing).select("directory", "object_key", F.lit("missed").alias("fault"))
+    by_text = snapshots.files_in_text_order(listing).select("directory", "object_key", F.lit("superfluous"))
+    only_one = F.when(F.min("fault") == F.max("fault"), F.min("fault"))
+    files = by_calendar.union(by_text).groupBy("directory", "object_key").agg(only_one.alias("fault"))
+    return files.where(F.isnotnull("fault"))
+
+
 def changes_between_fulls(store: ObjectStore) -> DataFrame:
     """The records added, removed or changed between each directory's two newest FULLs, if both are usable."""
     fulls = snapshots.last_period(store.listing(_ENTITY_PREFIXES)).where(F.col("kind") == "FULL")

@@ -1,10 +1,12 @@
 """The document store and its manifest: what is there, what is left out, and where the two disagree."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions import times
-from granary.layout import PRODUCTION, Layout
+from granary.layout import PERSONAL_FOLDERS, PRODUCTION, Layout
 from granary.plans.chunks import DEFAULT_CHUNK_LIMIT
 from granary.sources.stores import ObjectStore
 
@@ -67,6 +69,27 @@ def manifest_drift(store: ObjectStore, manifest: DataFrame, layout: Layout = PRO
     )
 
 
+def masked_copy_coverage(store: ObjectStore, layout: Layout = PRODUCTION) -> DataFrame:
+    """Per personal folder, how far the masked copies, which are all that other environments see, keep up with it."""
+    raw, masked = (
+        store.list_documents(replace(layout, environment=environment), PERSONAL_FOLDERS).select(
+            "folder", "fname", F.col("last_modified").alias(moment)
+        )
+        for environment, moment in (("prd", "written_at"), ("dev", "masked_at"))
+    )
+    written_at, masked_at = F.col("written_at"), F.col("masked_at")
+    return (
+        raw.join(masked, ["folder", "fname"], "full")
+        .groupBy("folder")
+        .agg(
+            F.count_if(masked_at >= written_at).alias("n_current"),
+            F.count_if(masked_at < written_at).alias("n_outdated"),
+            F.count_if(masked_at.isNull()).alias("n_without_copy"),
+            F.count_if(written_at.isNull()).alias("n_without_source"),
+        )
+    )
+
+
 def size_quantiles(manifest: DataFrame) -> DataFrame:
     """Each folder's least and greatest file size, and sketched estimates of its median, 90th and 99th percentile."""
     quantiles = F.percentile_approx("size", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)

@@ -1,16 +1,17 @@
 """Parts of slash-separated object keys and addresses."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def has_prefix(key: str, prefixes: Sequence[str]) -> Column:
-    """Whether the key starts with any of the prefixes, in a form that a Parquet scan can use."""
-    return reduce(or_, [F.col(key).startswith(prefix) for prefix in prefixes], F.lit(False))
+    """Whether the key starts with any of the prefixes, as a shallow tree of tests that a Parquet scan can use."""
+    if len(prefixes) < 2:
+        return F.col(key).startswith(prefixes[0]) if prefixes else F.lit(False)
+    middle = len(prefixes) // 2
+    return has_prefix(key, prefixes[:middle]) | has_prefix(key, prefixes[middle:])
 
 
 def depth(key: Column | str) -> Column:

@@ -9,6 +9,9 @@ Names are compared as distinct values and farms meet only through equal keys, so
 name are never paired with each other.
 """
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -18,7 +21,7 @@ from granary.audits.masters import FARM_KEY, master_farms, vendor_farms
 from granary.functions.text import non_empty
 from granary.operators.keyed import keep_last
 from granary.operators.lookup import lookup
-from granary.scratch import materialize, measure
+from granary.scratch import Measured, materialize, measure
 from granary.tasks import together
 
 PLACE = ("state", "county")
@@ -36,24 +39,31 @@ def link_farms(stored: DataFrame, farms: DataFrame) -> DataFrame:
 
     `outcome` is 'linked' above the threshold, and only then is `farmid` set; else it is 'uncertain' or 'none'.
     """
+    spark = stored.sparkSession
     vendor, master = together(
-        stored.sparkSession,
-        lambda: materialize(vendor_farms(stored).select("id", *_cleaned_key())),
-        lambda: materialize(master_farms(farms).distinct().select("farmid", *_cleaned_key()).distinct()),
+        spark,
+        partial(materialize, vendor_farms(stored).select("id", *_cleaned_key())),
+        partial(materialize, _master_profiles(farms)),
     )
-    vendor_profiles = vendor.where(F.isnotnull("name")).groupBy(*FARM_KEY).agg(F.count("*").alias("n_vendor"))
-    master_profiles = (
-        master.where(F.isnotnull("name"))
-        .groupBy(F.col("name").alias("other"), *PLACE)
-        .agg(F.count("*").alias("n_master"), F.min("farmid").alias("candidate"))
+    profiles = vendor.where(F.isnotnull("name")).groupBy(*FARM_KEY).agg(F.count("*").alias("n_vendor"))
+    names = materialize(similar_names(vendor.select("name"), master.select(F.col("other").alias("name"))))
+    candidates, vendor_usage, master_usage, place_shares = together(
+        spark,
+        partial(materialize, _candidates(names, profiles, master)),
+        partial(measure, _name_usage(profiles, "name", "vendor")),
+        partial(measure, _name_usage(master, "other", "master")),
+        partial(measure, _place_shares(master)),
     )
-    names = materialize(similar_names(vendor.select("name"), master.select("name")))
-    candidates = materialize(_compatible_places(vendor_profiles.join(names, "name"), master_profiles))
-    name_odds = _learn_name_odds(names, vendor_profiles, master_profiles, candidates)
+    name_odds = _learn_name_odds(lookup(lookup(names, vendor_usage, "name"), master_usage, "other"), candidates)
+    weighed = lookup(lookup(candidates, name_odds, "name", "other"), place_shares, "shared")
+    return _decide(vendor, weighed)
+
 
+def _decide(vendor: DataFrame, weighed: DataFrame) -> DataFrame:
     odds = F.col("name_odds") / F.col("place_share")
-    weighed = lookup(lookup(candidates, measure(name_odds), "name", "other"), measure(_place_shares(master)), "shared")
-    per_farm = weighed.groupBy(_profile(), "candidate").agg(F.max(odds).alias("odds"), F.max("n_master").alias("n_master"))
+    per_farm = weighed.groupBy(_profile(), "candidate").agg(
+        F.max(odds).alias("odds"), F.max("n_master").alias("n_master")
+    )
     # A vendor farm is at most one master farm, so candidates compete with each other and with there being none.
     best = keep_last(
         per_farm,
@@ -112,13 +122,25 @@ def _cleaned_key() -> list[Column]:
     return [non_empty(F.array_join(value, " ")).alias(part) for part, value in parts.items()]
 
 
+def _master_profiles(farms: DataFrame) -> DataFrame:
+    """The distinct names (as `other`) and places of the farm master, with the number of farms that have each."""
+    cleaned = master_farms(farms).distinct().select("farmid", *_cleaned_key()).where(F.isnotnull("name"))
+    return cleaned.groupBy(F.col("name").alias("other"), *PLACE).agg(
+        F.count_distinct("farmid").alias("n_master"), F.min("farmid").alias("candidate")
+    )
+
+
 def _profile() -> Column:
     """Name and place as one value that can be joined on although parts of it are null."""
     return F.to_json(F.struct(*FARM_KEY)).alias("profile")
 
 
-def _compatible_places(vendor: DataFrame, master: DataFrame) -> DataFrame:
-    """Join on `other` and on places that agree wherever both sides know them; `shared` holds the agreeing parts."""
+def _candidates(names: DataFrame, vendor: DataFrame, master: DataFrame) -> DataFrame:
+    """Profiles with similar names whose places agree wherever both know them; `shared` holds the agreeing parts.
+
+    A short name may be part of very many longer ones, but not the other way about. So a pair of names is first joined
+    to the places of its longer name, and then finds the other side by name and place together.
+    """
     for part in PLACE:
         known, unknown = F.col(part), F.lit(_UNKNOWN_TO_VENDOR)
         asked = F.when(known.isNull(), F.array(unknown)).otherwise(F.array(known, F.lit(_UNKNOWN_TO_MASTER)))
@@ -127,32 +149,29 @@ def _compatible_places(vendor: DataFrame, master: DataFrame) -> DataFrame:
         master = master.withColumn(f"{part}_key", F.explode(offered)).drop(part)
     place_keys = [f"{part}_key" for part in PLACE]
     shared = F.array(*[F.translate(key, _UNKNOWN_TO_VENDOR + _UNKNOWN_TO_MASTER, "") for key in place_keys])
-    return vendor.join(master, ["other", *place_keys]).withColumn("shared", shared).drop(*place_keys)
+    vendor_is_longer = F.length("name") >= F.length("other")
+    from_vendor = vendor.join(names.where(vendor_is_longer), "name").join(master, ["other", *place_keys])
+    from_master = master.join(names.where(~vendor_is_longer), "other").join(vendor, ["name", *place_keys])
+    return from_vendor.unionByName(from_master).withColumn("shared", shared).drop(*place_keys)
 
 
 def _place_shares(master: DataFrame) -> DataFrame:
     """For every whole or partial place, the chance that an unrelated master farm lies there."""
     state, county, nothing = F.col("state"), F.col("county"), F.lit("")
     forms = F.array(*[F.array(one, other) for one in (state, nothing) for other in (county, nothing)])
-    counts = master.select(F.explode(forms).alias("shared")).groupBy("shared").count()
-    return counts.select("shared", (F.col("count") / master.agg(F.count("*")).scalar()).alias("place_share"))
+    share = F.sum("n_master") / master.agg(F.sum("n_master")).scalar()
+    return master.withColumn("shared", F.explode(forms)).groupBy("shared").agg(share.alias("place_share"))
 
 
-def _learn_name_odds(names: DataFrame, vendor: DataFrame, master: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The odds that farms with a pair of names are the same farm, before their places are looked at."""
-    placed = F.isnotnull("state") & F.isnotnull("county")
+def _name_usage(profiles: DataFrame, name: str, side: str) -> DataFrame:
+    """How many farms of one side have each name, and how many of those have a complete place."""
+    count, is_placed = F.col(f"n_{side}"), F.isnotnull("state") & F.isnotnull("county")
+    return profiles.groupBy(name).agg(
+        F.sum(count).alias(f"n_{side}"), F.sum(F.when(is_placed, count).otherwise(0)).alias(f"placed_{side}")
+    )
 
-    def usage(profiles: DataFrame, name: str, side: str) -> DataFrame:
-        count = F.col(f"n_{side}")
-        return profiles.groupBy(name).agg(
-            F.sum(count).alias(f"n_{side}"), F.sum(F.when(placed, count).otherwise(0)).alias(f"placed_{side}")
-        )
 
-    same_place = (
-        candidates.where(~F.array_contains("shared", ""))
-        .groupBy("name", "other")
-        .agg(F.sum(F.col("n_vendor").cast("double") * F.col("n_master")).alias("n_same"))
-    )
+def _name_features() -> Column:
     distance = F.levenshtein("name", "other")
     n_words, n_other_words = (F.array_size(F.split(name, " ")) for name in ("name", "other"))
     features = [
@@ -164,31 +183,37 @@ def _learn_name_odds(names: DataFrame, vendor: DataFrame, master: DataFrame, can
         F.log("n_vendor"),
         F.log("n_master"),
     ]
-    n_same = F.zeroifnull("n_same")
+    return F.array(*[feature.cast("double") for feature in features])
+
+
+def _learn_name_odds(names: DataFrame, candidates: DataFrame) -> Measured:
+    """The odds that farms with a pair of names are the same farm, before their places are looked at."""
+    same_place = (
+        candidates.where(~F.array_contains("shared", ""))
+        .groupBy("name", "other")
+        .agg(F.sum(F.col("n_vendor").cast("double") * F.col("n_master")).alias("n_same"))
+    )
     # The pairs of farms behind a pair of names are only counted, and enter the regression as weights.
-    pairs = measure(
-        names.join(usage(vendor, "name", "vendor"), "name")
-        .join(usage(master, "other", "master"), "other")
-        .join(same_place, ["name", "other"], "left")
-        .select(
-            "name",
-            "other",
-            F.array(*[feature.cast("double") for feature in features]).alias("features"),
-            n_same.alias("n_same"),
-            (F.col("placed_vendor").cast("double") * F.col("placed_master") - n_same).alias("n_apart"),
-        ),
-        n_same=F.zeroifnull(F.sum("n_same")),
-        n_apart=F.zeroifnull(F.sum("n_apart")),
+    counted = names.join(same_place, ["name", "other"], "left").select(
+        "name",
+        "other",
+        _name_features().alias("features"),
+        F.zeroifnull("n_same").alias("n_same"),
+        (F.col("placed_vendor").cast("double") * F.col("placed_master") - F.zeroifnull("n_same")).alias("n_apart"),
     )
-    if not (pairs.metrics["n_same"] and pairs.metrics["n_apart"]):
-        overall = (pairs.metrics["n_same"] + 1) / (pairs.metrics["n_apart"] + 1)
-        return pairs.rows.select("name", "other", F.lit(overall).alias("name_odds"))
-
-    examples = pairs.rows.select(
-        array_to_vector("features").alias("features"), F.posexplode(F.array("n_apart", "n_same")).alias("label", "weight")
+    pairs = measure(counted, n_same=F.zeroifnull(F.sum("n_same")), n_apart=F.zeroifnull(F.sum("n_apart")))
+    odds = _fitted_odds(pairs.rows, **pairs.metrics)
+    return replace(pairs, rows=pairs.rows.select("name", "other", odds.alias("name_odds")))
+
+
+def _fitted_odds(pairs: DataFrame, n_same: float, n_apart: float) -> Column:
+    if not (n_same and n_apart):
+        return F.lit((n_same + 1) / (n_apart + 1))
+    labelled = F.posexplode(F.array("n_apart", "n_same")).alias("label", "weight")
+    examples = pairs.select(array_to_vector("features").alias("features"), labelled).where(F.col("weight") > 0)
+    estimator = LogisticRegression(
+        weightCol="weight", regParam=_PENALTY_ROWS / (n_same + n_apart), standardization=False, maxIter=40, tol=1e-5
     )
-    penalty = _PENALTY_ROWS / (pairs.metrics["n_same"] + pairs.metrics["n_apart"])
-    estimator = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=40, tol=1e-5)
-    model = estimator.fit(examples.where(F.col("weight") > 0))
+    model = estimator.fit(examples)
     terms = [F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray())]
-    return pairs.rows.select("name", "other", F.exp(sum(terms, F.lit(model.intercept))).alias("name_odds"))
+    return F.exp(sum(terms, F.lit(model.intercept)))

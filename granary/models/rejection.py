@@ -20,6 +20,8 @@ from granary.paths import SharedPath
 from granary.scratch import measure
 
 _N_FEATURES = 2**14
+# Each is a pass over the training rows; more of them do not improve held-out accuracy.
+_ITERATIONS = 15
 # The penalty weighs as much as this many training rows, so a trait needs a few examples before it counts.
 _PENALTY_ROWS = 1.5
 
@@ -39,8 +41,9 @@ class RejectionModel:
         n_rejected = training.metrics["n_rejected"]
         has_regression = 0 < n_rejected < training.count
         if has_regression:
-            penalty = _PENALTY_ROWS / training.count
-            estimator = LogisticRegression(regParam=penalty, elasticNetParam=0.5, standardization=False, tol=1e-4)
+            estimator = LogisticRegression(
+                regParam=_PENALTY_ROWS / training.count, elasticNetParam=0.5, standardization=False, maxIter=_ITERATIONS
+            )
             estimator.fit(_with_features(training.rows)).save(f"{path}/regression")
         # The summary is written last, so a model that has one is complete.
         summary = {"base_rate": (n_rejected + 1) / (training.count + 2), "has_regression": has_regression}

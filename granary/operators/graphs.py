@@ -1,28 +1,35 @@
-"""Graph questions about linked records, answered by joins and aggregations alone.
+"""Graph questions about linked records.
 
 No step gathers the neighbours of a node, and every join goes through `lookup`, so hubs do not unbalance the work.
 Both algorithms run until they are done, however long the paths are.
 """
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.operators.lookup import lookup
 from granary.scratch import Measured, measure
+from granary.tasks import ship_with_tasks
 
+ship_with_tasks(__name__)
 
-def components(links: DataFrame) -> DataFrame:
+
+def components(links: DataFrame, block_size: int = 500_000) -> DataFrame:
     """Label the `node`s of the undirected links (`a`, `b`) with a `component`. Nodes without a link are left out.
 
-    Each pass merges every node into its neighbour of least hash, which shrinks the graph by a constant share even
-    along a chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Each pass merges every node into a nearby node of least hash, which shrinks the graph by a constant share even
+    along a chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Tasks look at about
+    `block_size` links at a time, and all that a block connects counts as nearby, which saves most of the passes.
     """
     merges: list[Measured] = []
     remaining = measure(_simple(links))
     while remaining.count or not merges:
-        merges.append(measure(_representatives(remaining.rows, seed=len(merges))))
+        merges.append(measure(_representatives(remaining.rows, len(merges), block_size)))
         remaining = measure(_simple(_relabel(_relabel(remaining.rows, merges[-1]), merges[-1])))
     # Carry the last labels back to the first nodes. Small passes are chained as broadcasts, large ones written.
     later: list[Measured] = []
@@ -43,12 +50,41 @@ def _simple(links: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _representatives(links: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("choice"))
-    return ends.groupBy("node").agg(F.min("choice")["node"].alias("component"))
+def _representatives(links: DataFrame, seed: int, block_size: int) -> DataFrame:
+    node_type = links.schema["a"].dataType.simpleString()
+    ranked = links.select("a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in ("a", "b")])
+    choices = ranked.mapInArrow(
+        partial(_choose_in_blocks, block_size=block_size), f"node {node_type}, rank bigint, choice {node_type}"
+    )
+    return choices.groupBy("node").agg(F.min(F.struct("rank", "choice"))["choice"].alias("component"))
+
+
+def _choose_in_blocks(batches: Iterator[pa.RecordBatch], block_size: int) -> Iterator[pa.RecordBatch]:
+    block: list[pa.RecordBatch] = []
+    for batch in batches:
+        for start in range(0, batch.num_rows, block_size):
+            block.append(batch.slice(start, block_size))
+            if sum(map(len, block)) >= block_size:
+                yield _least_reachable(pa.Table.from_batches(block))
+                block = []
+    if block:
+        yield _least_reachable(pa.Table.from_batches(block))
+
+
+def _least_reachable(links: pa.Table) -> pa.RecordBatch:
+    """For each node of a block of links, the node of least rank that those links connect it to."""
+    ends = pa.chunked_array([*links["a"].chunks, *links["b"].chunks]).combine_chunks().dictionary_encode()
+    nodes, pairs = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
+    ranks = np.empty(len(nodes), np.int64)
+    ranks[pairs] = [links["rank_a"].to_numpy(), links["rank_b"].to_numpy()]
+    by_rank = np.argsort(ranks)
+    pairs, least = np.argsort(by_rank)[pairs], np.arange(len(nodes))
+    while (least[pairs[0]] != least[pairs[1]]).any():
+        np.minimum.at(least, least[pairs].max(axis=0), least[pairs].min(axis=0))
+        while (least[least] != least).any():
+            least = least[least]
+    chosen = by_rank[least]
+    return pa.record_batch({"node": nodes.take(by_rank), "rank": ranks[chosen], "choice": nodes.take(chosen)})
 
 
 def _relabel(links: DataFrame, labels: Measured) -> DataFrame:

@@ -1,5 +1,7 @@
 """Nested user records as flat, related rows: a user has organizations, and an organization has accounts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,43 +10,50 @@ from granary.functions import json as J
 from granary.operators.records import project
 
 
-def unnest(parents: DataFrame, parent: str, member: str, child: str) -> DataFrame:
-    """One row per object in the list `member` of the column `parent`, as `<child>` and `<child>_pos`.
+def unnest(parents: DataFrame, parent: str, member: str, child: str, handed_down: Sequence[Column] = ()) -> DataFrame:
+    """Replace the column `parent` by one row per object in its list `member`, as `<child>` and `<child>_pos`.
 
-    Parent and child stay side by side, so keys can be handed down or up with `records.project`.
+    The `handed_down` columns are taken from the parent first, so a parent with many children is not copied to each.
     """
-    children = F.posexplode(J.elements(parent, member)).alias(f"{child}_pos", child)
-    return parents.select("*", children).where(J.is_object(child))
+    others = [name for name in parents.columns if name != parent]
+    lists = parents.select(*others, *handed_down, J.elements(parent, member).alias("_children"))
+    children = lists.select("*", F.posexplode_outer("_children").alias(f"{child}_pos", child))
+    return children.drop("_children").where(J.is_object(child))
 
 
-def organizations(users: DataFrame) -> DataFrame:
-    return unnest(users, "record", "Organizations", "organization")
+def organizations(users: DataFrame, user_keys: Sequence[Column] = ()) -> DataFrame:
+    return unnest(users, "record", "Organizations", "organization", user_keys)
 
 
-def accounts(users: DataFrame) -> DataFrame:
-    return unnest(organizations(users), "organization", "Accounts", "account")
+def accounts(memberships: DataFrame, organization_members: Sequence[str]) -> DataFrame:
+    organization_keys = project("organization", organization_members, prefix="organization_")
+    return unnest(memberships, "organization", "Accounts", "account", organization_keys)
 
 
 def accounts_with_parent_keys(users: DataFrame) -> DataFrame:
     """Every occurrence of an account with its position and the keys of its organization and user."""
-    return accounts(users).select(
+    memberships = organizations(users, project("record", ["Eid"], prefix="user_"))
+    return accounts(memberships, ["Eid", "ManagingUserEid", "Relationship"]).select(
         "object_key",
         "pos",
         "organization_pos",
         "account_pos",
         *project("account", ["AccountNumber", "Eid"]),
-        *project("organization", ["Eid", "ManagingUserEid", "Relationship"], prefix="organization_"),
-        *project("record", ["Eid"], prefix="user_"),
+        "organization_eid",
+        "organization_managingusereid",
+        "organization_relationship",
+        "user_eid",
     )
 
 
 def users_with_child_keys(users: DataFrame) -> DataFrame:
     """One user row per membership, carrying the keys of that organization."""
-    return organizations(users).select(
+    own = ["Eid", "DefaultAccountNumber", "DefaultBranchId"]
+    return organizations(users, project("record", own)).select(
         "object_key",
         "pos",
         "organization_pos",
-        *project("record", ["Eid", "DefaultAccountNumber", "DefaultBranchId"]),
+        *[name.lower() for name in own],
         *project("organization", ["Eid", "Relationship"], prefix="organization_"),
     )
 
@@ -53,21 +62,14 @@ def normalize(users: DataFrame) -> dict[str, DataFrame]:
     """The distinct rows of the user, organization and account tables, each with the last file that holds it."""
     phones = J.member("record", "PhoneNumbers")
     phones_as_json = F.when(~F.is_variant_null(phones), J.render(phones)).alias("phonenumbers")
+    memberships = organizations(users, project("record", ["Eid"], prefix="user_"))
     return {
         "user": _distinct(users, *project("record", USER.members), phones_as_json),
-        "organization": _distinct(
-            organizations(users),
-            *project("organization", ORGANIZATION_MEMBERS),
-            *project("record", ["Eid"], prefix="user_"),
-        ),
-        "account": _distinct(
-            accounts(users),
-            *project("account", ACCOUNT_MEMBERS),
-            *project("organization", ["Eid"], prefix="organization_"),
-        ),
+        "organization": _distinct(memberships, *project("organization", ORGANIZATION_MEMBERS), "user_eid"),
+        "account": _distinct(accounts(memberships, ["Eid"]), *project("account", ACCOUNT_MEMBERS), "organization_eid"),
     }
 
 
-def _distinct(rows: DataFrame, *columns: Column) -> DataFrame:
+def _distinct(rows: DataFrame, *columns: Column | str) -> DataFrame:
     flat = rows.select(*columns, "object_key")
     return flat.groupBy(*flat.columns[:-1]).agg(F.max("object_key").alias("source_file"))

@@ -29,6 +29,12 @@ def missed_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.missed_files(data.store("lake_objects"), data.spread_table("lake_messages"))
 
 
+def misencoded_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The announced keys that find their file only after URL decoding."""
+    data = Dataset(spark, data_dir)
+    return audits.misencoded_keys(data.store("lake_objects"), data.spread_table("lake_messages"))
+
+
 def event_bulk_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the event path and a bulk load agree on each document's file, per folder."""
     data = Dataset(spark, data_dir)

@@ -21,6 +21,12 @@ SELECT folder, fname, if(max(sent_at) IS NULL, 'never_announced', 'earlier_write
 FROM files LEFT JOIN deliveries USING (object_key) WHERE last_modified >= (SELECT min(sent_at) FROM lake_messages)
 GROUP BY folder, fname, last_modified HAVING count(*) FILTER (sent_at >= last_modified) = 0"""
 
+MISENCODED_NOTIFICATIONS = f"""
+WITH {DELIVERIES}
+SELECT o.object_key, d.object_key AS announced_key, count(*) AS n_deliveries, max(delivery_seq) AS last_delivery_seq
+FROM deliveries d JOIN lake_objects o ON o.object_key = try(url_decode(replace(d.object_key, '+', ' ')))
+WHERE d.object_key NOT IN (SELECT object_key FROM lake_objects) GROUP BY ALL"""
+
 EVENT_BULK_AGREEMENT = f"""
 WITH {DELIVERIES}, {DOCUMENTS}
 SELECT folder, count(*) FILTER (by_event = by_bulk) AS n_same, count(*) FILTER (by_event <> by_bulk) AS n_different,

@@ -56,6 +56,11 @@ def manifest_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.manifest_drift(data.store("lake_objects"), data.table("file_manifest"))
 
 
+def masked_copy_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current, outdated, missing and left-over masked copies per personal folder."""
+    return audits.masked_copy_coverage(Dataset(spark, data_dir).store("lake_objects"))
+
+
 def listing_text_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest entries in a textual listing."""
     return jobs.read_text_listing(Dataset(spark, data_dir).table("listing_lines"), new_warehouse(spark))

@@ -27,6 +27,13 @@ SELECT folder, fname, CASE WHEN m.fname IS NULL THEN 'unlisted' WHEN f.fname IS
 FROM file_manifest m FULL JOIN files f USING (folder, fname)
 WHERE NOT coalesce(listed_size = store_size AND listed_date >= store_date, false)"""
 
+MASKED_COPY_COVERAGE = f"""
+WITH {FILES}, masked AS ({document_files("lake_objects", "vendor/obfuscated_data/")})
+SELECT folder, count(*) FILTER (m.last_modified >= f.last_modified) AS n_current,
+       count(*) FILTER (m.last_modified < f.last_modified) AS n_outdated,
+       count(*) - count(m.fname) AS n_without_copy, count(*) - count(f.fname) AS n_without_source
+FROM files f FULL JOIN masked m USING (folder, fname) WHERE folder IN {PERSONAL} GROUP BY 1"""
+
 LISTING_TEXT_MANIFEST = r"""
 SELECT fields[4] AS path, array_to_string(string_split(path, '/')[-2:], '/') AS fname, TRY_CAST(fields[3] AS BIGINT) AS size,
        timezone('UTC', try_strptime(fields[1] || ' ' || fields[2], '%Y-%m-%d %H:%M:%S')) AS date

@@ -63,6 +63,14 @@ def snapshot_load_masked(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_load.snapshot_table(warehouse, "field").read()
 
 
+def snapshot_load_masked_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The development account table, loaded from users that were masked down to their accounts."""
+    store, warehouse = _store(spark, data_dir), new_warehouse(spark, DEVELOPMENT)
+    snapshot_load.mask_snapshots(store, MaskedArea(warehouse, NESTED_MASKS), RUN_TIME, ["user"])
+    snapshot_load.load_snapshots(store, warehouse, RUN_TIME, ["user"])
+    return snapshot_load.snapshot_table(warehouse, "account").read()
+
+
 def snapshot_load_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, files and ids per country in the farm and field tables, after loading both countries into them."""
     warehouse, countries = new_warehouse(spark), snapshot_load.ALL_COUNTRIES
@@ -100,6 +108,11 @@ def snapshot_selection_text_order(spark: SparkSession, data_dir: str) -> DataFra
     return snapshots.files_in_text_order(_store(spark, data_dir).listing())
 
 
+def snapshot_selection_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that loads in text order missed or should not have taken."""
+    return snapshot_audits.selection_differences(_store(spark, data_dir))
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records added, removed or changed between each directory's two latest snapshots."""
     return snapshot_audits.changes_between_fulls(_store(spark, data_dir))

@@ -73,6 +73,17 @@ SNAPSHOT_LOAD_ACCOUNT = f"""
 WITH {_LOADED_USERS}
 SELECT {texts("account", _ACCOUNT)}, {texts("organization", "Eid", "organization_")}, {_LAST_FILE} FROM accounts GROUP BY ALL"""
 
+SNAPSHOT_LOAD_MASKED_ACCOUNT = f"""
+WITH {_LOADED_USERS}
+SELECT * EXCLUDE (mask_id, object_key)
+         REPLACE ('Name_for_id_' || mask_id AS name, 'ZipPostalCode_for_id_' || mask_id AS zippostalcode),
+       {_LAST_FILE}
+FROM (
+    SELECT {texts("account", _ACCOUNT)}, {texts("organization", "Eid", "organization_")},
+           {sql.string("record", "$.DefaultAccountNumber")} AS mask_id, 'obfuscated_data/' || object_key AS object_key
+    FROM accounts WHERE mask_id IS NOT NULL)
+GROUP BY ALL"""
+
 SNAPSHOT_LOAD_ALL_COUNTRIES = f"""
 WITH {RECORDS}, sources(table_name, source) AS (VALUES ('farm', 'USA'), ('farm', 'CAN'), ('field', 'USA'), ('field', 'CAN'))
 SELECT table_name, source, count(object_key) AS n_rows, count(DISTINCT object_key) AS n_files, count(DISTINCT record_id) AS n_ids
@@ -123,6 +134,11 @@ SELECT directory, (row_number() OVER (PARTITION BY directory ORDER BY kind_rank,
        object_key, kind
 FROM choices"""
 
+SNAPSHOT_SELECTION_DIFFERENCES = f"""
+SELECT DISTINCT directory, object_key, if(by_text.kind IS NULL, 'missed', 'superfluous') AS fault
+FROM ({SNAPSHOT_SELECTION}) by_date FULL JOIN ({SNAPSHOT_SELECTION_TEXT_ORDER}) by_text USING (directory, object_key)
+WHERE (by_date.kind IS NULL OR by_text.kind IS NULL) AND split_part(directory, '/', 1) IN {_ENTITY_FOLDERS}"""
+
 SNAPSHOT_DIFF = f"""
 WITH {RECORDS},
 compared AS (SELECT * FROM fulls WHERE age <= 2 AND is_array QUALIFY count(*) OVER (PARTITION BY directory) = 2),

@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from granary.scratch import cached
+from granary.operators.lookup import lookup
+from granary.scratch import cached, measure
 from granary.sinks.table import Batch, KeyedTable, Table
 from granary.sources.notifications import decode
 from granary.sources.stores import ObjectStore
@@ -38,8 +39,10 @@ def drain_queue(messages: DataFrame, store: ObjectStore, warehouse: Warehouse, r
 
 def unacknowledged(warehouse: Warehouse) -> DataFrame:
     """The kept deliveries of the messages that have not written a row yet."""
-    waiting = acknowledgements(warehouse).read().where(~F.col("acknowledged"))
-    return dead_letters(warehouse, "drain_queue").read().join(waiting, "message_id", "left_semi")
+    is_waiting = ~F.col("acknowledged")
+    waiting = measure(acknowledgements(warehouse).read().where(is_waiting).select("message_id", "acknowledged"))
+    kept = dead_letters(warehouse, "drain_queue").read()
+    return lookup(kept, waiting, "message_id").where(is_waiting).select(*kept.columns)
 
 
 def retry_unacknowledged(store: ObjectStore, warehouse: Warehouse, run_time: datetime) -> int:

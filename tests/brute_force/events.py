@@ -1,5 +1,6 @@
 from collections import Counter
 from datetime import timedelta
+from urllib.parse import unquote_plus
 
 from tests.brute_force import common as c
 from tests.brute_force import record_files as r
@@ -38,6 +39,13 @@ def missed_notifications(tables):
             yield *place, "earlier_write_only" if last else "never_announced", file.last_modified, last
 
 
+def misencoded_notifications(tables):
+    existing = {row.object_key for row in tables.rows("lake_objects")}
+    for key, messages in c.grouped(tables.messages(), lambda message: message.key).items():
+        if key and key not in existing and unquote_plus(key) in existing:
+            yield unquote_plus(key), key, len(messages), messages[-1].delivery_seq
+
+
 def event_bulk_agreement(tables):
     by_event = {(file.folder, file.id): file for _, file in _deliveries(tables) if file}
     counts = Counter()

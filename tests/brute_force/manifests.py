@@ -36,6 +36,16 @@ def manifest_drift(tables):
             yield *key, drift, row and row.size, file and file.size, row and row.date, written
 
 
+def masked_copy_coverage(tables):
+    copies = tables.files_below(c.MASKED)
+    for folder, keys in c.grouped({*tables.files, *copies}, lambda key: key[0]).items():
+        if folder in c.PERSONAL:
+            pairs = [(tables.files.get(key), copies.get(key)) for key in keys]
+            current = [copy.last_modified >= file.last_modified for file, copy in pairs if file and copy]
+            lacking = sum(not copy for _, copy in pairs), sum(not file for file, _ in pairs)
+            yield folder, current.count(True), current.count(False), *lacking
+
+
 def listing_text_manifest(tables):
     for row in tables.rows("listing_lines"):
         fields = re.split("[ \t]+", (row.line or "").strip(" \t"))

@@ -81,6 +81,15 @@ def snapshot_load_account(tables):
     )
 
 
+def snapshot_load_masked_account(tables):
+    rows = []
+    for place, user, organization, account in _accounts(_loaded_users(tables)):
+        if (mask_id := c.string(user, "DefaultAccountNumber")) is not None:
+            masked = account | {name: f"{name}_for_id_{mask_id}" for name in ("Name", "ZipPostalCode")}
+            rows.append((f"obfuscated_data/{place[0]}", (*r.texts(masked, _ACCOUNT), c.text(organization, "Eid"))))
+    return _distinct(rows)
+
+
 def snapshot_load_all_countries(tables):
     for table in ("farm", "field"):
         for country in ("USA", "CAN"):
@@ -127,6 +136,13 @@ def snapshot_selection_text_order(tables):
             yield directory, order, directory + name, kind
 
 
+def snapshot_selection_differences(tables):
+    by_calendar = {(row[1], row[0]) for row in snapshot_selection(tables)}
+    by_text = {(row[0], row[2]) for row in snapshot_selection_text_order(tables)}
+    differing = [file for file in by_calendar ^ by_text if file[0].startswith(r.ENTITY_FOLDERS)]
+    return [(*file, "missed" if file in by_calendar else "superfluous") for file in differing]
+
+
 def _states(files):
     return {one: dict(c.frozen(record)[1]) for one, (_, record) in r.last_versions(files).items()}
 

@@ -16,10 +16,17 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-Duser.timezone=America/Los_Angeles",
+        "spark.driver.extraJavaOptions": "-Duser.timezone=America/Los_Angeles -XX:+UseParallelGC",
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "catalog"),
+        # The inputs are tiny, so the time goes into creating tasks, files and checksum files.
+        "spark.default.parallelism": "2",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
     }
     session = build_session("granary-tests", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -58,7 +58,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, any_size):
         "ring": [(one, (one + 1) % 9) for one in range(9)] + [(4, 4)],
     }
     links = [(f"{name} {one}", f"{name} {other}") for name, pairs in parts.items() for one, other in pairs]
-    labels = rows_of(graphs.components(spark.createDataFrame(links, "a string, b string")))
+    labels = rows_of(graphs.components(spark.createDataFrame(links, "a string, b string"), block_size=100))
     assert sorted(node for node, _ in labels) == sorted({node for link in links for node in link})
     assert len({label for _, label in labels}) == len({(node.split()[0], label) for node, label in labels}) == 3
 
