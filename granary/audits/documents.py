@@ -92,7 +92,7 @@ def orphans(store: ObjectStore, layout: Layout = PRODUCTION) -> DataFrame:
 
 
 def grower_acreage(store: ObjectStore, layout: Layout = PRODUCTION) -> DataFrame:
-    """Farms, fields and field acres per grower. Each level is summed before it is joined, so all joins are one to one."""
+    """Farms, fields and field acres per grower. Each level is summed first, so all joins are one to one."""
     files = documents.valid(store.read_documents(layout, ["grower", "farm", "field"])).select(
         "folder", "id", "fname", J.text(_parent()).alias("parent_id"), J.quantity("entity", "acres").alias("acres")
     )
@@ -104,7 +104,11 @@ def grower_acreage(store: ObjectStore, layout: Layout = PRODUCTION) -> DataFrame
     per_grower = (
         farms.join(per_farm, "id", "left")
         .groupBy(F.col("parent_id").alias("id"))
-        .agg(F.count("*").alias("n_farms"), F.sum("n_fields").alias("n_fields"), F.sum("total_acres").alias("total_acres"))
+        .agg(
+            F.count("*").alias("n_farms"),
+            F.sum("n_fields").alias("n_fields"),
+            F.sum("total_acres").alias("total_acres"),
+        )
     )
     totals = growers.join(per_grower, "id", "left")
     return totals.select(F.col("id").alias("grower_id"), "n_farms", "n_fields", "total_acres").fillna(0)
@@ -134,7 +138,7 @@ def estimate_distinct(store: ObjectStore, layout: Layout = PRODUCTION) -> DataFr
 
 
 def reconciliation_backlog(stored: DataFrame) -> DataFrame:
-    """Per audited folder: how many documents wait for the reconciler, were matched or rejected, and how long it took."""
+    """Per audited folder: the pending, matched and rejected documents, and how long the reconciler took."""
     rejected = F.col("is_rejected").eqNullSafe(True)
     matched = ~rejected & F.isnotnull("reconciled_at") & F.isnotnull("external_id")
     pending = ~rejected & ~matched

@@ -28,7 +28,9 @@ def customer_history(customers: DataFrame) -> DataFrame:
     The window sees one row per export, however often an export repeats the customer.
     """
     customer = CUSTOMER.id_column
-    cleaned = customers.select("dt", *[non_empty(name).alias(name) for name in (customer, "extractdate", *TRACKED_COLUMNS)])
+    cleaned = customers.select(
+        "dt", *[non_empty(name).alias(name) for name in (customer, "extractdate", *TRACKED_COLUMNS)]
+    )
     per_export = keep_last(cleaned.where(F.isnotnull(customer)), [customer, "dt"], ["extractdate", *TRACKED_COLUMNS])
     in_order = Window.partitionBy(customer).orderBy("dt")
     tracked = F.struct(*TRACKED_COLUMNS)

@@ -61,7 +61,7 @@ def _differing_members(older: str, newer: str) -> Column:
 
 
 def replay_check(store: ObjectStore) -> DataFrame:
-    """Per directory, whether the previous FULL plus the change files since give the newest FULL, as the loads assume."""
+    """Per directory, whether the previous FULL and its change files give the newest FULL, as the loads assume."""
     files = store.read_chosen(snapshots.last_period, _ENTITY_PREFIXES)
     order = F.struct("file_date", snapshots.kind_rank(), "pos")
     # Rows without an id count for nothing, but keep a directory without records in the result.

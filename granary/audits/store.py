@@ -38,7 +38,9 @@ def folder_totals(store: ObjectStore, layout: Layout = PRODUCTION, limit: int =
 
 def read_completeness(store: ObjectStore, manifest: DataFrame, layout: Layout = PRODUCTION) -> DataFrame:
     """The listed files that a read cannot deliver, or delivers at another size than listed."""
-    listed = manifest.select("folder", "fname", F.col("size").alias("listed_size"), layout.object_key().alias("object_key"))
+    listed = manifest.select(
+        "folder", "fname", F.col("size").alias("listed_size"), layout.object_key().alias("object_key")
+    )
     read_bytes = F.octet_length("content").cast("bigint")
     problem = (
         F.when(~F.col("found"), "missing")
@@ -55,7 +57,11 @@ def read_completeness(store: ObjectStore, manifest: DataFrame, layout: Layout =
 def manifest_drift(store: ObjectStore, manifest: DataFrame, layout: Layout = PRODUCTION) -> DataFrame:
     """The files that are unlisted, gone or changed since the manifest recorded them."""
     listed = manifest.select(
-        "folder", "fname", F.col("size").alias("listed_size"), F.col("date").alias("listed_date"), F.lit(1).alias("listed")
+        "folder",
+        "fname",
+        F.col("size").alias("listed_size"),
+        F.col("date").alias("listed_date"),
+        F.lit(1).alias("listed"),
     )
     stored = store.list_documents(layout).select(
         "folder", "fname", F.col("size").alias("store_size"), times.whole_seconds("last_modified").alias("store_date")

@@ -12,7 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from granary.entities import DEFAULT_MASKS, ENTITIES, NESTED_MASKS
 from granary.extracts import EXTRACTS
 from granary.functions import times
-from granary.jobs import bulk_load, compaction, database, imports, manifest, merges, paced_load, snapshot_load, validation
+from granary.jobs import (
+    bulk_load,
+    compaction,
+    database,
+    imports,
+    manifest,
+    merges,
+    paced_load,
+    snapshot_load,
+    validation,
+)
 from granary.jobs.masking import MaskedArea
 from granary.jobs.runs import Run
 from granary.layout import ENVIRONMENTS, PRODUCTION, Layout
@@ -74,7 +84,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--output": {"help": "new directory for the result as Parquet (default: show the first rows)"},
     "entity": {"choices": ["farm", "field"]},
     "extract": {"choices": list(EXTRACTS)},
-    "table": {"choices": [*(f"snapshots/{one}" for one in snapshot_load.TABLES), *(f"imports/{one}" for one in EXTRACTS)]},
+    "table": {
+        "choices": [*(f"snapshots/{one}" for one in snapshot_load.TABLES), *(f"imports/{one}" for one in EXTRACTS)]
+    },
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
 }
 _WAREHOUSE = ("--warehouse", "--environment", "--run-time")
@@ -91,7 +103,9 @@ class Invocation:
         self.options = options
         given = vars(options)
         self.run_time = given.get("run_time") or times.now()
-        self.layout = Layout(**{name: given[name] for name in ("environment", "raw_prefix", "masked_prefix") if name in given})
+        self.layout = Layout(
+            **{name: given[name] for name in ("environment", "raw_prefix", "masked_prefix") if name in given}
+        )
 
     @property
     def warehouse(self) -> Warehouse:

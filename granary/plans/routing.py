@@ -24,5 +24,12 @@ def route(manifest: DataFrame, listing: DataFrame, bucket: str, layouts: Sequenc
     )
     stored = listing.select("object_key", F.lit(True).alias("stored"))
     return routed.join(stored, "object_key", "left").select(
-        "environment", "folder", "fname", "masked", "uri", "bucket", "object_key", F.isnotnull("stored").alias("present")
+        "environment",
+        "folder",
+        "fname",
+        "masked",
+        "uri",
+        "bucket",
+        "object_key",
+        F.isnotnull("stored").alias("present"),
     )

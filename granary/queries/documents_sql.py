@@ -39,7 +39,8 @@ FROM chunked GROUP BY ALL"""
 DOCUMENT_QUARANTINE = f"""
 WITH {DOCUMENTS}
 SELECT folder, fname,
-       CASE WHEN content IS NULL THEN 'unreadable' WHEN content = '""' THEN 'empty' WHEN document IS NULL THEN 'malformed'
+       CASE WHEN content IS NULL THEN 'unreadable' WHEN content = '""' THEN 'empty'
+            WHEN document IS NULL THEN 'malformed'
             WHEN json_type(entity) = 'OBJECT' THEN 'no_id' ELSE 'no_envelope' END AS reason,
        content
 FROM parsed WHERE id IS NULL"""
@@ -54,7 +55,8 @@ WHERE folder IN {AUDITED}"""
 
 MERGE_DOCUMENTS_INSERT_IGNORE = f"""
 WITH {DOCUMENTS}, offered AS (SELECT {_FRESH_ROW} FROM valid GROUP BY folder, id)
-SELECT folder, id, if(s.id IS NULL, o.json, s.json) AS json, if(s.id IS NULL, o.appended_at, s.appended_at) AS appended_at,
+SELECT folder, id, if(s.id IS NULL, o.json, s.json) AS json,
+       if(s.id IS NULL, o.appended_at, s.appended_at) AS appended_at,
        CASE WHEN s.id IS NULL THEN 'inserted' WHEN o.id IS NULL THEN 'kept' ELSE 'ignored' END AS action
 FROM offered o FULL JOIN stored_documents s USING (folder, id) WHERE folder NOT IN {AUDITED}"""
 
@@ -62,9 +64,11 @@ INCREMENTAL_DOCUMENT_LOAD = f"""
 WITH {DOCUMENTS},
 newest_due AS (
     SELECT v.* FROM valid v ANTI JOIN file_manifest m
-        ON v.folder = m.folder AND v.fname = m.fname AND v.size = m.size AND m.date >= date_trunc('second', last_modified)
+        ON v.folder = m.folder AND v.fname = m.fname AND v.size = m.size
+            AND m.date >= date_trunc('second', last_modified)
     QUALIFY row_number() OVER (PARTITION BY folder, id ORDER BY last_modified DESC, fname DESC) = 1)
-SELECT folder, id, if(action = 'kept', json, content) AS json, if(action = 'kept', appended_at, {RUN_TIME}) AS appended_at,
+SELECT folder, id, if(action = 'kept', json, content) AS json,
+       if(action = 'kept', appended_at, {RUN_TIME}) AS appended_at,
        action
 FROM (
     SELECT *, CASE WHEN s.id IS NULL THEN 'inserted' WHEN d.id IS NULL OR appended_at > last_modified THEN 'kept'
@@ -83,7 +87,8 @@ present AS (
     SELECT folder, member, count(*) AS n_files, min(last_modified) AS first_seen
     FROM (SELECT folder, last_modified, unnest(list_distinct(json_keys(entity))) AS member FROM parsed)
     WHERE folder IN (SELECT folder FROM declared) GROUP BY ALL)
-SELECT folder, member, CASE WHEN d.member IS NULL THEN 'undeclared' WHEN n_files IS NULL THEN 'unused' ELSE 'ok' END AS status,
+SELECT folder, member,
+       CASE WHEN d.member IS NULL THEN 'undeclared' WHEN n_files IS NULL THEN 'unused' ELSE 'ok' END AS status,
        coalesce(n_files, 0) AS n_files, first_seen
 FROM declared d FULL JOIN present USING (folder, member)"""
 
@@ -92,7 +97,8 @@ _VERSIONS = f"versions AS (SELECT *, {sql.canonical('document')} AS version FROM
 DUPLICATE_DOCUMENT_IDS = f"""
 WITH {DOCUMENTS}, {_VERSIONS}
 SELECT folder, id, count(*) AS n_files, count(DISTINCT owner_id) AS n_owners, count(DISTINCT version) AS n_versions,
-       min(fname) AS first_fname, max(fname) AS last_fname, arg_min(version, fname) <> arg_max(version, fname) AS policy_matters
+       min(fname) AS first_fname, max(fname) AS last_fname,
+       arg_min(version, fname) <> arg_max(version, fname) AS policy_matters
 FROM versions GROUP BY folder, id HAVING count(*) > 1"""
 
 DOCUMENT_TABLE_RECONCILE = f"""
@@ -110,8 +116,10 @@ parents(folder, parent_folder) AS (
     VALUES ('grower', 'organization'), ('farm', 'grower'), ('field', 'farm'), ('field_event', 'field')),
 children AS (
     SELECT folder, fname, id, parent_folder, {sql.identifier("parent")} AS parent_id
-    FROM (SELECT *, {sql.last_member("entity", "parent_folder || '_id'")} AS parent FROM valid JOIN parents USING (folder)))
-SELECT * FROM children c ANTI JOIN valid v ON v.folder = c.parent_folder AND v.id = c.parent_id WHERE parent_id IS NOT NULL"""
+    FROM (SELECT *, {sql.last_member("entity", "parent_folder || '_id'")} AS parent
+        FROM valid JOIN parents USING (folder)))
+SELECT * FROM children c ANTI JOIN valid v ON v.folder = c.parent_folder AND v.id = c.parent_id
+WHERE parent_id IS NOT NULL"""
 
 GROWER_ACREAGE_ROLLUP = f"""
 WITH {DOCUMENTS},
@@ -120,16 +128,19 @@ farms AS (SELECT id AS farm_id, {sql.texts("entity", "grower_id")} FROM latest W
 fields AS (
     SELECT id AS field_id, {sql.texts("entity", "farm_id")}, {sql.quantity("entity", "$.acres")} AS acres
     FROM latest WHERE folder = 'field')
-SELECT grower_id, count(DISTINCT farm_id) AS n_farms, count(field_id) AS n_fields, coalesce(sum(acres), 0) AS total_acres
+SELECT grower_id, count(DISTINCT farm_id) AS n_farms, count(field_id) AS n_fields,
+       coalesce(sum(acres), 0) AS total_acres
 FROM (SELECT id AS grower_id FROM latest WHERE folder = 'grower')
 LEFT JOIN farms USING (grower_id) LEFT JOIN fields USING (farm_id) GROUP BY ALL"""
 
 RECONCILIATION_BACKLOG = f"""
 SELECT folder, count(*) FILTER (state = 'pending') AS n_pending, count(*) FILTER (state = 'matched') AS n_matched,
-       count(*) FILTER (state = 'rejected') AS n_rejected, min(appended_at) FILTER (state = 'pending') AS oldest_pending,
+       count(*) FILTER (state = 'rejected') AS n_rejected,
+       min(appended_at) FILTER (state = 'pending') AS oldest_pending,
        avg((epoch_us(reconciled_at) - epoch_us(appended_at)) / 3.6e9) AS mean_wait_hours
 FROM (
-    SELECT *, CASE WHEN is_rejected THEN 'rejected' WHEN reconciled_at IS NOT NULL AND external_id IS NOT NULL THEN 'matched'
+    SELECT *, CASE WHEN is_rejected THEN 'rejected'
+                   WHEN reconciled_at IS NOT NULL AND external_id IS NOT NULL THEN 'matched'
                    ELSE 'pending' END AS state
     FROM stored_documents WHERE folder IN {AUDITED})
 GROUP BY folder"""

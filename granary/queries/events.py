@@ -1,7 +1,6 @@
 """The notifications, and the streams that they and the landing files drive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from granary.audits import notifications as audits
 from granary.entities import FARM
@@ -109,7 +108,9 @@ def stream_mask_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in the masked copies of all announced record files, with their id and first token."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark, DEVELOPMENT)
     area = MaskedArea(warehouse)
-    records.mask_announced_files(data.messages("record_messages"), data.store("record_files"), warehouse, area, RUN_TIME)
+    records.mask_announced_files(
+        data.messages("record_messages"), data.store("record_files"), warehouse, area, RUN_TIME
+    )
     return area.records().select(
         "masked_key",
         "pos",

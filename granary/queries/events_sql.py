@@ -8,7 +8,8 @@ _ANNOUNCED = f"{DELIVERIES}, announced AS ({sql.document_files('deliveries')})"
 NOTIFICATION_PARSE = f"""
 WITH {DELIVERIES}
 SELECT delivery_seq,
-       CASE WHEN json_type(notice, '$.Records') = 'ARRAY' THEN json_array_length(notice, '$.Records')::INT END AS n_records,
+       CASE WHEN json_type(notice, '$.Records') = 'ARRAY'
+            THEN json_array_length(notice, '$.Records')::INT END AS n_records,
        {sql.string("notice", "$.Records[0].s3.bucket.name")} AS bucket, object_key, announced_size AS size,
        segments[4] AS folder, if(len(segments) = 6, segments[5] || '/' || segments[6], segments[5]) AS fname,
        strftime(epoch_ms(received_ms), '%Y-%m-%d %H:%M:%S') AS received
@@ -30,16 +31,20 @@ WHERE d.object_key NOT IN (SELECT object_key FROM lake_objects) GROUP BY ALL"""
 EVENT_BULK_AGREEMENT = f"""
 WITH {DELIVERIES}, {DOCUMENTS}
 SELECT folder, count(*) FILTER (by_event = by_bulk) AS n_same, count(*) FILTER (by_event <> by_bulk) AS n_different,
-       count(by_event) FILTER (by_bulk IS NULL) AS n_event_only, count(by_bulk) FILTER (by_event IS NULL) AS n_bulk_only,
+       count(by_event) FILTER (by_bulk IS NULL) AS n_event_only,
+       count(by_bulk) FILTER (by_event IS NULL) AS n_bulk_only,
        count(*) FILTER (by_event IS NULL AND by_bulk IS NULL) AS n_neither
 FROM (
-    SELECT folder, arg_max(valid.fname, delivery_seq) AS by_event, if(folder IN {AUDITED}, max(m.fname), min(m.fname)) AS by_bulk
-    FROM valid LEFT JOIN deliveries USING (object_key) LEFT JOIN file_manifest m USING (folder, fname) GROUP BY folder, id)
+    SELECT folder, arg_max(valid.fname, delivery_seq) AS by_event,
+           if(folder IN {AUDITED}, max(m.fname), min(m.fname)) AS by_bulk
+    FROM valid LEFT JOIN deliveries USING (object_key) LEFT JOIN file_manifest m USING (folder, fname)
+    GROUP BY folder, id)
 GROUP BY folder"""
 
 STREAM_DOCUMENT_INGEST = f"""
 WITH {DELIVERIES}, {DOCUMENTS},
-arrived AS (SELECT folder, id, arg_max(content, delivery_seq) AS content FROM valid JOIN deliveries USING (object_key) GROUP BY ALL)
+arrived AS (SELECT folder, id, arg_max(content, delivery_seq) AS content FROM valid JOIN deliveries USING (object_key)
+    GROUP BY ALL)
 SELECT folder, id, coalesce(content, json) AS json, if(content IS NULL, appended_at, {RUN_TIME}) AS appended_at,
        updated_at, external_id, reconciled_at, is_rejected
 FROM arrived FULL JOIN stored_documents USING (folder, id)"""
@@ -59,7 +64,8 @@ STREAM_DEAD_LETTERS = f"""
 WITH {_ANNOUNCED}, {DOCUMENTS}
 SELECT delivery_seq, message_id, object_key,
        CASE WHEN notice IS NULL THEN 'bad_body' WHEN object_key IS NULL THEN 'no_key'
-            WHEN object_key NOT IN (SELECT object_key FROM announced) THEN 'not_document' WHEN fname IS NULL THEN 'missing'
+            WHEN object_key NOT IN (SELECT object_key FROM announced) THEN 'not_document'
+            WHEN fname IS NULL THEN 'missing'
             WHEN content IS NULL THEN 'unreadable' WHEN content = '""' THEN 'empty' ELSE 'invalid' END AS reason,
        body
 FROM deliveries LEFT JOIN parsed USING (object_key) WHERE id IS NULL"""
@@ -76,13 +82,15 @@ STREAM_REDELIVERY_DEDUP = f"WITH {DELIVERIES} SELECT DISTINCT message_id, sent_a
 STREAM_HOURLY_ARRIVALS = f"""
 WITH {_ANNOUNCED}
 SELECT folder, to_timestamp(epoch_ms(sent_at) // 3600000 * 3600) AS hour_start, count(*) AS n_deliveries,
-       coalesce(sum(announced_size), 0)::BIGINT AS total_bytes, max(received_ms - epoch_us(sent_at) // 1000) AS max_delay_ms
+       coalesce(sum(announced_size), 0)::BIGINT AS total_bytes,
+       max(received_ms - epoch_us(sent_at) // 1000) AS max_delay_ms
 FROM announced GROUP BY ALL"""
 
 STREAM_REWRITE_BURSTS = f"""
 WITH {DELIVERIES},
 paused AS (
-    SELECT *, epoch_us(sent_at) - epoch_us(lag(sent_at) OVER (PARTITION BY object_key ORDER BY sent_at)) > 600000000 AS opens
+    SELECT *, epoch_us(sent_at) - epoch_us(lag(sent_at)
+           OVER (PARTITION BY object_key ORDER BY sent_at)) > 600000000 AS opens
     FROM deliveries WHERE object_key IS NOT NULL)
 SELECT object_key, min(sent_at) AS first_sent, max(sent_at) AS last_sent, count(DISTINCT message_id) AS n_messages,
        count(*) AS n_deliveries
@@ -100,5 +108,6 @@ QUALIFY row_number() OVER (PARTITION BY directory, record_id ORDER BY file_date
 
 STREAM_NDJSON_APPEND = f"""
 WITH {DOCUMENTS}
-SELECT folder, strftime(timezone('UTC', last_modified), '%Y-%m') AS month, count(*) AS n_lines, count(DISTINCT id) AS n_ids
+SELECT folder, strftime(timezone('UTC', last_modified), '%Y-%m') AS month, count(*) AS n_lines,
+       count(DISTINCT id) AS n_ids
 FROM parsed WHERE json_type(document) = 'OBJECT' GROUP BY ALL"""

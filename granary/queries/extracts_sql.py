@@ -30,7 +30,8 @@ def _cast(column: str, pattern: str, data_type: str) -> str:
 
 FARM_IMPORT = f"""
 SELECT {_cleaned("customerid status country farmid")}, totalfarmarea,
-       {_cleaned("totalfarmareauom totalfarmareauomdescription sourcesystemid sourcesystem extractdate extractedsystem")},
+       {_cleaned("totalfarmareauom totalfarmareauomdescription sourcesystemid sourcesystem")},
+       {_cleaned("extractdate extractedsystem")},
        {_tokens("farmname customername state county", "farm_extract.farmid")},
        {RUN_TIME} AS rowloadedat, nullif(dt, '') AS sourcefile
 FROM farm_extract"""
@@ -47,7 +48,8 @@ _WHOLE_NUMBER, _DECIMAL, _TIME = r"[+-]?\d{1,18}", r"[+-]?\d+(\.\d+)?", r"\d{4}-
 
 CUSTOMER_TYPED_MAPPING = f"""
 SELECT * EXCLUDE n_given,
-       (n_given - list_count([legacycustomerid, homebranch, legalflag, currentcreditlimit, epoch(extractdate)]))::INT AS n_failed
+       (n_given - list_count([legacycustomerid, homebranch, legalflag, currentcreditlimit,
+           epoch(extractdate)]))::INT AS n_failed
 FROM (
     SELECT {_cast("c.legacycustomerid", _WHOLE_NUMBER, "BIGINT")} AS legacycustomerid,
            {_cast("c.homebranch", _WHOLE_NUMBER, "BIGINT")} AS homebranch,
@@ -74,11 +76,13 @@ WITH cleaned AS (
 kept AS (
     SELECT * FROM cleaned QUALIFY 1 = row_number() OVER (
         PARTITION BY legacycustomerid, dt
-        ORDER BY extractdate DESC, customerstatus DESC, creditstatus DESC, currentcreditlimit DESC, defaultsalesrepid DESC)),
+        ORDER BY extractdate DESC, customerstatus DESC, creditstatus DESC, currentcreditlimit DESC,
+        defaultsalesrepid DESC)),
 changes AS (
     SELECT * FROM kept
     QUALIFY [{_TRACKED}] IS DISTINCT FROM lag([{_TRACKED}]) OVER (PARTITION BY legacycustomerid ORDER BY dt))
-SELECT legacycustomerid, (row_number() OVER in_order)::INT AS version, dt AS valid_from, lead(dt) OVER in_order AS valid_to,
+SELECT legacycustomerid, (row_number() OVER in_order)::INT AS version, dt AS valid_from,
+       lead(dt) OVER in_order AS valid_to,
        {_TRACKED}
 FROM changes WINDOW in_order AS (PARTITION BY legacycustomerid ORDER BY dt)"""
 
@@ -118,6 +122,7 @@ WITH vendor AS (
     SELECT id, {_match_key(*[sql.string("document", "$.farm." + name) for name in ("name", "state", "county")])}
     FROM (SELECT id, {sql.strict_json("json")} AS document FROM stored_documents WHERE folder = 'farm')),
 master AS (SELECT DISTINCT farmid, {_match_key("farmname", "state", "county")} FROM farm_extract WHERE farmid <> '')
-SELECT id, count(farmid) AS n_candidates, CASE n_candidates WHEN 0 THEN 'none' WHEN 1 THEN 'unique' ELSE 'ambiguous' END AS outcome,
+SELECT id, count(farmid) AS n_candidates,
+       CASE n_candidates WHEN 0 THEN 'none' WHEN 1 THEN 'unique' ELSE 'ambiguous' END AS outcome,
        CASE n_candidates WHEN 1 THEN min(farmid) END AS farmid
 FROM vendor LEFT JOIN master USING (part_0, part_1, part_2) GROUP BY id"""

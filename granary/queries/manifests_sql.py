@@ -22,8 +22,10 @@ WITH {FILES} SELECT folder, fname, row_number() OVER (PARTITION BY folder ORDER
 
 MANIFEST_DRIFT = f"""
 WITH {FILES}
-SELECT folder, fname, CASE WHEN m.fname IS NULL THEN 'unlisted' WHEN f.fname IS NULL THEN 'gone' ELSE 'changed' END AS drift,
-       m.size AS listed_size, f.size AS store_size, m.date AS listed_date, date_trunc('second', last_modified) AS store_date
+SELECT folder, fname,
+       CASE WHEN m.fname IS NULL THEN 'unlisted' WHEN f.fname IS NULL THEN 'gone' ELSE 'changed' END AS drift,
+       m.size AS listed_size, f.size AS store_size, m.date AS listed_date,
+       date_trunc('second', last_modified) AS store_date
 FROM file_manifest m FULL JOIN files f USING (folder, fname)
 WHERE NOT coalesce(listed_size = store_size AND listed_date >= store_date, false)"""
 
@@ -35,7 +37,8 @@ SELECT folder, count(*) FILTER (m.last_modified >= f.last_modified) AS n_current
 FROM files f FULL JOIN masked m USING (folder, fname) WHERE folder IN {PERSONAL} GROUP BY 1"""
 
 LISTING_TEXT_MANIFEST = r"""
-SELECT fields[4] AS path, array_to_string(string_split(path, '/')[-2:], '/') AS fname, TRY_CAST(fields[3] AS BIGINT) AS size,
+SELECT fields[4] AS path, array_to_string(string_split(path, '/')[-2:], '/') AS fname,
+       TRY_CAST(fields[3] AS BIGINT) AS size,
        timezone('UTC', try_strptime(fields[1] || ' ' || fields[2], '%Y-%m-%d %H:%M:%S')) AS date
 FROM (SELECT regexp_extract_all(line, '[^ \t]+') AS fields FROM listing_lines)
 WHERE regexp_full_match(array_to_string(fields, ' '), '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d \d{1,18} [^ ]*/[^ ]*')
@@ -51,7 +54,8 @@ SELECT object_key,
 FROM lake_objects WHERE reason IS NOT NULL"""
 
 SOURCE_URI_ROUTING = f"""
-SELECT environment, folder, fname, masked, 'landing-example/' || object_key AS uri, 'landing-example' AS bucket, object_key,
+SELECT environment, folder, fname, masked, 'landing-example/' || object_key AS uri, 'landing-example' AS bucket,
+       object_key,
        object_key IN (SELECT object_key FROM lake_objects) AS present
 FROM (
     SELECT *, environment <> 'prd' AND folder IN {PERSONAL} AS masked,
@@ -74,7 +78,8 @@ WHERE problem IS NOT NULL"""
 
 CHUNK_PLAN_GREEDY = f"{_CHUNKED} SELECT folder, fname, size, chunk FROM chunked"
 
-CHUNK_PLAN_BY_OFFSET = f"{_CHUNKED} SELECT folder, fname, size, start_offset, start_offset // 100000 AS chunk FROM placed"
+CHUNK_PLAN_BY_OFFSET = f"""
+{_CHUNKED} SELECT folder, fname, size, start_offset, start_offset // 100000 AS chunk FROM placed"""
 
 CHUNK_STATISTICS = f"""
 {_CHUNKED}
@@ -83,5 +88,6 @@ SELECT *, total_bytes // n_files AS mean_bytes,
             THEN 1 + greatest(total_bytes // 50000, n_files // 10)
             ELSE 1 + least(total_bytes // 50000, n_files // 10) END AS n_partitions
 FROM (
-    SELECT folder, chunk, count(*) AS n_files, sum(size)::BIGINT AS total_bytes, max(size) AS max_bytes, min(size) AS min_bytes
+    SELECT folder, chunk, count(*) AS n_files, sum(size)::BIGINT AS total_bytes, max(size) AS max_bytes,
+           min(size) AS min_bytes
     FROM chunked GROUP BY ALL)"""

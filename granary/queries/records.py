@@ -76,7 +76,9 @@ def snapshot_load_all_countries(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse, countries = new_warehouse(spark), snapshot_load.ALL_COUNTRIES
     snapshot_load.load_snapshots(_store(spark, data_dir), warehouse, RUN_TIME, ["farm", "field"], countries)
     farm, field = (
-        snapshot_audits.rows_per_country(snapshot_load.snapshot_table(warehouse, name).read(), ENTITIES[name], countries)
+        snapshot_audits.rows_per_country(
+            snapshot_load.snapshot_table(warehouse, name).read(), ENTITIES[name], countries
+        )
         for name in ("farm", "field")
     )
     return farm.unionByName(field)
@@ -94,7 +96,9 @@ def field_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         snapshot_load.current_table(warehouse, "field")
         .read()
-        .select("id", "name", "farmid", "accountid", "acres", "active", "modifiedtimestamp", "source_file", "n_versions")
+        .select(
+            "id", "name", "farmid", "accountid", "acres", "active", "modifiedtimestamp", "source_file", "n_versions"
+        )
     )
 
 

@@ -45,10 +45,12 @@ kept AS (
     QUALIFY row_number() OVER (PARTITION BY folder, record_id ORDER BY object_key DESC, pos DESC) = 1)"""
 
 SNAPSHOT_LOAD_FARM = f"""
-WITH {RECORDS} SELECT {texts("record", _FARM)}, {_OWN_FILE} FROM loaded WHERE object_key LIKE 'farm/PROD/staging/USA/%'"""
+WITH {RECORDS} SELECT {texts("record", _FARM)}, {_OWN_FILE} FROM loaded
+WHERE object_key LIKE 'farm/PROD/staging/USA/%'"""
 
 SNAPSHOT_LOAD_FIELD = f"""
-WITH {RECORDS} SELECT {texts("record", _FIELD)}, {_OWN_FILE} FROM loaded WHERE object_key LIKE 'field/PROD/staging/USA/%'"""
+WITH {RECORDS} SELECT {texts("record", _FIELD)}, {_OWN_FILE} FROM loaded
+WHERE object_key LIKE 'field/PROD/staging/USA/%'"""
 
 _FIELD_TOKENS = ", ".join(f"'{member}_for_id_' || accountid AS {member.lower()}" for member in _FIELD_MASKED.split())
 
@@ -60,7 +62,8 @@ SELECT * REPLACE ({_FIELD_TOKENS}, 'obfuscated_data/' || source_file AS source_f
 
 SNAPSHOT_LOAD_USER = f"""
 WITH {_LOADED_USERS}
-SELECT {texts("record", _USER)}, nullif({sql.canonical("json_extract(record, '$.PhoneNumbers')")}::VARCHAR, 'null') AS phonenumbers,
+SELECT {texts("record", _USER)},
+       nullif({sql.canonical("json_extract(record, '$.PhoneNumbers')")}::VARCHAR, 'null') AS phonenumbers,
        {_LAST_FILE}
 FROM loaded_users GROUP BY ALL"""
 
@@ -71,7 +74,8 @@ FROM organizations GROUP BY ALL"""
 
 SNAPSHOT_LOAD_ACCOUNT = f"""
 WITH {_LOADED_USERS}
-SELECT {texts("account", _ACCOUNT)}, {texts("organization", "Eid", "organization_")}, {_LAST_FILE} FROM accounts GROUP BY ALL"""
+SELECT {texts("account", _ACCOUNT)}, {texts("organization", "Eid", "organization_")}, {_LAST_FILE} FROM accounts
+GROUP BY ALL"""
 
 SNAPSHOT_LOAD_MASKED_ACCOUNT = f"""
 WITH {_LOADED_USERS}
@@ -85,13 +89,17 @@ FROM (
 GROUP BY ALL"""
 
 SNAPSHOT_LOAD_ALL_COUNTRIES = f"""
-WITH {RECORDS}, sources(table_name, source) AS (VALUES ('farm', 'USA'), ('farm', 'CAN'), ('field', 'USA'), ('field', 'CAN'))
-SELECT table_name, source, count(object_key) AS n_rows, count(DISTINCT object_key) AS n_files, count(DISTINCT record_id) AS n_ids
-FROM sources LEFT JOIN loaded ON starts_with(object_key, table_name || '/PROD/staging/' || source || '/') GROUP BY ALL"""
+WITH {RECORDS}, sources(table_name, source) AS (VALUES ('farm', 'USA'), ('farm', 'CAN'), ('field', 'USA'),
+    ('field', 'CAN'))
+SELECT table_name, source, count(object_key) AS n_rows, count(DISTINCT object_key) AS n_files,
+       count(DISTINCT record_id) AS n_ids
+FROM sources LEFT JOIN loaded ON starts_with(object_key, table_name || '/PROD/staging/' || source || '/')
+GROUP BY ALL"""
 
 SNAPSHOT_LOAD_RUN_REPORT = f"""
 WITH {RECORDS},
-per_file AS (SELECT object_key, count(*) AS n_all, count(*) FILTER (json_type(record) = 'OBJECT') AS n FROM elements GROUP BY 1),
+per_file AS (SELECT object_key, count(*) AS n_all, count(*) FILTER (json_type(record) = 'OBJECT') AS n FROM elements
+    GROUP BY 1),
 listed AS (
     SELECT directory, folder, count(*) FILTER (object_key LIKE '%json') AS n_listed FROM arrays
     WHERE regexp_matches(object_key, '^((farm|field)/PROD/staging/USA|user/PROD/staging)/') GROUP BY ALL),
@@ -111,7 +119,8 @@ WITH {RECORDS}
 SELECT {texts("record", "Id Name FarmId AccountId Acres Active ModifiedTimestamp")}, object_key AS source_file,
        count(*) OVER (PARTITION BY record_id) AS n_versions
 FROM loaded WHERE folder = 'field' AND record_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY file_date DESC, kind_rank DESC, object_key DESC, pos DESC) = 1"""
+QUALIFY row_number()
+    OVER (PARTITION BY record_id ORDER BY file_date DESC, kind_rank DESC, object_key DESC, pos DESC) = 1"""
 
 SNAPSHOT_SELECTION = f"""
 WITH {RECORDS}
@@ -122,7 +131,8 @@ FROM chosen"""
 SNAPSHOT_SELECTION_TEXT_ORDER = f"""
 WITH {RECORDS},
 named AS (
-    SELECT directory, object_key, file_name, unnest(['FULL', 'DELTA', 'UPDATE']) AS kind, unnest([1, 2, 3]) AS kind_rank,
+    SELECT directory, object_key, file_name, unnest(['FULL', 'DELTA', 'UPDATE']) AS kind,
+           unnest([1, 2, 3]) AS kind_rank,
            max(file_name) FILTER (contains(file_name, 'FULL_') AND NOT contains(file_name, 'FULL_SAP'))
                OVER (PARTITION BY directory) AS full_name
     FROM arrays WHERE object_key LIKE '%json'),
@@ -147,10 +157,12 @@ pairs AS (
            arg_max({sql.canonical("record")}, pos) FILTER (age = 1) AS newer
     FROM records JOIN compared USING (object_key, folder)
     WHERE record_id IS NOT NULL AND folder IN {_ENTITY_FOLDERS} GROUP BY ALL)
-SELECT directory, record_id, CASE WHEN older IS NULL THEN 'added' WHEN newer IS NULL THEN 'removed' ELSE 'changed' END AS change,
+SELECT directory, record_id,
+       CASE WHEN older IS NULL THEN 'added' WHEN newer IS NULL THEN 'removed' ELSE 'changed' END AS change,
        CASE WHEN change = 'changed' THEN array_to_string(list_sort(list_filter(
            list_distinct(json_keys(older) || json_keys(newer)),
-           lambda member: json_extract(older, member) IS DISTINCT FROM json_extract(newer, member))), ',') END AS members
+           lambda member: json_extract(older, member) IS DISTINCT FROM json_extract(newer, member))),
+               ',') END AS members
 FROM pairs WHERE older IS DISTINCT FROM newer"""
 
 DELTA_REPLAY_CHECK = f"""
@@ -165,25 +177,29 @@ states AS (
            arg_max({sql.canonical("record")}, pos) FILTER (file_date = last_day AND kind = 'FULL') AS stated
     FROM records JOIN dated USING (object_key) JOIN periods USING (directory) WHERE record_id IS NOT NULL GROUP BY ALL)
 SELECT directory, count(*) FILTER (replayed = stated) AS n_same, count(*) FILTER (replayed <> stated) AS n_different,
-       count(replayed) FILTER (stated IS NULL) AS n_only_replayed, count(stated) FILTER (replayed IS NULL) AS n_only_snapshot,
+       count(replayed) FILTER (stated IS NULL) AS n_only_replayed,
+       count(stated) FILTER (replayed IS NULL) AS n_only_snapshot,
        n_different + n_only_replayed + n_only_snapshot = 0 AS consistent
 FROM periods LEFT JOIN states USING (directory) GROUP BY directory"""
 
 FARM_FIELD_ACREAGE_CHECK = f"""
 WITH {RECORDS}, {_NEWEST}, {_KEPT},
-farms AS (SELECT record_id AS farm_id, {sql.quantity("record", "$.Acres")} AS farm_acres FROM kept WHERE folder = 'farm'),
+farms AS (SELECT record_id AS farm_id, {sql.quantity("record", "$.Acres")} AS farm_acres FROM kept
+    WHERE folder = 'farm'),
 fields AS (
     SELECT {sql.text("record", "$.FarmId")} AS farm_id, count(*) AS n, sum({sql.quantity("record", "$.Acres")}) AS acres
     FROM kept WHERE folder = 'field' AND farm_id IS NOT NULL GROUP BY 1)
 SELECT farm_id, farm_acres, coalesce(n, 0) AS n_fields, coalesce(acres, 0) AS field_acres,
        CASE WHEN farms.farm_id IS NULL THEN 'unknown_farm' WHEN n IS NULL THEN 'no_fields'
-            WHEN farm_acres IS NULL THEN 'no_acres' WHEN field_acres - farm_acres > 0.005 THEN 'over' ELSE 'ok' END AS status
+            WHEN farm_acres IS NULL THEN 'no_acres' WHEN field_acres - farm_acres > 0.005 THEN 'over'
+            ELSE 'ok' END AS status
 FROM farms FULL JOIN fields USING (farm_id)"""
 
 RECORD_VALIDATION = f"""
 WITH {RECORDS}
 SELECT * FROM (
-    SELECT object_key, pos, {sql.kind("record")} AS reason, {sql.text("record")} AS element FROM elements WHERE reason <> 'object'
+    SELECT object_key, pos, {sql.kind("record")} AS reason, {sql.text("record")} AS element FROM elements
+    WHERE reason <> 'object'
     UNION ALL
     SELECT object_key, -1, CASE WHEN content IS NULL THEN 'unreadable' WHEN document IS NULL THEN 'malformed'
                                 ELSE 'not_array' END, NULL
@@ -198,7 +214,8 @@ SELECT object_key,
        count(*) AS n_records, count(*) FILTER (NOT list_has_all(members, inferred)) AS n_missing,
        count(*) FILTER (NOT list_has_all(inferred, members)) AS n_extra
 FROM (
-    SELECT object_key, json_keys(record) AS members, arg_min(json_keys(record), pos) OVER (PARTITION BY object_key) AS inferred
+    SELECT object_key, json_keys(record) AS members,
+           arg_min(json_keys(record), pos) OVER (PARTITION BY object_key) AS inferred
     FROM records WHERE object_key LIKE '%json')
 GROUP BY object_key"""
 
@@ -209,7 +226,8 @@ _BY_TYPE = ", ".join(
     for member in ("Id", "Acres", "Section")
 )
 
-RESOLVE_MIXED_TYPES = f"WITH {RECORDS} SELECT object_key, pos, {_BY_TYPE} FROM records WHERE object_key LIKE 'field/%json'"
+RESOLVE_MIXED_TYPES = f"""
+WITH {RECORDS} SELECT object_key, pos, {_BY_TYPE} FROM records WHERE object_key LIKE 'field/%json'"""
 
 PARENT_KEYS_TO_ACCOUNTS = f"""
 WITH {RECORDS}, {_nested("users")}
@@ -225,7 +243,8 @@ FROM organizations"""
 
 MASK_NESTED_USERS = f"""
 WITH {RECORDS},
-maskable AS (SELECT *, {sql.string("record", "$.DefaultAccountNumber")} AS mask_id FROM users WHERE mask_id IS NOT NULL),
+maskable AS (SELECT *, {sql.string("record", "$.DefaultAccountNumber")} AS mask_id FROM users
+    WHERE mask_id IS NOT NULL),
 {_nested("maskable")},
 phones AS ({_unnested("maskable", "record", "PhoneNumbers", "phone")})
 SELECT object_key, pos, place || member AS path, member || '_for_id_' || mask_id AS token FROM (
@@ -240,7 +259,8 @@ SELECT object_key, pos, place || member AS path, member || '_for_id_' || mask_id
 MASK_TOKEN_COLLISIONS = f"""
 WITH {RECORDS}
 SELECT folder,
-       if(folder = 'user', {sql.string("record", "$.DefaultAccountNumber")}, {sql.string("record", "$.AccountId")}) AS mask_id,
+       if(folder = 'user', {sql.string("record", "$.DefaultAccountNumber")},
+           {sql.string("record", "$.AccountId")}) AS mask_id,
        count(DISTINCT record_id) AS n_entities, count(*) AS n_records
 FROM records WHERE folder IN {_ENTITY_FOLDERS} AND object_key LIKE '%json' AND mask_id IS NOT NULL
 GROUP BY 1, 2 HAVING n_entities > 1"""
@@ -250,11 +270,14 @@ WITH {RECORDS}, {_NEWEST}, {_KEPT},
 known AS (SELECT * FROM newest WHERE folder = 'user' AND record_id <> ''),
 {_nested("known")},
 reached AS (SELECT DISTINCT record_id, nullif({sql.text("account", "$.AccountNumber")}, '') AS accountid FROM accounts),
-farms AS (SELECT record_id AS farm_id, {texts("record", "AccountId")} FROM kept WHERE folder = 'farm' AND record_id <> '')
+farms AS (SELECT record_id AS farm_id, {texts("record", "AccountId")} FROM kept
+    WHERE folder = 'farm' AND record_id <> '')
 SELECT record_id AS user_eid, count(DISTINCT accountid) AS n_accounts, count(farm_id) AS n_farms
-FROM (SELECT DISTINCT record_id FROM known) LEFT JOIN reached USING (record_id) LEFT JOIN farms USING (accountid) GROUP BY 1"""
+FROM (SELECT DISTINCT record_id FROM known) LEFT JOIN reached USING (record_id) LEFT JOIN farms USING (accountid)
+GROUP BY 1"""
 
-_KNOWN_USERS = f"{RECORDS}, known AS (SELECT *, record_id AS user_eid FROM users WHERE record_id <> ''), {_nested('known')}"
+_KNOWN_USERS = f"""{RECORDS},
+known AS (SELECT *, record_id AS user_eid FROM users WHERE record_id <> ''), {_nested("known")}"""
 
 USER_ORGANIZATION_GROUPS = f"""
 WITH RECURSIVE {_KNOWN_USERS},

@@ -52,7 +52,8 @@ def texts(value: str, members: str, prefix: str = "") -> str:
 
 
 def quantity(value: str, path: str) -> str:
-    return rf"TRY_CAST(coalesce({number(value, path)}, regexp_extract({string(value, path)}, '^\d+(\.\d+)?$')) AS DOUBLE)"
+    digits = rf"regexp_extract({string(value, path)}, '^\d+(\.\d+)?$')"
+    return f"TRY_CAST(coalesce({number(value, path)}, {digits}) AS DOUBLE)"
 
 
 def kind(value: str) -> str:
@@ -70,7 +71,8 @@ def document_files(source: str, prefix: str = "vendor/export/raw/") -> str:
     rest = f"object_key[{len(prefix) + 1}:]"
     return f"""
     SELECT *, split_part({rest}, '/', 1) AS folder, {rest}[strpos({rest}, '/') + 1:] AS fname FROM {source}
-    WHERE starts_with(object_key, '{prefix}') AND object_key LIKE '%json' AND len(string_split({rest}, '/')) IN (2, 3)"""
+    WHERE starts_with(object_key, '{prefix}') AND object_key LIKE '%json'
+        AND len(string_split({rest}, '/')) IN (2, 3)"""
 
 
 def parsed(source: str) -> str:
@@ -86,15 +88,16 @@ def greedy_chunks(source: str, limit: int) -> str:
     return f"""
 placed AS (
     SELECT * REPLACE (coalesce(size, 0) AS size),
-           (sum(coalesce(size, 0)) OVER (PARTITION BY folder ORDER BY fname) - coalesce(size, 0))::BIGINT AS start_offset
-    FROM {source}),
+           (sum(coalesce(size, 0)) OVER in_order - coalesce(size, 0))::BIGINT AS start_offset
+    FROM {source} WINDOW in_order AS (PARTITION BY folder ORDER BY fname)),
 borders AS (
     SELECT DISTINCT folder, 0::BIGINT AS chunk, 0::BIGINT AS border FROM placed
     UNION ALL
     SELECT folder, chunk + 1, min(start_offset) FROM borders JOIN placed USING (folder)
     WHERE start_offset > border + {limit} GROUP BY ALL),
 chunked AS (
-    SELECT placed.*, chunk FROM placed ASOF JOIN borders ON placed.folder = borders.folder AND start_offset >= border)"""
+    SELECT placed.*, chunk
+    FROM placed ASOF JOIN borders ON placed.folder = borders.folder AND start_offset >= border)"""
 
 
 FILES = f"files AS ({document_files('lake_objects')})"
@@ -123,18 +126,19 @@ arrays AS (
     FROM record_files),
 dated AS (
     SELECT *, split_part(file_name, '_', 1) AS kind, list_position(['FULL', 'DELTA', 'UPDATE'], kind) AS kind_rank,
-           try_strptime(regexp_extract(file_name, '^(FULL|DELTA|UPDATE)_(\d\d-\d\d-\d{{4}})\.json$', 2), '%m-%d-%Y')::DATE
-               AS file_date
+           regexp_extract(file_name, '^(FULL|DELTA|UPDATE)_(\d\d-\d\d-\d{{4}})\.json$', 2) AS date_text,
+           try_strptime(date_text, '%m-%d-%Y')::DATE AS file_date
     FROM arrays WHERE file_date IS NOT NULL),
-fulls AS (SELECT *, row_number() OVER (PARTITION BY directory ORDER BY file_date DESC) AS age FROM dated WHERE kind = 'FULL'),
-chosen AS (SELECT * FROM dated QUALIFY file_date >= max(file_date) FILTER (kind = 'FULL') OVER (PARTITION BY directory)),
+fulls AS (
+    SELECT *, row_number() OVER (PARTITION BY directory ORDER BY file_date DESC) AS age FROM dated WHERE kind = 'FULL'),
+chosen AS (
+    SELECT * FROM dated QUALIFY file_date >= max(file_date) FILTER (kind = 'FULL') OVER (PARTITION BY directory)),
+usable AS (SELECT * FROM chosen QUALIFY bool_and(is_array) OVER (PARTITION BY directory)),
 elements AS (
     SELECT object_key, folder, unnest(items) AS record, (generate_subscripts(items, 1) - 1)::INT AS pos
     FROM (SELECT *, json_extract(document, '$[*]') AS items FROM arrays WHERE is_array)),
 records AS (
     SELECT *, CASE WHEN folder = 'user' THEN {text("record", "$.Eid")} ELSE {text("record", "$.Id")} END AS record_id
     FROM elements WHERE json_type(record) = 'OBJECT'),
-loaded AS (
-    SELECT records.*, file_date, kind_rank
-    FROM records JOIN (SELECT * FROM chosen QUALIFY bool_and(is_array) OVER (PARTITION BY directory)) USING (object_key)),
+loaded AS (SELECT records.*, file_date, kind_rank FROM records JOIN usable USING (object_key)),
 users AS (SELECT * FROM records WHERE object_key LIKE 'user/%json')"""

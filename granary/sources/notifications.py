@@ -28,8 +28,8 @@ def decode(messages: DataFrame) -> DataFrame:
 def describe(messages: DataFrame, folder_segment: int = 3) -> DataFrame:
     """One row per delivery, with folder and file name read off the key by position, whatever its prefix and suffix."""
     segments = F.split("object_key", "/")
-    has_subfolder = F.array_size(segments) == folder_segment + 3
-    fname = F.when(has_subfolder, F.substring_index("object_key", "/", -2)).otherwise(F.get(segments, folder_segment + 1))
+    with_subfolder = F.when(F.array_size(segments) == folder_segment + 3, F.substring_index("object_key", "/", -2))
+    fname = F.coalesce(with_subfolder, F.get(segments, folder_segment + 1))
     return decode(messages).select(
         "delivery_seq",
         "n_records",

@@ -90,7 +90,9 @@ def rewrite_bursts(warehouse: Warehouse) -> DataFrame:
     return (
         lookup(activity, measure(slots), "object_key", "slot")
         .groupBy("object_key", "burst")
-        .agg(*_extent(), F.count_distinct("message_id").alias("n_messages"), F.sum("n_deliveries").alias("n_deliveries"))
+        .agg(
+            *_extent(), F.count_distinct("message_id").alias("n_messages"), F.sum("n_deliveries").alias("n_deliveries")
+        )
         .where(F.col("n_messages") >= 2)
         .drop("burst")
     )

@@ -11,7 +11,7 @@ from granary.sinks.table import Batch
 
 
 def run(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Run a stream from its checkpoint until it ends. A failure is raised, and the next run repeats the failed batch."""
+    """Run a stream from its checkpoint until it ends. A failure is raised, and the next run repeats that batch."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     query.awaitTermination()

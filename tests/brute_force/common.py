@@ -141,7 +141,12 @@ class Tables:
                 value = parse(row.content)
                 entity = at(value, where[0])
                 files[where] = SimpleNamespace(
-                    **vars(row), folder=where[0], fname=where[1], value=value, entity=entity, id=identifier(entity, "id")
+                    **vars(row),
+                    folder=where[0],
+                    fname=where[1],
+                    value=value,
+                    entity=entity,
+                    id=identifier(entity, "id"),
                 )
         return files
 
@@ -174,7 +179,12 @@ class Tables:
             key = string(announced, "key")
             decoded.append(
                 SimpleNamespace(
-                    **vars(row), value=value, key=key, place=place(key), size=integer(at(announced, "size")), received=received
+                    **vars(row),
+                    value=value,
+                    key=key,
+                    place=place(key),
+                    size=integer(at(announced, "size")),
+                    received=received,
                 )
             )
         return decoded

@@ -12,7 +12,8 @@ def _fresh_row(file):
 
 
 def _stored_row(row):
-    return row.folder, row.id, row.json, row.appended_at, row.updated_at, row.external_id, row.reconciled_at, row.is_rejected
+    audit = row.updated_at, row.external_id, row.reconciled_at, row.is_rejected
+    return row.folder, row.id, row.json, row.appended_at, *audit
 
 
 def _named_files(tables, masked=False):
@@ -20,7 +21,9 @@ def _named_files(tables, masked=False):
     contents = {row.object_key: row.content for row in tables.rows("lake_objects")}
     for folder, fname in tables.manifest:
         content = contents.get(f"{c.MASKED if masked and folder in c.PERSONAL else c.RAW}{folder}/{fname}")
-        yield c.SimpleNamespace(folder=folder, fname=fname, content=content, id=c.identifier(c.parse(content), folder, "id"))
+        yield c.SimpleNamespace(
+            folder=folder, fname=fname, content=content, id=c.identifier(c.parse(content), folder, "id")
+        )
 
 
 def bulk_document_load(tables):
@@ -180,7 +183,9 @@ def grower_acreage_rollup(tables):
 
 def reconciliation_backlog(tables):
     def state(row):
-        return "rejected" if row.is_rejected else "pending" if None in (row.reconciled_at, row.external_id) else "matched"
+        if row.is_rejected:
+            return "rejected"
+        return "pending" if None in (row.reconciled_at, row.external_id) else "matched"
 
     for folder, rows in c.grouped(tables.stored.values(), lambda row: row.folder).items():
         if folder in c.AUDITED:

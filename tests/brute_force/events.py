@@ -64,7 +64,9 @@ def stream_document_ingest(tables):
     contents = {key: (row.json, row.appended_at) for key, row in tables.stored.items()}
     contents |= {(file.folder, file.id): (file.content, c.RUN_TIME) for _, file in _deliveries(tables) if file}
     audit = ("updated_at", "external_id", "reconciled_at", "is_rejected")
-    return [(*key, *one, *[getattr(tables.stored.get(key), name, None) for name in audit]) for key, one in contents.items()]
+    return [
+        (*key, *one, *[getattr(tables.stored.get(key), name, None) for name in audit]) for key, one in contents.items()
+    ]
 
 
 def stream_manifest_upsert(tables):

@@ -75,12 +75,16 @@ def _latest(rows):
 
 
 def customer_master_view(tables):
-    farms_of = c.grouped([row for row in _latest(tables.rows("farm_extract")) if row.farmid], lambda row: row.customerid)
+    farms_of = c.grouped(
+        [row for row in _latest(tables.rows("farm_extract")) if row.farmid], lambda row: row.customerid
+    )
     staff = c.grouped(tables.rows("salesrep_extract"), lambda row: row.legacysalesrepid)
     for customer, rows in c.grouped(_latest(tables.rows("customer_extract")), lambda row: row.legacycustomerid).items():
         if customer:
             salesrep = max((row.defaultsalesrepid for row in rows if row.defaultsalesrepid), default=None)
-            employee = min((row.employeeid for row in staff.get(salesrep, []) if salesrep and row.employeeid), default=None)
+            employee = min(
+                (row.employeeid for row in staff.get(salesrep, []) if salesrep and row.employeeid), default=None
+            )
             farms = farms_of.get(customer, [])
             counts = len({row.farmid for row in farms}), len({row.farmid for row in farms if row.status == "Active"})
             lastname = employee and f"lastname_for_id_{employee}"

@@ -51,7 +51,9 @@ def listing_text_manifest(tables):
         fields = re.split("[ \t]+", (row.line or "").strip(" \t"))
         if len(fields) == 4:
             day, time, size, path = fields
-            if (date := c.utc(f"{day} {time}")) and re.fullmatch("[0-9]{1,18}", size) and "/" in path and "json" in path:
+            if (
+                date := c.utc(f"{day} {time}")
+            ) and re.fullmatch("[0-9]{1,18}", size) and "/" in path and "json" in path:
                 yield path, "/".join(path.split("/")[-2:]), int(size), date
 
 

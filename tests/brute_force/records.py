@@ -207,7 +207,9 @@ def inferred_insert_columns(tables):
     for file in r.files(tables, suffix="json"):
         if shapes := [set(record) for _, record in file.records]:
             columns = ",".join([*sorted(map(c.lower_ascii, shapes[0])), "source_file"])
-            n_missing, n_extra = sum(bool(shapes[0] - one) for one in shapes), sum(bool(one - shapes[0]) for one in shapes)
+            n_missing, n_extra = sum(bool(shapes[0] - one) for one in shapes), sum(
+                bool(one - shapes[0]) for one in shapes
+            )
             yield file.key, columns, len(shapes), n_missing, n_extra
 
 
@@ -272,7 +274,9 @@ def user_farm_access(tables):
     n_farms = Counter(c.text(record, "AccountId") for one, (_, record) in farms.items() if one)
     users = r.records(r.newest_fulls(tables, "user/"))
     pairs = [(user, c.text(account, "AccountNumber")) for _, user, _, account in _accounts(users)]
-    return [(eid, len(numbers), sum(n_farms[one] for one in numbers)) for eid, numbers in _per_user(users, pairs).items()]
+    return [
+        (eid, len(numbers), sum(n_farms[one] for one in numbers)) for eid, numbers in _per_user(users, pairs).items()
+    ]
 
 
 def _through_organizations(tables, member):

@@ -2,7 +2,6 @@ from contextlib import nullcontext
 
 import pytest
 
-from granary.scratch import BROADCAST_LIMIT_SETTING
 from granary.session import build_session
 from granary.warehouse import Warehouse
 from tests.odd_rows import OddLake, write_tables

@@ -62,7 +62,8 @@ def test_hot_files_among_more_keys_than_the_sketch_holds(spark):
     body = F.format_string(announcement("%s"), key.otherwise(number.cast("string")))
     messages = spark.range(200_000).select(body.alias("body"), F.lit("1").alias("first_receive_ms"))
     counts = Counter(
-        "early" if n < 400 else "scattered" if n % 450 == 0 else "lukewarm" if n % 1051 == 0 else n for n in range(200_000)
+        "early" if n < 400 else "scattered" if n % 450 == 0 else "lukewarm" if n % 1051 == 0 else n
+        for n in range(200_000)
     )
     _assert_hot_files(rows_of(hot_files(messages)), counts)
 

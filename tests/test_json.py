@@ -25,14 +25,18 @@ texts = st.recursive(
 def damaged(draw):
     text = draw(texts)
     position = draw(st.integers(0, len(text)))
-    return text[:position] + draw(st.sampled_from(["", *',:"[]{}\'0.-+x\t'])) + text[position + draw(st.integers(0, 1)) :]
+    return text[:position] + draw(st.sampled_from(["", *',:"[]{}\'0.-+x\t'])) + text[
+        position + draw(st.integers(0, 1)) :
+    ]
 
 
 def _sample(strategy, count):
     """Draw first and check in one Spark job, instead of one job per example."""
     drawn = []
 
-    @settings(max_examples=count, database=None, derandomize=True, deadline=None, suppress_health_check=list(HealthCheck))
+    @settings(
+        max_examples=count, database=None, derandomize=True, deadline=None, suppress_health_check=list(HealthCheck)
+    )
     @given(strategy)
     def collect(value):
         drawn.append(value)

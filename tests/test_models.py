@@ -50,7 +50,14 @@ def test_one_kind_of_verdict_gives_one_risk(spark, odd_data, tmp_path):
 
 
 def test_similar_names_are_one_error_or_one_word_apart(spark):
-    near = ["north creek farm", "north crek farm", "north creak farm", "nroth creek farm", "the north creek farm", "north farm"]
+    near = [
+        "north creek farm",
+        "north crek farm",
+        "north creak farm",
+        "nroth creek farm",
+        "the north creek farm",
+        "north farm",
+    ]
     far = ["south creek farm", "nrth crek farm", "north"]
     names, others = (spark.createDataFrame([(one,) for one in some], "name string") for some in (near[:1], near + far))
     assert_same_rows(rows_of(similar_names(names, others)), [(near[0], one) for one in near])
@@ -66,13 +73,17 @@ def test_linkage_finds_true_pairs_that_exact_matching_misses(spark):
 
     def copied(name, state, county):
         at, letter = chance.randrange(len(name)), chance.choice(["", *ascii_lowercase])
-        spelling = chance.choice([name, name.upper(), f"{name} LLC", f"The {name}", name[:at] + letter + name[at + 1 :]])
+        spelling = chance.choice(
+            [name, name.upper(), f"{name} LLC", f"The {name}", name[:at] + letter + name[at + 1 :]]
+        )
         return spelling, *chance.choice([(state, county)] * 4 + [(None, county), (state, " ")])
 
     vendor = {str(number): farm() for number in range(600)}
     shared = list(vendor)[:400]
     master = [(one, *copied(*vendor[one])) for one in shared] + [(f"other {number}", *farm()) for number in range(800)]
-    documents = [("farm", one, json.dumps({"farm": dict(zip(("name", "state", "county"), vendor[one]))})) for one in vendor]
+    documents = [
+        ("farm", one, json.dumps({"farm": dict(zip(("name", "state", "county"), vendor[one]))})) for one in vendor
+    ]
     stored = spark.createDataFrame(documents, "folder string, id string, json string")
     farms = spark.createDataFrame(master * 2, "farmid string, farmname string, state string, county string")
 

@@ -21,16 +21,24 @@ from tests.support import as_if_large, assert_same_rows, rows_of
 def test_a_hot_key_is_spread_over_all_tasks(spark):
     facts = spark.range(20_000).select("id", F.when(F.col("id") % 10 < 8, 0).otherwise(F.col("id")).alias("key"))
     with as_if_large(spark):
-        joined = lookup(facts, measure(spark.range(10).select(F.col("id").alias("key"), F.lit("x").alias("found"))), "key")
+        joined = lookup(
+            facts, measure(spark.range(10).select(F.col("id").alias("key"), F.lit("x").alias("found"))), "key"
+        )
         rows = rows_of(joined.select("id", "found", F.spark_partition_id()))
-    assert_same_rows([row[:2] for row in rows], [(one, "x" if one % 10 < 8 or one < 10 else None) for one in range(20_000)])
+    assert_same_rows(
+        [row[:2] for row in rows], [(one, "x" if one % 10 < 8 or one < 10 else None) for one in range(20_000)]
+    )
     assert max(Counter(row[2] for row in rows).values()) < 20_000 / 5
 
 
 def test_running_totals_cross_block_borders(spark, any_size):
     groups = {"hot": range(900), "a": range(3), "z": range(60)}
-    rows = spark.createDataFrame([(name, one) for name, values in groups.items() for one in values], "name string, n int")
-    expected = [(name, one, total - one) for name, values in groups.items() for one, total in zip(values, accumulate(values))]
+    rows = spark.createDataFrame(
+        [(name, one) for name, values in groups.items() for one in values], "name string, n int"
+    )
+    expected = [
+        (name, one, total - one) for name, values in groups.items() for one, total in zip(values, accumulate(values))
+    ]
     assert_same_rows(rows_of(with_total_before(rows, "before", F.col("n"), "name", ["n"])), expected)
 
 
@@ -45,7 +53,9 @@ def test_greedy_chunks_do_not_depend_on_how_the_walk_is_split(spark, limit, offs
         "single": [101],
     }
     files = [Row(folder=name, fname=f"{pos:05}", size=size) for name in sizes for pos, size in enumerate(sizes[name])]
-    planned = plan_greedy(spark.createDataFrame(files, "folder string, fname string, size bigint"), limit, offsets_per_task)
+    planned = plan_greedy(
+        spark.createDataFrame(files, "folder string, fname string, size bigint"), limit, offsets_per_task
+    )
     chunks = greedy_chunks(files, limit).items()
     expected = [(folder, file.fname, file.size or 0, chunk) for (folder, chunk), members in chunks for file in members]
     assert_same_rows(rows_of(planned), expected)

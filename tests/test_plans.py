@@ -43,7 +43,8 @@ def test_masking_and_flattening_need_neither_python_nor_a_shuffle(data):
 
 
 @pytest.mark.parametrize(
-    "name", ["source_uri_routing", "missed_notifications", "customer_master_view", "chunk_plan_by_offset", "user_farm_access"]
+    "name",
+    ["source_uri_routing", "missed_notifications", "customer_master_view", "chunk_plan_by_offset", "user_farm_access"],
 )
 def test_no_query_pairs_all_rows(spark, odd_data, name):
     plan = plan_of(QUERIES[name](spark, odd_data))

@@ -84,9 +84,13 @@ def test_nested_masking_keeps_everything_else_and_can_be_repeated(spark, warehou
         "PhoneNumbers": None,
         "Organizations": [None, {"Accounts": [{"Name": ["Lind"], "Eid": 1}, 5]}, {"Name": "Co-op", "Accounts": {}}],
     }
-    masked = user | {name: f"{name}_for_id_7" for name in "FirstName LastName Email PhoneNumber DefaultZipPostalCode".split()}
+    masked = user | {
+        name: f"{name}_for_id_7" for name in "FirstName LastName Email PhoneNumber DefaultZipPostalCode".split()
+    }
     account = {"Name": "Name_for_id_7", "ZipPostalCode": "ZipPostalCode_for_id_7", "Eid": 1}
-    masked["Organizations"] = [None, {"Name": "Name_for_id_7", "Accounts": [account, 5]}, {"Name": "Name_for_id_7", "Accounts": {}}]
+    masked["Organizations"] = [
+        None, {"Name": "Name_for_id_7", "Accounts": [account, 5]}, {"Name": "Name_for_id_7", "Accounts": {}}
+    ]
 
     area = MaskedArea(warehouse, NESTED_MASKS, mirror=FileStore(spark, str(tmp_path / "mirror")))
     area.add(object_rows(spark, {USERS: json.dumps(["Ada", user]), "other/1.json": json.dumps([user])}), RUN_TIME)
@@ -104,6 +108,8 @@ def test_a_rule_can_reach_into_an_object(spark):
 
 
 def test_validation_writes_records_and_faults_apart(spark, warehouse):
-    assert validation.validate_records(store_of(spark, {"a.json": '[null, {"b": 1.0}]', "b.json": "[]"}), warehouse) == 1
+    assert validation.validate_records(
+        store_of(spark, {"a.json": '[null, {"b": 1.0}]', "b.json": "[]"}), warehouse
+    ) == 1
     assert rows_of(validation.valid_records(warehouse).read()) == [("a.json", 1, '{"b":1.0}')]
     assert rows_of(validation.record_faults(warehouse).read()) == [("a.json", 0, "null", None)]

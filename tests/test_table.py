@@ -26,7 +26,9 @@ def things(spark, folder, count, value=0):
 
 def test_a_table_that_was_never_written_is_empty(table):
     assert not table.exists()
-    assert (table.read().dtypes, table.read().count()) == ([("folder", "string"), ("id", "bigint"), ("value", "bigint")], 0)
+    assert (table.read().dtypes, table.read().count()) == (
+        [("folder", "string"), ("id", "bigint"), ("value", "bigint")], 0
+    )
 
 
 def test_a_failed_write_leaves_the_old_table(spark, table):
