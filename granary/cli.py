@@ -31,6 +31,7 @@ from granary.queries import databases, documents, events, extracts, manifests, r
 from granary.scratch import scratch_scope
 from granary.session import build_session
 from granary.sinks.database import Database
+from granary.sinks.table import Table
 from granary.sources import exports, streams
 from granary.sources.files import FileStore
 from granary.sources.stores import ObjectStore, TableStore
@@ -78,6 +79,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--objects": {"required": True, "help": "directory in which Parquet files of objects land"},
     "--pull-bytes": {"type": int, "default": streams.DEFAULT_PULL_BYTES, "help": "input bytes per batch"},
     "--every": {"help": "keep running at this interval, such as '1 minute' (default: end when nothing waits)"},
+    "--to-database": {"action": "store_true", "help": "also upsert into the relational database"},
     "--target": {"required": True, "help": "name of the database table"},
     "--append": {"action": "store_true", "help": "add to the database table instead of replacing it"},
     "--data": {"required": True, "help": "folder of input tables"},
@@ -95,6 +97,13 @@ _DOCUMENTS = ("--store", *_WAREHOUSE, *_PREFIXES)
 _MESSAGES = ("--messages", "--pull-bytes")
 
 
+def _loaded(table: Table) -> Table:
+    """A table that was never written reads as empty, and must not be the reason for emptying another."""
+    if not table.exists():
+        raise SystemExit(f"{table.path} has not been loaded yet")
+    return table
+
+
 class Invocation:
     """The options of one call, as the objects that the jobs take."""
 
@@ -127,11 +136,7 @@ class Invocation:
         source = self.options.manifest
         if source == "database":
             return self.database.read(database.MANIFEST)
-        if source:
-            return self.spark.read.parquet(source)
-        if not self.warehouse.manifest.exists():
-            raise SystemExit("the warehouse has no manifest yet; run rebuild-manifest first")
-        return self.warehouse.manifest.read()
+        return self.spark.read.parquet(source) if source else _loaded(self.warehouse.manifest).read()
 
     @property
     def masked_area(self) -> MaskedArea:
@@ -283,15 +288,22 @@ def publish_table(call: Invocation) -> None:
         table = imports.import_table(call.warehouse, EXTRACTS[name])
     else:
         table = snapshot_load.snapshot_table(call.warehouse, name)
-    if not table.exists():
-        raise SystemExit(f"{call.options.table} has not been loaded yet")
-    database.publish_table(table.read(), call.database, call.options.target, call.options.append)
+    database.publish_table(_loaded(table).read(), call.database, call.options.target, call.options.append)
 
 
-@_command(*_MESSAGES, *_DOCUMENTS, "--every")
+@_command("--warehouse", "--environment", "--target")
+def publish_document_table(call: Invocation) -> None:
+    """copy the loaded document table, with its audit columns, into the relational database"""
+    _loaded(call.warehouse.documents)
+    database.publish_document_table(call.warehouse, call.database, call.options.target)
+
+
+@_command(*_MESSAGES, *_DOCUMENTS, "--every", "--to-database")
 def ingest_documents(call: Invocation) -> None:
     """upsert the manifest row and the document of each announced file"""
-    ingest.ingest_documents(call.messages, call.store, call.warehouse, call.options.run_time, call.options.every)
+    options = call.options
+    mirror = call.database if options.to_database else None
+    ingest.ingest_documents(call.messages, call.store, call.warehouse, options.run_time, options.every, mirror)
 
 
 @_command(*_MESSAGES, *_DOCUMENTS, "--every")

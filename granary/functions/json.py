@@ -152,11 +152,19 @@ def quantity(value: Column | str, *steps: str | int) -> Column:
 
 def render(value: Column | str) -> Column:
     """JSON text without spacing or needless escapes, members sorted by name, numbers as written."""
-    return F.regexp_replace(F.to_json(value), f'"{_MARK_IN_REGEX}([^"]*)"', "$1")
+    return F.transform(F.array(F.to_json(value)), _tidy_escapes)[0]
+
+
+def _tidy_escapes(written: Column) -> Column:
+    """Unquote marked numbers, and write escaped control characters in lower case, as canonical JSON (RFC 8785) does."""
+    tidy = F.regexp_replace(written, f'"{_MARK_IN_REGEX}([^"]*)"', "$1")
+    for digit in "ABCDEF":
+        tidy = F.regexp_replace(tidy, rf"(?<!\\)((?:\\\\)*+\\u00[01]){digit}", f"$1{digit.lower()}")
+    return F.when(written.contains(r"\u00"), tidy).otherwise(written)
 
 
 def canonical(value: Column | str) -> Column:
-    """Like `render`, with one spelling for each number: two values are equal as JSON if these texts are equal."""
+    """JSON text with one spelling for each number: two values are equal as JSON if these texts are equal."""
 
     def respell(piece: Column, position: Column) -> Column:
         written = F.substring_index(piece, '"', 1)

@@ -27,19 +27,20 @@ Figures = dict[str, dict[str, Any]]
 
 @dataclass(frozen=True)
 class Run:
-    """The report of a finished job, and how many of its folders or directories failed."""
+    """The report of a finished job, how many of its folders or directories failed, and which could not be written."""
 
     report: DataFrame
     n_failed: int = 0
+    unwritten: Sequence[str] = ()
 
     @property
     def exit_status(self) -> int:
         return 1 if self.n_failed else 0
 
-    def require_success(self) -> None:
+    def require_written(self) -> None:
         """For callers that go on to use the output, and must not mistake a part of it for the whole."""
-        if self.n_failed:
-            raise RuntimeError(f"{self.n_failed} folders or directories failed; see the log and the run report")
+        if self.unwritten:
+            raise RuntimeError(f"the folders {list(self.unwritten)} could not be written; see the log")
 
 
 def in_folders(rows: DataFrame, folders: Sequence[str] | None) -> DataFrame:
@@ -84,4 +85,5 @@ def finish(warehouse: Warehouse, job: str, run_time: datetime, outcomes: list[di
     schema = f"folder string, {columns}, status string, seconds double, error string"
     report = small_frame(warehouse.spark, outcomes, schema)
     append_report(report, warehouse.path(f"reports/{job}"), run_time)
-    return Run(report, sum(outcome["status"] == "failed" for outcome in outcomes))
+    failed = [outcome for outcome in outcomes if outcome["status"] == "failed"]
+    return Run(report, len(failed), [outcome["folder"] for outcome in failed if "error" in outcome])

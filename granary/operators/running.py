@@ -26,7 +26,8 @@ def with_total_before(rows: DataFrame, name: str, weight: Column, group: str, or
         .where(F.col("_carried").isNotNull())
     )
     return (
-        blocks.withColumn(name, F.sum(weight).over(earlier_rows))
+        blocks.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_block")
+        .withColumn(name, F.sum(weight).over(earlier_rows))
         .join(F.broadcast(carried), [group, "_block"], "left")
         .select(*rows.columns, (F.zeroifnull(name) + F.zeroifnull("_carried")).alias(name))
     )

@@ -17,7 +17,8 @@ DEFAULT_CHUNK_LIMIT = 1_000_000_000
 BYTES_PER_PARTITION = 50_000
 FILES_PER_PARTITION = 10
 
-_OFFSETS_PER_TASK = 500_000
+# A task holds the offsets of about this many files, or of two chunks if those have more.
+_OFFSETS_PER_TASK = 10_000
 _MAX_FAN_IN = 1024
 
 

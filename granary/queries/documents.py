@@ -43,21 +43,21 @@ def _with_actions(warehouse: Warehouse, merge: merges.Merge, columns: tuple[str,
 def bulk_document_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production document table, rebuilt from the files that the manifest lists."""
     warehouse = new_warehouse(spark)
-    _bulk_load(data_dir, warehouse).require_success()
+    _bulk_load(data_dir, warehouse).require_written()
     return warehouse.documents.read().select(*DOCUMENT_COLUMNS)
 
 
 def bulk_document_load_masked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The development document table, whose personal folders come from masked copies only."""
     warehouse = new_warehouse(spark, DEVELOPMENT)
-    _bulk_load(data_dir, warehouse).require_success()
+    _bulk_load(data_dir, warehouse).require_written()
     return warehouse.documents.read().select(*DOCUMENT_COLUMNS)
 
 
 def bulk_document_load_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain document table, in which the first file of an id wins."""
     warehouse = new_warehouse(spark)
-    _bulk_load(data_dir, warehouse, plain=True).require_success()
+    _bulk_load(data_dir, warehouse, plain=True).require_written()
     return warehouse.plain_documents.read()
 
 
@@ -78,7 +78,8 @@ def load_time_estimate(spark: SparkSession, data_dir: str, n_waves: int = 4) ->
 def folder_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks of line-per-document files that each folder is compacted into."""
     warehouse = new_warehouse(spark)
-    _compact(data_dir, warehouse)
+    run, _ = _compact(data_dir, warehouse)
+    run.require_written()
     return compaction.read_back_chunks(warehouse)
 
 

@@ -17,7 +17,7 @@ BUCKET = "landing-example"
 
 def _rebuilt_manifest(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     warehouse = new_warehouse(spark, layout)
-    jobs.rebuild_manifest(Dataset(spark, data_dir).store("lake_objects"), warehouse, RUN_TIME).require_success()
+    jobs.rebuild_manifest(Dataset(spark, data_dir).store("lake_objects"), warehouse, RUN_TIME).require_written()
     return warehouse.manifest.read().select(*MANIFEST_COLUMNS)
 
 

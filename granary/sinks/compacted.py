@@ -28,11 +28,13 @@ class CompactedFiles:
         return self.root / directory_name(folder)
 
     def stage(self, files: DataFrame) -> SharedPath:
-        """Write the `content` of the classified files that hold a JSON object, by `folder` and `chunk`."""
+        """Write the `content` of the classified files that hold a JSON object, by `folder`, `chunk` and `fname`."""
         staging = self.root / f"_staging/{uuid.uuid4().hex}"
-        lines = files.where("is_object").select("folder", "chunk", one_line("content").alias("line"))
-        # Rebalancing gathers each chunk into few files, and splits one that is far larger than its listed sizes say.
-        lines.hint("rebalance", "folder", "chunk").write.partitionBy("folder", "chunk").text(str(staging))
+        order = ("folder", "chunk", "fname")
+        lines = files.where("is_object").select(*order, one_line("content").alias("line"))
+        # Ranges give all tasks equal shares, however unequal the chunks are, and still cut each chunk into few files.
+        ranged = lines.repartitionByRange(*order).sortWithinPartitions(*order).drop("fname")
+        ranged.write.partitionBy("folder", "chunk").text(str(staging))
         return staging
 
     def read(self, folders: Iterable[str]) -> DataFrame:

@@ -3,11 +3,12 @@
 Plain Parquet has no transactions: an overwrite that stops half way leaves half a table, and a repeated append doubles
 rows. So every write goes to a new directory, and a small numbered commit file then says which directories make up the
 table. Nothing is changed or deleted in place, and a DataFrame keeps showing the version that it was read from.
-A table takes one writer at a time.
+Of two writers that commit at the same moment, one fails and has to be repeated.
 """
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -29,11 +30,12 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Write:
-    """One directory of data files, and those of its partitions that still belong to the table."""
+    """One directory of data files, those of its partitions that still belong to the table, and when it joined."""
 
     name: str
     rows: int
     partitions: list[str]
+    version: int | None = None
 
 
 @dataclass(frozen=True)
@@ -80,15 +82,19 @@ class Table:
         seen = observation.get
         return Write(name, seen["rows"], sorted(seen.get("partitions", [])))
 
-    def publish(self, staged: Write, partitions: Collection[str] | None = None) -> None:
-        """Let staged rows take the place of the whole table, or of the given partitions only."""
-        version = self._current()
-        kept = []
-        if partitions is not None:
-            if not (self.partition_by and set(staged.partitions) <= set(partitions)):
-                raise ValueError("the staged rows reach beyond the partitions to be replaced")
-            remains = (replace(old, partitions=sorted(set(old.partitions) - set(partitions))) for old in version.writes)
-            kept = [old for old in remains if old.partitions]
+    def publish(self, staged: Write, partitions: Collection[str] | None = None, as_of: int | None = None) -> None:
+        """Let staged rows take the place of the whole table, or of the given partitions only.
+
+        Rows that were added after the version `as_of`, by a stream that ran meanwhile, are kept.
+        """
+        if partitions is not None and not (self.partition_by and set(staged.partitions) <= set(partitions)):
+            raise ValueError("the staged rows reach beyond the partitions to be replaced")
+        version, kept = self._current(), []
+        for old in version.writes:
+            if as_of is not None and old.version > as_of:
+                kept.append(old)
+            elif partitions is not None and (others := sorted(set(old.partitions) - set(partitions))):
+                kept.append(replace(old, partitions=others))
         self._commit(version, [*kept, staged])
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> int:
@@ -99,12 +105,12 @@ class Table:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add `rows` and return their number, which is 0 for a batch that the table already holds."""
-        version = self._current()
-        if batch and version.batches.get(batch.stream, -1) >= batch.number:
+        if batch and self._current().batches.get(batch.stream, -1) >= batch.number:
             # A replayed batch of a stateful stream must still be computed, or its state would not be committed.
             rows.write.format("noop").mode("append").save()
             return 0
         staged = self.stage(rows)
+        version = self._current()
         self._commit(version, self._consolidated([*version.writes, staged]), batch)
         return staged.rows
 
@@ -164,10 +170,12 @@ class Table:
 
     def _commit(self, previous: _Version, writes: list[Write], batch: Batch | None = None) -> None:
         batches = {**previous.batches, batch.stream: batch.number} if batch else previous.batches
-        version = _Version(previous.number + 1, [write for write in writes if write.rows], batches)
+        number = previous.number + 1
+        dated = [replace(write, version=write.version or number) for write in writes if write.rows]
+        version = _Version(number, dated, batches)
         draft = self.path / f"commits/_draft-{uuid.uuid4().hex}"
         draft.create_text(json.dumps(asdict(version)))
-        draft.move_to(self.path / f"commits/{version.number}.json")
+        draft.move_to(self.path / f"commits/{number}.json")
 
 
 def _last_number(exists: Callable[[int], bool]) -> int:
@@ -205,4 +213,10 @@ class KeyedTable(Table):
 
     def _read(self, writes: list[Write]) -> DataFrame:
         rows = super()._read(writes)
-        return self._merge(rows).select(*self.schema.names) if len(writes) > 1 else rows
+        if len(writes) < 2:
+            return rows
+        if not self.partition_by:
+            return self._merge(rows).select(*self.schema.names)
+        n_writes = Counter(value for write in writes for value in write.partitions)
+        is_settled = F.col(self.partition_by).isin([value for value, count in n_writes.items() if count == 1])
+        return rows.where(is_settled).unionByName(self._merge(rows.where(~is_settled)))

@@ -79,8 +79,7 @@ def _merge_files(rows: DataFrame) -> DataFrame:
 
 def _merge_documents(rows: DataFrame) -> DataFrame:
     """The newest content with the audit columns of the last batch write, since streams leave those alone."""
-    merged = rows.groupBy("folder", "id").agg(
-        F.max_by(F.struct("json", "appended_at", "delivery_seq"), F.struct(*_VERSION)).alias("content"),
-        F.max(F.struct("revision", *AUDIT_COLUMNS)).alias("audit"),
-    )
-    return merged.select("folder", "id", "content.*", "audit.*")
+    # One aggregate per column, so that a reader who does not need `json` does not shuffle it.
+    newest = [F.max_by(name, F.struct(*_VERSION)).alias(name) for name in ("json", "appended_at", "delivery_seq")]
+    merged = rows.groupBy("folder", "id").agg(*newest, F.max(F.struct("revision", *AUDIT_COLUMNS)).alias("audit"))
+    return merged.select("*", "audit.*").drop("audit")

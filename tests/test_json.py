@@ -11,7 +11,7 @@ from tests.brute_force import common as c
 from tests.support import rows_of
 
 numbers = st.from_regex(r"-?(0|[1-9][0-9]{0,42})(\.[0-9]{1,42})?([eE][+-]?[0-9]{1,2})?", fullmatch=True)
-words = st.text(alphabet='ab "\\,:[]{}-.01e\né🌽', max_size=6)
+words = st.text(alphabet='ab "\\,:[]{}-.01e\n\x1fé🌽', max_size=6)
 strings = st.builds(json.dumps, words, ensure_ascii=st.booleans())
 texts = st.recursive(
     numbers | strings | st.sampled_from(["null", "true", "false"]),

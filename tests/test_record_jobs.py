@@ -69,6 +69,8 @@ def test_development_loads_only_what_could_be_masked(spark, tmp_path):
     assert jobs.load_snapshots(store, warehouse, RUN_TIME, ["farm"]).exit_status == 0
     assert column(farms, "name") == ["Name_for_id_9"]
     assert rows_of(area.rejections()) == [(full, 0, "no_mask_id")]
+    validation.validate_records(store, warehouse)
+    assert ["Lind" in record for record in column(validation.valid_records(warehouse), "record")] == [False]
 
     store = store_of(spark, {full: '[{"Name":"Lind'})
     jobs.mask_snapshots(store, area, RUN_TIME)
