@@ -48,7 +48,7 @@ def read_completeness(store: ObjectStore, manifest: DataFrame, layout: Layout =
         .when(F.col("listed_size") != read_bytes, "size_differs")
     )
     return (
-        store.fetch(listed)
+        store.fetch(listed, layout.prefixes_of())
         .select("folder", "fname", problem.alias("problem"), "listed_size", read_bytes.alias("read_bytes"))
         .where(F.isnotnull("problem"))
     )

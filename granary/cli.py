@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import Any
@@ -89,7 +89,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "table": {
         "choices": [*(f"snapshots/{one}" for one in snapshot_load.TABLES), *(f"imports/{one}" for one in EXTRACTS)]
     },
-    "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of the queries below"},
 }
 _WAREHOUSE = ("--warehouse", "--environment", "--run-time")
 _PREFIXES = ("--raw-prefix", "--masked-prefix")
@@ -386,6 +386,9 @@ def build_parser() -> ArgumentParser:
         job.set_defaults(command=command)
         for option in options:
             job.add_argument(option, **_OPTIONS[option])
+        if command is query:
+            job.formatter_class = RawDescriptionHelpFormatter
+            job.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items())
     return parser
 
 

@@ -2,7 +2,8 @@
 
 Spark's parsers are lenient where a loader must not be: they ignore text after the first value, refuse repeated
 member names and respell numbers, so that the id `1.50` would become `1.5`. Here a text is JSON only if all of it is
-one value, the last of repeated names counts, and every number keeps its spelling.
+one value, the last of repeated names counts, and every number keeps its spelling. An escape that names half a
+surrogate pair reads as `?`, because UTF-8 cannot hold it.
 
 Parse with `with_value` or `with_elements`, and read the result only through the functions of this module: in a text
 whose numbers VARIANT would respell, numbers travel as marked strings.
@@ -28,6 +29,11 @@ _NEXT_NUMBER = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
 )
+# Everything up to the next escape of half a surrogate pair, and that escape. In a member name it corrupts a VARIANT.
+_NEXT_HALF_PAIR = (
+    r"\G((?:[^\\]++|\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]|\\(?!u[dD][89a-fA-F]).)*+)"
+    r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
+)
 # Canonical numbers are written out up to this many places from the point, as VARIANT writes its own.
 _PLAIN_PLACES = 40
 
@@ -61,8 +67,10 @@ def _with_terminated(rows: DataFrame, text: Column | str, name: str, end: str, d
     """Parse `[<text>,<end>]`: the end marker comes second only if the text was one whole value."""
     allow_repeated_names(rows.sparkSession)
     wrapped = F.concat(F.lit("["), text, F.lit(f",{end}]"))
-    marked = F.regexp_replace(wrapped, _NEXT_NUMBER, f'$1"{_MARK_IN_REGEX}$2"')
-    lossless = F.when(wrapped.rlike(_FRAGILE_NUMBER), marked).otherwise(wrapped)
+    needs_care = wrapped.rlike(_FRAGILE_NUMBER) | (wrapped.contains(r"\u") & wrapped.rlike(r"\\u[dD]"))
+    encodable = F.regexp_replace(wrapped, _NEXT_HALF_PAIR, "$1?")
+    marked = F.regexp_replace(encodable, _NEXT_NUMBER, f'$1"{_MARK_IN_REGEX}$2"')
+    lossless = F.when(needs_care, marked).otherwise(wrapped)
     return computed_once(rows, name, F.from_json(lossless, f"array<{data_type}>", _STRICT))
 
 
@@ -151,7 +159,7 @@ def quantity(value: Column | str, *steps: str | int) -> Column:
 
 
 def render(value: Column | str) -> Column:
-    """JSON text without spacing or needless escapes, members sorted by name, numbers as written."""
+    """JSON text without spacing or needless escapes, members sorted by name (in UTF-16 order), numbers as written."""
     return F.transform(F.array(F.to_json(value)), _tidy_escapes)[0]
 
 
@@ -177,12 +185,12 @@ def canonical(value: Column | str) -> Column:
 def _canonical_number(written: Column) -> Column:
     """Take a number apart into sign, significant digits and a power of ten, and write it from those alone."""
     mantissa = F.translate(F.regexp_extract(written, r"[\d.]+", 0), ".", "")
-    n_trailing_zeros = F.length(mantissa) - F.length(F.rtrim(mantissa, F.lit("0")))
+    n_trailing_zeros = F.length(F.regexp_extract(F.reverse(mantissa), "^0*", 0))
     n_decimals = F.length(F.regexp_extract(written, r"\.(\d+)", 1))
     exponent = F.regexp_extract(F.concat(written, F.lit("e0")), r"[eE]([+-]?\d+)", 1).try_cast("decimal(30,0)")
     parts = F.struct(
         F.regexp_extract(written, "^-?", 0).alias("sign"),
-        F.trim(mantissa, F.lit("0")).alias("digits"),
+        F.btrim(mantissa, F.lit("0")).alias("digits"),
         (exponent + n_trailing_zeros - n_decimals).alias("power"),
     )
     return F.coalesce(F.transform(F.array(parts), _write_number)[0], written)

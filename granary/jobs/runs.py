@@ -85,5 +85,7 @@ def finish(warehouse: Warehouse, job: str, run_time: datetime, outcomes: list[di
     schema = f"folder string, {columns}, status string, seconds double, error string"
     report = small_frame(warehouse.spark, outcomes, schema)
     append_report(report, warehouse.path(f"reports/{job}"), run_time)
+    for outcome in outcomes:
+        log.info("%s: %s", job, outcome)
     failed = [outcome for outcome in outcomes if outcome["status"] == "failed"]
     return Run(report, len(failed), [outcome["folder"] for outcome in failed if "error" in outcome])

@@ -1,5 +1,6 @@
 """Reload the flat farm, field and user tables from each directory's latest snapshot and the change files since."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -26,6 +27,8 @@ from granary.sources.stores import ObjectStore
 from granary.tasks import together
 from granary.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 DEFAULT_COUNTRIES = ("USA",)
 ALL_COUNTRIES = ("USA", "CAN")
 
@@ -180,6 +183,7 @@ def _read_current(store: ObjectStore, warehouse: Warehouse, prefixes: Sequence[s
         prefixes = [MASKED_RECORD_PREFIX + prefix for prefix in prefixes]
     with cached(records.validate(store.fetch(chosen, prefixes))) as checked:
         report = measure(_directory_report(listing, checked), n_failed=F.count_if(F.col("status").isin(*_FAILED)))
+        log.info("%d of %d directories failed", report.metrics["n_failed"], report.count)
         verdicts = replace(report, rows=report.rows.select("directory", "status"))
         usable = lookup(checked.where("is_record"), verdicts, "directory").where(F.col("status") == "ok")
         yield _Current(

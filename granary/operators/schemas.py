@@ -67,7 +67,7 @@ def _count(files: DataFrame, root: Any, extend: Callable, arrow_type: pa.DataTyp
 def _count_batches(
     batches: Iterator[pa.RecordBatch], root: Any, extend: Callable, path_type: pa.DataType
 ) -> Iterator[pa.RecordBatch]:
-    decoder = json.JSONDecoder(parse_constant=_refuse)
+    decoder = json.JSONDecoder(parse_constant=_refuse, object_hook=_with_encodable_names)
     for batch in batches:
         n_values, n_files, overflowing = Counter(), Counter(), set()
         for folder, content in zip(batch["folder"].to_pylist(), batch["content"].to_pylist()):
@@ -96,6 +96,13 @@ def _refuse(constant: str) -> NoReturn:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _with_encodable_names(members: dict) -> dict:
+    """An escape can name half a surrogate pair, which UTF-8 cannot hold."""
+    if "".join(members).isascii():
+        return members
+    return {name.encode(errors="replace").decode(): value for name, value in members.items()}
+
+
 def _object(decoder: json.JSONDecoder, content: str | None) -> dict:
     """The object that `content` is; an empty one if it is anything else."""
     try:
@@ -111,8 +118,7 @@ def _walk(document: dict, root: Any, extend: Callable) -> Iterator[tuple[Any, An
         path, container = containers.pop()
         children = container.items() if isinstance(container, dict) else ((None, child) for child in container)
         for name, child in children:
-            # An escape can name half a surrogate pair, which UTF-8 cannot hold.
-            place = extend(path, name if name is None or name.isascii() else name.encode(errors="replace").decode())
+            place = extend(path, name)
             yield place, child
             if isinstance(child, (dict, list)):
                 containers.append((place, child))

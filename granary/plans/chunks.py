@@ -42,6 +42,7 @@ def plan_greedy(
     # A file above the limit closes its chunk however large it is.
     weight = F.least(F.greatest("size", F.lit(0)), F.lit(width))
     totals = sized.groupBy("folder").agg(F.sum(weight).alias("total"), F.count_if(weight > 0).alias("n_files"))
+    # At most one row per folder, that is, per kind of document.
     large = totals.where(F.col("total") > limit).collect()
     is_large = F.col("folder").isin([folder.folder for folder in large])
     single_chunks = sized.where(~is_large).withColumn("chunk", F.lit(0).cast("bigint"))

@@ -35,7 +35,7 @@ class ObjectStore(ABC):
         return self.fetch(choose(self.listing(prefixes)), prefixes).drop("found")
 
     def scan(self, choose: Callable[[DataFrame], DataFrame], prefixes: Sequence[str] = EVERYTHING) -> DataFrame:
-        """Like `read_chosen` for a choice that judges each row by itself, which a store may make while it reads."""
+        """Like `read_chosen` for a choice that looks at each row by itself, which a store may make while it reads."""
         return self.read_chosen(choose, prefixes)
 
     def list_documents(self, layout: Layout = PRODUCTION, folders: Sequence[str] | None = None) -> DataFrame:

@@ -1,39 +1,39 @@
 """Continuous compaction: landed documents are appended to `folder=<folder>/month=<YYYY-MM>/`, one per line."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions import json as J
 from granary.functions import times
+from granary.jobs.runs import small_frame
 from granary.operators.documents import one_line
 from granary.streaming.runner import run
 from granary.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def append_lines(objects: DataFrame, warehouse: Warehouse, every: str | None = None) -> int:
     """Append each document file that holds a JSON object. The file sink's own log makes that happen exactly once.
 
-    The files that gave no line are counted in each batch's progress, as `n_without_line` of the metric `files`.
-    Returns their sum over the batches that Spark keeps progress for (`spark.sql.streaming.numRecentProgressUpdates`).
+    Each batch's progress counts the files that gave no line, in the metric `files`. When the stream ends, the counts
+    that Spark still has (see `spark.sql.streaming.numRecentProgressUpdates`) are reported, and their sum is returned.
     """
     files = J.with_value(warehouse.layout.document_files(objects), "content", "document").select(
         "folder", "last_modified", "content", J.is_object("document").alias("is_object")
     )
     lines = (
-        files.observe("files", F.count_if(~F.col("is_object")).alias("n_without_line"))
+        files.observe("files", F.count("*").alias("n_files"), F.count_if(~F.col("is_object")).alias("n_without_line"))
         .where("is_object")
         .select("folder", times.month("last_modified").alias("month"), one_line("content").alias("line"))
     )
     writer = lines.writeStream.format("text").partitionBy("folder", "month").option("path", warehouse.path("appended"))
-    query = run(writer, warehouse.checkpoint("append_lines"), every)
-    counts = [progress.observedMetrics.get("files") for progress in query.recentProgress]
-    n_without_line = sum(count["n_without_line"] for count in counts if count)
-    log.info("%d files gave no line", n_without_line)
-    return n_without_line
+    batches = [
+        {"batch": progress.batchId, **progress.observedMetrics["files"].asDict()}
+        for progress in run(writer, warehouse.checkpoint("append_lines"), every).recentProgress
+        if "files" in progress.observedMetrics
+    ]
+    report = small_frame(warehouse.spark, batches, "batch bigint, n_files bigint, n_without_line bigint")
+    report.write.json(warehouse.path("reports/append_lines"), mode="append")
+    return sum(batch["n_without_line"] for batch in batches)
 
 
 def appended_lines(warehouse: Warehouse) -> DataFrame:

@@ -27,9 +27,15 @@ def _refuse(constant):
     raise ValueError(constant)
 
 
+def _as_utf8_holds_it(content):
+    """Replace escapes of half a surrogate pair by `?`."""
+    escapes = r"\\u(?i:d[89ab][0-9a-f]{2})\\u(?i:d[c-f][0-9a-f]{2})|(\\u(?i:d[89a-f][0-9a-f]{2}))|\\."
+    return re.sub(escapes, lambda escape: "?" if escape[1] else escape[0], content)
+
+
 def parse(content):
     try:
-        return json.loads(content, parse_int=Number, parse_float=Number, parse_constant=_refuse)
+        return json.loads(_as_utf8_holds_it(content), parse_int=Number, parse_float=Number, parse_constant=_refuse)
     except (TypeError, ValueError):
         return NOT_JSON
 
@@ -90,7 +96,8 @@ def frozen(value, number=Decimal):
 
 def render(value):
     if isinstance(value, dict):
-        return "{" + ",".join(f"{render(name)}:{render(value[name])}" for name in sorted(value)) + "}"
+        names = sorted(value, key=lambda name: name.encode("utf-16-be"))
+        return "{" + ",".join(f"{render(name)}:{render(value[name])}" for name in names) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(render, value)) + "]"
     return value.written if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)

@@ -2,12 +2,13 @@
 
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from granary.operators.keyed import keep_last
-from granary.scratch import materialize, measure, scratch_scope
+from granary.scratch import materialize, measure, scratch_path, scratch_scope
 from granary.sinks.table import Batch
 from granary.tasks import together
 from tests.support import assert_same_rows, rows_of
@@ -82,6 +83,14 @@ def test_a_scratch_scope_removes_its_own_results_only(spark):
     assert outside.count() == 3
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    session = Mock(**{"conf.get.return_value": "hdfs://shared/checkpoints/", "sparkContext.master": "yarn"})
+    assert scratch_path(session, "step").startswith("hdfs://shared/checkpoints/granary/step-")
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(session, "step")
+
+
 def test_sizes_are_measured_before_compression(spark):
     assert measure(spark.range(10)).fits_broadcast
     assert not measure(spark.range(40).select(F.repeat(F.lit("x"), 1_000_000).alias("text"))).fits_broadcast
