@@ -36,8 +36,9 @@ class MaskRule:
 
     def apply(self, record: Column) -> Column:
         """The masked record, or null without an id. Masked members are added where absent; all else is kept."""
-        identifier = self.identifier(record)
-        return F.when(identifier.isNotNull(), _mask_object(record, self.paths, identifier))
+        # Going through an array reads the id once, and not once for every token.
+        identifiers = F.array_compact(F.array(self.identifier(record)))
+        return F.get(F.transform(identifiers, lambda identifier: _mask_object(record, self.paths, identifier)), 0)
 
     def values(self, record: Column) -> Column:
         """What a record holds at the masked places: an array of (`path` with list positions, `token`)."""
