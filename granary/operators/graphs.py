@@ -4,8 +4,11 @@ No step gathers the neighbours of a node, and every join goes through `lookup`,
 Both algorithms run until they are done, however long the paths are.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
+from heapq import heappop, heappush
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +21,12 @@ from granary.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The most links or routes that a task holds at a time.
+_BLOCK_SIZE = 500_000
+_PASSES_BEFORE_FINISHING = 6
 
-def components(links: DataFrame, block_size: int = 500_000) -> DataFrame:
+
+def components(links: DataFrame, block_size: int = _BLOCK_SIZE) -> DataFrame:
     """Label the `node`s of the undirected links (`a`, `b`) with a `component`. Nodes without a link are left out.
 
     Each pass merges every node into a nearby node of least hash, which shrinks the graph by a constant share even
@@ -93,27 +100,54 @@ def _relabel(links: DataFrame, labels: Measured) -> DataFrame:
     return labelled.select(F.col("b").alias("a"), F.coalesce("component", "node").alias("b"))
 
 
-def nearest_sinks(edges: DataFrame) -> DataFrame:
+def nearest_sinks(edges: DataFrame, block_size: int = _BLOCK_SIZE) -> DataFrame:
     """For each `node` that has an edge (`source`, `target`), the nearest `sink` and the `steps` to it.
 
     A sink is a node without edges of its own, and the least one wins a tie. Both columns are null if every path ends
     in a cycle. Each pass extends all routes by what their targets know. A route skips over targets that have only one
-    way on, so the distance covered along a chain doubles with each pass.
+    way on, so the distance covered along a chain doubles with each pass. Where paths keep forking it grows by one
+    step only; so if several passes leave no more than `block_size` routes, a single task finishes those.
     """
     distinct = measure(edges.select("source", "target").distinct())
     sources = measure(distinct.rows.select(F.col("source").alias("target"), F.lit(True).alias("goes_on")).distinct())
     routes = lookup(distinct.rows, sources, "target").select(
         "source", F.inline(F.array(_route(F.col("target"), F.lit(1), F.col("goes_on").isNull(), is_new=True)))
     )
-    while True:
+    reached = _shortest_routes(routes, distinct.count, block_size)
+    return sources.rows.select(F.col("target").alias("node")).join(reached, "node", "left")
+
+
+def _shortest_routes(routes: DataFrame, n_edges: int, block_size: int) -> DataFrame:
+    for n_passes in count(1):
         known = measure(_summarize(routes), improved=F.count_if("best.is_new"), unsettled=F.count_if("unsettled"))
+        best = known.rows.select("node", F.col("best.target").alias("sink"), F.col("best.steps").alias("steps"))
         if not (known.metrics["improved"] and known.metrics["unsettled"]):
-            break
+            return best
         # A route longer than the number of edges is circling.
-        routes = measure(_extend(routes, known).where(F.col("steps") <= distinct.count)).rows
-    # Nodes whose routes have all come full circle are no longer among the known ones.
-    every_node = sources.rows.select(F.col("target").alias("node")).join(known.rows, "node", "left")
-    return every_node.select("node", F.col("best.target").alias("sink"), F.col("best.steps").alias("steps"))
+        extended = measure(_extend(routes, known).where(F.col("steps") <= n_edges))
+        routes = extended.rows
+        if n_passes >= _PASSES_BEFORE_FINISHING and extended.count <= block_size:
+            return routes.groupBy().applyInArrow(_finish_routes, best.schema)
+
+
+def _finish_routes(routes: pa.Table) -> pa.Table:
+    """Dijkstra's algorithm, backwards from the routes that have arrived."""
+    incoming, queue, best = defaultdict(list), [], {}
+    for route in routes.to_pylist():
+        if route["arrived"]:
+            heappush(queue, (route["steps"], route["target"], route["source"]))
+        else:
+            incoming[route["target"]].append(route)
+    while queue:
+        steps, sink, node = heappop(queue)
+        if node not in best:
+            best[node] = {"node": node, "sink": sink, "steps": steps}
+            for route in incoming[node]:
+                heappush(queue, (steps + route["steps"], sink, route["source"]))
+    node_type = routes["source"].type
+    return pa.Table.from_pylist(
+        list(best.values()), pa.schema({"node": node_type, "sink": node_type, "steps": pa.int64()})
+    )
 
 
 def _route(target: Column, steps: Column, arrived: Column | bool, is_new: bool) -> Column:

@@ -89,10 +89,17 @@ def test_nearest_sinks_of_chains_forks_and_cycles(spark, any_size):
             level = {target for source, target in edges if source in level}
         return node, None, None
 
-    found = graphs.nearest_sinks(spark.createDataFrame(edges, "source int, target int"))
+    found = graphs.nearest_sinks(spark.createDataFrame(edges, "source int, target int"), block_size=0)
     assert_same_rows(rows_of(found), map(nearest, sources))
 
 
+def test_nearest_sinks_of_a_long_ladder_that_forks_at_every_step(spark):
+    nodes = range(2, 2000)
+    edges = [(node, node // 2 * 2 - back) for node in nodes for back in (1, 2)] + [(-1, -2), (-2, -1), (1999, -1)]
+    found = graphs.nearest_sinks(spark.createDataFrame(edges, "source int, target int"))
+    assert_same_rows(rows_of(found), [(-1, None, None), (-2, None, None), *[(node, 0, node // 2) for node in nodes]])
+
+
 def test_a_mapping_renames_and_casts_any_column(spark):
     rows = spark.createDataFrame([(3, " true ", "x"), (None, "maybe", "y")], "number int, flag string, unmapped string")
     mapped = apply_mapping(rows, [Mapped("number", "amount", "double"), Mapped("flag", "is_set", "boolean")], "lost")
