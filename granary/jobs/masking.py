@@ -61,10 +61,10 @@ class MaskedArea:
     def __init__(
         self, warehouse: Warehouse, rules: Mapping[str, MaskRule] = DEFAULT_MASKS, mirror: FileStore | None = None
     ):
-        latest = partial(keep_last, key=["object_key"], order=["revision"])
+        latest = partial(keep_last, order=["revision"])
         self.rules = rules
-        self._copies = warehouse.keyed_table("masked_record_files", _COPY_SCHEMA, latest)
-        self._rejections = warehouse.keyed_table("masking_rejections", _REJECTION_SCHEMA, latest)
+        self._copies = warehouse.keyed_table("masked_record_files", _COPY_SCHEMA, ["object_key"], latest)
+        self._rejections = warehouse.keyed_table("masking_rejections", _REJECTION_SCHEMA, ["object_key"], latest)
         self._mirror = mirror
 
     def add(self, files: DataFrame, run_time: datetime, batch: Batch | None = None) -> None:

@@ -51,7 +51,8 @@ def plan_greedy(
 
     placed = materialize(with_total_before(sized.where(is_large), "offset", weight, "folder", ["fname"]))
     end = F.col("offset") + weight
-    stops = placed.where(weight > 0).select("folder", end.alias("end"), end.alias("resume"), F.lit(1).alias("closed"))
+    can_close = placed.where((weight > 0) & (end > limit))
+    stops = can_close.select("folder", end.alias("end"), end.alias("resume"), F.lit(1).alias("closed"))
     files_per_chunk = max(width * folder.n_files / folder.total for folder in large)
     fan_in = int(np.clip(offsets_per_task / files_per_chunk, 2, _MAX_FAN_IN))
     ends = _chunk_ends(stops, limit, width * fan_in, fan_in, extent=max(folder.total for folder in large))

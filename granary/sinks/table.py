@@ -9,7 +9,7 @@ Of two writers that commit at the same moment, one fails and has to be repeated.
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import NamedTuple
@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 
 from granary.paths import SharedPath
 
+# Takes rows and the names of their key columns, and returns one row per key.
+Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 class Batch(NamedTuple):
     """A micro-batch of one stream. A table applies it once, however often it is replayed."""
@@ -196,27 +199,43 @@ class KeyedTable(Table):
     read or compacted. It must give the same result in any order and grouping, as a maximum or a sum does.
     """
 
+    # The hashes of this many changed keys, 8 bytes each, may be broadcast.
+    max_broadcast_keys = 1_000_000
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str,
-        merge: Callable[[DataFrame], DataFrame],
+        key: Sequence[str],
+        merge: Merge,
         partition_by: str | None = None,
     ):
         super().__init__(spark, path, schema, partition_by)
+        self.key = key
         self._merge = merge
 
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Reduce `rows` to one per key, as the table does."""
+        return self._merge(self._conform(rows), self.key).select(*self.schema.names)
+
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Merge in `rows`, which hold each key at most once."""
         return self.append(rows, batch)
 
     def _read(self, writes: list[Write]) -> DataFrame:
-        rows = super()._read(writes)
+        """Only the rows that can have another version are shuffled."""
         if len(writes) < 2:
-            return rows
-        if not self.partition_by:
-            return self._merge(rows).select(*self.schema.names)
+            return super()._read(writes)
+        *smaller, largest = sorted(writes, key=lambda write: write.rows)
+        bulk, changes = self._scan(largest), super()._read(smaller)
+        if sum(write.rows for write in smaller) <= min(self.max_broadcast_keys, largest.rows // 10):
+            changed_keys = F.broadcast(changes.select(F.xxhash64(*self.key).alias("_changed")))
+            is_changed = F.xxhash64(*self.key) == F.col("_changed")
+            unchanged, changed = (bulk.join(changed_keys, is_changed, how) for how in ("left_anti", "left_semi"))
+            return unchanged.unionByName(self.merge(changed.unionByName(changes)))
         n_writes = Counter(value for write in writes for value in write.partitions)
-        is_settled = F.col(self.partition_by).isin([value for value, count in n_writes.items() if count == 1])
-        return rows.where(is_settled).unionByName(self._merge(rows.where(~is_settled)))
+        written_once = [value for value, count in n_writes.items() if count == 1]
+        is_settled = F.col(self.partition_by).isin(written_once) if written_once else F.lit(False)
+        rows = bulk.unionByName(changes)
+        return rows.where(is_settled).unionByName(self.merge(rows.where(~is_settled)))

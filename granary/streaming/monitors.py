@@ -1,5 +1,6 @@
 """Figures about the event path. Deliveries can be days late and must all count, so there is no watermark."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -23,8 +24,8 @@ _GAP_MICROS = BURST_GAP // timedelta(microseconds=1)
 def hourly_arrivals(warehouse: Warehouse) -> KeyedTable:
     """An hour's count only ever grows, so the row with the most deliveries is its latest."""
     schema = "folder string, hour_start timestamp, n_deliveries bigint, total_bytes bigint, max_delay_ms bigint"
-    latest = partial(keep_last, key=["folder", "hour_start"], order=["n_deliveries"])
-    return warehouse.keyed_table("hourly_arrivals", schema, latest)
+    latest = partial(keep_last, order=["n_deliveries"])
+    return warehouse.keyed_table("hourly_arrivals", schema, ["folder", "hour_start"], latest)
 
 
 def count_arrivals(messages: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
@@ -48,7 +49,7 @@ def write_activity(warehouse: Warehouse) -> KeyedTable:
         "object_key string, slot bigint, message_id string, first_sent timestamp, last_sent timestamp, "
         "n_deliveries bigint"
     )
-    return warehouse.keyed_table("write_activity", schema, _per_slot_and_message)
+    return warehouse.keyed_table("write_activity", schema, ["object_key", "slot", "message_id"], _add_activity)
 
 
 def track_rewrites(messages: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
@@ -66,9 +67,10 @@ def track_rewrites(messages: DataFrame, warehouse: Warehouse, every: str | None
             F.lit(1).alias("n_deliveries"),
         )
     )
+    table = write_activity(warehouse)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        write_activity(warehouse).upsert(_per_slot_and_message(rows), batch)
+        table.upsert(table.merge(rows), batch)
 
     for_each_batch(activity, warehouse.checkpoint("track_rewrites"), handle, every)
 
@@ -102,7 +104,5 @@ def _extent() -> tuple[Column, Column]:
     return F.min("first_sent").alias("first_sent"), F.max("last_sent").alias("last_sent")
 
 
-def _per_slot_and_message(activity: DataFrame) -> DataFrame:
-    return activity.groupBy("object_key", "slot", "message_id").agg(
-        *_extent(), F.sum("n_deliveries").alias("n_deliveries")
-    )
+def _add_activity(activity: DataFrame, key: Sequence[str]) -> DataFrame:
+    return activity.groupBy(*key).agg(*_extent(), F.sum("n_deliveries").alias("n_deliveries"))

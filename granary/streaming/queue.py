@@ -1,5 +1,6 @@
 """The notification queue itself: draining it with acknowledgements, and removing its redeliveries."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -22,7 +23,7 @@ _DEDUPLICATION_SALTS = 1024
 def acknowledgements(warehouse: Warehouse) -> KeyedTable:
     """Per message: its deliveries, and the first of them that wrote a document."""
     schema = "message_id string, n_deliveries bigint, acknowledged boolean, ack_seq bigint, folder string, id string"
-    return warehouse.keyed_table("acknowledgements", schema, _per_message)
+    return warehouse.keyed_table("acknowledgements", schema, ["message_id"], _per_message)
 
 
 def drain_queue(messages: DataFrame, store: ObjectStore, warehouse: Warehouse, run_time: datetime) -> None:
@@ -68,12 +69,13 @@ def _write_documents(
 
 def _acknowledge(outcomes: DataFrame, warehouse: Warehouse, batch: Batch | None = None) -> int:
     entries = outcomes.withColumn("ack_seq", F.when(F.isnull("reason"), F.col("delivery_seq")))
-    return acknowledgements(warehouse).upsert(_per_message(entries), batch)
+    table = acknowledgements(warehouse)
+    return table.upsert(table.merge(entries), batch)
 
 
-def _per_message(entries: DataFrame) -> DataFrame:
+def _per_message(entries: DataFrame, key: Sequence[str]) -> DataFrame:
     first_write = F.min(F.when(F.isnotnull("ack_seq"), F.struct("ack_seq", "folder", "id")))
-    merged = entries.groupBy("message_id").agg(F.sum("n_deliveries").alias("n_deliveries"), first_write.alias("first"))
+    merged = entries.groupBy(*key).agg(F.sum("n_deliveries").alias("n_deliveries"), first_write.alias("first"))
     return merged.select("message_id", "n_deliveries", F.isnotnull("first").alias("acknowledged"), "first.*")
 
 

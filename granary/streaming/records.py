@@ -1,6 +1,7 @@
 """Streams over record files: masking them as they are announced, and applying them as they land."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,9 +60,15 @@ class LiveRecords:
         self._versions = warehouse.keyed_table(
             f"live/{entity.folder}_versions",
             f"directory string, {members}, source_file string, file_date date, kind string, pos int",
-            self._latest_versions,
+            ["directory", entity.id_member.lower()],
+            partial(keep_last, order=["file_date", snapshots.kind_rank(), "pos"]),
+        )
+        self._fulls = warehouse.keyed_table(
+            f"live/{entity.folder}_fulls",
+            "directory string, full_date date",
+            ["directory"],
+            partial(keep_last, order=["full_date"]),
         )
-        self._fulls = warehouse.keyed_table(f"live/{entity.folder}_fulls", "directory string, full_date date", _newest)
         self.faults = warehouse.table(f"live/{entity.folder}_faults", FAULT_SCHEMA)
 
     def apply(self, objects: DataFrame, every: str | None = None) -> None:
@@ -79,17 +86,8 @@ class LiveRecords:
             versions = checked.where("is_record").select(
                 "directory", *columns, F.col("object_key").alias("source_file"), "file_date", "kind", "pos"
             )
-            self._versions.upsert(self._latest_versions(versions), batch)
+            self._versions.upsert(self._versions.merge(versions.dropna(subset=self._versions.key)), batch)
             # A FULL takes effect only after its records are in, so that readers never see its directory emptied.
             fulls = checked.where((F.col("kind") == "FULL") & F.isnull("file_fault"))
-            self._fulls.upsert(_newest(fulls.withColumnRenamed("file_date", "full_date")), batch)
+            self._fulls.upsert(self._fulls.merge(fulls.withColumnRenamed("file_date", "full_date")), batch)
             self.faults.append(records.faults(checked), batch)
-
-    def _latest_versions(self, versions: DataFrame) -> DataFrame:
-        record_id = self._entity.id_member.lower()
-        order = ["file_date", snapshots.kind_rank(), "pos"]
-        return keep_last(versions.where(F.isnotnull(record_id)), ["directory", record_id], order)
-
-
-def _newest(fulls: DataFrame) -> DataFrame:
-    return fulls.groupBy("directory").agg(F.max("full_date").alias("full_date"))

@@ -1,6 +1,7 @@
 """The output side of the lake: one environment's tables, compacted files, reports and stream checkpoints."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from granary.layout import PRODUCTION, Layout
 from granary.operators.keyed import keep_last
 from granary.sinks.compacted import CompactedFiles
-from granary.sinks.table import KeyedTable, Table
+from granary.sinks.table import KeyedTable, Merge, Table
 
 MANIFEST_SCHEMA = "folder string, fname string, size bigint, date timestamp, updated_at timestamp"
 MANIFEST_COLUMNS = ("folder", "fname", "size", "date", "updated_at")
@@ -43,20 +44,21 @@ class Warehouse:
         return Table(self.spark, self.path(f"tables/{name}"), schema, partition_by)
 
     def keyed_table(
-        self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame], partition_by: str | None = None
+        self, name: str, schema: str, key: Sequence[str], merge: Merge, partition_by: str | None = None
     ) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(f"tables/{name}"), schema, merge, partition_by)
+        return KeyedTable(self.spark, self.path(f"tables/{name}"), schema, key, merge, partition_by)
 
     @property
     def manifest(self) -> KeyedTable:
         """One row per document file, so that loads need not list the store."""
-        return self.keyed_table("manifest", f"{MANIFEST_SCHEMA}, {_VERSION_SCHEMA}", _merge_files, "folder")
+        schema = f"{MANIFEST_SCHEMA}, {_VERSION_SCHEMA}"
+        return self.keyed_table("manifest", schema, ["folder", "fname"], partial(keep_last, order=_VERSION), "folder")
 
     @property
     def documents(self) -> KeyedTable:
         """One row per folder and document id."""
         schema = f"{PLAIN_DOCUMENT_SCHEMA}, {_AUDIT_SCHEMA}, {_VERSION_SCHEMA}"
-        return self.keyed_table("documents", schema, _merge_documents, "folder")
+        return self.keyed_table("documents", schema, ["folder", "id"], _merge_documents, "folder")
 
     @property
     def plain_documents(self) -> Table:
@@ -73,13 +75,9 @@ class Warehouse:
         return CompactedFiles(self.spark, self.path("compacted"))
 
 
-def _merge_files(rows: DataFrame) -> DataFrame:
-    return keep_last(rows, ["folder", "fname"], _VERSION)
-
-
-def _merge_documents(rows: DataFrame) -> DataFrame:
+def _merge_documents(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The newest content with the audit columns of the last batch write, since streams leave those alone."""
     # One aggregate per column, so that a reader who does not need `json` does not shuffle it.
     newest = [F.max_by(name, F.struct(*_VERSION)).alias(name) for name in ("json", "appended_at", "delivery_seq")]
-    merged = rows.groupBy("folder", "id").agg(*newest, F.max(F.struct("revision", *AUDIT_COLUMNS)).alias("audit"))
+    merged = rows.groupBy(*key).agg(*newest, F.max(F.struct("revision", *AUDIT_COLUMNS)).alias("audit"))
     return merged.select("*", "audit.*").drop("audit")

@@ -11,7 +11,7 @@ from granary.operators.keyed import keep_last
 from granary.scratch import materialize, measure, scratch_path, scratch_scope
 from granary.sinks.table import Batch
 from granary.tasks import together
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 SCHEMA = "folder string, id bigint, value bigint"
 
@@ -56,7 +56,7 @@ def test_a_batch_is_applied_once_per_stream(spark, table):
 
 
 def test_many_upserts_are_consolidated_without_rewriting_the_bulk(spark, warehouse):
-    table = warehouse.keyed_table("things", SCHEMA, partial(keep_last, key=["id"], order=["value"]))
+    table = warehouse.keyed_table("things", SCHEMA, ["id"], partial(keep_last, order=["value"]))
     table.max_writes = 3
     table.replace(things(spark, "a", 500))
     bulk = set(table.read().inputFiles())
@@ -64,6 +64,7 @@ def test_many_upserts_are_consolidated_without_rewriting_the_bulk(spark, warehou
         table.upsert(things(spark, "a", 2, value))
     expected = [("a", number, 7 if number < 2 else 0) for number in range(500)]
     assert_same_rows(rows_of(table.read()), expected)
+    assert "LeftAnti" in plan_of(table.read())
     assert bulk < set(table.read().inputFiles())
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
