@@ -14,6 +14,7 @@ from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,8 +62,8 @@ def link_farms(stored: DataFrame, farms: DataFrame) -> DataFrame:
 
 def _decide(vendor: DataFrame, weighed: DataFrame) -> DataFrame:
     odds = F.col("name_odds") / F.col("place_share")
-    per_farm = weighed.groupBy(_profile(), "candidate").agg(
-        F.max(odds).alias("odds"), F.max("n_master").alias("n_master")
+    per_farm = weighed.groupBy(_profile(), F.trim("candidate").alias("farm")).agg(
+        _shortest("candidate").alias("candidate"), F.max(odds).alias("odds"), F.max("n_master").alias("n_master")
     )
     # A vendor farm is at most one master farm, so candidates compete with each other and with there being none.
     best = keep_last(
@@ -126,10 +127,15 @@ def _master_profiles(farms: DataFrame) -> DataFrame:
     """The distinct names (as `other`) and places of the farm master, with the number of farms that have each."""
     cleaned = master_farms(farms).distinct().select("farmid", *_cleaned_key()).where(F.isnotnull("name"))
     return cleaned.groupBy(F.col("name").alias("other"), *PLACE).agg(
-        F.count_distinct("farmid").alias("n_master"), F.min("farmid").alias("candidate")
+        F.count_distinct(F.trim("farmid")).alias("n_master"), _shortest("farmid").alias("candidate")
     )
 
 
+def _shortest(farmid: str) -> Column:
+    """Some exports pad an id with blanks. It is the same farm, and the plain id is the one to report."""
+    return F.min_by(farmid, F.struct(F.length(farmid), farmid))
+
+
 def _profile() -> Column:
     """Name and place as one value that can be joined on although parts of it are null."""
     return F.to_json(F.struct(*FARM_KEY)).alias("profile")
@@ -171,19 +177,21 @@ def _name_usage(profiles: DataFrame, name: str, side: str) -> DataFrame:
     )
 
 
-def _name_features() -> Column:
+def _name_features() -> list[Column]:
+    """Each grows as two names get more alike or rarer, so that none needs a negative weight."""
     distance = F.levenshtein("name", "other")
     n_words, n_other_words = (F.array_size(F.split(name, " ")) for name in ("name", "other"))
     features = [
         distance == 0,
-        distance / F.greatest(F.length("name"), F.length("other")),
-        n_words != n_other_words,
-        F.length("name") != F.length("other"),
+        -distance / F.greatest(F.length("name"), F.length("other")),
+        n_words == n_other_words,
+        F.length("name") == F.length("other"),
         F.substring_index("name", " ", 1) == F.substring_index("other", " ", 1),
-        F.log("n_vendor"),
-        F.log("n_master"),
+        distance == F.abs(F.length("name") - F.length("other")),
+        -F.log("n_vendor"),
+        -F.log("n_master"),
     ]
-    return F.array(*[feature.cast("double") for feature in features])
+    return [feature.cast("double") for feature in features]
 
 
 def _learn_name_odds(names: DataFrame, candidates: DataFrame) -> Measured:
@@ -193,26 +201,33 @@ def _learn_name_odds(names: DataFrame, candidates: DataFrame) -> Measured:
         .groupBy("name", "other")
         .agg(F.sum(F.col("n_vendor").cast("double") * F.col("n_master")).alias("n_same"))
     )
+    features = _name_features()
     # The pairs of farms behind a pair of names are only counted, and enter the regression as weights.
     counted = names.join(same_place, ["name", "other"], "left").select(
         "name",
         "other",
-        _name_features().alias("features"),
+        F.array(*features).alias("features"),
         F.zeroifnull("n_same").alias("n_same"),
         (F.col("placed_vendor").cast("double") * F.col("placed_master") - F.zeroifnull("n_same")).alias("n_apart"),
     )
     pairs = measure(counted, n_same=F.zeroifnull(F.sum("n_same")), n_apart=F.zeroifnull(F.sum("n_apart")))
-    odds = _fitted_odds(pairs.rows, **pairs.metrics)
+    odds = _fitted_odds(pairs.rows, len(features), **pairs.metrics)
     return replace(pairs, rows=pairs.rows.select("name", "other", odds.alias("name_odds")))
 
 
-def _fitted_odds(pairs: DataFrame, n_same: float, n_apart: float) -> Column:
+def _fitted_odds(pairs: DataFrame, n_features: int, n_same: float, n_apart: float) -> Column:
     if not (n_same and n_apart):
         return F.lit((n_same + 1) / (n_apart + 1))
     labelled = F.posexplode(F.array("n_apart", "n_same")).alias("label", "weight")
     examples = pairs.select(array_to_vector("features").alias("features"), labelled).where(F.col("weight") > 0)
     estimator = LogisticRegression(
-        weightCol="weight", regParam=_PENALTY_ROWS / (n_same + n_apart), standardization=False, maxIter=40, tol=1e-5
+        weightCol="weight",
+        regParam=_PENALTY_ROWS / (n_same + n_apart),
+        standardization=False,
+        # Few examples could otherwise make a misspelt name seem a better match than the right one.
+        lowerBoundsOnCoefficients=Matrices.dense(1, n_features, [0.0] * n_features),
+        maxIter=40,
+        tol=1e-5,
     )
     model = estimator.fit(examples)
     terms = [F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray())]
