@@ -16,6 +16,7 @@ from granary.functions.text import as_column, matching
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
+# Two markers that no real text is expected to contain: one starts a number kept as a string, one follows the text.
 _MARK = "\x00number:"
 _ESCAPED_MARK = r"\u0000number:"
 _MARK_IN_REGEX = "\\" + _ESCAPED_MARK

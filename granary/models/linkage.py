@@ -55,7 +55,9 @@ def link_farms(stored: DataFrame, farms: DataFrame) -> DataFrame:
         partial(measure, _name_usage(master, "other", "master")),
         partial(measure, _place_shares(master)),
     )
-    name_odds = _learn_name_odds(lookup(lookup(names, vendor_usage, "name"), master_usage, "other"), candidates)
+    namesakes = replace(master_usage, rows=master_usage.rows.select("other", "n_master").toDF("name", "n_namesakes"))
+    counted = lookup(lookup(lookup(names, vendor_usage, "name"), namesakes, "name"), master_usage, "other")
+    name_odds = _learn_name_odds(counted, candidates)
     weighed = lookup(lookup(candidates, name_odds, "name", "other"), place_shares, "shared")
     return _decide(vendor, weighed)
 
@@ -189,7 +191,8 @@ def _name_features() -> list[Column]:
         F.substring_index("name", " ", 1) == F.substring_index("other", " ", 1),
         distance == F.abs(F.length("name") - F.length("other")),
         -F.log("n_vendor"),
-        -F.log("n_master"),
+        # A rare misspelling of a common name is no rare name.
+        -F.log(F.greatest("n_master", "n_namesakes")),
     ]
     return [feature.cast("double") for feature in features]
 
