@@ -55,7 +55,8 @@ def mask_files(files: DataFrame, rules: Mapping[str, MaskRule] = DEFAULT_MASKS)
 class MaskedArea:
     """An object table with one masked copy per record file, under `obfuscated_data/<key>`.
 
-    With a `mirror`, each copy is also written there as a real file. Rejections go to a separate table.
+    With a `mirror`, each copy is also written there as a real file, which is replaced but never removed. Rejections
+    go to a separate table.
     """
 
     def __init__(

@@ -60,6 +60,8 @@ def load_in_waves(
 
     Returns one row per wave with the estimate made at its end and, in hindsight, the time that was really left.
     """
+    table = warehouse.documents
+    started_at = table.version()
     planned = plan_greedy(in_folders(manifest, folders).select("folder", "fname", "size"), chunk_limit)
     planned = materialize(planned.withColumn("wave", F.pmod(F.hash("folder", "chunk"), F.lit(n_waves))))
     totals = planned.groupBy("wave").agg(F.count_distinct("folder", "chunk"), F.count("*"), F.sum("size"))
@@ -67,10 +69,10 @@ def load_in_waves(
 
     durations, progress, parts = [], [], []
     for wave in waves:
-        started = time.monotonic()
+        clock = time.monotonic()
         files = read_listed(store, warehouse.layout, planned.where(F.col("wave") == wave.wave), folders)
         parts.append(materialize(files.where(F.isnotnull("id")).select("folder", "id", "fname", "content")))
-        durations.append(time.monotonic() - started)
+        durations.append(time.monotonic() - clock)
         remaining, estimate = waves[len(durations) :], seconds_left(waves, durations)
         log.info("wave %d of %d took %.1f s, about %.1f s left", len(durations), len(waves), durations[-1], estimate)
         progress.append(
@@ -83,8 +85,8 @@ def load_in_waves(
             }
         )
     if parts:
-        winners = documents.bulk_winners(reduce(DataFrame.unionByName, parts))
-        warehouse.documents.replace(documents.stamp(winners, run_time), folders)
+        winners = documents.stamp(documents.bulk_winners(reduce(DataFrame.unionByName, parts)), run_time)
+        table.publish(table.stage(winners.withColumn("revision", F.lit(started_at + 1))), folders, as_of=started_at)
     for done, row in enumerate(progress, start=1):
         row["measured_seconds_left"] = float(sum(durations[done:]))
     return small_frame(warehouse.spark, progress, _PROGRESS_SCHEMA)
