@@ -80,6 +80,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--pull-bytes": {"type": int, "default": streams.DEFAULT_PULL_BYTES, "help": "input bytes per batch"},
     "--every": {"help": "keep running at this interval, such as '1 minute' (default: end when nothing waits)"},
     "--to-database": {"action": "store_true", "help": "also upsert into the relational database"},
+    "--keep-stored": {"action": "store_true", "help": "only add missing rows, changing none"},
     "--target": {"required": True, "help": "name of the database table"},
     "--append": {"action": "store_true", "help": "add to the database table instead of replacing it"},
     "--data": {"required": True, "help": "folder of input tables"},
@@ -268,10 +269,11 @@ def import_exports(call: Invocation) -> None:
     imports.import_exports(rows, call.warehouse, extract, call.run_time)
 
 
-@_command("--store", "--environment", "--run-time", *_PREFIXES)
+@_command("--store", "--environment", "--run-time", *_PREFIXES, "--keep-stored")
 def publish_manifest(call: Invocation) -> None:
     """re-create the manifest table of the relational database"""
-    database.publish_manifest(call.store, call.database, call.run_time, call.layout)
+    keep_stored = call.options.keep_stored
+    database.publish_manifest(call.store, call.database, call.run_time, call.layout, keep_stored=keep_stored)
 
 
 @_command("--store", "--environment", "--run-time", *_PREFIXES)
