@@ -36,7 +36,8 @@ def components(links: DataFrame, block_size: int = _BLOCK_SIZE) -> DataFrame:
     merges: list[Measured] = []
     remaining = measure(_simple(links))
     while remaining.count or not merges:
-        merges.append(measure(_representatives(remaining.rows, len(merges), block_size)))
+        full_blocks = remaining.rows.coalesce(remaining.count // block_size + 1)
+        merges.append(measure(_representatives(full_blocks, len(merges), block_size)))
         remaining = measure(_simple(_relabel(_relabel(remaining.rows, merges[-1]), merges[-1])))
     # Carry the last labels back to the first nodes. Small passes are chained as broadcasts, large ones written.
     later: list[Measured] = []

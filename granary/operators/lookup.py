@@ -3,20 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from granary.scratch import Measured, materialize
+from granary.scratch import Measured, measure
 
-_SALTS = 4096
+# A key is hot if it has more than this part of an even partition's rows, and is then cut into parts of that size.
+_PARTS_PER_PARTITION = 2
 
 
 def lookup(facts: DataFrame, dimension: Measured, *key: str) -> DataFrame:
     """Left-join `facts` to a dimension that has at most one row per key.
 
-    A dimension that was measured as small is broadcast. Otherwise the facts of each key are dealt out over many
-    salts, and a dimension row is copied only to the salts that its key really has, so rare keys cost nothing extra.
+    A dimension that was measured as small is broadcast. Otherwise the facts are written down and counted by key. Those
+    of a hot key are dealt out over as many salts as they need, and only such a key's dimension row is copied.
     """
     if dimension.fits_broadcast:
-        return facts.join(F.broadcast(dimension.rows), list(key), "left")
-    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(_SALTS))
-    salted = materialize(facts.withColumn("_salt", salt))
-    copies = salted.select(*key, "_salt").distinct().join(dimension.rows.hint("merge"), list(key))
-    return salted.join(copies.hint("merge"), [*key, "_salt"], "left").drop("_salt")
+        return facts.join(dimension.for_join(), list(key), "left")
+    # The row numbers are written down so that a repeated task deals its rows in the same way.
+    written = measure(facts.withColumn("_row", F.monotonically_increasing_id()))
+    n_parts = _PARTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part_rows = written.count // n_parts + 1
+    key_hash = F.xxhash64(*[F.col(name).cast(facts.schema[name].dataType) for name in key]).alias("_key")
+    counts = written.rows.groupBy(key_hash).agg(F.ceil(F.count("*") / part_rows).alias("_salts"))
+    # Fewer than `n_parts` keys can be hot.
+    hot = F.broadcast(counts.where(F.col("_salts") > 1))
+
+    def with_salts(rows: DataFrame) -> DataFrame:
+        return rows.select("*", key_hash).join(hot, "_key", "left").fillna({"_salts": 1}).drop("_key")
+
+    salted = with_salts(written.rows).withColumn("_salt", F.pmod(F.xxhash64("_row"), "_salts")).drop("_row", "_salts")
+    copies = with_salts(dimension.rows).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return salted.join(copies.drop("_salts").hint("merge"), [*key, "_salt"], "left").drop("_salt")

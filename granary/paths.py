@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark is configured for."""
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -71,10 +72,26 @@ class SharedPath:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """Make a file appear whole. Of several writers one succeeds, and the others get a FileExistsError.
+
+        That needs a rename that never replaces its target, as on HDFS, or hard links, as on local and mounted disks.
+        """
+        folder, _, name = self._text.rpartition("/")
+        own = SharedPath(self._spark, f"{folder}/_{name}-{uuid.uuid4().hex}.tmp")
+        own.create_text(text)
+        try:
+            if self._fs.getUri().getScheme() == "file":
+                os.link(*[path._fs.makeQualified(path._path).toUri().getPath() for path in (own, self)])
+            else:
+                own.move_to(self)
+        finally:
+            own._fs.delete(own._path, False)
+
     def move_to(self, target: "SharedPath") -> None:
         """Rename to a path that does not exist yet."""
         if target.exists():
             raise FileExistsError(str(target))
         self._fs.mkdirs(target._path.getParent())
         if not self._fs.rename(self._path, target._path):
-            raise OSError(f"could not move {self} to {target}")
+            raise (FileExistsError if target.exists() else OSError)(f"could not move {self} to {target}")

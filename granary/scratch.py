@@ -85,6 +85,10 @@ class Measured:
         limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
         return self.size <= int(limit)
 
+    def for_join(self) -> DataFrame:
+        """The rows, marked for broadcasting if they were measured as small."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+
 
 def measure(rows: DataFrame, **metrics: Column) -> Measured:
     """Materialize `rows`, observing their number, their uncompressed bytes and any further aggregates."""
