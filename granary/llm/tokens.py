@@ -81,7 +81,9 @@ class _Encoder:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         data, text_offsets = utf8_bytes(texts)
-        word_offsets = _word_offsets(data, text_offsets)
+        is_cut = _safe_cuts(data)
+        is_cut[text_offsets] = True
+        word_offsets = np.flatnonzero(is_cut)
         words = binary_runs(data, word_offsets).dictionary_encode()
         places = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
         is_new = places < 0
@@ -94,8 +96,11 @@ class _Encoder:
     def _learn(self, words: pa.Array) -> None:
         learned = [self._ids]
         for some in slices(words, _BYTES_PER_CALL):
-            ids = self._ask(some.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
-            offsets = np.searchsorted(offsets_of(self._widths[ids]), utf8_bytes(some)[1])
+            data, word_offsets = utf8_bytes(some)
+            # A call costs more than a word, so words stay joined wherever the tokenizer will part them again.
+            runs = binary_runs(data, word_offsets[~_safe_cuts(data)[word_offsets]])
+            ids = self._ask(runs.cast(pa.string()).to_pylist())
+            offsets = np.searchsorted(offsets_of(self._widths[ids]), word_offsets)
             learned.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids))
         self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(learned)
 
@@ -104,15 +109,14 @@ class _Encoder:
         return np.array(encoding.ids, np.uint32)
 
 
-def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before a blank or line feed that follows a character that is surely no white space."""
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each offset, whether a blank or line feed follows a character that is surely no white space there."""
     ends_visible = (data > 0x20) & (data < 0x7F)
     # Between U+00C0 and U+07FF there is no white space.
     ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ends_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
-    is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)
+    return is_cut
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int, end_id: int) -> pa.RecordBatch:
