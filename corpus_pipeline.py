@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.llm import jaccard, language, mixing, queries, secret_scan
+from granary.llm.frames import whole_row
 from granary.scratch import materialize
 
 
@@ -29,7 +30,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch that weighs each source by the square root of its size. Copies keep their `doc_id`."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    return mixing.mix_sources(docs.select(whole_row(docs), "doc_id", "text", "source")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
