@@ -1,6 +1,6 @@
 """Helpers for tasks that work on a batch of texts as flat arrays instead of row by row."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -12,6 +12,10 @@ import xxhash
 # What a row adds to a slice besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 64
 
+# Words are hashed together, eight bytes at a time. The few that are longer than this are hashed one by one.
+_LONG_WORD = 64
+_LEADING_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
 
 class Words(NamedTuple):
     """Every word of some texts in order: its index in the `vocabulary` of hashes, and the index of its text."""
@@ -48,9 +52,49 @@ def words_of(texts: pa.Array) -> Words:
     return Words(np.fromiter(hashes, np.uint64, len(distinct)), ids[is_word], owners[is_word])
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word in order, and each text's number of words.
+
+    Words are what lies between ASCII white space, with A-Z in lower case.
+    """
+    data, offsets = utf8_bytes(pc.ascii_lower(texts))
+    is_visible = (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)
+    starts, ends, _ = runs_of(is_visible, is_visible, offsets)
+    lengths, read = ends - starts, byte_reader(data)
+    hashes = scrambled(read(starts, lengths)) + lengths.view(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD, 8):
+        hashes[longer] = scrambled(scrambled(hashes[longer]) ^ read(starts[longer] + done, lengths[longer] - done))
+        longer = longer[lengths[longer] > done + 8]
+    hashes[longer] = [xxhash.xxh3_64_intdigest(data[starts[one] : ends[one]]) for one in longer]
+    return hashes, np.diff(np.searchsorted(starts, offsets))
+
+
+def runs_of(counts: np.ndarray, joins: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of bytes that count, and for each offset whether a run continues there.
+
+    Two neighbours belong to one run if both are bytes that join, and no text starts between them.
+    """
+    continues = np.zeros(len(counts) + 1, bool)
+    continues[1:-1] = joins[1:] & joins[:-1]
+    continues[offsets] = False
+    return np.flatnonzero(counts & ~continues[:-1]), np.flatnonzero(counts & ~continues[1:]) + 1, continues
+
+
+def byte_reader(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of starts and lengths that gives the first eight bytes of each such run as a number."""
+    numbers = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+    return lambda starts, lengths: numbers[starts] & _LEADING_BYTES.take(lengths, mode="clip")
+
+
 def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and how often each occurs. Sorts `values` in place."""
     values.sort()
+    return run_lengths(values)
+
+
+def run_lengths(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value and the length of each run of equal values."""
     is_first = np.ones(len(values), bool)
     np.not_equal(values[1:], values[:-1], out=is_first[1:])
     starts = np.flatnonzero(is_first)
@@ -76,6 +120,9 @@ def binary_runs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def scrambled(hashes: np.ndarray) -> np.ndarray:
     """The finalizer of SplitMix64: a bijection of 64-bit values in which every bit depends on all others."""
-    hashes = (hashes ^ (hashes >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    hashes = (hashes ^ (hashes >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return hashes ^ (hashes >> np.uint64(31))
+    hashes = hashes ^ (hashes >> np.uint64(30))
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    hashes ^= hashes >> np.uint64(27)
+    hashes *= np.uint64(0x94D049BB133111EB)
+    hashes ^= hashes >> np.uint64(31)
+    return hashes

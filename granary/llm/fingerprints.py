@@ -10,14 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from granary.llm.arrays import binary_runs, counted, scrambled, slices, words_of
+from granary.llm.arrays import binary_runs, counted, run_lengths, scrambled, slices, word_hashes
 from granary.llm.frames import text_or_empty
 
 N_SAMPLES = 64
 
 # A sample is kept as a 16-bit hash, so two different ones agree by chance once in 65,535 times.
 _SAMPLE_BYTES = 2
-_SLICE_BYTES = 4 * 1024 * 1024
+_SLICE_BYTES = 2 * 1024 * 1024
 _TERMS_AT_ONCE = 16 * 1024
 _UNIFORMS_PER_SAMPLE = 5
 
@@ -54,15 +54,16 @@ def likeness(first: Column | str, second: Column | str, n_samples: int = N_SAMPL
 
 def _signatures(texts: pa.Array, n_samples: int, seed: int) -> np.ndarray:
     """A term's draw depends only on the term and its weight, so it is made once for all texts that have both."""
-    words = words_of(texts)
+    hashes, n_words = word_hashes(texts)
     signatures = np.zeros((len(texts), n_samples), np.uint16)
-    if not len(words.ids):
+    if not len(hashes):
         return signatures
-    entries, weights = counted(words.owners << 32 | words.ids)
+    words = pa.array(hashes).dictionary_encode()
+    entries, weights = counted(np.repeat(np.arange(len(texts)) << 32, n_words) | words.indices.to_numpy())
     weighted = pa.array(weights << 32 | entries & 0xFFFFFFFF).dictionary_encode()
     terms, places = weighted.dictionary.to_numpy(), weighted.indices.to_numpy().astype(np.intp)
-    hashes, log_weights = words.vocabulary[terms & 0xFFFFFFFF], np.log(terms >> 32).astype(np.float32)
-    owners, lengths = counted(entries >> 32)
+    hashes, log_weights = words.dictionary.to_numpy()[terms & 0xFFFFFFFF], np.log(terms >> 32).astype(np.float32)
+    owners, lengths = run_lengths(entries >> 32)
     starts = np.cumsum(lengths) - lengths
 
     counters = np.arange(n_samples * _UNIFORMS_PER_SAMPLE, dtype=np.uint64) + scrambled(np.array([seed + 1], np.uint64))

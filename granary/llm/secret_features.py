@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from granary.llm.arrays import scrambled, utf8_bytes
+from granary.llm.arrays import byte_reader, runs_of, scrambled, utf8_bytes
 from granary.llm.crf import N_SLOTS
 
 _LOWER, _UPPER, _DIGIT, _NOT_ASCII, _NOT_HEX, _JOINER, _OTHER = (1 << bit for bit in range(7))
@@ -19,8 +19,7 @@ _WORD = _LOWER | _UPPER | _DIGIT | _NOT_ASCII
 _LENGTH_CLASSES = np.searchsorted([1, 2, 3, 5, 7, 11, 15, 19, 23, 31, 39, 63], np.arange(65)).astype(np.uint16)
 _WORD_OFFSETS = (-4, -3, -2, -1, 0, 1)
 # Letters fold to lower case by one bit, which digits already have.
-_CASE_BITS = np.uint64(0x2020202020202020)
-_LEADING_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_CASE_BIT = 0x20
 
 
 def _byte_classes() -> np.ndarray:
@@ -63,11 +62,7 @@ class Tokens:
 def tokens_of(texts: pa.Array) -> Tokens:
     data, text_offsets = utf8_bytes(texts)
     classes = _CLASSES.take(data)
-    is_word = (classes & _WORD) > 0
-    continues = np.zeros(len(data) + 1, bool)
-    continues[1:-1] = is_word[1:] & is_word[:-1]
-    continues[text_offsets] = False
-    starts, ends = np.flatnonzero((classes > 0) & ~continues[:-1]), np.flatnonzero((classes > 0) & ~continues[1:]) + 1
+    starts, ends, continues = runs_of(classes > 0, (classes & _WORD) > 0, text_offsets)
     firsts, lengths = np.searchsorted(starts, text_offsets), ends - starts
     is_glued = np.zeros(len(starts) + 1, bool)
     is_glued[1:-1] = starts[1:] == ends[:-1]
@@ -77,8 +72,7 @@ def tokens_of(texts: pa.Array) -> Tokens:
     shapes = bits | _LENGTH_CLASSES.take(lengths, mode="clip") << 7 | _flags(11, is_glued[:-1], is_glued[1:])
     changes = np.flatnonzero(continues[1:-1] & (((classes[1:] ^ classes[:-1]) & (_UPPER | _DIGIT)) > 0))
     chunk_shapes = _chunk_shapes(starts, ends, bits, is_glued, changes)
-    eight_bytes = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))[starts]
-    words = scrambled((eight_bytes | _CASE_BITS) & _LEADING_BYTES.take(lengths, mode="clip")) + lengths.view(np.uint64)
+    words = scrambled(byte_reader(data | _CASE_BIT)(starts, lengths)) + lengths.view(np.uint64)
     return Tokens(text_offsets, firsts, starts, ends, words, shapes, chunk_shapes, _file_kinds(bits, firsts))
 
 

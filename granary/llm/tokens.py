@@ -16,7 +16,7 @@ from granary.llm.frames import text_or_empty
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SLICE_BYTES = 4 * 1024 * 1024
+_SLICE_BYTES = 2 * 1024 * 1024
 _REMEMBERED_BYTES = 48 * 1024 * 1024
 _BYTES_PER_CALL = 64 * 1024
 
