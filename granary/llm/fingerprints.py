@@ -78,7 +78,7 @@ def _signatures(texts: pa.Array, n_samples: int, seed: int) -> np.ndarray:
 
 
 def _draws(hashes: np.ndarray, log_weights: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
-    """For each weighted term: in the high half its cost, of which the least wins; in the low a hash of term and level."""
+    """Per weighted term: in the high half its cost, of which the least wins; in the low, term and level hashed."""
     uniforms = ((hashes * multipliers >> np.uint64(41)).astype(np.int32).astype(np.float32) + 0.5) * 2.0**-23
     # The negated logarithm of a product of two uniforms has the distribution Gamma(2, 1).
     step, scale, phase = -np.log(uniforms[0] * uniforms[1]), -np.log(uniforms[2] * uniforms[3]), uniforms[4]

@@ -54,7 +54,7 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Learn from `text` and `lang`. Rows without a language or a letter are ignored; none at all give an empty model."""
+    """Learn from `text` and `lang`. Rows without a language or letter are skipped; no rows give an empty model."""
     rows = labelled.select(text_or_empty("text").alias("text"), F.col("lang").cast("string"))
     rows = rows.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     counts = dict(rows.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect())
@@ -149,7 +149,7 @@ def _inverse_frequencies(rows: DataFrame, n_documents: int) -> np.ndarray:
 
 
 def _sample(rows: DataFrame, counts: dict[str, int], max_examples: int, idf: np.ndarray) -> pa.Table:
-    """The vectors of distinct, hash-chosen texts and of a short excerpt of each, which teaches the model short texts."""
+    """The vectors of distinct, hash-chosen texts and of an excerpt of each, which teaches the model short texts."""
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

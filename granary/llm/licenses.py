@@ -47,7 +47,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """For each row its `doc_id`, the sorted `licenses` found, their strictest `category`, and the widest `scope` matched.
+    """For each row its `doc_id`, the sorted `licenses` found, their strictest `category` and the widest `scope`.
 
     The scope is `text`, `paragraph` or `line`. Without a match, as for a null or empty text, the list is empty and
     the other two are null. Rows that share an id share their findings. `known` has the columns of `known_licenses`,

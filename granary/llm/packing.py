@@ -63,7 +63,8 @@ def best_fit(pieces: DataFrame, capacity: int, order: Sequence[str], lane_rows:
     ranked = with_rank(written.rows, length.desc(), *[F.col("row")[name] for name in order])
 
     opens_one = length.between(capacity // 2 + 1, capacity)
-    gaps = ranked.where(opens_one & (length < capacity)).select(F.col("rank").alias("sequence_id"), length.alias("offset"))
+    opened = ranked.where(opens_one & (length < capacity))
+    gaps = opened.select(F.col("rank").alias("sequence_id"), length.alias("offset"))
     n_gaps, placements = written.metrics["n_long"], []
     for high, low in bands:
         if n_pieces := written.metrics[f"above_{low}_to_{high}"]:
@@ -82,7 +83,7 @@ def best_fit(pieces: DataFrame, capacity: int, order: Sequence[str], lane_rows:
 
 
 def _step(pieces: DataFrame, gaps: DataFrame, capacity: int, n_lanes: int) -> DataFrame:
-    """The places of the pieces by their `rank`, and without a rank the gaps that remain. A gap starts at its `offset`."""
+    """The places of the pieces by `rank`, and without a rank the gaps that remain. A gap starts at its `offset`."""
     lane = (F.col("rank") % n_lanes).alias("lane")
     lanes = [side.select("*", lane).groupBy("lane") for side in (pieces, with_rank(gaps, "offset", "sequence_id"))]
 
@@ -109,4 +110,5 @@ def _sweep(pieces: dict[str, list], gaps: dict[str, list], capacity: int) -> pa.
         sizes |= 1 << (size - length)
         rows.append((rank, sequence, capacity - size))
     rows += [(None, sequence, capacity - size) for size, some in by_size.items() if size for sequence in some]
-    return pa.table({name: pa.array([row[at] for row in rows], pa.int64()) for at, name in enumerate(("rank", *_ADDED))})
+    names = ["rank", *_ADDED]
+    return pa.table([pa.array([row[at] for row in rows], pa.int64()) for at in range(len(names))], names)

@@ -44,7 +44,12 @@ def _common_length(first: np.ndarray, last: np.ndarray) -> int:
 
 
 def matches(
-    elements: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, stored: np.ndarray, probes: np.ndarray, least: Fraction
+    elements: np.ndarray,
+    lengths: np.ndarray,
+    sizes: np.ndarray,
+    stored: np.ndarray,
+    probes: np.ndarray,
+    least: Fraction,
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For stored sets, the probes whose Jaccard similarity with them is at least `least`, and the overlaps.
 

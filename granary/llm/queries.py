@@ -18,7 +18,8 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others of highest inner product, after quantizing to 64ths."""
-    vectors = Dataset(spark, data_dir).table("embeddings").select("vec_id", top_k.quantized("embedding", 64).alias("vector"))
+    embeddings = Dataset(spark, data_dir).table("embeddings")
+    vectors = embeddings.select("vec_id", top_k.quantized("embedding", 64).alias("vector"))
     return top_k.top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 

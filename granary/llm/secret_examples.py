@@ -72,8 +72,9 @@ def _look_alike(random: Random, word: str, other: str) -> str:
         lambda: "-".join(_drawn(random, _HEX, length) for length in (8, 4, 4, 4, 12)),
         lambda: ".".join(str(number(0, 255)) for _ in range(4)),
         lambda: f"+{number(1, 49)}-{number(200, 999)}-{number(100, 999)}-{number(1000, 9999)}",
-        lambda: f"{word}.{random.choice((other, number(1, 99)))}@{other}{random.choice(('', number(1, 9)))}.example.com",
-        lambda: f"https://www.example.org/{word}/{number(1, 9999)}/{other.capitalize()}-{word}.html?page={number(1, 99)}",
+        lambda: f"{word}.{other}@{other}.example.com",
+        lambda: f"{word}.{number(1, 99)}@{other}{number(1, 9)}.example.com",
+        lambda: f"https://example.org/{word}/{number(1, 9999)}/{other.capitalize()}-{word}.html?page={number(1, 99)}",
         lambda: f"/usr/lib/{word}{number(2, 64)}/{other}_{word}.so.{number(0, 9)}",
         lambda: f"get{word.capitalize()}{other.capitalize()}ByIndex()",
         lambda: f"{word}_{other}_{word}".upper(),
@@ -85,7 +86,7 @@ def _look_alike(random: Random, word: str, other: str) -> str:
 
 
 def planted(background: str, random: Random) -> tuple[str, str, str, bool]:
-    """The background with one value planted between its words: what precedes it, it, what follows, and if it is secret."""
+    """Plant a value between the words: the text before it, the value, the text after it, and if it is a secret."""
     parts = background.split(" ")
     word, other = (part if part.isalpha() else "sample" for part in random.choices(parts, k=2))
     is_secret, is_named = random.random() < 0.5, random.random() < 0.6

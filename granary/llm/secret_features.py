@@ -43,7 +43,7 @@ _CLASSES = _byte_classes()
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of some texts end to end. Positions count bytes; `firsts` has each text's first token, then the total."""
+    """The tokens of texts end to end, placed by bytes. `firsts` has each text's first token, then the total."""
 
     text_offsets: np.ndarray
     firsts: np.ndarray
@@ -83,7 +83,7 @@ def _flags(lowest_bit: int, first: np.ndarray, second: np.ndarray) -> np.ndarray
 def _chunk_shapes(
     starts: np.ndarray, ends: np.ndarray, bits: np.ndarray, is_glued: np.ndarray, changes: np.ndarray
 ) -> np.ndarray:
-    """For each token: its chunk's characters, length and how often case or digits change; and whether it is at an end."""
+    """Per token: its chunk's characters, length and changes of case or to digits, and whether it is at an end."""
     joins = is_glued.copy()
     joins[1:-1] &= ((bits[1:] | bits[:-1]) & _OTHER) == 0
     borders = np.flatnonzero(~joins)

@@ -95,19 +95,21 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, tagger: SecretTagger, placeholder: str = "[REDACTED]") -> DataFrame:
-    """Replace each secret in `text`, and overlapping ones together. Null texts and all other columns stay as they are."""
+    """Replace each secret in `text`, overlapping ones together. Null texts and other columns stay as they are."""
     found = find_secrets(docs.select(whole_row(docs), "text"), tagger)
     text = F.make_valid_utf8("text")
 
     def cut(so_far: Column, span: Column) -> Column:
         between = F.substring(text, so_far["done"] + 1, span["value_start"] - so_far["done"])
         kept = F.when(span["value_start"] >= so_far["done"], F.array_append(so_far["kept"], between))
-        return F.struct(kept.otherwise(so_far["kept"]).alias("kept"), F.greatest(so_far["done"], span["end"]).alias("done"))
+        done = F.greatest(so_far["done"], span["end"])
+        return F.struct(kept.otherwise(so_far["kept"]).alias("kept"), done.alias("done"))
 
     def join(so_far: Column) -> Column:
         return F.array_join(F.array_append(so_far["kept"], F.substr(text, so_far["done"] + 1)), placeholder)
 
-    values = F.sort_array(F.arrays_zip("secrets.value_start", "secrets.end").cast("array<struct<value_start:int,end:int>>"))
+    places = F.arrays_zip("secrets.value_start", "secrets.end")
+    values = F.sort_array(places.cast("array<struct<value_start:int,end:int>>"))
     nothing = F.struct(F.array().cast("array<string>").alias("kept"), F.lit(0).alias("done"))
     redacted = F.when(F.size("secrets") > 0, F.aggregate(values, nothing, cut, join)).otherwise(F.col("text"))
     return found.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
@@ -139,7 +141,8 @@ def _tagged_spans(tagger: SecretTagger, texts: pa.Array) -> Iterator[tuple[int,
     firsts, lasts = (np.flatnonzero((tags != _OUTSIDE) & ~border) for border in (goes_on[:-1], goes_on[1:]))
     owners = np.searchsorted(tokens.firsts, firsts, side="right") - 1
     for owner in np.unique(owners).tolist():
-        in_bytes = np.stack([tokens.starts[firsts], tokens.ends[lasts]])[:, owners == owner] - tokens.text_offsets[owner]
+        own = owners == owner
+        in_bytes = np.stack([tokens.starts[firsts[own]], tokens.ends[lasts[own]]]) - tokens.text_offsets[owner]
         character_starts = np.flatnonzero((np.frombuffer(texts[owner].as_buffer(), np.uint8) & 0xC0) != 0x80)
         for start, end in np.searchsorted(character_starts, in_bytes).T.tolist():
             yield owner, start, _KINDS.index(TAGGED), end, start

@@ -5,7 +5,7 @@ make up which shard. Resharding plans from the manifest alone, rewrites only the
 commits a new manifest; the earlier generations stay readable.
 
 A row's size is the UTF-8 bytes of its `text` (none for null) plus one. Equal texts stay in one shard, unless together
-they are larger than both the largest row and a 65,536th of all rows. Each cut misses its target by at most half of that.
+they are larger than both the largest row and a 65,536th of all rows. A cut misses its target by half of that at most.
 """
 
 import json
@@ -150,14 +150,16 @@ class ShardedCorpus:
         return [Block(shard_of(row.block), name, *row) for row in sorted(written.collect())]
 
     def _generations(self) -> list[int]:
-        return sorted(int(name.removesuffix(".json")) for name in (self._root / "manifests").names() if name.endswith(".json"))
+        names = (self._root / "manifests").names()
+        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
     def _manifest(self, generation: int | None = None) -> tuple[int, int, StructType, list[Block]]:
         if not (generations := self._generations()):
             raise FileNotFoundError(f"{self._root} holds no shards")
         generation = generations[-1] if generation is None else generation
         stored = json.loads((self._root / f"manifests/{generation:06}.json").read_text())
-        return generation, stored["n_shards"], StructType.fromJson(stored["schema"]), [Block(**b) for b in stored["blocks"]]
+        blocks = [Block(**block) for block in stored["blocks"]]
+        return generation, stored["n_shards"], StructType.fromJson(stored["schema"]), blocks
 
     def _commit(self, generation: int, n_shards: int, schema: StructType, blocks: list[Block]) -> None:
         in_order = [asdict(block) for block in sorted(blocks, key=attrgetter("shard"))]
@@ -193,6 +195,7 @@ def _parts_of_blocks(blocks: list[Block], flow: np.ndarray) -> Iterator[tuple[Bl
         position = 0
         for block in of_shard:
             stretches = zip(takers, borders, borders[1:])
-            inside = [(taker, start) for taker, start, end in stretches if start < position + block.bytes and end > position]
+            stop = position + block.bytes
+            inside = [(taker, start) for taker, start, end in stretches if start < stop and end > position]
             yield block, [(taker, block.first_byte + max(start - position, 0)) for taker, start in inside]
             position += block.bytes

@@ -52,7 +52,8 @@ def _token_widths(definition: dict) -> np.ndarray | None:
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and model.get("type") == "BPE"
     alterations = [definition["normalizer"], splitter.get("add_prefix_space")]
     alterations += [model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
-    alterations += [token["lstrip"] or token["rstrip"] or [token["content"]] != token["content"].split() for token in added]
+    for token in added:
+        alterations += [token["lstrip"], token["rstrip"], token["content"].split() != [token["content"]]]
     if not is_byte_level or any(alterations) or sum(len(token) == 1 for token in model["vocab"]) < 256:
         return None
     lengths = {number: len(token) for token, number in model["vocab"].items()}

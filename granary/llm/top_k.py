@@ -114,7 +114,7 @@ def _dealt(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int):
 
 
 def _scores(number_type: type, skip_own_id: bool, queries: pa.Table, candidates: pa.Table) -> Iterator[tuple]:
-    """For a few queries at a time: them, the candidates' ids, all scores, and which of those reach the query's `low`."""
+    """For a few queries at a time: them, the candidates' ids, all scores, and which of those reach their `low`."""
     if not (len(queries) and len(candidates)):
         return
     n_dimensions = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, candidates))

@@ -109,7 +109,8 @@ def write_archive(pages: DataFrame, path: str, date: datetime, layout: ArchiveLa
 def _revisit_notes(index: DataFrame, min_bytes: int) -> DataFrame:
     """For each `page_id` and `content` that is a revisit, the `original` that it refers to."""
     candidates = index.where(F.col("bytes") >= min_bytes)
-    groups = candidates.groupBy("content").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    last = F.max(F.struct("page_id", "url")).alias("original")
+    groups = candidates.groupBy("content").agg(last, F.count("*").alias("n"))
     known = lookup(candidates.select("page_id", "content"), measure(groups.where("n > 1").drop("n")), "content")
     return known.where(F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original.page_id")))
 
@@ -121,7 +122,7 @@ class _Writer:
     layout: ArchiveLayout
 
     def write_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
+        parts = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
         for shard, rows in groupby(chain.from_iterable(part.to_pylist() for part in parts), itemgetter("shard")):
             records = self._records(rows)
             waiting, numbers = next(records, None), count()
@@ -135,14 +136,16 @@ class _Writer:
             for row in alike:
                 original = original or row["original"]
                 if row["payload"] is not None:
-                    yield page_id, page_record(row, original, next(repetitions), self.date, self.layout.compression_level)
+                    level = self.layout.compression_level
+                    yield page_id, page_record(row, original, next(repetitions), self.date, level)
 
     def _write_file(self, name: str, record: tuple, later: Iterator[tuple]) -> tuple[dict, tuple | None]:
         """Fill one file. Returns its entry of the manifest, and the record that did not fit any more."""
         store, folder = FileSystem.from_uri(self.uri)
         temporary = f"{folder}/{name}.{uuid.uuid4().hex}.tmp"
         info = info_record(name, self.date, self.layout.compression_level)
-        checksum, entry = hashlib.sha256(info), {"file": name, "n_pages": 0, "bytes": len(info), "first_page_id": record[0]}
+        checksum = hashlib.sha256(info)
+        entry = {"file": name, "n_pages": 0, "bytes": len(info), "first_page_id": record[0]}
         with store.open_output_stream(temporary, compression=None, buffer_size=_BATCH_BYTES) as stream:
             stream.write(info)
             while record and (not entry["n_pages"] or entry["bytes"] + len(record[1]) <= self.layout.file_bytes):

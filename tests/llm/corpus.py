@@ -11,7 +11,7 @@ SYLLABLES = {
     "south": ["ci", "on", "la", "ño", "ra", "en", "do", "ue"],
     "east": ["ст", "ра", "ни", "ов", "ка", "ли", "го", "ть"],
 }
-ODD_TEXTS = [None, "", " \t\r\n", "x", "12 + 34", "🌽 北 é", "a\x00b", "tab\tand no-break space  \n\n end "]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "12 + 34", "🌽 北 é", "a\x00b", "tab\tand\u00a0no-break\u2028space  \n\n end "]
 # Names that the operators use for their own columns.
 CLASHING = [
     "row", "key", "rank", "size", "count", "digest", "block", "unit", "origin", "draw", "first", "guess", "has_letter",

@@ -36,7 +36,8 @@ def assert_packed(packed, texts):
 
 
 def test_nearest_embeddings(spark, folder):
-    rows = [(one, [math.floor(64 * x) for x in vector]) for one, vector in table(folder, "embeddings", "vec_id", "embedding")]
+    given = table(folder, "embeddings", "vec_id", "embedding")
+    rows = [(one, [math.floor(64 * x) for x in vector]) for one, vector in given]
     expected = brute_force([row for row in rows if row[0] % 20 == 0], rows, 20)
     assert_same_rows(rows_of(queries.nearest_embeddings(spark, folder)), expected)
 
@@ -71,7 +72,8 @@ def test_document_secrets(spark, folder):
 def test_archived_pages(spark, folder):
     expected = [(one, len(html.encode()), 32, "response") for one, html in table(folder, "pages", "page_id", "html")]
     found = queries.archived_pages(spark, folder)
-    assert_same_rows(rows_of(found.selectExpr("page_id", "payload_bytes", "length(payload_digest)", "record_type")), expected)
+    described = found.selectExpr("page_id", "payload_bytes", "length(payload_digest)", "record_type")
+    assert_same_rows(rows_of(described), expected)
 
 
 def test_document_licenses(spark, folder):

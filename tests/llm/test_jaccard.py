@@ -49,7 +49,7 @@ def families(seed):
         for _ in range(chance.choice([1, 2, 6, 25])):
             texts.append(chance.choice([" ", "\n", " \t"]).join(words))
             at = chance.randint(0, len(words))
-            words = words[:at] + prose(chance, chance.randint(0, 2)).upper().split() + words[at + chance.randint(0, 1) :]
+            words[at : at + chance.randint(0, 1)] = prose(chance, chance.randint(0, 2)).upper().split()
     texts += ODD_TEXTS * 2
     return list(zip(chance.sample(range(-50, 5000), len(texts)), texts))
 

@@ -64,7 +64,8 @@ def test_odd_rows(spark, model):
 
     kept = language.keep_identified(docs, model)
     assert kept.columns == docs.columns and plan_of(kept).count("ArrowEvalPython") == 1
-    assert Counter(row["doc_id"] for row in dicts(kept)) == Counter(row["doc_id"] for row in rows if row["score"] >= 0.5)
+    confident = [row["doc_id"] for row in rows if row["score"] >= 0.5]
+    assert Counter(row["doc_id"] for row in dicts(kept)) == Counter(confident)
 
 
 @pytest.mark.parametrize(("given", "expected"), [([], ("und", 0.0)), ([(1, "ra", "south")], ("south", 1.0))])

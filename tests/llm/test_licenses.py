@@ -51,8 +51,10 @@ def test_every_known_wording_names_its_own_licence_only(spark):
 
 
 def test_a_catalog_of_ones_own(spark):
-    known = spark.createDataFrame([("House", "internal", "For staff only."), ("Void", "x", "...")], ["license", "category", "text"])
-    assert scanned(spark, ["FOR STAFF\nONLY", "", WORDING["MIT"]], known) == [(["House"], "internal", "text"), *[NOTHING] * 2]
+    wordings = [("House", "internal", "For staff only."), ("Void", "internal", "...")]
+    known = spark.createDataFrame(wordings, ["license", "category", "text"])
+    found = scanned(spark, ["FOR STAFF\nONLY", "", WORDING["MIT"]], known)
+    assert found == [(["House"], "internal", "text"), NOTHING, NOTHING]
 
 
 def test_repeated_rows_null_ids_and_an_empty_table(spark):

@@ -44,7 +44,7 @@ def count_sequences(rows, capacity):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_hold_the_ids_of_whole_texts(spark, name):
     chance = random.Random(1)
-    atoms = [*" \n\t\r'sa1.é\x85\xa0\x1c 　北🌽", " ", "  ", "'ll", "the", "<|endoftext|>"]
+    atoms = [*" \n\t\r'sa1.é\x85\xa0\x1c\u2029\u3000北🌽", " ", "  ", "'ll", "the", "<|endoftext|>"]
     texts = ["".join(chance.choices(atoms, k=chance.randint(1, 40))) for _ in range(1500)]
     rows = list(enumerate([*texts, *ODD_TEXTS, " a" * 15, " a" * 16, " a" * 31, "z" * 3000, prose(chance, 30_000)]))
     pieces = token_pieces(documents(spark, rows), 16, 2, f"{os.environ['TOKENIZER_DIR']}/{name}")

@@ -46,7 +46,7 @@ def test_decoding_and_marginals_against_trying_every_path():
 
 def test_pattern_spans_against_plain_python(spark, tagger):
     chance = random.Random(2)
-    atoms = ["token", "PassWd", "api_key", "toKen", "=", ":", " ", '"', "\n", "é🌽", "abc", "AKIA", "Z9" * 4, HEX[:12]]
+    atoms = ["token", "PassWd", "api_key", "to\u212aen", *'=: "\n', "é🌽", "abc", "AKIA", "Z9" * 4, HEX[:12]]
     texts = ["".join(chance.choices(atoms, k=30)) for _ in range(1000)] + ODD_TEXTS + ["é " * 500_000 + HEX]
     found = find_secrets(with_clashes(documents(spark, list(enumerate(texts))), "secrets"), tagger)
     rows = dicts(found)

@@ -25,7 +25,8 @@ def shard_bytes(rows):
 def test_transfers_against_trying_every_assignment():
     generator = np.random.default_rng(1)
     for _ in range(150):
-        sources, sinks, costs = generator.integers(3, size=6), generator.integers(4, size=6), generator.integers(6, size=(3, 4))
+        sources, sinks = generator.integers(3, size=6), generator.integers(4, size=6)
+        costs = generator.integers(6, size=(3, 4))
         sizes, targets = np.bincount(sources, minlength=3), np.bincount(sinks, minlength=4)
         flow = cheapest_transfers(sizes, targets, costs)
         assert flow.min() >= 0 and (flow.sum(axis=1) == sizes).all() and (flow.sum(axis=0) == targets).all()

@@ -50,7 +50,8 @@ def test_a_round_trip_of_odd_pages(spark, tmp_path):
     assert_same_rows([[row[name] for name in columns] for row in rows], expected)
     records = {row["record_id"]: row for row in rows}
     assert len(records) == len(rows)
-    assert all(records[row["refers_to_record"]]["page_id"] == row["refers_to"] for row in rows if row["payload"] is None)
+    revisits = [row for row in rows if row["record_type"] == "revisit"]
+    assert all(records[row["refers_to_record"]]["page_id"] == row["refers_to"] for row in revisits)
     assert "https://example.org/a%20b%0D%0AWARC-Type:%20%C3%A9" in {row["url"] for row in rows}
 
     files = files_in(tmp_path)
