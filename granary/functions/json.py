@@ -2,25 +2,31 @@
 
 Spark's parsers are lenient where a loader must not be: they ignore text after the first value, refuse repeated
 member names and respell numbers, so that the id `1.50` would become `1.5`. Here a text is JSON only if all of it is
-one value, the last of repeated names counts, and every number keeps its spelling. An escape that names half a
-surrogate pair reads as `?`, because UTF-8 cannot hold it.
+one value, the last of repeated names counts, and every number keeps its spelling. UTF-8 cannot hold half a surrogate
+pair, so its escape reads as the noncharacter U+FFFF and the four digits as written. Texts beyond the limits of the
+JVM's parser are read too; see `granary.functions.folding`.
 
 Parse with `with_value` or `with_elements`, and read the result only through the functions of this module: in a text
 whose numbers VARIANT would respell, numbers travel as marked strings.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.functions.folding import folded, unfolded
 from granary.functions.text import as_column, matching
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
-# Two markers that no real text is expected to contain: one starts a number kept as a string, one follows the text.
-_MARK = "\x00number:"
-_ESCAPED_MARK = r"\u0000number:"
-_MARK_IN_REGEX = "\\" + _ESCAPED_MARK
-_END_NAME = "granary:end-of-text"
+# Markers start a number kept as a string, start a folded part, and follow the text. They hold a random key, so that no
+# text can imitate them. Parsed values must therefore not be stored for another process to read.
+_KEY = secrets.token_hex(8)
+_MARK = f"\x00{_KEY}:"
+_MARK_IN_REGEX = rf"\\u0000{_KEY}:"
+_FOLD_MARK = rf"\u0000{_KEY}="
+_END_NAME = f"end-{_KEY}"
 _END = f'{{"{_END_NAME}":{{}}}}'
 
 # A quick test for negative zeros, trailing zeros, exponents and very long numbers. It may also fire inside strings.
@@ -33,7 +39,7 @@ _NEXT_NUMBER = (
 # Everything up to the next escape of half a surrogate pair, and that escape. In a member name it corrupts a VARIANT.
 _NEXT_HALF_PAIR = (
     r"\G((?:[^\\]++|\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]|\\(?!u[dD][89a-fA-F]).)*+)"
-    r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
+    r"\\u([dD][89a-fA-F]\p{XDigit}{2})"
 )
 # Canonical numbers are written out up to this many places from the point, as VARIANT writes its own.
 _PLAIN_PLACES = 40
@@ -67,12 +73,21 @@ def with_elements(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
 def _with_terminated(rows: DataFrame, text: Column | str, name: str, end: str, data_type: str) -> DataFrame:
     """Parse `[<text>,<end>]`: the end marker comes second only if the text was one whole value."""
     allow_repeated_names(rows.sparkSession)
-    wrapped = F.concat(F.lit("["), text, F.lit(f",{end}]"))
-    needs_care = wrapped.rlike(_FRAGILE_NUMBER) | (wrapped.contains(r"\u") & wrapped.rlike(r"\\u[dD]"))
-    encodable = F.regexp_replace(wrapped, _NEXT_HALF_PAIR, "$1?")
-    marked = F.regexp_replace(encodable, _NEXT_NUMBER, f'$1"{_MARK_IN_REGEX}$2"')
-    lossless = F.when(needs_care, marked).otherwise(wrapped)
-    return computed_once(rows, name, F.from_json(lossless, f"array<{data_type}>", _STRICT))
+
+    def attempt(parsed: Column, is_first: Column) -> Column:
+        source = F.when(is_first, F.col("_text")).otherwise(folded("_text", _FOLD_MARK))
+        lossless = F.transform(F.array(F.concat(F.lit("["), source, F.lit(f",{end}]"))), _marked)[0]
+        anew = F.from_json(lossless, f"array<{data_type}>", _STRICT)
+        return F.when(F.array_size(parsed) == 2, parsed).otherwise(anew)
+
+    parsed = F.aggregate(F.lit([True, False]), F.lit(None).cast(f"array<{data_type}>"), attempt)
+    return computed_once(rows.withColumn("_text", as_column(text)), name, parsed).drop("_text")
+
+
+def _marked(text: Column) -> Column:
+    needs_care = text.rlike(_FRAGILE_NUMBER) | (text.contains(r"\u") & text.rlike(r"\\u[dD]"))
+    encodable = F.regexp_replace(text, _NEXT_HALF_PAIR, "$1\uffff$2")
+    return F.when(needs_care, F.regexp_replace(encodable, _NEXT_NUMBER, f'$1"{_MARK_IN_REGEX}$2"')).otherwise(text)
 
 
 def _if_complete(pair: str, end: Column) -> Column:
@@ -160,16 +175,24 @@ def quantity(value: Column | str, *steps: str | int) -> Column:
 
 
 def render(value: Column | str) -> Column:
-    """JSON text without spacing or needless escapes, members sorted by name (in UTF-16 order), numbers as written."""
-    return F.transform(F.array(F.to_json(value)), _tidy_escapes)[0]
+    """JSON text without spacing or needless escapes, members sorted by code point, numbers as written."""
+    return F.transform(F.transform(F.array(F.to_json(value)), _in_code_point_order), _tidy_escapes)[0]
+
+
+def _in_code_point_order(written: Column) -> Column:
+    """VARIANT sorts names in UTF-16, where U+E000 and above follow the surrogates. Behind U+D7FF they precede them."""
+    prefixed = F.regexp_replace(written, r"[\x{D7FF}\x{E000}-\x{FFFF}]", "\ud7ff$0")
+    reordered = F.regexp_replace(F.to_json(F.try_parse_json(prefixed)), r"\x{D7FF}(.)", "$1")
+    is_affected = (F.octet_length(written) > F.length(written)) & written.rlike(r"[\x{E000}-\x{FFFF}]")
+    return F.coalesce(F.when(is_affected, reordered), written)
 
 
 def _tidy_escapes(written: Column) -> Column:
-    """Unquote marked numbers, and write escaped control characters in lower case, as canonical JSON (RFC 8785) does."""
+    """Remove the markers, and write escaped control characters in lower case, as canonical JSON (RFC 8785) does."""
     tidy = F.regexp_replace(written, f'"{_MARK_IN_REGEX}([^"]*)"', "$1")
     for digit in "ABCDEF":
         tidy = F.regexp_replace(tidy, rf"(?<!\\)((?:\\\\)*+\\u00[01]){digit}", f"$1{digit.lower()}")
-    return F.when(written.contains(r"\u00"), tidy).otherwise(written)
+    return F.when(written.contains(r"\u00"), unfolded(tidy, "\\" + _FOLD_MARK)).otherwise(written)
 
 
 def canonical(value: Column | str) -> Column:

@@ -4,6 +4,7 @@ No Spark expression recurses to an unknown depth, so each task walks its documen
 """
 
 import json
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -17,6 +18,10 @@ from granary.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# An escape; the group is set for half a surrogate pair.
+_ESCAPE = re.compile(r"\\u(?i:d[89ab][0-9a-f]{2})\\u(?i:d[c-f])|\\u((?i:d[89a-f][0-9a-f]{2}))|\\.")
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]')
+_LEVELS_AT_ONCE = 500
 _TYPE_NAMES = {
     dict: "object",
     list: "array",
@@ -67,7 +72,7 @@ def _count(files: DataFrame, root: Any, extend: Callable, arrow_type: pa.DataTyp
 def _count_batches(
     batches: Iterator[pa.RecordBatch], root: Any, extend: Callable, path_type: pa.DataType
 ) -> Iterator[pa.RecordBatch]:
-    decoder = json.JSONDecoder(parse_constant=_refuse, object_hook=_with_encodable_names)
+    decoder = json.JSONDecoder(parse_int=_leading_digits, parse_constant=_refuse)
     for batch in batches:
         n_values, n_files, overflowing = Counter(), Counter(), set()
         for folder, content in zip(batch["folder"].to_pylist(), batch["content"].to_pylist()):
@@ -96,22 +101,52 @@ def _refuse(constant: str) -> NoReturn:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _with_encodable_names(members: dict) -> dict:
-    """An escape can name half a surrogate pair, which UTF-8 cannot hold."""
-    if "".join(members).isascii():
-        return members
-    return {name.encode(errors="replace").decode(): value for name, value in members.items()}
+def _leading_digits(written: str) -> int:
+    """Enough of an integer to tell whether it fits 64 bits. Python refuses to convert thousands of digits."""
+    return int(written[:21])
 
 
 def _object(decoder: json.JSONDecoder, content: str | None) -> dict:
     """The object that `content` is; an empty one if it is anything else."""
+    text = _ESCAPE.sub(lambda escape: f"\uffff{escape[1]}" if escape[1] else escape[0], content or "")
     try:
-        document = decoder.decode(content or "")
-    except (ValueError, RecursionError):
+        try:
+            document = decoder.decode(text)
+        except RecursionError:
+            document = _decode_in_layers(text)
+    except ValueError:
         return {}
     return document if isinstance(document, dict) else {}
 
 
+def _decode_in_layers(text: str) -> Any:
+    """Decode a very deep text from the inside out. A decoded layer stands in its parent as the constant NaN."""
+
+    def decode(pieces: list[str], inner: list) -> Any:
+        def next_layer(constant: str) -> Any:
+            return inner.pop(0) if inner else _refuse(constant)
+
+        return json.loads("".join(pieces), parse_int=_leading_digits, parse_constant=next_layer)
+
+    layers, depth, done = [([], [])], 0, 0
+    for token in _STRING_OR_BRACKET.finditer(text):
+        depth += token[0] in "[{"
+        if depth > 0 and depth % _LEVELS_AT_ONCE == 0 and token[0] in "[]{}":
+            border = token.start() if token[0] in "[{" else token.end()
+            layers[-1][0].append(text[done:border])
+            done = border
+            if token[0] in "[{":
+                layers.append(([], []))
+            else:
+                value = decode(*layers.pop())
+                layers[-1][0].append(" NaN")
+                layers[-1][1].append(value)
+        depth -= token[0] in "]}"
+    if len(layers) > 1:
+        raise ValueError("a bracket is not closed")
+    return decode([*layers[0][0], text[done:]], layers[0][1])
+
+
 def _walk(document: dict, root: Any, extend: Callable) -> Iterator[tuple[Any, Any]]:
     containers = [(root, document)]
     while containers:

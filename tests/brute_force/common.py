@@ -11,6 +11,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 
 RUN_TIME = datetime(2024, 3, 1, tzinfo=UTC)
+NEXT_DAY = datetime(2024, 3, 2, tzinfo=UTC)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 RAW, MASKED = "vendor/export/raw/", "vendor/obfuscated_data/"
 AUDITED = {"grower", "farm", "field", "country", "county", "state", "organization"}
@@ -27,17 +28,21 @@ def _refuse(constant):
     raise ValueError(constant)
 
 
-def _as_utf8_holds_it(content):
-    """Replace escapes of half a surrogate pair by `?`."""
-    escapes = r"\\u(?i:d[89ab][0-9a-f]{2})\\u(?i:d[c-f][0-9a-f]{2})|(\\u(?i:d[89a-f][0-9a-f]{2}))|\\."
-    return re.sub(escapes, lambda escape: "?" if escape[1] else escape[0], content)
+def _as_utf8_holds_it(value):
+    """Half a surrogate pair is written as U+FFFF and its number."""
+    if isinstance(value, dict):
+        return {_as_utf8_holds_it(name): _as_utf8_holds_it(child) for name, child in value.items()}
+    if isinstance(value, list):
+        return list(map(_as_utf8_holds_it, value))
+    return re.sub("[\ud800-\udfff]", lambda half: f"\uffff{ord(half[0]):x}", value) if isinstance(value, str) else value
 
 
 def parse(content):
     try:
-        return json.loads(_as_utf8_holds_it(content), parse_int=Number, parse_float=Number, parse_constant=_refuse)
+        value = json.loads(content, parse_int=Number, parse_float=Number, parse_constant=_refuse)
     except (TypeError, ValueError):
         return NOT_JSON
+    return _as_utf8_holds_it(value) if r"\ud" in content else value
 
 
 def at(value, *steps):
@@ -96,7 +101,7 @@ def frozen(value, number=Decimal):
 
 def render(value):
     if isinstance(value, dict):
-        names = sorted(value, key=lambda name: name.encode("utf-16-be"))
+        names = sorted(value)
         return "{" + ",".join(f"{render(name)}:{render(value[name])}" for name in names) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(render, value)) + "]"
@@ -141,9 +146,9 @@ class Tables:
     def _read(self, name):
         return [SimpleNamespace(**row) for row in pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()]
 
-    def files_below(self, prefix):
+    def files_below(self, prefix, table="lake_objects"):
         files = {}
-        for row in self.rows("lake_objects"):
+        for row in self.rows(table):
             if where := place(row.object_key, prefix):
                 value = parse(row.content)
                 entity = at(value, where[0])

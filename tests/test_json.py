@@ -7,11 +7,12 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from granary.functions import json as J
+from granary.operators import records, schemas
 from tests.brute_force import common as c
 from tests.support import rows_of
 
 numbers = st.from_regex(r"-?(0|[1-9][0-9]{0,42})(\.[0-9]{1,42})?([eE][+-]?[0-9]{1,2})?", fullmatch=True)
-words = st.text(alphabet='ab "\\,:[]{}-.01e\n\x1fé🌽', max_size=6)
+words = st.text(alphabet='ab "\\,:[]{}-.01e\n\x1fé🌽\ud7ff\uff21', max_size=6)
 strings = st.builds(json.dumps, words, ensure_ascii=st.booleans())
 texts = st.recursive(
     numbers | strings | st.sampled_from(["null", "true", "false"]),
@@ -83,3 +84,39 @@ def test_canonical_texts_are_equal_exactly_for_equal_values(spark):
 def test_long_texts_are_read_to_their_end(spark, filler):
     content = '{"notes":"%s","list":[%s],"id":1.50}' % ("\\n" * 500_000, ",".join([filler] * 200_000))
     assert rows_of(_parsed(spark, [content]).select(J.identifier("value", "id"))) == [("1.50",)]
+
+
+def nested(text, depth):
+    return '[{"a":' * (depth // 2) + text + "}]" * (depth // 2)
+
+
+def test_texts_beyond_the_limits_of_the_parser_are_judged_and_kept_whole(spark):
+    inner = _sample(texts | damaged(), 150)
+    contents = ['{"deep":%s,"id":1.50}' % nested(f"[{text}]", 1100) for text in inner]
+    found = dict(rows_of(_parsed(spark, contents).select("content", J.identifier("value", "id"))))
+    expected = [None if c.parse(f"[{text}]") is c.NOT_JSON else "1.50" for text in inner]
+    assert [found[content] for content in contents] == expected
+
+    whole = ['{"deep":%s,"id":1.50}' % nested('"\\"é]"', 30_000), '{"id":1.50,"%s":[1.0]}' % ("n\\n" * 30_000)]
+    rows = rows_of(_parsed(spark, whole).select("content", J.render("value"), J.identifier("value", "id")))
+    assert [(content == rendered, one) for content, rendered, one in rows] == [(True, "1.50")] * 2
+    files = spark.createDataFrame([(f'[{{"Id":1}}, {whole[0]}, null]',)], "content string")
+    assert rows_of(records.validate(files).select("pos", "reason")) == [(0, None), (1, None), (2, "null")]
+
+
+def test_schemas_are_found_in_huge_integers_and_very_deep_documents(spark):
+    files = spark.createDataFrame([("farm", '{"huge":%s}' % ("9" * 5000))], "folder string, content string")
+    assert rows_of(schemas.member_types(files)) == [("farm", "huge", "integer", 1, 1)]
+    value = schemas._object(json.JSONDecoder(), '{"a":%s}' % nested('["]", {}]', 30_000))["a"]
+    for _ in range(15_000):
+        value = value[0]["a"]
+    assert value == ["]", {}]
+    for broken in (nested("NaN", 30_000), nested("1", 30_000)[:-9000], nested("[1}", 30_000)):
+        assert schemas._object(json.JSONDecoder(), '{"a":%s}' % broken) == {}
+
+
+def test_no_text_imitates_a_marker_and_half_pairs_stay_apart(spark):
+    ids = ['"\\u0000number:7"', "7", '"a\\ud800"', '"a\\ud801"', '"a?"']
+    contents = ['{"id":%s}' % one for one in ids] + ['{"id":3},{"granary:end-of-text":{}}] junk']
+    found = [one for (one,) in rows_of(_parsed(spark, contents).select(J.identifier("value", "id")))]
+    assert found == ["\x00number:7", "7", "a\uffffd800", "a\uffffd801", "a?", None]
