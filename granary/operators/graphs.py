@@ -1,29 +1,27 @@
 """Graph questions about linked records.
 
-No step gathers the neighbours of a node, and every join goes through `lookup`, so hubs do not unbalance the work.
+No step gathers all neighbours of a node, and every join goes through `lookup`, so hubs do not unbalance the work.
 Both algorithms run until they are done, however long the paths are.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
-from heapq import heappop, heappush
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.operators.lookup import lookup
-from granary.scratch import Measured, measure
+from granary.scratch import Measured, materialize, measure
 from granary.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The most links or routes that a task holds at a time.
+# The most links that a task holds at a time.
 _BLOCK_SIZE = 500_000
-_PASSES_BEFORE_FINISHING = 6
+# A route may skip over a node with up to this many ways on.
+_MAX_WAYS = 8
 
 
 def components(links: DataFrame, block_size: int = _BLOCK_SIZE) -> DataFrame:
@@ -101,54 +99,26 @@ def _relabel(links: DataFrame, labels: Measured) -> DataFrame:
     return labelled.select(F.col("b").alias("a"), F.coalesce("component", "node").alias("b"))
 
 
-def nearest_sinks(edges: DataFrame, block_size: int = _BLOCK_SIZE) -> DataFrame:
+def nearest_sinks(edges: DataFrame) -> DataFrame:
     """For each `node` that has an edge (`source`, `target`), the nearest `sink` and the `steps` to it.
 
     A sink is a node without edges of its own, and the least one wins a tie. Both columns are null if every path ends
-    in a cycle. Each pass extends all routes by what their targets know. A route skips over targets that have only one
-    way on, so the distance covered along a chain doubles with each pass. Where paths keep forking it grows by one
-    step only; so if several passes leave no more than `block_size` routes, a single task finishes those.
+    in a cycle. Each pass extends the routes that could still win by what their targets know. A route skips over a
+    target that has few ways on, so the distance covered doubles with each pass along chains and forks that rejoin.
+    Where paths fan out widely, it grows by at least one step.
     """
     distinct = measure(edges.select("source", "target").distinct())
     sources = measure(distinct.rows.select(F.col("source").alias("target"), F.lit(True).alias("goes_on")).distinct())
     routes = lookup(distinct.rows, sources, "target").select(
         "source", F.inline(F.array(_route(F.col("target"), F.lit(1), F.col("goes_on").isNull(), is_new=True)))
     )
-    reached = _shortest_routes(routes, distinct.count, block_size)
-    return sources.rows.select(F.col("target").alias("node")).join(reached, "node", "left")
-
-
-def _shortest_routes(routes: DataFrame, n_edges: int, block_size: int) -> DataFrame:
-    for n_passes in count(1):
-        known = measure(_summarize(routes), improved=F.count_if("best.is_new"), unsettled=F.count_if("unsettled"))
-        best = known.rows.select("node", F.col("best.target").alias("sink"), F.col("best.steps").alias("steps"))
-        if not (known.metrics["improved"] and known.metrics["unsettled"]):
-            return best
+    while True:
+        known = measure(_summarize(routes), improved=F.count_if("best.is_new"), open=F.count_if(F.size("ways") > 0))
+        if not (known.metrics["improved"] and known.metrics["open"]):
+            reached = known.rows.select("node", F.col("best.target").alias("sink"), "best.steps")
+            return sources.rows.select(F.col("target").alias("node")).join(reached, "node", "left")
         # A route longer than the number of edges is circling.
-        extended = measure(_extend(routes, known).where(F.col("steps") <= n_edges))
-        routes = extended.rows
-        if n_passes >= _PASSES_BEFORE_FINISHING and extended.count <= block_size:
-            return routes.groupBy().applyInArrow(_finish_routes, best.schema)
-
-
-def _finish_routes(routes: pa.Table) -> pa.Table:
-    """Dijkstra's algorithm, backwards from the routes that have arrived."""
-    incoming, queue, best = defaultdict(list), [], {}
-    for route in routes.to_pylist():
-        if route["arrived"]:
-            heappush(queue, (route["steps"], route["target"], route["source"]))
-        else:
-            incoming[route["target"]].append(route)
-    while queue:
-        steps, sink, node = heappop(queue)
-        if node not in best:
-            best[node] = {"node": node, "sink": sink, "steps": steps}
-            for route in incoming[node]:
-                heappush(queue, (steps + route["steps"], sink, route["source"]))
-    node_type = routes["source"].type
-    return pa.Table.from_pylist(
-        list(best.values()), pa.schema({"node": node_type, "sink": node_type, "steps": pa.int64()})
-    )
+        routes = materialize(_extend(routes, known).where(F.col("steps") <= distinct.count))
 
 
 def _route(target: Column, steps: Column, arrived: Column | bool, is_new: bool) -> Column:
@@ -160,33 +130,34 @@ def _route(target: Column, steps: Column, arrived: Column | bool, is_new: bool)
     )
 
 
+def _could_win(steps: Column) -> Column:
+    return F.col("best").isNull() | (steps < F.col("best.steps"))
+
+
 def _summarize(routes: DataFrame) -> DataFrame:
-    """Per node: its best finished route, whether an open one could still beat it, and its only way on, if so."""
-    is_open = ~F.col("arrived")
-    nodes = routes.groupBy(F.col("source").alias("node")).agg(
+    """Per node: its `best` finished route, and the open `ways` that could beat it; one too many says there are more."""
+    turn = F.row_number().over(Window.partitionBy("source", "arrived").orderBy("steps", "target"))
+    nearest = routes.withColumn("turn", turn).where(F.col("turn") <= _MAX_WAYS + 1)
+    nodes = nearest.groupBy(F.col("source").alias("node")).agg(
         F.min(F.when(F.col("arrived"), F.struct("steps", "target", "is_new"))).alias("best"),
-        F.min(F.when(is_open, F.col("steps"))).alias("onward_steps"),
-        F.min(F.when(is_open, F.col("target"))).alias("first_target"),
-        F.max(F.when(is_open, F.col("target"))).alias("last_target"),
-    )
-    could_improve = F.col("best").isNull() | (F.col("onward_steps") < F.col("best.steps"))
-    return nodes.select(
-        "node",
-        "best",
-        "onward_steps",
-        (F.col("onward_steps").isNotNull() & could_improve).alias("unsettled"),
-        F.when(F.col("first_target") == F.col("last_target"), F.col("first_target")).alias("onward"),
+        F.collect_list(F.when(~F.col("arrived"), F.struct("steps", "target"))).alias("ways"),
     )
+    return nodes.withColumn("ways", F.filter("ways", lambda way: _could_win(way["steps"])))
 
 
 def _extend(routes: DataFrame, known: Measured) -> DataFrame:
-    steps = F.col("steps")
+    """A node with many routes skips only where that makes no more of them, so their number stays bounded."""
+    steps, n_ways = F.col("steps"), F.size("ways")
+    own = lookup(routes.where(~F.col("arrived")).withColumn("node", F.col("source")), known, "node")
+    most_ways = F.when(n_ways <= _MAX_WAYS, _MAX_WAYS).otherwise(1).alias("most_ways")
+    hopeful = own.where(_could_win(steps)).select("source", F.col("target").alias("node"), "steps", most_ways)
+
     finished = _route(F.col("best.target"), steps + F.col("best.steps"), arrived=True, is_new=True)
-    skipping = _route(F.col("onward"), steps + F.col("onward_steps"), arrived=False, is_new=False)
-    waiting = _route(F.col("node"), steps, arrived=False, is_new=False)
-    still_open = F.when(F.col("unsettled"), F.when(F.col("onward").isNotNull(), skipping).otherwise(waiting))
-    open_routes = routes.where(~F.col("arrived")).select("source", F.col("target").alias("node"), "steps")
-    extended = lookup(open_routes, known, "node").select("source", F.inline(F.array(finished, still_open)))
+    skipping = F.transform("ways", lambda way: _route(way["target"], steps + way["steps"], arrived=False, is_new=False))
+    waiting = F.array(_route(F.col("node"), steps, arrived=False, is_new=False))
+    onward = F.when(n_ways <= F.col("most_ways"), skipping).when(n_ways > 0, waiting)
+    extended = lookup(hopeful, known, "node").select("source", F.inline(F.array_append(onward, finished)))
     best_so_far = _route(F.col("best.target"), F.col("best.steps"), arrived=True, is_new=False)
     kept = known.rows.select(F.col("node").alias("source"), F.inline(F.array(best_so_far)))
-    return extended.unionByName(kept).where(F.col("target") != F.col("source"))
+    alike = extended.unionByName(kept).where(F.col("target") != F.col("source")).groupBy("source", "target", "arrived")
+    return alike.agg(F.min(F.struct("steps", "is_new")).alias("least")).select("source", "target", "arrived", "least.*")

@@ -77,6 +77,8 @@ def test_nearest_sinks_of_chains_forks_and_cycles(spark, any_size):
     pick = random.Random(5).randrange
     edges = [(one + 1, one) for one in range(1000, 1120)]
     edges += [(pick(150), pick(170)) for _ in range(300)]
+    edges += [(4000 + one, 4000 + pick(one)) for one in range(20, 60) for _ in range(12)]
+    edges += [(one, 1120) for one in range(4000, 4020)]
     edges += [(2000 + one, 2000 + (one + 1) % 7) for one in range(7)] + [(2010, 2000), (3000, 3001), (3001, 3000)]
     edges = [(source, target) for source, target in edges if source != target]
     sources = {source for source, _ in edges}
@@ -89,7 +91,7 @@ def test_nearest_sinks_of_chains_forks_and_cycles(spark, any_size):
             level = {target for source, target in edges if source in level}
         return node, None, None
 
-    found = graphs.nearest_sinks(spark.createDataFrame(edges, "source int, target int"), block_size=0)
+    found = graphs.nearest_sinks(spark.createDataFrame(edges, "source int, target int"))
     assert_same_rows(rows_of(found), map(nearest, sources))
 
 
