@@ -3,13 +3,16 @@
 Plain Parquet has no transactions: an overwrite that stops half way leaves half a table, and a repeated append doubles
 rows. So every write goes to a new directory, and a small numbered commit file then says which directories make up the
 table. Nothing is changed or deleted in place, and a DataFrame keeps showing the version that it was read from.
-Of two writers that commit at the same moment, one fails and has to be repeated.
+Of two writers that commit at the same moment, one tries again on top of the other. That needs a file system that can
+create a file exclusively (see `SharedPath.publish_text`); on a plain object store, let only one job write to a table.
 """
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import NamedTuple
@@ -46,6 +49,15 @@ class _Version:
     number: int = 0
     writes: list[Write] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    # The versions at which running rebuilds began. Rows from before and after one are never merged.
+    fences: list[int] = field(default_factory=list)
+
+    def eras(self) -> list[list[Write]]:
+        """The writes in groups that no fence divides."""
+        groups = defaultdict(list)
+        for write in self.writes:
+            groups[bisect_left(self.fences, write.version)].append(write)
+        return list(groups.values())
 
 
 class Table:
@@ -53,6 +65,8 @@ class Table:
 
     # Beyond this many directories, the smaller ones are rewritten as one.
     max_writes = 16
+    # A rebuild that was killed leaves its fence behind; beyond this many, the oldest is given up.
+    max_rebuilds = 32
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
         self.spark = spark
@@ -85,20 +99,40 @@ class Table:
         seen = observation.get
         return Write(name, seen["rows"], sorted(seen.get("partitions", [])))
 
+    @contextmanager
+    def rebuilding(self) -> Iterator[int]:
+        """Announce a rebuild, and give the version to publish it `as_of`."""
+
+        def fenced(version: _Version) -> _Version:
+            return replace(version, fences=[*version.fences, version.number + 1][-self.max_rebuilds :])
+
+        as_of = self._commit(fenced) if self.exists() else 0
+        try:
+            yield as_of
+        finally:
+            if as_of:
+                self._commit(lambda version: replace(version, fences=[one for one in version.fences if one != as_of]))
+
     def publish(self, staged: Write, partitions: Collection[str] | None = None, as_of: int | None = None) -> None:
         """Let staged rows take the place of the whole table, or of the given partitions only.
 
-        Rows that were added after the version `as_of`, by a stream that ran meanwhile, are kept.
+        Rows that were added after `rebuilding` gave the version `as_of`, by a stream that ran meanwhile, are kept.
         """
         if partitions is not None and not (self.partition_by and set(staged.partitions) <= set(partitions)):
             raise ValueError("the staged rows reach beyond the partitions to be replaced")
-        version, kept = self._current(), []
-        for old in version.writes:
-            if as_of is not None and old.version > as_of:
-                kept.append(old)
-            elif partitions is not None and (others := sorted(set(old.partitions) - set(partitions))):
-                kept.append(replace(old, partitions=others))
-        self._commit(version, [*kept, staged])
+
+        def replaced(version: _Version) -> _Version:
+            if as_of and as_of not in version.fences:
+                raise RuntimeError(f"no rebuild of {self.path} is running since version {as_of}")
+            kept = []
+            for old in version.writes:
+                if as_of is not None and old.version > as_of:
+                    kept.append(old)
+                elif partitions is not None and (others := sorted(set(old.partitions) - set(partitions))):
+                    kept.append(replace(old, partitions=others))
+            return replace(version, writes=[*kept, staged])
+
+        self._commit(replaced)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> int:
         """Stage and publish `rows`, and return their number."""
@@ -112,16 +146,20 @@ class Table:
             # A replayed batch of a stateful stream must still be computed, or its state would not be committed.
             rows.write.format("noop").mode("append").save()
             return 0
-        staged = self.stage(rows)
-        version = self._current()
-        self._commit(version, self._consolidated([*version.writes, staged]), batch)
+        # Otherwise every task of every micro-batch would write a small file for each partition.
+        staged = self.stage(rows.hint("rebalance", self.partition_by) if batch and self.partition_by else rows)
+        applied = {batch.stream: batch.number} if batch else {}
+        self._commit(lambda old: replace(old, writes=[*old.writes, staged], batches=old.batches | applied))
+        for era in self._current().eras():
+            if len(era) > self.max_writes:
+                self._rewrite(_small_ones(era))
         return staged.rows
 
     def compact(self) -> None:
-        """Rewrite the table as one directory, which is the cheapest form to read."""
-        version = self._current()
-        if len(version.writes) > 1:
-            self._commit(version, [self.stage(self._read(version.writes))])
+        """Rewrite the table as one directory, which is the cheapest form to read. A running rebuild leaves two."""
+        for era in self._current().eras():
+            if len(era) > 1:
+                self._rewrite(era)
 
     def superseded(self) -> list[str]:
         """Directories that the table no longer uses, for a retention job to remove while no job is running."""
@@ -153,15 +191,16 @@ class Table:
         value = F.coalesce(self.partition_by, F.lit(""))
         return rows.where(value.isin(write.partitions)).withColumn(self.partition_by, value).select(*self.schema.names)
 
-    def _consolidated(self, writes: list[Write]) -> list[Write]:
-        """Merge small directories, sparing any that outweighs all smaller ones, so large data is seldom rewritten."""
-        if len(writes) <= self.max_writes:
-            return writes
-        ordered = sorted(writes, key=lambda write: write.rows)
-        count = len(ordered)
-        while count > 2 and ordered[count - 1].rows > sum(write.rows for write in ordered[: count - 1]):
-            count -= 1
-        return [*ordered[count:], self.stage(self._read(ordered[:count]))]
+    def _rewrite(self, parts: list[Write]) -> None:
+        """Replace directories by one that is as old as the newest of them, unless another writer got to them first."""
+        merged = replace(self.stage(self._read(parts)), version=max(part.version for part in parts))
+
+        def swapped(version: _Version) -> _Version:
+            others = [write for write in version.writes if write not in parts]
+            is_intact = len(others) + len(parts) == len(version.writes)
+            return replace(version, writes=[*others, merged]) if is_intact else version
+
+        self._commit(swapped)
 
     def _current(self) -> _Version:
         commits = self.path / "commits"
@@ -169,16 +208,26 @@ class Table:
         if not number:
             return _Version()
         stored = json.loads((commits / f"{number}.json").read_text())
-        return _Version(number, [Write(**write) for write in stored["writes"]], stored["batches"])
-
-    def _commit(self, previous: _Version, writes: list[Write], batch: Batch | None = None) -> None:
-        batches = {**previous.batches, batch.stream: batch.number} if batch else previous.batches
-        number = previous.number + 1
-        dated = [replace(write, version=write.version or number) for write in writes if write.rows]
-        version = _Version(number, dated, batches)
-        draft = self.path / f"commits/_draft-{uuid.uuid4().hex}"
-        draft.create_text(json.dumps(asdict(version)))
-        draft.move_to(self.path / f"commits/{number}.json")
+        return _Version(**stored | {"writes": [Write(**write) for write in stored["writes"]]})
+
+    def _commit(self, change: Callable[[_Version], _Version]) -> int:
+        """Apply `change` to the latest version, again if another writer commits first, and return the new number."""
+        while True:
+            changed = change(self._current())
+            number = changed.number + 1
+            dated = [replace(write, version=write.version or number) for write in changed.writes if write.rows]
+            text = json.dumps(asdict(replace(changed, number=number, writes=dated)))
+            with suppress(FileExistsError):
+                (self.path / f"commits/{number}.json").publish_text(text)
+                return number
+
+
+def _small_ones(writes: list[Write]) -> list[Write]:
+    """All directories but those that outweigh all smaller ones, so that large data is seldom rewritten."""
+    ordered = sorted(writes, key=lambda write: write.rows)
+    while len(ordered) > 2 and ordered[-1].rows > sum(write.rows for write in ordered[:-1]):
+        ordered.pop()
+    return ordered
 
 
 def _last_number(exists: Callable[[int], bool]) -> int:

@@ -2,12 +2,13 @@
 
 from functools import partial
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from granary.operators.keyed import keep_last
+from granary.paths import SharedPath
 from granary.scratch import materialize, measure, scratch_path, scratch_scope
 from granary.sinks.table import Batch
 from granary.tasks import together
@@ -74,6 +75,28 @@ def test_many_upserts_are_consolidated_without_rewriting_the_bulk(spark, warehou
     assert not any(old in file for old in table.superseded() for file in table.read().inputFiles())
 
 
+def test_a_commit_that_clashes_is_repeated_on_top_of_the_other(spark, table):
+    publish, rivals = SharedPath.publish_text, [things(spark, "rival", 1)]
+
+    def publish_second(path, text):
+        if rivals:
+            table.append(rivals.pop())
+        publish(path, text)
+
+    with patch.object(SharedPath, "publish_text", publish_second):
+        table.append(things(spark, "a", 1))
+    assert (table.version(), table.partitions()) == (2, {"a", "rival"})
+
+
+def test_a_compaction_does_not_bring_back_what_was_replaced_meanwhile(spark, table):
+    table.append(things(spark, "old", 1))
+    table.append(things(spark, "old", 1))
+    stage, fresh = table.stage, table.stage(things(spark, "new", 1))
+    with patch.object(table, "stage", lambda rows: table.publish(fresh) or stage(rows)):
+        table.compact()
+    assert rows_of(table.read()) == [("new", 0, 0)]
+
+
 def test_a_scratch_scope_removes_its_own_results_only(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
