@@ -52,7 +52,7 @@ def compact_folders(
 
     def compact(some: list[str]) -> Figures:
         planned = plan_greedy(store.list_documents(warehouse.layout, some).drop("last_modified"), chunk_limit)
-        with cached(documents.classify(store.fetch(planned, warehouse.layout.prefixes_of(some)))) as files:
+        with cached(documents.classify(store.fetch_in_ranges(planned, warehouse.layout.prefixes_of(some)))) as files:
             gave_no_line = ~F.col("is_object")
             chunks = files.groupBy("folder", "chunk").agg(
                 F.count("*").alias("n_files"),

@@ -1,21 +1,21 @@
-"""A document load that proceeds in waves of chunks and, after each, estimates how long the rest will take."""
+"""The bulk load in waves of chunks, with an estimate after each wave of how long the rest will take."""
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from granary.jobs.bulk_load import read_listed
-from granary.jobs.runs import in_folders, small_frame
-from granary.operators import documents
-from granary.plans.chunks import DEFAULT_CHUNK_LIMIT, plan_greedy
-from granary.scratch import materialize
+from granary.jobs.bulk_load import load_documents
+from granary.jobs.runs import Run, small_frame
+from granary.operators.lookup import lookup
+from granary.operators.running import with_total_before
+from granary.plans.chunks import DEFAULT_CHUNK_LIMIT
+from granary.scratch import materialize, measure
 from granary.sources.stores import ObjectStore
 from granary.warehouse import Warehouse
 
@@ -40,8 +40,8 @@ class Wave:
 def seconds_left(waves: Sequence[Wave], durations: Sequence[float]) -> float:
     """Estimate the time for the waves that follow the first `len(durations)`.
 
-    Each wave is a random share of all chunks, so its time per file holds for the rest. The median of these rates is
-    used, leaning to the lower one, because a cold start or a lost executor only ever makes a wave slower.
+    Files are small, so a wave's time follows their number. The median time per file is used, leaning to the lower one,
+    because a cold start or a lost executor only ever makes a wave slower.
     """
     rates = [seconds / wave.n_files for wave, seconds in zip(waves, durations)]
     return float(np.quantile(rates, 0.5, method="lower")) * sum(wave.n_files for wave in waves[len(durations) :])
@@ -55,38 +55,45 @@ def load_in_waves(
     folders: Sequence[str] | None = None,
     chunk_limit: int = DEFAULT_CHUNK_LIMIT,
     n_waves: int = 20,
-) -> DataFrame:
-    """Replace the documents like the bulk load, logging an estimate of the remaining reading time after every wave.
+) -> tuple[Run, DataFrame]:
+    """Run the bulk load, logging an estimate of the remaining reading time after every wave.
 
-    Returns one row per wave with the estimate made at its end and, in hindsight, the time that was really left.
+    Returns the run, and one row per wave with the estimate made at its end and the time that was really left.
     """
-    table = warehouse.documents
-    started_at = table.version()
-    planned = plan_greedy(in_folders(manifest, folders).select("folder", "fname", "size"), chunk_limit)
-    planned = materialize(planned.withColumn("wave", F.pmod(F.hash("folder", "chunk"), F.lit(n_waves))))
-    totals = planned.groupBy("wave").agg(F.count_distinct("folder", "chunk"), F.count("*"), F.sum("size"))
-    waves = [Wave(*row) for row in sorted(totals.collect())]
-
-    durations, progress, parts = [], [], []
-    for wave in waves:
-        clock = time.monotonic()
-        files = read_listed(store, warehouse.layout, planned.where(F.col("wave") == wave.wave), folders)
-        parts.append(materialize(files.where(F.isnotnull("id")).select("folder", "id", "fname", "content")))
-        durations.append(time.monotonic() - clock)
-        remaining, estimate = waves[len(durations) :], seconds_left(waves, durations)
-        log.info("wave %d of %d took %.1f s, about %.1f s left", len(durations), len(waves), durations[-1], estimate)
-        progress.append(
-            {
-                **asdict(wave),
-                "seconds": durations[-1],
-                "chunks_left": sum(later.n_chunks for later in remaining),
-                "files_left": sum(later.n_files for later in remaining),
-                "estimated_seconds_left": estimate,
-            }
-        )
-    if parts:
-        winners = documents.stamp(documents.bulk_winners(reduce(DataFrame.unionByName, parts)), run_time)
-        table.publish(table.stage(winners.withColumn("revision", F.lit(started_at + 1))), folders, as_of=started_at)
+    progress: list[dict] = []
+
+    def timed_waves(planned: DataFrame) -> Iterator[DataFrame]:
+        progress.clear()
+        files, durations = _in_waves(materialize(planned), n_waves), []
+        totals = files.groupBy("wave").agg(F.count_distinct("folder", "chunk"), F.count("*"), F.sum("size"))
+        waves = [Wave(*row) for row in sorted(totals.collect())]
+        if not waves:
+            yield planned
+        for done, wave in enumerate(waves, start=1):
+            clock = time.monotonic()
+            yield files.where(F.col("wave") == wave.wave)
+            durations.append(time.monotonic() - clock)
+            estimate = seconds_left(waves, durations)
+            log.info("wave %d of %d took %.1f s, about %.1f s left", done, len(waves), durations[-1], estimate)
+            progress.append(
+                {
+                    **asdict(wave),
+                    "seconds": durations[-1],
+                    "chunks_left": sum(later.n_chunks for later in waves[done:]),
+                    "files_left": sum(later.n_files for later in waves[done:]),
+                    "estimated_seconds_left": estimate,
+                }
+            )
+
+    run = load_documents(store, warehouse, manifest, run_time, folders, chunk_limit, waves=timed_waves)
     for done, row in enumerate(progress, start=1):
-        row["measured_seconds_left"] = float(sum(durations[done:]))
-    return small_frame(warehouse.spark, progress, _PROGRESS_SCHEMA)
+        row["measured_seconds_left"] = float(sum(later["seconds"] for later in progress[done:]))
+    return run, small_frame(warehouse.spark, progress, _PROGRESS_SCHEMA)
+
+
+def _in_waves(planned: DataFrame, n_waves: int) -> DataFrame:
+    """Add the `wave`: a run of whole chunks, and so a range of keys, with about an equal share of the files."""
+    chunks = planned.groupBy(F.lit(0).alias("load"), "folder", "chunk").count()
+    placed = with_total_before(chunks, "before", F.col("count"), "load", ["folder", "chunk"])
+    wave = F.expr(f"before * {n_waves} div {planned.count() or 1}").cast("int").alias("wave")
+    return materialize(lookup(planned, measure(placed.select("folder", "chunk", wave)), "folder", "chunk"))

@@ -2,8 +2,8 @@
 
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -18,7 +18,6 @@ from granary.jobs.validation import FAULT_SCHEMA
 from granary.layout import MASKED_RECORD_PREFIX
 from granary.operators import nested, records
 from granary.operators.keyed import keep_last
-from granary.operators.lookup import lookup
 from granary.plans import snapshots
 from granary.scratch import cached, measure
 from granary.sinks.reports import append_report
@@ -181,11 +180,17 @@ def _read_current(store: ObjectStore, warehouse: Warehouse, prefixes: Sequence[s
         store = MaskedArea(warehouse).store()
         chosen = chosen.withColumn("object_key", F.concat(F.lit(MASKED_RECORD_PREFIX), "object_key"))
         prefixes = [MASKED_RECORD_PREFIX + prefix for prefix in prefixes]
-    with cached(records.validate(store.fetch(chosen, prefixes))) as checked:
+    with ExitStack() as held:
+        checked = held.enter_context(cached(records.validate(store.fetch(chosen, prefixes))))
         report = measure(_directory_report(listing, checked), n_failed=F.count_if(F.col("status").isin(*_FAILED)))
         log.info("%d of %d directories failed", report.metrics["n_failed"], report.count)
-        verdicts = replace(report, rows=report.rows.select("directory", "status"))
-        usable = lookup(checked.where("is_record"), verdicts, "directory").where(F.col("status") == "ok")
+        spoiled = report.rows.where(F.col("status") == "bad_file").select("directory")
+        if not report.metrics["n_failed"] or report.fits_broadcast or measure(spoiled).fits_broadcast:
+            usable = checked.where("is_record").join(F.broadcast(spoiled), "directory", "left_anti")
+        else:
+            # Reading the sound directories again costs less than shuffling every parsed record.
+            sound = store.fetch(chosen.join(spoiled, "directory", "left_anti"), prefixes)
+            usable = held.enter_context(cached(records.records(sound)))
         yield _Current(
             usable.select("folder", "object_key", "kind", "file_date", "pos", "record"),
             records.faults(checked),

@@ -28,13 +28,14 @@ class CompactedFiles:
         return self.root / directory_name(folder)
 
     def stage(self, files: DataFrame) -> SharedPath:
-        """Write the `content` of the classified files that hold a JSON object, by `folder`, `chunk` and `fname`."""
+        """Write the `content` of the classified files that hold a JSON object, by `folder`, `chunk` and `fname`.
+
+        The files should come from `fetch_in_ranges`. Each task then writes to few chunks, and nothing is shuffled.
+        """
         staging = self.root / f"_staging/{uuid.uuid4().hex}"
         order = ("folder", "chunk", "fname")
         lines = files.where("is_object").select(*order, one_line("content").alias("line"))
-        # Ranges give all tasks equal shares, however unequal the chunks are, and still cut each chunk into few files.
-        ranged = lines.repartitionByRange(*order).sortWithinPartitions(*order).drop("fname")
-        ranged.write.partitionBy("folder", "chunk").text(str(staging))
+        lines.sortWithinPartitions(*order).drop("fname").write.partitionBy("folder", "chunk").text(str(staging))
         return staging
 
     def read(self, folders: Iterable[str]) -> DataFrame:

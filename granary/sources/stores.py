@@ -2,16 +2,21 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.functions import keys
 from granary.layout import PRODUCTION, Layout
-from granary.scratch import measure
+from granary.scratch import materialize, measure
 
 EVERYTHING = ("",)
 LISTING_COLUMNS = ("object_key", "size", "last_modified")
+# No string or row of Spark holds 2 GiB, so a file near that size has no content.
+LARGEST_TEXT = 1920 * 1024 * 1024
+_MAX_KEY_RANGES = 32
 
 
 class ObjectStore(ABC):
@@ -26,6 +31,10 @@ class ObjectStore(ABC):
         The keys are known to lie below `prefixes`, so the rest of the store need not be searched.
         """
 
+    @abstractmethod
+    def fetch_in_ranges(self, files: DataFrame, prefixes: Sequence[str] = EVERYTHING) -> DataFrame:
+        """Like `fetch` for most of the store, with neighbouring keys in one partition. Contents move once at most."""
+
     @abstractmethod
     def folders(self, layout: Layout = PRODUCTION) -> list[str]:
         """The document folders. There is one per kind of document, so the list is short."""
@@ -57,28 +66,55 @@ class TableStore(ObjectStore):
     def __init__(self, objects: DataFrame, is_small: bool = False):
         """The contents of a table that `is_small` are dealt out to all cores by key before they are read."""
         cores = objects.sparkSession.sparkContext.defaultParallelism
-        self._listing = objects.select(*LISTING_COLUMNS)
+        self._stored = objects
         self._objects = objects.repartition(cores, "object_key") if is_small else objects
         self._is_small = is_small
 
     def listing(self, prefixes: Sequence[str] = EVERYTHING) -> DataFrame:
-        return self._listing.where(keys.has_prefix("object_key", prefixes))
+        return self._stored.select(*LISTING_COLUMNS).where(keys.has_prefix("object_key", prefixes))
 
     def fetch(self, files: DataFrame, prefixes: Sequence[str] = EVERYTHING) -> DataFrame:
-        objects = self._objects.where(keys.has_prefix("object_key", prefixes))
-        contents = objects.select("object_key", "content", F.lit(True).alias("found"))
+        is_near = keys.has_prefix("object_key", prefixes)
         if not self._is_small:
             wanted = measure(files)
-            files = wanted.rows
+            files, is_near = wanted.rows, is_near & _within_ranges_of(wanted.rows, prefixes)
             if wanted.fits_broadcast:
                 # Few files: pick them out where they lie instead of shuffling all contents.
-                present = self.listing(prefixes).join(F.broadcast(files), "object_key", "left_semi")
+                present = self.listing().where(is_near).join(F.broadcast(files), "object_key", "left_semi")
                 missing = files.join(F.broadcast(present), "object_key", "left_anti").withColumn("found", F.lit(False))
-                return contents.join(F.broadcast(files), "object_key").unionByName(missing, allowMissingColumns=True)
-        return files.join(contents.hint("merge"), "object_key", "left").fillna({"found": False})
+                picked = _contents(self._objects, is_near).join(F.broadcast(files), "object_key")
+                return picked.unionByName(missing, allowMissingColumns=True)
+        contents = _contents(self._objects, is_near).hint("merge")
+        return files.join(contents, "object_key", "left").fillna({"found": False})
+
+    def fetch_in_ranges(self, files: DataFrame, prefixes: Sequence[str] = EVERYTHING) -> DataFrame:
+        """One sort brings each content before the rows that ask for it, and so does the work of a join too."""
+        files = materialize(files)
+        contents = _contents(self._stored, keys.has_prefix("object_key", prefixes) & _within_ranges_of(files, prefixes))
+        both = files.unionByName(contents, allowMissingColumns=True).withColumn("_is_asked", F.isnull("found"))
+        so_far = Window.partitionBy("object_key").orderBy("_is_asked").rowsBetween(Window.unboundedPreceding, 0)
+        answer = {"content": F.first("content").over(so_far), "found": F.first("found").over(so_far).isNotNull()}
+        return both.repartitionByRange("object_key").withColumns(answer).where("_is_asked").drop("_is_asked")
 
     def folders(self, layout: Layout = PRODUCTION) -> list[str]:
         return sorted(row.folder for row in self.list_documents(layout).select("folder").distinct().collect())
 
     def scan(self, choose: Callable[[DataFrame], DataFrame], prefixes: Sequence[str] = EVERYTHING) -> DataFrame:
         return choose(self._objects.where(keys.has_prefix("object_key", prefixes)))
+
+
+def _contents(objects: DataFrame, condition: Column) -> DataFrame:
+    return objects.where(condition).select("object_key", "content", F.lit(True).alias("found"))
+
+
+def _within_ranges_of(files: DataFrame, prefixes: Sequence[str]) -> Column:
+    """A test that every key of `files` passes, and by which a Parquet scan skips the rest of the store.
+
+    There is a range of keys for each directory just below the prefixes, or a single one if those are many.
+    """
+    depth = max((prefix.count("/") for prefix in prefixes), default=0) + 1
+    ends = F.min("object_key"), F.max("object_key")
+    ranges = files.groupBy(F.substring_index("object_key", "/", depth)).agg(*ends).take(_MAX_KEY_RANGES + 1)
+    if len(ranges) > _MAX_KEY_RANGES:
+        ranges = files.agg(*ends).collect()
+    return reduce(or_, [F.col("object_key").between(*row[-2:]) for row in ranges], F.lit(False))

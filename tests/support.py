@@ -23,20 +23,42 @@ def generated_data(scale):
 
 
 @contextmanager
+def settings(spark, values):
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 def as_if_large(spark):
     """Nothing fits a broadcast, and partitions are not merged."""
-    settings = {
+    values = {
         BROADCAST_LIMIT_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    return settings(spark, values)
+
+
+@contextmanager
+def event_log(spark, file):
+    """Write Spark's event log of this block only."""
+    context, jvm = spark._jsc.sc(), spark._jvm
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    folder = jvm.java.net.URI(file.parent.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(file.name, jvm.scala.Option.empty(), folder, conf)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
     try:
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
 
 
 def run_queries(spark, queries, folder):

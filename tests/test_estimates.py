@@ -11,8 +11,8 @@ from granary.jobs.paced_load import Wave, load_in_waves, seconds_left
 from granary.queries import documents, events, manifests
 from granary.sources.dataset import Dataset
 from granary.warehouse import DOCUMENT_COLUMNS
-from tests.brute_force.common import Tables, grouped
-from tests.brute_force.documents import bulk_document_load
+from tests.brute_force.common import Tables, grouped, parse
+from tests.brute_force.documents import _named_files, bulk_document_load
 from tests.odd_rows import announcement
 from tests.support import RUN_TIME, assert_same_rows, generated_data, rows_of
 
@@ -78,7 +78,14 @@ def test_the_time_left_is_not_misled_by_one_slow_wave():
 def test_a_load_in_waves_covers_every_file_and_gives_the_bulk_result(spark, warehouse, odd_data):
     data, tables = Dataset(spark, odd_data), Tables(odd_data)
     store, manifest = data.store("lake_objects"), data.table("file_manifest")
-    progress = sorted(load_in_waves(store, warehouse, manifest, RUN_TIME, chunk_limit=100_000, n_waves=3).collect())
+    run, waves = load_in_waves(store, warehouse, manifest, RUN_TIME, chunk_limit=100_000, n_waves=3)
+    progress = sorted(waves.collect())
+    listed = list(_named_files(tables))
+    n_valid = sum(file.id is not None for file in listed)
+    assert sum(row.n_valid for row in run.report.collect()) == n_valid
+    assert warehouse.quarantine.read().count() == len(tables.manifest) - n_valid
+    lines = warehouse.compacted.read({file.folder for file in listed})
+    assert lines.count() == sum(isinstance(parse(file.content), dict) for file in listed)
     assert_same_rows(rows_of(warehouse.documents.read().select(*DOCUMENT_COLUMNS)), bulk_document_load(tables))
     assert progress[0].n_files + progress[0].files_left == sum(row.n_files for row in progress) == len(tables.manifest)
     assert progress[0].measured_seconds_left == pytest.approx(progress[1].seconds + progress[2].seconds)

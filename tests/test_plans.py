@@ -1,16 +1,24 @@
 """The shapes of plans that decide how the jobs scale."""
 
+import base64
+import json
+import random
+
 import pytest
 
 from granary.cli import QUERIES
 from granary.extracts import CUSTOMER
+from granary.jobs.bulk_load import load_documents
+from granary.jobs.compaction import compact_folders
 from granary.jobs.imports import prepare
 from granary.jobs.masking import mask_files
+from granary.jobs.snapshot_load import load_snapshots
 from granary.operators import documents, nested, records
 from granary.plans.snapshots import current_files
 from granary.sources.dataset import Dataset
 from granary.sources.stores import TableStore
-from tests.support import RUN_TIME, plan_of
+from tests.odd_rows import RAW
+from tests.support import RUN_TIME, as_if_large, event_log, object_rows, plan_of, settings
 
 
 @pytest.fixture
@@ -35,6 +43,54 @@ def test_a_few_files_are_fetched_without_shuffling_the_store(data):
     assert "Exchange hashpartitioning" not in plan_of(store.read_chosen(current_files))
 
 
+def test_a_fetch_reads_only_the_key_ranges_of_its_folders(spark, data):
+    wanted = spark.createDataFrame([(f"{RAW}farm/1.json",), (f"{RAW}farm/5.json",)], "object_key string")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(TableStore(data.table("lake_objects")).fetch(wanted, [RAW]))
+    (scan,) = [line for line in plan.splitlines() if "content:string" in line]
+    assert f"GreaterThanOrEqual(object_key,{RAW}farm/1.json), LessThanOrEqual(object_key,{RAW}farm/5.json)" in scan
+
+
+def traffic(spark, tmp_path, key, wrap, job):
+    """How often a whole job on the paths of large data shuffles the store's content, and how often it writes it."""
+    noise = [base64.b64encode(random.Random(number).randbytes(75_000)).decode() for number in range(30)]
+    contents = {key.format(number): json.dumps(wrap(number, text)) for number, text in enumerate(noise)}
+    object_rows(spark, contents).write.parquet(str(tmp_path / "store"))
+    with as_if_large(spark), event_log(spark, tmp_path / "events"):
+        assert job(TableStore(spark.read.parquet(str(tmp_path / "store")))).exit_status == 0
+    tasks = [json.loads(line)["Task Metrics"] for line in (tmp_path / "events").open() if '"Task Metrics"' in line]
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    written = sum(task["Output Metrics"]["Bytes Written"] for task in tasks)
+    return tuple(round(n_bytes / sum(map(len, noise))) for n_bytes in (shuffled, written))
+
+
+def as_document(number, text):
+    return {"farm": {"id": number, "notes": text}}
+
+
+def test_a_compaction_shuffles_the_content_once(spark, warehouse, tmp_path):
+    def compact(store):
+        statements = spark.createDataFrame([], "folder string, statement string")
+        return compact_folders(store, warehouse, statements, RUN_TIME, chunk_limit=500_000)
+
+    assert traffic(spark, tmp_path, RAW + "farm/{}.json", as_document, compact) == (1, 1)
+
+
+def test_a_bulk_load_shuffles_the_content_twice(spark, warehouse, tmp_path):
+    def load(store):
+        return load_documents(store, warehouse, store.list_documents(), RUN_TIME, chunk_limit=500_000)
+
+    assert traffic(spark, tmp_path, RAW + "farm/{}.json", as_document, load) == (2, 2)
+
+
+def test_a_snapshot_load_moves_records_only_to_fetch_them(spark, warehouse, tmp_path):
+    def load(store):
+        return load_snapshots(store, warehouse, RUN_TIME, ["farm"])
+
+    key = "farm/PROD/staging/USA/{}/FULL_01-02-2024.json"
+    assert traffic(spark, tmp_path, key, lambda number, text: [{"Id": number, "Name": text}], load) == (1, 1)
+
+
 def test_masking_and_flattening_need_neither_python_nor_a_shuffle(data):
     files = data.table("record_files")
     prepared = prepare(data.table("customer_extract"), CUSTOMER, RUN_TIME)
