@@ -1,7 +1,7 @@
 """The records of the internal store: their members in table order, and their masking rules."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from granary.operators.masking import MaskRule
 
@@ -80,3 +80,8 @@ NESTED_USER_MASK = MaskRule(
     ),
 )
 NESTED_MASKS = {**DEFAULT_MASKS, USER.folder: NESTED_USER_MASK}
+# For tables of distinct organizations and accounts, each of which many users may share.
+SHARED_OBJECT_MASKS = {
+    **DEFAULT_MASKS,
+    USER.folder: replace(NESTED_USER_MASK, own_ids={"Organizations[]": "Eid", "Accounts[]": "AccountNumber"}),
+}

@@ -1,7 +1,7 @@
 """Deterministic masking: a personal value becomes `<label>_for_id_<id>`, so equal ids keep giving equal values."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +25,13 @@ class MaskRule:
     """Which members of a JSON record are masked, and which member gives the id in their tokens.
 
     A path is a member name, or a way to one through objects and lists, such as `Organizations[].Accounts[].Name`.
+    `own_ids` names the steps, such as `Accounts[]`, whose objects take their tokens from an id member of their own.
+    An object that several records share then stays one object. A missing own id is written `None`.
     """
 
     id_member: str
     paths: tuple[str, ...]
+    own_ids: Mapping[str, str] = field(default_factory=dict)
 
     def identifier(self, record: Column | str) -> Column:
         """The record's masking id. Only a string will do; without one the record cannot be masked."""
@@ -38,7 +41,7 @@ class MaskRule:
         """The masked record, or null without an id. Masked members are added where absent; all else is kept."""
         # Going through an array reads the id once, and not once for every token.
         identifiers = F.array_compact(F.array(self.identifier(record)))
-        return F.get(F.transform(identifiers, lambda identifier: _mask_object(record, self.paths, identifier)), 0)
+        return F.get(F.transform(identifiers, lambda one: _mask_object(record, self.paths, one, self.own_ids)), 0)
 
     def values(self, record: Column) -> Column:
         """What a record holds at the masked places: an array of (`path` with list positions, `token`)."""
@@ -51,7 +54,7 @@ def by_folder(rules: Mapping[str, MaskRule], use: Callable[[MaskRule], Column])
     return F.coalesce(*[F.when(folder == name, use(rule)) for name, rule in rules.items()])
 
 
-def _mask_object(value: Column, paths: Sequence[str], identifier: Column) -> Column:
+def _mask_object(value: Column, paths: Sequence[str], identifier: Column, own_ids: Mapping[str, str]) -> Column:
     own: list[str] = []
     below: dict[str, list[str]] = {}
     for path in dict.fromkeys(paths):
@@ -64,8 +67,8 @@ def _mask_object(value: Column, paths: Sequence[str], identifier: Column) -> Col
     def descend(name: Column, child: Column) -> Column:
         result = child
         for step, inner in below.items():
-            mask = _mask_list if step.endswith("[]") else _mask_object
-            result = F.when(name == step.removesuffix("[]"), mask(child, inner, identifier)).otherwise(result)
+            masked = _mask_child(child, step, inner, identifier, own_ids)
+            result = F.when(name == step.removesuffix("[]"), masked).otherwise(result)
         return result
 
     members = J.members(value)
@@ -78,9 +81,16 @@ def _mask_object(value: Column, paths: Sequence[str], identifier: Column) -> Col
     return F.coalesce(F.to_variant_object(members), value)
 
 
-def _mask_list(value: Column, paths: Sequence[str], identifier: Column) -> Column:
-    masked = F.transform(J.elements(value), lambda element: _mask_object(element, paths, identifier))
-    return F.coalesce(F.to_variant_object(masked), value)
+def _mask_child(
+    value: Column, step: str, paths: Sequence[str], inherited: Column, own_ids: Mapping[str, str]
+) -> Column:
+    def mask(one: Column) -> Column:
+        identifier = F.coalesce(J.text(one, own_ids[step]), F.lit("None")) if step in own_ids else inherited
+        return _mask_object(one, paths, identifier, own_ids)
+
+    if not step.endswith("[]"):
+        return mask(value)
+    return F.coalesce(F.to_variant_object(F.transform(J.elements(value), mask)), value)
 
 
 def _values_at(value: Column, path: str, place: Column) -> Column:

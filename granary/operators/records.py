@@ -9,7 +9,6 @@ from granary.entities import ENTITIES
 from granary.functions import json as J
 from granary.functions import keys
 from granary.functions.text import lower_ascii, sorted_list
-from granary.operators.keyed import keep_first
 
 # The position given to a fault of the whole file.
 WHOLE_FILE = -1
@@ -70,20 +69,29 @@ def project(value: str, members: Sequence[str], prefix: str = "") -> list[Column
     return [J.text(value, name).alias(f"{prefix}{name}".lower()) for name in members]
 
 
-def distinct(rows: DataFrame) -> DataFrame:
-    """One row per folder and record that differs as JSON, with its first place and how often it occurs."""
-    copies = J.computed_once(rows, "written", J.render("record")).select(
-        keys.first_segment("object_key").alias("folder"),
-        J.fingerprint("record").alias("fingerprint"),
-        F.col("object_key").alias("first_key"),
-        F.col("pos").alias("first_pos"),
-        F.col("written").alias("record"),
-    )
-    per_file = keep_first(copies, ["folder", "fingerprint", "first_key"], ["first_pos"], in_file=F.count("*"))
-    overall = keep_first(
-        per_file, ["folder", "fingerprint"], ["first_key"], n_copies=F.sum("in_file"), n_files=F.count("*")
-    )
-    return overall.select("folder", "first_key", "first_pos", "n_copies", "n_files", "record")
+def distinct(files: DataFrame) -> DataFrame:
+    """One row per folder and record that differs as JSON, with its first place and how often it occurs.
+
+    Besides its records, each file gives a tally row per distinct fingerprint, so one aggregation counts files too.
+    """
+
+    def entry(element: Column, position: Column) -> Column:
+        fingerprint, record = J.fingerprint(element).alias("fingerprint"), J.render(element).alias("record")
+        return F.when(J.is_object(element), F.struct(fingerprint, position.alias("pos"), record))
+
+    def tally(fingerprint: Column) -> Column:
+        nothing = F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("record")
+        return F.struct(F.unhex(fingerprint).alias("fingerprint"), *nothing)
+
+    arrays = J.with_elements(files, "content", "elements")
+    listed = J.computed_once(arrays, "entries", F.array_compact(F.transform("elements", entry)))
+    tallies = F.transform(F.array_distinct(F.transform("entries", lambda one: F.hex(one["fingerprint"]))), tally)
+    rows = listed.select("object_key", F.inline(F.concat("entries", tallies)))
+    first = F.min(F.when(F.isnotnull("pos"), F.struct("object_key", "pos", "record"))).alias("first")
+    totals = F.count("pos").alias("n_copies"), F.count_if(F.isnull("pos")).alias("n_files")
+    grouped = rows.groupBy(keys.first_segment("object_key").alias("folder"), "fingerprint").agg(first, *totals)
+    place = F.col("first.object_key").alias("first_key"), F.col("first.pos").alias("first_pos")
+    return grouped.select("folder", *place, "n_copies", "n_files", "first.record")
 
 
 def scalar_members(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

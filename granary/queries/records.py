@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from granary.audits import masking as masking_audits
 from granary.audits import snapshots as snapshot_audits
 from granary.audits import users as user_audits
-from granary.entities import ENTITIES, NESTED_MASKS, NESTED_USER_MASK
+from granary.entities import ENTITIES, NESTED_MASKS, NESTED_USER_MASK, SHARED_OBJECT_MASKS
 from granary.jobs import snapshot_load, validation
 from granary.jobs.masking import MaskedArea
 from granary.operators import nested, records
@@ -66,7 +66,7 @@ def snapshot_load_masked(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_load_masked_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """The development account table, loaded from users that were masked down to their accounts."""
     store, warehouse = _store(spark, data_dir), new_warehouse(spark, DEVELOPMENT)
-    snapshot_load.mask_snapshots(store, MaskedArea(warehouse, NESTED_MASKS), RUN_TIME, ["user"])
+    snapshot_load.mask_snapshots(store, MaskedArea(warehouse, SHARED_OBJECT_MASKS), RUN_TIME, ["user"])
     snapshot_load.load_snapshots(store, warehouse, RUN_TIME, ["user"])
     return snapshot_load.snapshot_table(warehouse, "account").read()
 
@@ -141,7 +141,7 @@ def record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct records of each folder, found without a schema."""
-    return records.distinct(_records(spark, data_dir, ""))
+    return records.distinct(_store(spark, data_dir).read_json_files())
 
 
 def inferred_insert_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,8 +84,9 @@ def snapshot_load_account(tables):
 def snapshot_load_masked_account(tables):
     rows = []
     for place, user, organization, account in _accounts(_loaded_users(tables)):
-        if (mask_id := c.string(user, "DefaultAccountNumber")) is not None:
-            masked = account | {name: f"{name}_for_id_{mask_id}" for name in ("Name", "ZipPostalCode")}
+        if c.string(user, "DefaultAccountNumber") is not None:
+            own_id = c.text(account, "AccountNumber")
+            masked = account | {name: f"{name}_for_id_{own_id}" for name in ("Name", "ZipPostalCode")}
             rows.append((f"obfuscated_data/{place[0]}", (*r.texts(masked, _ACCOUNT), c.text(organization, "Eid"))))
     return _distinct(rows)
 

@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
-from granary.entities import NESTED_MASKS
+from granary.entities import NESTED_MASKS, SHARED_OBJECT_MASKS
 from granary.jobs import snapshot_load as jobs
 from granary.jobs import validation
 from granary.jobs.masking import MaskedArea, mask_files
@@ -115,3 +115,13 @@ def test_validation_writes_records_and_faults_apart(spark, warehouse):
     ) == 1
     assert rows_of(validation.valid_records(warehouse).read()) == [("a.json", 1, '{"b":1.0}')]
     assert rows_of(validation.record_faults(warehouse).read()) == [("a.json", 0, "null", None)]
+
+
+def test_an_account_that_many_users_share_stays_one_masked_row(spark, tmp_path):
+    organization = {"Eid": "o", "Name": "Lind Co-op", "Accounts": [{"AccountNumber": 42, "Name": "Lind"}]}
+    users = [{"Eid": n, "DefaultAccountNumber": str(n), "Organizations": [organization]} for n in range(100)]
+    store, warehouse = store_of(spark, {USERS: json.dumps(users)}), Warehouse(spark, str(tmp_path), Layout("dev"))
+    jobs.mask_snapshots(store, MaskedArea(warehouse, SHARED_OBJECT_MASKS), RUN_TIME, ["user"])
+    jobs.load_snapshots(store, warehouse, RUN_TIME, ["user"])
+    assert column(jobs.snapshot_table(warehouse, "account"), "name") == ["Name_for_id_42"]
+    assert column(jobs.snapshot_table(warehouse, "organization"), "name") == ["Name_for_id_o"] * 100
