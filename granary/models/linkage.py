@@ -33,6 +33,10 @@ LINK_THRESHOLD = 0.5
 # Stand-ins in place keys. Cleaned places hold only letters, digits and blanks.
 _UNKNOWN_TO_VENDOR, _UNKNOWN_TO_MASTER = "?", "*"
 _PENALTY_ROWS = 0.5
+# Two changes may lie this many words or letters apart, which keeps a name's signatures in proportion to its length.
+_REACH = 12
+# An error in a short word must be the name's only change. A long word may have two.
+_SHORT_WORD, _LONG_WORD = 3, 7
 
 
 def link_farms(stored: DataFrame, farms: DataFrame) -> DataFrame:
@@ -88,34 +92,83 @@ def _decide(vendor: DataFrame, weighed: DataFrame) -> DataFrame:
 
 
 def similar_names(names: DataFrame, others: DataFrame) -> DataFrame:
-    """Pairs of `name` and `other` that are equal, one typing error apart, or differ by one added word.
+    """Pairs of `name` and `other` that differ by up to two changes, in any order of the words.
 
-    Two names one error apart become equal when each drops at most one letter. Only a few names can share such a
-    shortened form, as they differ in a single letter. A name without one of its words meets whole names only.
+    A change is a typing error, also in a blank, or one added word; only a long word may have both errors. Words
+    that are one error apart become equal when each drops at most one letter, and only a few names can share such a
+    shortened form. A name without one of its words meets only names that keep all of theirs.
     """
     left = _signatures(names, whole="left", shortened="right")
-    right = _signatures(others, whole="right", shortened="left").withColumnRenamed("name", "other")
-    return left.join(right.hint("merge"), "signature").select("name", "other").distinct()
+    right = _signatures(others, whole="right", shortened="left").toDF("other", "other_is_loose", "signature")
+    # Words that become equal by each dropping two letters may be four errors apart.
+    is_close = F.when(F.col("is_loose") | F.col("other_is_loose"), F.levenshtein("name", "other", 2) >= 0)
+    pairs = left.join(right.hint("merge"), "signature")
+    return pairs.where(is_close.otherwise(True)).select("name", "other").distinct()
 
 
 def _signatures(names: DataFrame, whole: str, shortened: str) -> DataFrame:
-    letters, words = F.col("letters"), F.col("words")
-    without_letter = F.transform(
-        F.sequence(F.lit(1), F.length(letters) + 1), lambda at: F.xxhash64(F.overlay(letters, F.lit(""), at, 1))
-    )
+    """A name's hash is the sum of its words' hashes, so a change adds a `shift` to it that is cheap to find."""
+    zero = F.lit(0).cast("long")
+    unchanged = F.array(_change(zero, combines=False))
 
-    def without_word(_: Column, at: Column) -> Column:
-        return F.xxhash64(F.lit(shortened), F.array_join(F.filter(words, lambda _, position: position != at), ""))
+    def with_seconds(firsts: Column, at: Column) -> Column:
+        seconds = F.filter(F.flatten(F.slice("changes", at + 2, _REACH)), lambda second: second["combines"])
+        return F.struct(firsts.alias("firsts"), F.concat(unchanged, seconds).alias("seconds"))
 
-    signatures = F.concat(without_letter, F.transform(words, without_word), F.array(F.xxhash64(F.lit(whole), letters)))
+    total = F.aggregate("words", zero, lambda so_far, word: so_far + _hashed(word)).alias("total")
+    n_dropped = F.col("first.n_dropped") + F.col("second.n_dropped")
+    sides = F.when(n_dropped == 0, F.lit(["both", whole])).when(n_dropped == 1, F.lit([shortened]))
     return (
         names.where(F.isnotnull("name"))
         .distinct()
-        .select("name", F.replace("name", F.lit(" ")).alias("letters"), F.split("name", " ").alias("words"))
-        .select("name", F.explode(F.array_distinct(signatures)).alias("signature"))
+        .withColumn("words", F.split("name", " "))
+        .select("name", total, F.concat(F.array(unchanged), F.transform("words", _changes_of)).alias("changes"))
+        .select("name", "total", F.inline(F.transform("changes", with_seconds)))
+        .withColumn("first", F.explode("firsts"))
+        .withColumn("second", F.explode(F.when(F.col("first.combines"), F.col("seconds")).otherwise(unchanged)))
+        .withColumn("side", F.explode(sides))
+        .withColumn("signature", F.xxhash64("side", F.expr("total + first.shift + second.shift")))
+        .select("name", "first.is_loose", "signature")
     )
 
 
+def _changes_of(word: Column, at: Column) -> Column:
+    """The word without one letter or two, left out, or joined to the next of the `words`."""
+    following = F.get("words", at + 1)
+
+    def without_letters(place: Column) -> Column:
+        def without_another(other: Column) -> Column:
+            return _change(_hashed(_without(shorter, other)) - _hashed(word), combines=False, is_loose=True)
+
+        shorter, length = _without(word, place), F.length(word)
+        n_later = F.when(length >= _LONG_WORD, F.least(length - place, F.lit(_REACH))).otherwise(0)
+        twice = F.transform(F.slice(F.sequence(place, place + _REACH), 1, n_later), without_another)
+        return F.concat(twice, F.array(_change(_hashed(shorter) - _hashed(word), combines=length > _SHORT_WORD)))
+
+    def joined_without(place: Column) -> Column:
+        shift = _hashed(_without(joined, place)) - _hashed(word) - _hashed(following)
+        return F.when(following.isNotNull(), _change(shift, combines=place > F.length(joined)))
+
+    joined = F.concat_ws("", word, following)
+    mistyped = F.flatten(F.transform(F.sequence(F.lit(1), F.length(word)), without_letters))
+    merged = F.array_compact(F.transform(F.sequence(F.lit(1), F.length(joined) + 1), joined_without))
+    return F.concat(mistyped, merged, F.array(_change(-_hashed(word), n_dropped=1)))
+
+
+def _change(shift: Column, n_dropped: int = 0, combines: Column | bool = True, is_loose: bool = False) -> Column:
+    traits = {"n_dropped": n_dropped, "combines": combines, "is_loose": is_loose}
+    return F.struct(shift.alias("shift"), *[F.lit(value).alias(name) for name, value in traits.items()])
+
+
+def _without(word: Column, place: Column) -> Column:
+    return F.overlay(word, F.lit(""), place, 1)
+
+
+def _hashed(word: Column) -> Column:
+    """A hash that leaves room for being summed."""
+    return F.shiftright(F.xxhash64(word), 16)
+
+
 def _cleaned_key() -> list[Column]:
     def words(text: str) -> Column:
         return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

@@ -49,7 +49,7 @@ def test_one_kind_of_verdict_gives_one_risk(spark, odd_data, tmp_path):
     assert train_and_score(stored, TRAIN_BEFORE, str(tmp_path / "model")).select("risk").distinct().count() == 1
 
 
-def test_similar_names_are_one_error_or_one_word_apart(spark):
+def test_similar_names_are_up_to_two_changes_apart(spark):
     near = [
         "north creek farm",
         "north crek farm",
@@ -57,8 +57,11 @@ def test_similar_names_are_one_error_or_one_word_apart(spark):
         "nroth creek farm",
         "the north creek farm",
         "north farm",
+        "the north crek farm",
+        "nrth crek farm",
+        "northxcreek farm",
     ]
-    far = ["south creek farm", "nrth crek farm", "north"]
+    far = ["south creek farm", "nrth crek frm", "north", " ".join(["north creek farm"] * 300)]
     names, others = (spark.createDataFrame([(one,) for one in some], "name string") for some in (near[:1], near + far))
     assert_same_rows(rows_of(similar_names(names, others)), [(near[0], one) for one in near])
 
@@ -71,11 +74,13 @@ def test_linkage_finds_true_pairs_that_exact_matching_misses(spark):
         name = "Home Farm" if chance.random() < 0.15 else f"{word} {chance.choice(['Creek', 'Hill', 'Bend'])} Farm"
         return name, f"state {chance.randrange(20)}", f"county {chance.randrange(50)}"
 
-    def copied(name, state, county):
+    def mistyped(name):
         at, letter = chance.randrange(len(name)), chance.choice(["", *ascii_lowercase])
-        spelling = chance.choice(
-            [name, name.upper(), f"{name} LLC", f"The {name}", name[:at] + letter + name[at + 1 :]]
-        )
+        return name[:at] + letter + name[at + 1 :]
+
+    def copied(name, state, county):
+        spellings = [name, name.upper(), f"{name} LLC", f"The {name}", mistyped(name)]
+        spelling = chance.choice([*spellings, f"The {mistyped(name)}", mistyped(mistyped(name))])
         return spelling, *chance.choice([(state, county)] * 4 + [(None, county), (state, " ")])
 
     vendor = {str(number): farm() for number in range(600)}
