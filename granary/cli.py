@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from granary.entities import DEFAULT_MASKS, ENTITIES, NESTED_MASKS
+from granary.entities import DEFAULT_MASKS, ENTITIES, SHARED_OBJECT_MASKS
 from granary.extracts import EXTRACTS
 from granary.functions import times
 from granary.jobs import (
@@ -21,11 +21,13 @@ from granary.jobs import (
     merges,
     paced_load,
     snapshot_load,
+    sync,
     validation,
 )
 from granary.jobs.masking import MaskedArea
-from granary.jobs.runs import Run
-from granary.layout import ENVIRONMENTS, PRODUCTION, Layout
+from granary.jobs.runs import Run, in_folders
+from granary.layout import AUDITED_FOLDERS, ENVIRONMENTS, PRODUCTION, Layout
+from granary.models.rejection import RejectionModel
 from granary.plans.chunks import DEFAULT_CHUNK_LIMIT
 from granary.queries import databases, documents, events, extracts, manifests, records
 from granary.scratch import scratch_scope
@@ -83,6 +85,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--keep-stored": {"action": "store_true", "help": "only add missing rows, changing none"},
     "--target": {"required": True, "help": "name of the database table"},
     "--append": {"action": "store_true", "help": "add to the database table instead of replacing it"},
+    "--into": {"help": "append to this database table instead of the warehouse"},
+    "--model": {"required": True, "help": "directory of the rejection model"},
     "--data": {"required": True, "help": "folder of input tables"},
     "--output": {"help": "new directory for the result as Parquet (default: show the first rows)"},
     "entity": {"choices": ["farm", "field"]},
@@ -142,7 +146,7 @@ class Invocation:
     @property
     def masked_area(self) -> MaskedArea:
         mirror = FileStore(self.spark, self.options.mirror) if self.options.mirror else None
-        return MaskedArea(self.warehouse, NESTED_MASKS if self.options.nested else DEFAULT_MASKS, mirror)
+        return MaskedArea(self.warehouse, SHARED_OBJECT_MASKS if self.options.nested else DEFAULT_MASKS, mirror)
 
     @property
     def messages(self) -> DataFrame:
@@ -193,12 +197,43 @@ def load_documents(call: Invocation) -> Run:
 
 
 @_command(*_DOCUMENTS, "--folders", "--manifest", "--chunk-limit", "--waves")
-def load_in_waves(call: Invocation) -> None:
-    """rebuild the document table, logging the estimated time left after each wave"""
+def load_in_waves(call: Invocation) -> Run:
+    """like load-documents, logging the estimated time left after each wave"""
     folders, limit = call.options.folders, call.options.chunk_limit or DEFAULT_CHUNK_LIMIT
-    paced_load.load_in_waves(
+    run, _ = paced_load.load_in_waves(
         call.store, call.warehouse, call.manifest, call.run_time, folders, limit, call.options.waves
     )
+    return run
+
+
+@_command(*_DOCUMENTS, "--folders")
+def sync_documents(call: Invocation) -> None:
+    """insert, update and delete documents to match the store, keeping the verdicts on unchanged ones"""
+    sync.sync_documents(call.store, call.warehouse, call.run_time, call.options.folders)
+
+
+@_command("--warehouse", "--environment")
+def compact_tables(call: Invocation) -> None:
+    """merge the upserts into the manifest, document and acknowledgement tables, so that reading them is cheap"""
+    warehouse = call.warehouse
+    queued = ingest.versioned_documents(warehouse), queue.acknowledgements(warehouse)
+    for table in (warehouse.manifest, warehouse.documents, *queued):
+        table.compact()
+
+
+@_command("--warehouse", "--environment", "--model")
+def train_rejection_model(call: Invocation) -> None:
+    """learn from the reconciler's verdicts, and save the model to a new directory"""
+    judged = _loaded(call.warehouse.documents).read().dropna(subset=["reconciled_at", "is_rejected"])
+    RejectionModel.train(in_folders(judged, AUDITED_FOLDERS), call.options.model)
+
+
+@_command("--warehouse", "--environment", "--model")
+def score_rejection_risk(call: Invocation) -> None:
+    """replace the table rejection_risk by the risk of each document that awaits its verdict"""
+    pending = in_folders(_loaded(call.warehouse.documents).read(), AUDITED_FOLDERS).where("reconciled_at is null")
+    scored = RejectionModel.load(call.spark, call.options.model).score(pending)
+    call.warehouse.table("rejection_risk", "folder string, id string, risk double").replace(scored)
 
 
 @_command(*_DOCUMENTS, "--folders")
@@ -258,7 +293,7 @@ def load_current_state(call: Invocation) -> Run:
     return snapshot_load.load_current_state(call.store, call.warehouse, call.run_time, call.options.entity, countries)
 
 
-@_command("extract", "--source", *_WAREHOUSE, "--pull-bytes")
+@_command("extract", "--source", *_WAREHOUSE, "--pull-bytes", "--into")
 def import_exports(call: Invocation) -> None:
     """mask, clean and append the exports that no earlier run has loaded"""
     extract, source = EXTRACTS[call.options.extract], call.options.source
@@ -266,7 +301,10 @@ def import_exports(call: Invocation) -> None:
         rows = exports.read_exports(call.spark, source, extract.source_schema, call.options.pull_bytes)
     else:
         rows = exports.read_catalog_exports(call.spark, source, call.options.pull_bytes)
-    imports.import_exports(rows, call.warehouse, extract, call.run_time)
+    if call.options.into:
+        imports.import_into_database(rows, call.warehouse, extract, call.run_time, call.database, call.options.into)
+    else:
+        imports.import_exports(rows, call.warehouse, extract, call.run_time)
 
 
 @_command("--store", "--environment", "--run-time", *_PREFIXES, "--keep-stored")
@@ -282,6 +320,19 @@ def publish_documents(call: Invocation) -> None:
     database.publish_documents(call.store, call.database, call.run_time, call.layout)
 
 
+@_command("--store", "--environment", "--run-time", *_PREFIXES)
+def merge_into_database(call: Invocation) -> None:
+    """merge the files of the database's manifest into its document table, resetting the audit columns"""
+    database.merge_documents(call.store, call.database, call.run_time, call.layout)
+
+
+@_command(*_MESSAGES, *_DOCUMENTS, "--every")
+def ingest_into_database(call: Invocation) -> None:
+    """upsert each announced document into the database's document table, keeping the audit columns"""
+    run_time, every = call.options.run_time, call.options.every
+    ingest.ingest_into_database(call.messages, call.store, call.warehouse, call.database, run_time, every)
+
+
 @_command("table", "--warehouse", "--environment", "--target", "--append")
 def publish_table(call: Invocation) -> None:
     """copy a snapshot or import table into the relational database, all or nothing"""

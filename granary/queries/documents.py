@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.audits import documents as audits
-from granary.jobs import bulk_load, compaction, merges, paced_load, validation
+from granary.jobs import bulk_load, compaction, merges, paced_load, sync, validation
 from granary.jobs.runs import Run
 from granary.layout import AUDITED_FOLDERS
 from granary.models import rejection
 from granary.operators import schemas
 from granary.plans import statements
-from granary.queries import DEVELOPMENT, RUN_TIME, new_warehouse, restore
+from granary.queries import DEVELOPMENT, NEXT_DAY, RUN_TIME, new_warehouse, restore
 from granary.queries.manifests import SMALL_CHUNK_LIMIT
 from granary.sources.dataset import Dataset
 from granary.warehouse import DOCUMENT_COLUMNS, PLAIN_DOCUMENT_COLUMNS, Warehouse
@@ -70,9 +70,11 @@ def load_time_estimate(spark: SparkSession, data_dir: str, n_waves: int = 4) ->
     """The remaining time of a load as estimated after each wave of chunks, beside the time that it really took."""
     data = Dataset(spark, data_dir)
     store, manifest = data.store("lake_objects"), data.table("file_manifest")
-    return paced_load.load_in_waves(
+    run, progress = paced_load.load_in_waves(
         store, new_warehouse(spark), manifest, RUN_TIME, chunk_limit=SMALL_CHUNK_LIMIT, n_waves=n_waves
     )
+    run.require_written()
+    return progress
 
 
 def folder_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +121,16 @@ def incremental_document_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_actions(warehouse, merge, PLAIN_DOCUMENT_COLUMNS)
 
 
+def document_table_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table after following the store on two days, deletions included, with what each run did to a row."""
+    data, warehouse, key = Dataset(spark, data_dir), new_warehouse(spark), ["folder", "id"]
+    warehouse.documents.replace(data.table("stored_documents"))
+    first = sync.sync_documents(data.store("lake_objects"), warehouse, RUN_TIME).actions.toDF(*key, "action_1")
+    second = sync.sync_documents(data.store("lake_objects_later"), warehouse, NEXT_DAY).actions.toDF(*key, "action_2")
+    ever_held = first.join(second, key, "full").join(warehouse.documents.read(), key, "left")
+    return ever_held.select(*DOCUMENT_COLUMNS, "action_1", "action_2")
+
+
 def document_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member path and its JSON types in each folder's documents."""
     return schemas.member_types(Dataset(spark, data_dir).store("lake_objects").read_documents())

@@ -7,8 +7,10 @@ from granary.entities import FARM
 from granary.functions import json as J
 from granary.jobs.compaction import count_lines
 from granary.jobs.masking import MaskedArea
+from granary.operators.lookup import lookup
 from granary.operators.masking import by_folder
-from granary.queries import DEVELOPMENT, RUN_TIME, new_warehouse, restore
+from granary.queries import DEVELOPMENT, NEXT_DAY, RUN_TIME, new_warehouse, restore
+from granary.scratch import measure
 from granary.sources import notifications
 from granary.sources.dataset import Dataset
 from granary.streaming import compaction, ingest, monitors, queue, records
@@ -83,6 +85,21 @@ def queue_pull_acknowledge(spark: SparkSession, data_dir: str, pull_bytes: int =
     return queue.acknowledgements(warehouse).read()
 
 
+def queue_retry(spark: SparkSession, data_dir: str, pull_bytes: int = QUEUE_PULL_BYTES) -> DataFrame:
+    """The messages that draining left unacknowledged, and what a retry on the next day's store made of them."""
+    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
+    queue.drain_queue(data.messages("lake_messages", pull_bytes), data.store("lake_objects"), warehouse, RUN_TIME)
+    acknowledgements, later = queue.acknowledgements(warehouse), data.store("lake_objects_later")
+    backlog = acknowledgements.read().where("not acknowledged").select("message_id")
+    named = queue.unacknowledged(warehouse).selectExpr("message_id", "delivery_seq as ack_seq", "object_key")
+    queue.retry_unacknowledged(later, warehouse, NEXT_DAY)
+
+    retried = backlog.join(acknowledgements.read(), "message_id").join(named, ["message_id", "ack_seq"], "left")
+    files = later.fetch(retried.select("object_key").dropna().distinct(), warehouse.layout.prefixes_of())
+    contents = measure(files.selectExpr("object_key", "content as json"))
+    return lookup(retried, contents, "object_key").select(*acknowledgements.schema.names, "json")
+
+
 def stream_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message once, however often it was delivered."""
     warehouse = new_warehouse(spark)

@@ -1,46 +1,47 @@
-"""Continuous compaction: landed documents are appended to `folder=<folder>/month=<YYYY-MM>/`, one per line."""
+"""Continuous compaction: landed documents are appended to `kind=lines/folder=<folder>/month=<YYYY-MM>/`."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions import json as J
 from granary.functions import times
-from granary.jobs.runs import small_frame
 from granary.operators.documents import one_line
 from granary.streaming.runner import run
 from granary.warehouse import Warehouse
 
 
-def append_lines(objects: DataFrame, warehouse: Warehouse, every: str | None = None) -> int:
-    """Append each document file that holds a JSON object. The file sink's own log makes that happen exactly once.
+def append_lines(objects: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
+    """Append each document file that holds a JSON object as one line, and name each other file below `kind=skipped`.
 
-    Each batch's progress counts the files that gave no line, in the metric `files`. When the stream ends, the counts
-    that Spark still has (see `spark.sql.streaming.numRecentProgressUpdates`) are reported, and their sum is returned.
+    The file sink's own log commits both together with each batch, exactly once.
     """
-    files = J.with_value(warehouse.layout.document_files(objects), "content", "document").select(
-        "folder", "last_modified", "content", J.is_object("document").alias("is_object")
+    files = J.with_value(warehouse.layout.document_files(objects), "content", "document")
+    is_object = J.is_object("document")
+    lines = files.select(
+        F.when(is_object, "lines").otherwise("skipped").alias("kind"),
+        "folder",
+        times.month("last_modified").alias("month"),
+        F.when(is_object, one_line("content")).otherwise(F.to_json(F.struct("fname"))).alias("line"),
     )
-    lines = (
-        files.observe("files", F.count("*").alias("n_files"), F.count_if(~F.col("is_object")).alias("n_without_line"))
-        .where("is_object")
-        .select("folder", times.month("last_modified").alias("month"), one_line("content").alias("line"))
-    )
-    writer = lines.writeStream.format("text").partitionBy("folder", "month").option("path", warehouse.path("appended"))
-    batches = [
-        {"batch": progress.batchId, **progress.observedMetrics["files"].asDict()}
-        for progress in run(writer, warehouse.checkpoint("append_lines"), every).recentProgress
-        if "files" in progress.observedMetrics
-    ]
-    report = small_frame(warehouse.spark, batches, "batch bigint, n_files bigint, n_without_line bigint")
-    report.write.json(warehouse.path("reports/append_lines"), mode="append")
-    return sum(batch["n_without_line"] for batch in batches)
+    writer = lines.writeStream.format("text").partitionBy("kind", "folder", "month")
+    run(writer.option("path", warehouse.path("appended")), warehouse.checkpoint("append_lines"), every)
 
 
 def appended_lines(warehouse: Warehouse) -> DataFrame:
     """`folder`, `month` and `content` of every committed line."""
-    schema = "content string, folder string, month string"
-    lines = warehouse.spark.read.schema(schema).text(warehouse.path("appended"))
-    if not lines.inputFiles():
-        return warehouse.spark.createDataFrame([], schema)
+    return _committed(warehouse, "lines")
+
+
+def files_without_line(warehouse: Warehouse) -> DataFrame:
+    """`folder`, `month` and `fname` of every file that gave no line. It is current while the stream runs, too."""
+    fname = F.get_json_object("content", "$.fname").alias("fname")
+    return _committed(warehouse, "skipped").select("folder", "month", fname)
+
+
+def _committed(warehouse: Warehouse, kind: str) -> DataFrame:
+    spark, path = warehouse.spark, warehouse.path("appended")
+    schema = "content string, kind string, folder string, month string"
+    has_files = "kind" in spark.read.text(path).columns
+    lines = spark.read.schema(schema).text(path) if has_files else spark.createDataFrame([], schema)
     # A directory name cannot tell the empty string from null.
-    return lines.fillna({"folder": ""})
+    return lines.where(F.col("kind") == kind).drop("kind").fillna({"folder": ""})

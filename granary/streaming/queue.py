@@ -1,9 +1,11 @@
 """The notification queue itself: draining it with acknowledgements, and removing its redeliveries."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,10 @@ from granary.sources.notifications import decode
 from granary.sources.stores import ObjectStore
 from granary.streaming.ingest import arrived_documents, dead_letters, read_announced, with_outcome
 from granary.streaming.runner import for_each_batch
-from granary.tasks import together
-from granary.warehouse import Warehouse
+from granary.tasks import ship_with_tasks, together
+from granary.warehouse import AUDIT_COLUMNS, Warehouse
 
-_DEDUPLICATION_SALTS = 1024
+ship_with_tasks(__name__)
 
 
 def acknowledgements(warehouse: Warehouse) -> KeyedTable:
@@ -47,15 +49,22 @@ def unacknowledged(warehouse: Warehouse) -> DataFrame:
 
 
 def retry_unacknowledged(store: ObjectStore, warehouse: Warehouse, run_time: datetime) -> int:
-    """Try the unacknowledged messages again, as their files may have been repaired. Returns how many now succeed."""
+    """Try the unacknowledged messages again, as their files may have been repaired. Returns how many now succeed.
+
+    What a retry reads is newer than all that was read before it, so it replaces the document of any earlier delivery.
+    """
+    table, layout = warehouse.documents, warehouse.layout
     waiting = decode(unacknowledged(warehouse).withColumn("first_receive_ms", F.lit(None).cast("string")))
-    with cached(waiting):
-        written = _write_documents(waiting, store, warehouse, run_time).where(F.isnull("reason"))
+    with cached(waiting), cached(read_announced(waiting, store, layout)) as files:
+        stored = table.read().select("folder", "id", F.col("delivery_seq").alias("stored_seq"), *AUDIT_COLUMNS)
+        version = {"delivery_seq": F.greatest("delivery_seq", "stored_seq"), "revision": F.lit(table.version() + 1)}
+        table.upsert(arrived_documents(files, run_time).join(stored, ["folder", "id"], "left").withColumns(version))
+        written = with_outcome(waiting, files, layout).where(F.isnull("reason"))
         return _acknowledge(written.withColumn("n_deliveries", F.lit(0)), warehouse)
 
 
 def _write_documents(
-    deliveries: DataFrame, store: ObjectStore, warehouse: Warehouse, run_time: datetime, batch: Batch | None = None
+    deliveries: DataFrame, store: ObjectStore, warehouse: Warehouse, run_time: datetime, batch: Batch
 ) -> DataFrame:
     """Commit the announced documents, and return each delivery's outcome."""
     with cached(read_announced(deliveries, store, warehouse.layout)) as files:
@@ -86,14 +95,15 @@ def distinct_messages(warehouse: Warehouse) -> Table:
 def drop_redeliveries(messages: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
     """Append each message once. A redelivery can come at any time, so the state keeps a digest of every message seen.
 
-    Deduplication has no partial step of its own. A first, salted one keeps a flood of copies from meeting in one task.
+    Deduplication has no partial step of its own. A stateless one keeps a flood of copies from meeting in one task.
     """
     identity = F.to_json(F.struct("message_id", F.unix_micros("sent_at").alias("sent_at"), "body"))
-    salt = F.pmod(F.xxhash64("delivery_seq"), F.lit(_DEDUPLICATION_SALTS))
-    first_deliveries = (
-        messages.withColumns({"digest": F.unhex(F.sha2(identity, 256)), "salt": salt})
-        .dropDuplicates(["digest", "salt"])
-        .dropDuplicates(["digest"])
-    )
+    digested = messages.withColumn("digest", F.unhex(F.sha2(identity, 256)))
+    first_deliveries = digested.mapInArrow(_once_per_batch, digested.schema).dropDuplicates(["digest"])
     output = distinct_messages(warehouse)
     for_each_batch(decode(first_deliveries), warehouse.checkpoint("drop_redeliveries"), output.append, every)
+
+
+def _once_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))

@@ -195,3 +195,21 @@ def reconciliation_backlog(tables):
             hours = [(row.reconciled_at - row.appended_at).total_seconds() / 3600 for row in timed]
             mean = sum(hours) / len(hours) if hours else None
             yield folder, states["pending"], states["matched"], states["rejected"], min(waiting, default=None), mean
+
+
+def document_table_sync(tables):
+    rows, actions = {key: _stored_row(row) for key, row in tables.stored.items()}, [{}, {}]
+    for done, table, moment in zip(actions, ("lake_objects", "lake_objects_later"), (c.RUN_TIME, c.NEXT_DAY)):
+        copies = c.by_id(tables.files_below(c.RAW, table).values())
+        winners = {key: c.bulk_winner(files) for key, files in copies.items()}
+        for key in rows.keys() - winners.keys():
+            done[key] = "deleted"
+            del rows[key]
+        for key, file in winners.items():
+            if key in rows and c.frozen(c.parse(rows[key][2])) == c.frozen(file.value):
+                done[key] = "kept"
+            else:
+                done[key] = "updated" if key in rows else "inserted"
+                rows[key] = tuple(moment if value is c.RUN_TIME else value for value in _fresh_row(file))
+    for key in actions[0].keys() | actions[1].keys():
+        yield *rows.get(key, (*key, *[None] * 6)), actions[0].get(key), actions[1].get(key)

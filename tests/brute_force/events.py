@@ -104,6 +104,16 @@ def queue_pull_acknowledge(tables):
         yield message_id, len(deliveries), bool(writes), *min(writes, default=(None, None, None))
 
 
+def queue_retry(tables):
+    next_day = tables.files_below(c.RAW, "lake_objects_later")
+    later = {place: file for place, file in next_day.items() if file.id is not None}
+    for message_id, deliveries in c.grouped(_deliveries(tables), lambda delivery: delivery[0].message_id).items():
+        if not any(file for _, file in deliveries):
+            found = [(one.delivery_seq, later[one.place]) for one, _ in deliveries if one.place in later]
+            writes = [(sequence, file.folder, file.id, file.content) for sequence, file in found]
+            yield message_id, len(deliveries), bool(writes), *min(writes, default=[None] * 4)
+
+
 def stream_redelivery_dedup(tables):
     return {(message.message_id, message.sent_at, message.body, message.key) for message in tables.messages()}
 
