@@ -11,6 +11,7 @@ whose numbers VARIANT would respell, numbers travel as marked strings.
 """
 
 import secrets
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,8 +72,13 @@ def with_elements(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
 
 
 def _with_terminated(rows: DataFrame, text: Column | str, name: str, end: str, data_type: str) -> DataFrame:
-    """Parse `[<text>,<end>]`: the end marker comes second only if the text was one whole value."""
     allow_repeated_names(rows.sparkSession)
+    return computed_once(rows.withColumn("_text", as_column(text)), name, _terminated(end, data_type)).drop("_text")
+
+
+@cache
+def _terminated(end: str, data_type: str) -> Column:
+    """Parse `[<_text>,<end>]`, folded if that fails. The end marker comes second only if the text is one value."""
 
     def attempt(parsed: Column, is_first: Column) -> Column:
         source = F.when(is_first, F.col("_text")).otherwise(folded("_text", _FOLD_MARK))
@@ -80,8 +86,7 @@ def _with_terminated(rows: DataFrame, text: Column | str, name: str, end: str, d
         anew = F.from_json(lossless, f"array<{data_type}>", _STRICT)
         return F.when(F.array_size(parsed) == 2, parsed).otherwise(anew)
 
-    parsed = F.aggregate(F.lit([True, False]), F.lit(None).cast(f"array<{data_type}>"), attempt)
-    return computed_once(rows.withColumn("_text", as_column(text)), name, parsed).drop("_text")
+    return F.aggregate(F.lit([True, False]), F.lit(None).cast(f"array<{data_type}>"), attempt)
 
 
 def _marked(text: Column) -> Column:

@@ -1,6 +1,7 @@
 """Figures about the event path. Deliveries can be days late and must all count, so there is no watermark."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from datetime import timedelta
 from functools import partial
 
@@ -75,12 +76,17 @@ def track_rewrites(messages: DataFrame, warehouse: Warehouse, every: str | None
     for_each_batch(activity, warehouse.checkpoint("track_rewrites"), handle, every)
 
 
-def rewrite_bursts(warehouse: Warehouse) -> DataFrame:
+def rewrite_bursts(warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
     """The bursts so far that have at least two messages, open ones included.
 
     Borders are found among a file's slots, whose number is bounded by the clock and not by how often it is written.
+    With `since`, only the bursts that began then or later are found, and older activity is not read.
     """
-    activity = write_activity(warehouse).read()
+    activity, is_recent = write_activity(warehouse).read(), F.lit(True)
+    if since:
+        # The two slots before tell whether a burst was already under way.
+        activity = activity.where(F.col("slot") >= F.unix_micros(F.lit(since)) - 2 * _GAP_MICROS)
+        is_recent = F.col("first_sent") >= F.lit(since)
     in_order = Window.partitionBy("object_key").orderBy("slot")
     pause = F.unix_micros("first_sent") - F.unix_micros(F.lag("last_sent").over(in_order))
     slots = (
@@ -95,7 +101,7 @@ def rewrite_bursts(warehouse: Warehouse) -> DataFrame:
         .agg(
             *_extent(), F.count_distinct("message_id").alias("n_messages"), F.sum("n_deliveries").alias("n_deliveries")
         )
-        .where(F.col("n_messages") >= 2)
+        .where((F.col("n_messages") >= 2) & is_recent)
         .drop("burst")
     )
 

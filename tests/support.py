@@ -72,10 +72,10 @@ def run_queries(spark, queries, folder):
         return {name: pool.submit(run, query) for name, query in queries.items()}
 
 
-def run_sql(statement, folder):
+def run_sql(statement, folder, tables=COLUMNS):
     """The columns and rows that DuckDB gives."""
     with duckdb.connect() as connection:
-        for table in COLUMNS:
+        for table in tables:
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         result = connection.sql(statement)
         return result.columns, result.fetchall()

@@ -99,6 +99,15 @@ def test_linkage_finds_true_pairs_that_exact_matching_misses(spark):
     assert n_true > 2 * match_farms(stored, farms).where("id = farmid").count()
 
 
+def test_linkage_agrees_with_the_findings_of_the_clerks(spark):
+    folder = generated_data("sf0.1")
+    linked = dict(rows_of(farm_linkage_model(spark, folder).select("id", F.trim("farmid"))))
+    reviews = [row for row in Tables(folder).rows("farm_reviews") if row.id in linked]
+    confirmed = {row.id for row in reviews if row.farmid and row.farmid.strip() == linked[row.id]}
+    assert len(confirmed) >= 0.97 * len({row.id for row in reviews if linked[row.id]})
+    assert len(confirmed) >= 0.75 * len({row.id for row in reviews if row.farmid})
+
+
 def test_linkage_answers_for_every_odd_farm(spark, odd_data):
     links = farm_linkage_model(spark, odd_data).collect()
     assert sorted(row.id for row in links) == sorted(one for folder, one in Tables(odd_data).stored if folder == "farm")
