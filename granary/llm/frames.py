@@ -20,6 +20,11 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def text_digest(text: Column | str) -> Column:
+    """Sixteen bytes that stand for `text_or_empty`."""
+    return F.unhex(F.substring(F.sha2(text_or_empty(text), 256), 1, 32))
+
+
 def uniform(*seeds: Column | str) -> Column:
     """A number in [0, 1) that depends on the seeds alone, so that a repeated task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(2**53)

@@ -16,13 +16,14 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from granary.llm.frames import leaves_only_its_result, whole_row
+from granary.llm.frames import leaves_only_its_result, text_digest, whole_row
 from granary.llm.prefix_tree import matches
 from granary.llm.shingles import ordered_sets
 from granary.operators.graphs import components
+from granary.operators.keyed import keep_first
 from granary.operators.lookup import lookup
 from granary.operators.running import with_total_before
 from granary.scratch import materialize, measure
@@ -49,14 +50,40 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
 
-@leaves_only_its_result
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row its `doc_id`, `n_shingles`, and as `component_id` the least id that links lead to, or its own.
 
+    Rows that share an id are separate documents, and a null id counts as the greatest.
+    """
+    labelled = _with_leaders(docs, similarity)
+    return labelled.selectExpr("key.doc_id", "size as n_shingles", "leader.doc_id as component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Keep, unchanged, the document of least id in each group. Of rows that are equal in id and text, one stays."""
+    leads = F.bool_or(F.col("key") == F.col("leader")).alias("leads")
+    by_key = _with_leaders(docs, similarity).groupBy("key").agg(leads, F.count("*").alias("n_rows"))
+    unusual = measure(by_key.where("not leads or n_rows > 1").drop("n_rows"), n_repeated=F.count_if("leads"))
+    rows = docs.select(whole_row(docs), _key(text_digest("text")))
+    kept = rows.join(unusual.for_join(), "key", "left_anti")
+    if unusual.metrics["n_repeated"]:
+        repeated = rows.join(unusual.for_join().where("leads"), "key", "left_semi")
+        kept = kept.unionByName(keep_first(repeated, ["key"], [F.hash(F.to_json("row"))]))
+    return kept.select("row.*")
+
+
+def _key(digest: Column) -> Column:
+    """What tells documents apart and orders them, even where ids are null or shared."""
+    return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", digest.alias("digest")).alias("key")
+
+
+@leaves_only_its_result
+def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each row its `key`, the `size` of its set, and as `leader` the least key of its group.
+
     A crowd of near copies costs time in proportion to its size. First every set meets its own grove and the first
     grove of each shingle in its prefix, which connects most of the crowd. Then only the sets that are still outside a
-    shingle's largest group visit its other groves. Rows that share an id are separate documents, and a null id is
-    never the least.
+    shingle's largest group visit its other groves.
     """
     members, sets = ordered_sets(docs, similarity.n_words, similarity.ratio, similarity.block_bytes)
     forest = _Forest(sets, similarity)
@@ -69,25 +96,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     grouped = lookup(sets.select(F.col("set_id").alias("node"), "digest", "size"), groups, "node")
     by_digest = measure(grouped.select("digest", "size", F.coalesce("component", "node").alias("component")))
-    labelled = materialize(lookup(members, by_digest, "digest").drop("digest"))
-    crowds = labelled.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
-    return lookup(labelled, measure(crowds.where("n > 1").drop("n")), "component").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id")
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep, unchanged, the document of least id in each group.
-
-    Of rows that share an id only one stays, that with the least text; null counts as an id here.
-    """
-    groups = near_duplicate_groups(docs, similarity)
-    # Inside a struct, null equals null.
-    key = F.struct("doc_id").alias("key")
-    leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key)
-    kept = docs.select(whole_row(docs), key).join(leaders, "key", "left_semi")
-    turn = F.row_number().over(Window.partitionBy("key").orderBy("row.text"))
-    return kept.withColumn("turn", turn).where("turn = 1").select("row.*")
+    labelled = materialize(lookup(members, by_digest, "digest").select(_key(F.col("digest")), "size", "component"))
+    crowds = labelled.where("size > 0").groupBy("component").agg(F.min("key").alias("least"), F.count("*").alias("n"))
+    led = lookup(labelled, measure(crowds.where("n > 1").drop("n")), "component")
+    return led.select("key", "size", F.coalesce("least", "key").alias("leader"))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -105,8 +117,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     names = sets.join(representatives.rows, "digest").select("set_id", "representative_id")
     for end in ("a", "b"):
         links = lookup(links, measure(names.toDF(end, f"{end}_id")), end)
-    pairs = links.select(F.least("a_id", "b_id").alias("doc_id"), F.greatest("a_id", "b_id").alias("other_id"), "jaccard")
-    return pairs, lookup(members, representatives, "digest").drop("digest")
+    ends = F.least("a_id", "b_id").alias("doc_id"), F.greatest("a_id", "b_id").alias("other_id")
+    return links.select(*ends, "jaccard"), lookup(members, representatives, "digest").drop("digest")
 
 
 class _Forest:

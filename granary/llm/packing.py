@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 from granary.llm.frames import leaves_only_its_result, parts_of, whole_row, with_rank
 from granary.llm.tokens import token_pieces
-from granary.scratch import measure
+from granary.scratch import materialize, measure
 
 _ADDED = ("sequence_id", "offset")
-# A band ends at the capacity divided by these.
-_BAND_DIVISORS = (2, 4, 16)
+# The longest piece of each band is the capacity divided by one of these.
+_BAND_DIVISORS = (1, 2, 4, 16)
 
 
 def pack_documents(
@@ -48,7 +48,6 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-@leaves_only_its_result
 def best_fit(pieces: DataFrame, capacity: int, order: Sequence[str], lane_rows: int = 50_000) -> DataFrame:
     """Add a `sequence_id` and the gapless `offset` there, so that no sequence's `length`s sum to more than `capacity`.
 
@@ -56,41 +55,42 @@ def best_fit(pieces: DataFrame, capacity: int, order: Sequence[str], lane_rows:
     repeated row is packed each time. A piece whose length is null, below 1 or above `capacity` gets nulls. A task holds
     about `lane_rows` pieces and gaps.
     """
-    length = F.col("row.length").cast("long")
-    bands = list(pairwise([*(capacity // divisor for divisor in _BAND_DIVISORS), 0]))
-    counts = {f"above_{low}_to_{high}": F.count_if(length.between(low + 1, high)) for high, low in bands}
-    written = measure(pieces.select(whole_row(pieces, _ADDED)), n_long=F.count_if(2 * length > capacity), **counts)
-    ranked = with_rank(written.rows, length.desc(), *[F.col("row")[name] for name in order])
-
-    opens_one = length.between(capacity // 2 + 1, capacity)
-    opened = ranked.where(opens_one & (length < capacity))
-    gaps = opened.select(F.col("rank").alias("sequence_id"), length.alias("offset"))
-    n_gaps, placements = written.metrics["n_long"], []
-    for high, low in bands:
-        if n_pieces := written.metrics[f"above_{low}_to_{high}"]:
-            band = ranked.where(length.between(low + 1, high)).select("rank", length.alias("length"))
-            swept = measure(_step(band, gaps, capacity, parts_of(n_pieces + n_gaps, lane_rows)))
-            placements.append(swept.rows.where("rank is not null"))
-            gaps, n_gaps = swept.rows.where("rank is null").drop("rank"), swept.count - n_pieces
-
-    is_short = F.coalesce(length.between(1, capacity // 2), F.lit(False))
-    place = F.when(opens_one, F.col("rank")), F.when(opens_one, F.lit(0).cast("long"))
-    placed = ranked.where(~is_short).select("row", *place).toDF("row", *_ADDED)
-    if placements:
-        short = ranked.where(is_short).join(reduce(DataFrame.union, placements), "rank")
-        placed = placed.unionByName(short.drop("rank"))
-    return placed.select("row.*", *_ADDED)
+    # The numbers are written down, so that the caller's columns can wait here while only the lengths are packed.
+    numbered = materialize(pieces.select(whole_row(pieces, _ADDED), F.monotonically_increasing_id().alias("number")))
+    length, turn = F.col("row.length").cast("long"), F.struct(*[F.col("row")[name] for name in order])
+    lengths = numbered.where(length.between(1, capacity)).select("number", length.alias("length"), turn.alias("turn"))
+    return numbered.join(_places(lengths, capacity, lane_rows), "number", "left").select("row.*", *_ADDED)
+
+
+@leaves_only_its_result
+def _places(lengths: DataFrame, capacity: int, lane_rows: int) -> DataFrame:
+    """The `sequence_id` and `offset` of each `number`. A sequence is named after the rank of its first piece."""
+    ranked, length = with_rank(lengths, F.desc("length"), "turn"), F.col("length")
+    borders = [*(capacity // divisor for divisor in _BAND_DIVISORS), 0]
+    is_long, *bands = [length.between(low + 1, high) for high, low in pairwise(borders)]
+    n_gaps, *sizes = ranked.agg(*map(F.count_if, [is_long & (length < capacity), *bands])).first()
+
+    opening = ranked.where(is_long).withColumnRenamed("rank", "sequence_id")
+    places = [opening.select("number", "sequence_id", F.lit(0).cast("long").alias("offset"))]
+    gaps = opening.where(length < capacity).select("sequence_id", length.alias("offset"))
+    for band, n_pieces in zip(bands, sizes):
+        if n_pieces:
+            pieces = ranked.where(band).drop("turn")
+            swept = measure(_step(pieces, gaps, capacity, parts_of(n_pieces + n_gaps, lane_rows)))
+            places.append(swept.rows.where("number is not null"))
+            gaps, n_gaps = swept.rows.where("number is null").drop("number"), swept.count - n_pieces
+    return reduce(DataFrame.union, places)
 
 
 def _step(pieces: DataFrame, gaps: DataFrame, capacity: int, n_lanes: int) -> DataFrame:
-    """The places of the pieces by `rank`, and without a rank the gaps that remain. A gap starts at its `offset`."""
+    """The places of the pieces, and without a `number` the gaps that remain. A gap starts at its `offset`."""
     lane = (F.col("rank") % n_lanes).alias("lane")
     lanes = [side.select("*", lane).groupBy("lane") for side in (pieces, with_rank(gaps, "offset", "sequence_id"))]
 
     def sweep(lane_pieces: pa.Table, lane_gaps: pa.Table) -> pa.Table:
         return _sweep(lane_pieces.sort_by("rank").to_pydict(), lane_gaps.sort_by("rank").to_pydict(), capacity)
 
-    return lanes[0].cogroup(lanes[1]).applyInArrow(sweep, "rank long, sequence_id long, offset long")
+    return lanes[0].cogroup(lanes[1]).applyInArrow(sweep, "number long, sequence_id long, offset long")
 
 
 def _sweep(pieces: dict[str, list], gaps: dict[str, list], capacity: int) -> pa.Table:
@@ -100,7 +100,7 @@ def _sweep(pieces: dict[str, list], gaps: dict[str, list], capacity: int) -> pa.
     # Bit n says that there is a gap of size n. A new sequence is always to be had.
     sizes = sum(1 << size for size in by_size) | 1 << capacity
     rows = []
-    for rank, length in zip(pieces["rank"], pieces["length"]):
+    for number, rank, length in zip(pieces["number"], pieces["rank"], pieces["length"]):
         fitting = sizes >> length
         size = length + (fitting & -fitting).bit_length() - 1
         sequence = rank if size == capacity else by_size[size].pop()
@@ -108,7 +108,7 @@ def _sweep(pieces: dict[str, list], gaps: dict[str, list], capacity: int) -> pa.
             sizes ^= 1 << size
         by_size[size - length].append(sequence)
         sizes |= 1 << (size - length)
-        rows.append((rank, sequence, capacity - size))
+        rows.append((number, sequence, capacity - size))
     rows += [(None, sequence, capacity - size) for size, some in by_size.items() if size for sequence in some]
-    names = ["rank", *_ADDED]
+    names = ["number", *_ADDED]
     return pa.table([pa.array([row[at] for row in rows], pa.int64()) for at in range(len(names))], names)

@@ -43,12 +43,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in the training sequences, with a checksum of its token ids."""
-    return packing_plan(documents(spark, data_dir))
-
-
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Like `packing.pack_documents`, with a checksum in place of the ids, so that these need no shuffle."""
-    pieces = tokens.token_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    pieces = tokens.token_pieces(documents(spark, data_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.best_fit(checked, SEQUENCE_TOKENS, ["doc_id", "piece"])
 

@@ -1,23 +1,22 @@
-"""The corpus queries and the pipeline on the generated tables, against plain Python."""
+"""The corpus queries and the pipeline on the generated tables, against SQL and plain Python."""
 
 import hashlib
-import math
 import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from granary.llm import queries
+from granary.llm import queries, queries_sql
 from granary.llm.jaccard import Similarity
 from granary.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, dicts, documents, with_clashes
 from tests.llm.test_jaccard import brute_force_groups
 from tests.llm.test_packing import best_fit_decreasing, count_sequences, expected_pieces
 from tests.llm.test_secret_scan import pattern_spans
-from tests.llm.test_top_k import brute_force
-from tests.support import assert_same_rows, generated_data, rows_of
+from tests.support import assert_same_rows, generated_data, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +25,7 @@ def folder():
 
 
 def table(folder, name, *columns):
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet", columns=columns).to_pylist()]
+    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet", columns=[*columns]).to_pylist()]
 
 
 def assert_packed(packed, texts):
@@ -35,11 +34,13 @@ def assert_packed(packed, texts):
     assert count_sequences(dicts(packed), 1024) == best_fit_decreasing([piece[3] for piece in expected], 1024)
 
 
-def test_nearest_embeddings(spark, folder):
-    given = table(folder, "embeddings", "vec_id", "embedding")
-    rows = [(one, [math.floor(64 * x) for x in vector]) for one, vector in given]
-    expected = brute_force([row for row in rows if row[0] % 20 == 0], rows, 20)
-    assert_same_rows(rows_of(queries.nearest_embeddings(spark, folder)), expected)
+@pytest.mark.parametrize("name", ["nearest_embeddings", "similar_documents"])
+def test_against_sql(spark, name):
+    folder = generated_data("sf0.1")
+    columns, rows = run_sql(getattr(queries_sql, name.upper()), folder, ["documents", "embeddings"])
+    found = getattr(queries, name)(spark, folder)
+    assert found.columns == columns
+    assert_same_rows(rows_of(found), rows)
 
 
 def test_document_languages(spark, folder):
@@ -49,11 +50,6 @@ def test_document_languages(spark, folder):
     assert sum(hits) / len(hits) >= 0.99
 
 
-def test_similar_documents(spark, folder):
-    expected = brute_force_groups(table(folder, "documents", "doc_id", "text"), Similarity(3, 0.9))
-    assert_same_rows(rows_of(queries.similar_documents(spark, folder)), expected)
-
-
 def test_packed_documents(spark, folder):
     assert_packed(queries.packed_documents(spark, folder), table(folder, "documents", "doc_id", "text"))
 
@@ -101,7 +97,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder):
     assert {one for one, _ in set(distinct) - set(redacted)} == {one for one, text in distinct if pattern_spans(text)}
     assert len(redacted) == len(distinct) and not any(pattern_spans(text) for _, text in redacted)
     assert set(mixed) < set(redacted) and max(Counter(mixed).values()) > 1
-    assert_packed(corpus_pipeline.STAGES[-1][1](spark, docs, folder), mixed)
+    assert_packed(corpus_pipeline.STAGES[-1][1](spark, docs, folder).withColumn("ids", F.crc32("ids")), mixed)
 
 
 def test_the_pipeline_on_an_empty_table(spark, tmp_path):
