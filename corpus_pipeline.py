@@ -7,7 +7,7 @@ the last return the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.llm import jaccard, language, mixing, queries, secret_scan
+from granary.llm import jaccard, language, mixing, packing, queries, secret_scan
 from granary.llm.frames import whole_row
 from granary.scratch import materialize
 
@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, copies included, its place in a sequence of 1,024 tokens."""
-    return queries.packing_plan(docs)
+    """The token ids of every piece of every document, copies included, and its place in a sequence of 1,024."""
+    return packing.pack_documents(docs, queries.SEQUENCE_TOKENS, queries.END_OF_DOCUMENT)
 
 
 STAGES = [
