@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +16,8 @@ _LONG_WORD = 64
 _LEADING_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
-class Words(NamedTuple):
-    """Every word of some texts in order: its index in the `vocabulary` of hashes, and the index of its text."""
-
-    vocabulary: np.ndarray
-    ids: np.ndarray
-    owners: np.ndarray
-
-
 def slices(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
-    """Consecutive slices of whole texts, none of them null. Apart from its first text a slice has at most `limit` bytes."""
+    """Consecutive slices of whole texts, none null. Besides its first text, a slice has at most `limit` bytes."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES)
     cuts = np.flatnonzero(np.diff(ends // limit)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
@@ -40,18 +31,6 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8, offsets[-1]), offsets
 
 
-def words_of(texts: pa.Array) -> Words:
-    """Lower-case A-Z and split at ASCII white space."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    encoded = split.flatten().dictionary_encode()
-    distinct = encoded.dictionary.cast(pa.large_binary())
-    hashes = map(xxhash.xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False))
-    ids = encoded.indices.to_numpy()
-    is_word = (pc.binary_length(distinct).to_numpy() > 0)[ids]
-    owners = pc.list_parent_indices(split).to_numpy()
-    return Words(np.fromiter(hashes, np.uint64, len(distinct)), ids[is_word], owners[is_word])
-
-
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word in order, and each text's number of words.
 

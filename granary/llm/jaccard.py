@@ -38,7 +38,7 @@ class Similarity:
 
     n_words: int = 5
     threshold: float = 0.8
-    block_bytes: int = 4 * 1024 * 1024
+    block_bytes: int = 2 * 1024 * 1024
     grove_weight: int = 384 * _SET_WEIGHT
 
     def __post_init__(self):

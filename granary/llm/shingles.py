@@ -13,11 +13,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from granary.llm.arrays import ROW_BYTES, binary_runs, counted, offsets_of, scrambled, spans, utf8_bytes, words_of
-from granary.llm.frames import parts_of, text_or_empty
+from granary.llm.arrays import (
+    ROW_BYTES,
+    binary_runs,
+    offsets_of,
+    run_lengths,
+    scrambled,
+    slices,
+    spans,
+    utf8_bytes,
+    word_hashes,
+)
+from granary.llm.frames import parts_of, text_digest, text_or_empty
 from granary.scratch import materialize, measure
 
-_BLOCKS_PER_BUCKET = 2
+_SLICE_BYTES = 128 * 1024
 # An ordered shingle is a positive long: five bits of commonness above the leading bits of its hash.
 _HASH_BITS = 58
 _MOST_COMMON = 31
@@ -30,8 +40,7 @@ def ordered_sets(docs: DataFrame, n_words: int, threshold: Fraction, block_bytes
     A set has a `set_id` and its `size`. Its `shingles` are those that another text has too, in ascending order; they
     are null if they are too few to reach the threshold with any text. The two anchors are min-hashes of them.
     """
-    texts = docs.select("doc_id", text_or_empty("text").alias("text"))
-    texts = texts.withColumn("digest", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
+    texts = docs.select("doc_id", text_or_empty("text").alias("text"), text_digest("text").alias("digest"))
     sized = texts.select("doc_id", "digest", (F.octet_length("text").cast("long") + ROW_BYTES).alias("bytes"))
     members = measure(sized, bytes=F.sum("bytes"))
     n_blocks = parts_of(members.metrics["bytes"], block_bytes)
@@ -39,7 +48,7 @@ def ordered_sets(docs: DataFrame, n_words: int, threshold: Fraction, block_bytes
     blocks = _distinct_texts(texts, members.rows, F.pmod(F.xxhash64("doc_id", "digest"), F.lit(n_blocks)))
 
     def ask(block: pa.Table) -> pa.Table:
-        return _questions(block, n_words, parts_of(n_blocks, _BLOCKS_PER_BUCKET))
+        return _questions(block, n_words, n_blocks)
 
     def order(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _ordered(block, answers, n_words, threshold)
@@ -51,7 +60,7 @@ def ordered_sets(docs: DataFrame, n_words: int, threshold: Fraction, block_bytes
 
 
 def _distinct_texts(texts: DataFrame, members: DataFrame, block: Column) -> DataFrame:
-    """Each text once, partitioned by block. Its copies go to many blocks, and a marker picks one in the least of them."""
+    """Each text once, partitioned by block. Its copies go to many blocks, and a marker picks one in the least."""
     markers = members.groupBy("digest").agg(F.min(block).alias("block"))
     dealt = texts.select("digest", block.alias("block"), "text").unionByName(markers, allowMissingColumns=True)
     is_marker = F.col("text").isNull()
@@ -59,29 +68,52 @@ def _distinct_texts(texts: DataFrame, members: DataFrame, block: Column) -> Data
     return dealt.repartition("block").withColumn("is_picked", follows_marker).where("is_picked").drop("is_picked")
 
 
-def _shingles(block: pa.Table, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The block's distinct shingle hashes in ascending order; then the text and the hash's index of each set member."""
-    words = words_of(block["text"].combine_chunks())
-    lengths = np.bincount(words.owners, minlength=len(block))
-    # Blanks after each text fill up the one shingle of a text that is too short.
-    padded = np.zeros(len(words.ids) + len(block) * n_words, np.uint64)
-    padded[np.arange(len(words.ids)) + words.owners * n_words] = words.vocabulary[words.ids]
-    starts = spans(offsets_of(lengths + n_words)[:-1], np.maximum(lengths - n_words + 1, lengths > 0))
+def _shingle_hashes(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every shingle in order, and each text's number of shingles."""
+    words, lengths = word_hashes(texts)
+    # Zeros after each text fill up the one shingle of a text that is too short.
+    padded = np.insert(words, np.repeat(np.cumsum(lengths), n_words), 0)
     hashes = np.zeros(len(padded) - n_words + 1, np.uint64)
     for place in range(n_words):
         hashes ^= hashes >> np.uint64(29)
         hashes += padded[place : place + len(hashes)]
         hashes *= np.uint64(0x9E3779B97F4A7C15)
-    distinct, indices = np.unique(hashes[starts], return_inverse=True)
-    entries, _ = counted(np.repeat(np.arange(len(block)) << 32, lengths + n_words)[starts] | indices)
-    return distinct, entries >> 32, entries & 0xFFFFFFFF
+    n_shingles = np.maximum(lengths - n_words + 1, lengths > 0)
+    return hashes[spans(offsets_of(lengths + n_words)[:-1], n_shingles)], n_shingles
+
+
+def _shingles(block: pa.Table, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The block's distinct shingle hashes in ascending order, how many texts have each, and those texts end to end."""
+    parts = [_shingle_hashes(texts, n_words) for texts in slices(block["text"].combine_chunks(), _SLICE_BYTES)]
+    hashes, n_shingles = map(np.concatenate, zip(*parts))
+    hashes, order = _sorted_stably(hashes)
+    owners = np.repeat(np.arange(len(block), dtype=np.int32), n_shingles).take(order)
+    is_new = np.ones((2, len(hashes)), bool)
+    is_new[0, 1:], is_new[1, 1:] = hashes[1:] != hashes[:-1], owners[1:] != owners[:-1]
+    is_member = is_new[0] | is_new[1]
+    n_texts = np.diff(np.flatnonzero(is_new[0][is_member]), append=np.count_nonzero(is_member))
+    return hashes[is_new[0]], n_texts, owners[is_member]
+
+
+def _sorted_stably(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes and where they stood. Sorting with the index in the last bits beats sorting indices."""
+    last_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = hashes & ~last_bits
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order = np.bitwise_and(order, last_bits, out=order).view(np.int64)
+    ascending = hashes.take(order)
+    if (ascending[1:] < ascending[:-1]).any():
+        order = order[np.argsort(ascending, kind="stable")]
+        ascending = hashes.take(order)
+    return ascending, order
 
 
 def _questions(block: pa.Table, n_words: int, n_buckets: int) -> pa.Table:
     """A bucket tells shingles apart by 32 bits. A clash makes one seem more common, which changes only the order."""
-    hashes, _, indices = _shingles(block, n_words)
-    buckets, lengths = counted(((hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64))
-    counts = np.minimum(np.bincount(indices, minlength=len(hashes)), 255).astype(np.uint8)
+    hashes, n_texts, _ = _shingles(block, n_words)
+    buckets, lengths = run_lengths(((hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).view(np.int64))
+    counts = np.minimum(n_texts, 255).astype(np.uint8)
     pack = partial(binary_runs, offsets=offsets_of(lengths))
     asker = pa.repeat(block["block"][0], len(buckets))
     return pa.table({"asker": asker, "bucket": buckets, "keys": pack(hashes.astype(np.uint32)), "counts": pack(counts)})
@@ -91,36 +123,38 @@ def _answers(questions: pa.Table) -> pa.Table:
     """Commonness is the binary logarithm of the number of texts with the shingle, rounded up: 0 for a single text."""
     counts, offsets = utf8_bytes(questions["counts"].combine_chunks())
     keys = utf8_bytes(questions["keys"].combine_chunks())[0].view(np.uint32)
-    placed = np.sort(keys.astype(np.uint64) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64))
-    places, (_, lengths) = placed.astype(np.uint32), counted(placed >> np.uint64(32))
-    totals = np.add.reduceat(counts[places], offsets_of(lengths)[:-1], dtype=np.int64)
-    commonness = np.empty(len(keys), np.uint8)
-    commonness[places] = np.repeat(np.minimum(np.ceil(np.log2(totals)), _MOST_COMMON).astype(np.uint8), lengths)
+    keys, order = _sorted_stably(keys.astype(np.uint64) << np.uint64(32))
+    repeats = np.pad(keys[1:] == keys[:-1], 1)
+    in_several = np.flatnonzero(repeats[1:] | repeats[:-1])
+    places, (_, n_blocks) = order[in_several], run_lengths(keys[in_several])
+    totals = counts.astype(np.float32)
+    totals[places] = np.repeat(np.add.reduceat(counts[places], offsets_of(n_blocks)[:-1], dtype=np.int64), n_blocks)
+    commonness = np.minimum(np.frexp(totals - 1)[1], _MOST_COMMON).astype(np.uint8)
     return questions.select(["asker", "bucket"]).append_column("commonness", binary_runs(commonness, offsets))
 
 
 def _ordered(block: pa.Table, answers: pa.Table, n_words: int, threshold: Fraction) -> pa.Table:
-    hashes, owners, indices = _shingles(block, n_words)
+    hashes, n_texts, owners = _shingles(block, n_words)
     commonness = np.frombuffer(b"".join(answers.sort_by("bucket")["commonness"].to_pylist()), np.uint8)
-    is_shared = commonness[indices] > 0
-    sizes, n_shared = (np.bincount(some, minlength=len(block)) for some in (owners, owners[is_shared]))
+    shared = np.flatnonzero(commonness > 0)
+    indices, sharers = np.repeat(shared, n_texts[shared]), owners[spans(offsets_of(n_texts)[shared], n_texts[shared])]
+    sizes, n_shared = (np.bincount(some, minlength=len(block)) for some in (owners, sharers))
     may_link = (sizes > 0) & (n_shared * threshold.denominator >= sizes * threshold.numerator)
 
-    is_kept = is_shared & may_link[owners]
-    owners, indices = owners[is_kept], indices[is_kept]
+    kept = np.flatnonzero(may_link[sharers])
+    indices = indices[kept[np.lexsort((commonness[indices[kept]], sharers[kept]))]]
     leading = (hashes[indices] >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
     shingles = commonness[indices].astype(np.int64) << _HASH_BITS | leading
     offsets = offsets_of(n_shared * may_link)
     anchors = np.zeros((2, len(block)), np.int64)
     for anchor, draws in zip(anchors, (leading, scrambled(hashes[indices]).view(np.int64))):
         anchor[may_link] = np.minimum.reduceat(draws, offsets[:-1][may_link])
-    in_order = shingles[np.lexsort((shingles, owners))]
     return pa.table(
         {
             "set_id": (block["block"][0].as_py() << 32) + np.arange(len(block)),
             "digest": block["digest"],
             "size": sizes,
-            "shingles": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), in_order, mask=pa.array(~may_link)),
+            "shingles": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), shingles, mask=pa.array(~may_link)),
             "anchor": anchors[0],
             "second_anchor": anchors[1],
         }
