@@ -2,23 +2,25 @@
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from granary.llm.arrays import binary_runs, offsets_of, slices, spans, utf8_bytes
+from granary.llm.arrays import binary_runs, byte_reader, offsets_of, scrambled, slices, spans, utf8_bytes
 from granary.llm.frames import text_or_empty
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SLICE_BYTES = 2 * 1024 * 1024
-_REMEMBERED_BYTES = 48 * 1024 * 1024
-_BYTES_PER_CALL = 64 * 1024
+_SLICE_BYTES = 256 * 1024
+_BYTES_PER_CALL = 128 * 1024
+_MEMORY_BYTES = 96 * 1024 * 1024
+_SLOT_BITS = 22
+_LONGEST_REMEMBERED = 15
 
 
 def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_file: str | None = None) -> DataFrame:
@@ -32,11 +34,14 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_file: st
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
     widths = _token_widths(json.loads(definition.value))
+    # A Python worker keeps its copy of a broadcast from task to task, and so the words that its encoder has met.
+    per_worker = docs.sparkSession.sparkContext.broadcast({})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder, done = encoder or _Encoder(definition.value, widths), 0
+            if "encoder" not in per_worker.value:
+                per_worker.value["encoder"] = _Encoder(definition.value, widths)
+            encoder, done = per_worker.value["encoder"], 0
             for texts in slices(batch["text"], _SLICE_BYTES):
                 yield _pieces(batch["doc_id"].slice(done, len(texts)), *encoder.encode(texts), capacity, end_id)
                 done += len(texts)
@@ -53,7 +58,7 @@ def _token_widths(definition: dict) -> np.ndarray | None:
     alterations = [definition["normalizer"], splitter.get("add_prefix_space")]
     alterations += [model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
     for token in added:
-        alterations += [token["lstrip"], token["rstrip"], token["content"].split() != [token["content"]]]
+        alterations += [token["lstrip"], token["rstrip"], re.search(r"[\s.,]", token["content"])]
     if not is_byte_level or any(alterations) or sum(len(token) == 1 for token in model["vocab"]) < 256:
         return None
     lengths = {number: len(token) for token, number in model["vocab"].items()}
@@ -61,6 +66,53 @@ def _token_widths(definition: dict) -> np.ndarray | None:
     return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)], np.uint16)
 
 
+class _Memory:
+    """Numbered entries of words and their ids, in a hash table that is searched for many words at once.
+
+    A word's key is its bytes and its length, in two numbers. Where two words claim a slot, the earlier is not found.
+    """
+
+    def __init__(self) -> None:
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._keys, self._ids = bytearray(np.zeros(2, np.uint64)), bytearray()
+        self._offsets = bytearray(np.zeros(2, np.int64))
+
+    @property
+    def is_full(self) -> bool:
+        return len(self._keys) + len(self._ids) + len(self._offsets) > _MEMORY_BYTES
+
+    def find(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The entry of each word, or 0."""
+        keys, slots = self._keys_of(data, offsets)
+        entries = self._slots.take(slots).astype(np.intp)
+        differences = np.frombuffer(self._keys, np.uint64).reshape(-1, 2).take(entries, axis=0) ^ keys
+        return entries * ((differences[:, 0] | differences[:, 1] == 0) & (np.diff(offsets) <= _LONGEST_REMEMBERED))
+
+    def add(self, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, id_offsets: np.ndarray) -> np.ndarray:
+        """Enter words with their ids, and give their entries."""
+        keys, slots = self._keys_of(data, offsets)
+        self._slots[slots] = entries = len(self._keys) // keys[0].nbytes + np.arange(len(keys))
+        self._offsets += (len(self._ids) // ids.itemsize + id_offsets[1:]).tobytes()
+        self._keys += keys.tobytes()
+        self._ids += ids.tobytes()
+        return entries
+
+    def ids_of(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these entries end to end, and their number per entry."""
+        offsets = np.frombuffer(self._offsets, np.int64)
+        starts = offsets.take(entries)
+        lengths = offsets[1:].take(entries) - starts
+        return np.frombuffer(self._ids, np.uint32).take(spans(starts, lengths)), lengths
+
+    @staticmethod
+    def _keys_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        read, starts, lengths = byte_reader(np.pad(data, (0, 8))), offsets[:-1], np.diff(offsets)
+        length_byte = np.minimum(lengths, _LONGEST_REMEMBERED + 1).view(np.uint64) << np.uint64(56)
+        head, tail = read(starts, lengths), read(starts + 8, lengths - 8) | length_byte
+        hashes = scrambled(head + scrambled(tail))
+        return np.stack([head, tail], axis=1), (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+
 class _Encoder:
     """Gives the ids that the tokenizer gives for whole texts, but where it can, asks only once for each word."""
 
@@ -69,41 +121,32 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._widths = widths
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._memory = _Memory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which each text's ids start."""
         if self._widths is None:
             ids = [self._ask([text]) for text in texts.to_pylist()]
             return np.concatenate(ids), offsets_of([len(some) for some in ids])
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+        if self._memory.is_full:
+            self._memory = _Memory()
         data, text_offsets = utf8_bytes(texts)
         is_cut = _safe_cuts(data)
         is_cut[text_offsets] = True
         word_offsets = np.flatnonzero(is_cut)
-        words = binary_runs(data, word_offsets).dictionary_encode()
-        places = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
-        is_new = places < 0
-        places[is_new] = len(self._words) + np.arange(is_new.sum())
-        if is_new.any():
-            self._learn(words.dictionary.filter(is_new))
-        ids = self._ids.take(places).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
-
-    def _learn(self, words: pa.Array) -> None:
-        learned = [self._ids]
-        for some in slices(words, _BYTES_PER_CALL):
-            data, word_offsets = utf8_bytes(some)
-            # A call costs more than a word, so words stay joined wherever the tokenizer will part them again.
-            runs = binary_runs(data, word_offsets[~_safe_cuts(data)[word_offsets]])
-            ids = self._ask(runs.cast(pa.string()).to_pylist())
-            offsets = np.searchsorted(offsets_of(self._widths[ids]), word_offsets)
-            learned.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids))
-        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(learned)
+        entries = self._memory.find(data, word_offsets)
+        if len(unknown := np.flatnonzero(entries == 0)):
+            words = binary_runs(data, word_offsets).take(unknown).dictionary_encode()
+            learned = np.concatenate([self._learn(some) for some in slices(words.dictionary, _BYTES_PER_CALL)])
+            entries[unknown] = learned[words.indices.to_numpy()]
+        ids, lengths = self._memory.ids_of(entries)
+        return ids, offsets_of(lengths)[np.searchsorted(word_offsets, text_offsets)]
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        data, offsets = utf8_bytes(words)
+        # A part costs more than a word, so words stay joined wherever the tokenizer will cut between them again.
+        ids = self._ask(binary_runs(data, offsets[~_safe_cuts(data)[offsets]]).cast(pa.string()).to_pylist())
+        return self._memory.add(data, offsets, ids, np.searchsorted(offsets_of(self._widths[ids]), offsets))
 
     def _ask(self, parts: list[str]) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
@@ -111,12 +154,16 @@ class _Encoder:
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For each offset, whether a blank or line feed follows a character that is surely no white space there."""
-    ends_visible = (data > 0x20) & (data < 0x7F)
-    # Between U+00C0 and U+07FF there is no white space.
-    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    """For each offset, whether the tokenizer surely cuts there, whatever stands further away.
+
+    It does before a blank or line feed that follows a visible character, and before `.` or `,` after a letter.
+    """
+    is_visible, is_letter = (data > 0x20) & (data < 0x7F), (data | 0x20) - np.uint8(ord("a")) < 26
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    is_cut[1:-1] = is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    # Between U+00C0 and U+07FF there is no white space.
+    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_cut[1:-1] |= is_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
     return is_cut
 
 
