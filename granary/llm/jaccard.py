@@ -34,7 +34,11 @@ _SET_WEIGHT = 1024
 
 @dataclass(frozen=True)
 class Similarity:
-    """When two texts link. The last two fields size the tasks and do not change the result."""
+    """When two texts link.
+
+    The last two fields size the tasks and do not change the result. From some tens of gigabytes of text on, blocks
+    grow to at most 16 times `block_bytes`.
+    """
 
     n_words: int = 5
     threshold: float = 0.8

@@ -7,6 +7,7 @@ is. However common a shingle is, a block mentions it once.
 
 from fractions import Fraction
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from granary.llm.frames import parts_of, text_digest, text_or_empty
 from granary.scratch import materialize, measure
 
 _SLICE_BYTES = 128 * 1024
+_TEXT_BYTES_PER_ARRAY = 256
+_MOST_GROWTH = 16
 # An ordered shingle is a positive long: five bits of commonness above the leading bits of its hash.
 _HASH_BITS = 58
 _MOST_COMMON = 31
@@ -43,7 +46,7 @@ def ordered_sets(docs: DataFrame, n_words: int, threshold: Fraction, block_bytes
     texts = docs.select("doc_id", text_or_empty("text").alias("text"), text_digest("text").alias("digest"))
     sized = texts.select("doc_id", "digest", (F.octet_length("text").cast("long") + ROW_BYTES).alias("bytes"))
     members = measure(sized, bytes=F.sum("bytes"))
-    n_blocks = parts_of(members.metrics["bytes"], block_bytes)
+    n_blocks = _count_blocks(members.metrics["bytes"] or 0, block_bytes)
     n_blocks = max(n_blocks, docs.sparkSession.sparkContext.defaultParallelism)
     blocks = _distinct_texts(texts, members.rows, F.pmod(F.xxhash64("doc_id", "digest"), F.lit(n_blocks)))
 
@@ -59,6 +62,12 @@ def ordered_sets(docs: DataFrame, n_words: int, threshold: Fraction, block_bytes
     return members.rows.drop("bytes"), materialize(sets)
 
 
+def _count_blocks(n_bytes: int, block_bytes: int) -> int:
+    """Every block writes to every bucket, so blocks grow with a large corpus to keep their arrays filled."""
+    wanted = min(parts_of(n_bytes, block_bytes), isqrt(n_bytes // _TEXT_BYTES_PER_ARRAY))
+    return max(wanted, parts_of(n_bytes, _MOST_GROWTH * block_bytes))
+
+
 def _distinct_texts(texts: DataFrame, members: DataFrame, block: Column) -> DataFrame:
     """Each text once, partitioned by block. Its copies go to many blocks, and a marker picks one in the least."""
     markers = members.groupBy("digest").agg(F.min(block).alias("block"))
