@@ -84,8 +84,8 @@ SELECT * EXCLUDE (mask_id, object_key)
        {_LAST_FILE}
 FROM (
     SELECT {texts("account", _ACCOUNT)}, {texts("organization", "Eid", "organization_")},
-           {sql.string("record", "$.DefaultAccountNumber")} AS mask_id, 'obfuscated_data/' || object_key AS object_key
-    FROM accounts WHERE mask_id IS NOT NULL)
+           coalesce(accountnumber, 'None') AS mask_id, 'obfuscated_data/' || object_key AS object_key
+    FROM accounts WHERE {sql.string("record", "$.DefaultAccountNumber")} IS NOT NULL)
 GROUP BY ALL"""
 
 SNAPSHOT_LOAD_ALL_COUNTRIES = f"""
