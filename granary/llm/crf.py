@@ -57,8 +57,10 @@ def fit_chain(
     features: np.ndarray, tags: np.ndarray, n_tags: int, epochs: int = 3, batch_size: int = 128, rate: float = 0.3
 ) -> Chain:
     """Maximise the likelihood of `tags[sequence, token]` given `features[template, sequence, token]`, by AdaGrad."""
-    used, compact = np.unique(features + np.arange(len(features))[:, None, None] * N_SLOTS, return_inverse=True)
-    compact = compact.reshape(features.shape)
+    slots = features + np.arange(len(features), dtype=np.int32)[:, None, None] * N_SLOTS
+    is_used = np.zeros(len(features) * N_SLOTS, bool)
+    is_used[slots] = True
+    used, compact = np.flatnonzero(is_used), (np.cumsum(is_used, dtype=np.int32) - 1)[slots]
     weights, transitions = np.zeros((len(used), n_tags)), np.zeros((n_tags, n_tags))
     squares = [np.ones_like(weights), np.ones_like(transitions)]
     shuffler = np.random.default_rng(0)

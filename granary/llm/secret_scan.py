@@ -53,8 +53,10 @@ def fit_secret_tagger(docs: DataFrame, max_passages: int = 2000, n_examples: int
     text = text_or_empty("text")
     room = F.greatest(F.length(text) - _PASSAGE_CHARS, F.lit(0))
     passage = F.substring(text, (uniform(F.lit(seed), "text") * room).cast("int") + 1, _PASSAGE_CHARS).alias("passage")
-    sample = docs.select(passage, F.xxhash64("doc_id", F.lit(seed)).alias("turn")).orderBy("turn", "passage")
-    passages = [row.passage for row in sample.limit(max_passages).collect()] or [""]
+    # Without the filter, every task would send `max_passages` of its own.
+    turn = uniform("doc_id", "text", F.lit(seed))
+    sample = docs.where(turn * docs.count() < 2 * max_passages).select(passage, turn.alias("turn"))
+    passages = [row.passage for row in sample.distinct().orderBy("turn").take(max_passages)] or [""]
     for _, pattern, _ in PATTERNS:
         passages = [re.sub(pattern, "", one, flags=re.ASCII) for one in passages]
     random = Random(seed)
