@@ -39,6 +39,8 @@ _COPYRIGHT_LINE = (
 )
 _LIST_MARK = r"(?:\d{1,2}|[a-z])[.)](?=[ \t])"
 _SCOPES = ("text", "paragraph", "line")
+_OPENING_CHARS = 12
+_MAX_OPENINGS = 2000
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -54,9 +56,10 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     which is the default; a category that is not built in counts as the strictest.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
-    wordings = known.select("license", "category", _joined(_canonical_lines(F.col("text"))).alias("form"))
-    digests = wordings.where(F.col("form") != "").select("license", "category", *_digest(F.col("form"))).distinct()
-    catalog = measure(digests, shortest=F.min("bytes"), longest=F.max("bytes"))
+    form = _respelled(_unbroken(_canonical_lines(F.col("text"))))
+    wordings = known.select("license", "category", form.alias("form")).where("form != ''")
+    opening = F.left("form", F.lit(_OPENING_CHARS)).alias("opening")
+    catalog = measure(wordings.select("license", "category", opening, _digest()).distinct())
 
     # Inside a struct, null equals null.
     key = F.struct("doc_id").alias("key")
@@ -66,10 +69,11 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         docs.select(key, _canonical_lines(F.col("text")).alias("lines"))
         .select("key", F.posexplode(units).alias("scope", "units"))
         .select("key", "scope", F.explode("units").alias("unit"))
-        .select("key", "scope", _joined(F.col("unit")).alias("form"))
-        .where(F.octet_length("form").between(catalog.metrics["shortest"] or 1, catalog.metrics["longest"] or 0))
+        .select("key", "scope", _unbroken(F.col("unit")).alias("unit"))
+        .where(_opens_like_any(F.col("unit"), catalog.rows))
+        .withColumn("form", _respelled(F.col("unit")))
     )
-    matches = forms.select("key", "scope", *_digest(F.col("form"))).join(catalog.for_join(), ["bytes", "digest"])
+    matches = forms.select("key", "scope", _digest()).join(catalog.for_join(), "digest")
     strictness = F.nullifzero(F.array_position(F.lit(list(CATEGORIES)), F.col("category")))
     findings = matches.groupBy("key").agg(
         F.sort_array(F.collect_set("license")).alias("licenses"),
@@ -87,11 +91,22 @@ def _canonical_lines(text: Column) -> Column:
     return F.regexp_replace(unowned, f"{_MARKS}+", "")
 
 
-def _joined(lines: Column) -> Column:
+def _unbroken(lines: Column) -> Column:
+    return F.replace(lines, F.lit("\n"))
+
+
+def _respelled(letters: Column) -> Column:
     """The canonical form. Spellings are unified last, so that it does not matter where lines or words were broken."""
-    replacements = {"\n": ""} | {old.replace(" ", ""): new.replace(" ", "") for old, new in _SPELLINGS.items()}
-    return reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), replacements.items(), lines)
+    pairs = [[F.lit(words.replace(" ", "")) for words in pair] for pair in _SPELLINGS.items()]
+    return reduce(lambda text, pair: F.replace(text, *pair), pairs, letters)
+
+
+def _opens_like_any(letters: Column, catalog: DataFrame) -> Column:
+    """A cheap test that every match passes. It is skipped for a catalog with very many different openings."""
+    openings = [row.opening for row in catalog.select("opening").distinct().take(_MAX_OPENINGS + 1)]
+    opening = F.left(_respelled(F.left(letters, F.lit(4 * _OPENING_CHARS))), F.lit(_OPENING_CHARS))
+    return opening.isin(openings) if len(openings) <= _MAX_OPENINGS else F.lit(True)
 
 
-def _digest(form: Column) -> list[Column]:
-    return [F.octet_length(form).alias("bytes"), F.unhex(F.sha2(form, 256)).alias("digest")]
+def _digest() -> Column:
+    return F.unhex(F.sha2("form", 256)).alias("digest")
