@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from granary.scratch import Measured, measure
 
-# A key is hot if it has more than this part of an even partition's rows, and is then cut into parts of that size.
+# A key is hot if it has more than one such part of an even partition's rows.
 _PARTS_PER_PARTITION = 2
+# Salts fall into partitions at random, so it takes many small ones to fill those evenly.
+_SALTS_PER_PART = 32
 
 
 def lookup(facts: DataFrame, dimension: Measured, *key: str) -> DataFrame:
@@ -22,9 +24,9 @@ def lookup(facts: DataFrame, dimension: Measured, *key: str) -> DataFrame:
     n_parts = _PARTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part_rows = written.count // n_parts + 1
     key_hash = F.xxhash64(*[F.col(name).cast(facts.schema[name].dataType) for name in key]).alias("_key")
-    counts = written.rows.groupBy(key_hash).agg(F.ceil(F.count("*") / part_rows).alias("_salts"))
+    n_salts = F.least(F.ceil(F.col("count") * _SALTS_PER_PART / part_rows), "count").alias("_salts")
     # Fewer than `n_parts` keys can be hot.
-    hot = F.broadcast(counts.where(F.col("_salts") > 1))
+    hot = F.broadcast(written.rows.groupBy(key_hash).count().where(F.col("count") > part_rows).select("_key", n_salts))
 
     def with_salts(rows: DataFrame) -> DataFrame:
         return rows.select("*", key_hash).join(hot, "_key", "left").fillna({"_salts": 1}).drop("_key")
