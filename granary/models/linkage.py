@@ -6,7 +6,7 @@ such pairs what a kind of name difference is worth, and how much less a common n
 part of the place both sides know then adds its own evidence, as in the Fellegi-Sunter model.
 
 Names are compared as distinct values and farms meet only through equal keys, so the many farms that share a common
-name are never paired with each other.
+name are never paired with each other. A key that very many names or places share is split over many tasks.
 """
 
 from dataclasses import replace
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from granary.audits.masters import FARM_KEY, master_farms, vendor_farms
 from granary.functions.text import non_empty
 from granary.operators.keyed import keep_last
-from granary.operators.lookup import lookup
+from granary.operators.lookup import join_many, lookup
 from granary.scratch import Measured, materialize, measure
 from granary.tasks import together
 
@@ -51,7 +51,7 @@ def link_farms(stored: DataFrame, farms: DataFrame) -> DataFrame:
         partial(materialize, _master_profiles(farms)),
     )
     profiles = vendor.where(F.isnotnull("name")).groupBy(*FARM_KEY).agg(F.count("*").alias("n_vendor"))
-    names = materialize(similar_names(vendor.select("name"), master.select(F.col("other").alias("name"))))
+    names = measure(similar_names(vendor.select("name"), master.select(F.col("other").alias("name"))))
     candidates, vendor_usage, master_usage, place_shares = together(
         spark,
         partial(materialize, _candidates(names, profiles, master)),
@@ -60,7 +60,7 @@ def link_farms(stored: DataFrame, farms: DataFrame) -> DataFrame:
         partial(measure, _place_shares(master)),
     )
     namesakes = replace(master_usage, rows=master_usage.rows.select("other", "n_master").toDF("name", "n_namesakes"))
-    counted = lookup(lookup(lookup(names, vendor_usage, "name"), namesakes, "name"), master_usage, "other")
+    counted = lookup(lookup(lookup(names.rows, vendor_usage, "name"), namesakes, "name"), master_usage, "other")
     name_odds = _learn_name_odds(counted, candidates)
     weighed = lookup(lookup(candidates, name_odds, "name", "other"), place_shares, "shared")
     return _decide(vendor, weighed)
@@ -102,7 +102,7 @@ def similar_names(names: DataFrame, others: DataFrame) -> DataFrame:
     right = _signatures(others, whole="right", shortened="left").toDF("other", "other_is_loose", "signature")
     # Words that become equal by each dropping two letters may be four errors apart.
     is_close = F.when(F.col("is_loose") | F.col("other_is_loose"), F.levenshtein("name", "other", 2) >= 0)
-    pairs = left.join(right.hint("merge"), "signature")
+    pairs = join_many(left, measure(right), "signature")
     return pairs.where(is_close.otherwise(True)).select("name", "other").distinct()
 
 
@@ -196,7 +196,7 @@ def _profile() -> Column:
     return F.to_json(F.struct(*FARM_KEY)).alias("profile")
 
 
-def _candidates(names: DataFrame, vendor: DataFrame, master: DataFrame) -> DataFrame:
+def _candidates(names: Measured, vendor: DataFrame, master: DataFrame) -> DataFrame:
     """Profiles with similar names whose places agree wherever both know them; `shared` holds the agreeing parts.
 
     A short name may be part of very many longer ones, but not the other way about. So a pair of names is first joined
@@ -211,8 +211,10 @@ def _candidates(names: DataFrame, vendor: DataFrame, master: DataFrame) -> DataF
     place_keys = [f"{part}_key" for part in PLACE]
     shared = F.array(*[F.translate(key, _UNKNOWN_TO_VENDOR + _UNKNOWN_TO_MASTER, "") for key in place_keys])
     vendor_is_longer = F.length("name") >= F.length("other")
-    from_vendor = vendor.join(names.where(vendor_is_longer), "name").join(master, ["other", *place_keys])
-    from_master = master.join(names.where(~vendor_is_longer), "other").join(vendor, ["name", *place_keys])
+    longer, shorter = (replace(names, rows=names.rows.where(part)) for part in (vendor_is_longer, ~vendor_is_longer))
+    asking, offering = together(vendor.sparkSession, partial(measure, vendor), partial(measure, master))
+    from_vendor = join_many(join_many(asking.rows, longer, "name"), offering, "other", *place_keys)
+    from_master = join_many(join_many(offering.rows, shorter, "other"), asking, "name", *place_keys)
     return from_vendor.unionByName(from_master).withColumn("shared", shared).drop(*place_keys)
 
 

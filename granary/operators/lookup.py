@@ -1,9 +1,13 @@
-"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from granary.scratch import Measured, measure
+from granary.scratch import Measured, materialize, measure
 
 # A key is hot if it has more than one such part of an even partition's rows.
 _PARTS_PER_PARTITION = 2
@@ -21,9 +25,8 @@ def lookup(facts: DataFrame, dimension: Measured, *key: str) -> DataFrame:
         return facts.join(dimension.for_join(), list(key), "left")
     # The row numbers are written down so that a repeated task deals its rows in the same way.
     written = measure(facts.withColumn("_row", F.monotonically_increasing_id()))
-    n_parts = _PARTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_parts, key_hash = _count_parts(facts), _key_hash(facts, key)
     part_rows = written.count // n_parts + 1
-    key_hash = F.xxhash64(*[F.col(name).cast(facts.schema[name].dataType) for name in key]).alias("_key")
     n_salts = F.least(F.ceil(F.col("count") * _SALTS_PER_PART / part_rows), "count").alias("_salts")
     # Fewer than `n_parts` keys can be hot.
     hot = F.broadcast(written.rows.groupBy(key_hash).count().where(F.col("count") > part_rows).select("_key", n_salts))
@@ -34,3 +37,42 @@ def lookup(facts: DataFrame, dimension: Measured, *key: str) -> DataFrame:
     salted = with_salts(written.rows).withColumn("_salt", F.pmod(F.xxhash64("_row"), "_salts")).drop("_row", "_salts")
     copies = with_salts(dimension.rows).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return salted.join(copies.drop("_salts").hint("merge"), [*key, "_salt"], "left").drop("_salt")
+
+
+def join_many(rows: DataFrame, others: Measured, *key: str) -> DataFrame:
+    """Inner-join two sides that may each have many different rows for one key.
+
+    `others` is broadcast if it was measured as small. Otherwise a key weighs its rows and the pairs that they form.
+    The larger side of a hot key is dealt out over salts by the hash of each row, and the smaller is copied to all.
+    """
+    if others.fits_broadcast:
+        return rows.join(others.for_join(), list(key))
+    has_key, key_hash = reduce(and_, map(F.isnotnull, key)), _key_hash(rows, key)
+    left, right = materialize(rows.where(has_key)), others.rows.where(has_key)
+    n_left, n_right = (side.groupBy(key_hash).count() for side in (left, right))
+    counts = n_left.toDF("_key", "n_left").join(n_right.toDF("_key", "n_right"), "_key", "full").fillna(0)
+    weight = (F.col("n_left") + 1.0) * (F.col("n_right") + 1.0)
+    keys = measure(counts, weight=F.sum(weight))
+    part_weight = (keys.metrics["weight"] or 0) / _count_parts(rows) + 1
+    n_salts = F.least(F.ceil(weight * _SALTS_PER_PART / part_weight), F.greatest("n_left", "n_right")).alias("_salts")
+    deals_left = (F.col("n_left") >= F.col("n_right")).alias("_deals_left")
+    # There are fewer hot keys than parts.
+    hot = F.broadcast(keys.rows.where(weight > part_weight).select("_key", n_salts, deals_left))
+
+    def salted(side: DataFrame, is_dealt: Column) -> DataFrame:
+        own = F.array(F.pmod(F.xxhash64(*side.columns), "_salts"))
+        salts = F.when(is_dealt, own).otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
+        marked = side.select("*", key_hash).join(hot, "_key", "left").fillna({"_salts": 1})
+        return marked.select(*side.columns, F.explode(salts).alias("_salt"))
+
+    left, right = salted(left, F.col("_deals_left")), salted(right, ~F.col("_deals_left"))
+    return left.join(right.hint("merge"), [*key, "_salt"]).drop("_salt")
+
+
+def _count_parts(rows: DataFrame) -> int:
+    return _PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
+    """A hash of the key in the types that it has in `rows`, so that both sides of a join agree on it."""
+    return F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in key]).alias("_key")

@@ -15,7 +15,7 @@ from granary.queries.documents import TRAIN_BEFORE, rejection_risk_model
 from granary.queries.extracts import farm_linkage_model
 from granary.sources.dataset import Dataset
 from tests.brute_force.common import AUDITED, Tables
-from tests.support import assert_same_rows, generated_data, rows_of
+from tests.support import as_if_large, assert_same_rows, generated_data, rows_of
 
 
 def _area_under_curve(rejected, accepted):
@@ -112,3 +112,6 @@ def test_linkage_answers_for_every_odd_farm(spark, odd_data):
     links = farm_linkage_model(spark, odd_data).collect()
     assert sorted(row.id for row in links) == sorted(one for folder, one in Tables(odd_data).stored if folder == "farm")
     assert all(0 <= row.probability <= 1 and (row.farmid is None) == (row.outcome != "linked") for row in links)
+    with as_if_large(spark):
+        salted = farm_linkage_model(spark, odd_data).select("id", "outcome", "n_candidates").collect()
+    assert_same_rows(salted, [(row.id, row.outcome, row.n_candidates) for row in links])

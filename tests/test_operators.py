@@ -9,7 +9,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from granary.operators import graphs
-from granary.operators.lookup import lookup
+from granary.operators.lookup import join_many, lookup
 from granary.operators.running import with_total_before
 from granary.operators.shaping import Mapped, apply_mapping
 from granary.plans.chunks import plan_greedy
@@ -31,6 +31,21 @@ def test_a_hot_key_is_spread_over_all_tasks(spark):
     assert max(Counter(row[2] for row in rows).values()) < 20_000 / 5
 
 
+@pytest.mark.parametrize(("n_left", "n_right"), [(6000, 2), (2, 6000), (110, 110)])
+def test_the_pairs_of_a_key_that_is_hot_on_either_side_are_spread(spark, n_left, n_right):
+    left, right = (list(enumerate([0] * n_hot + [None] * 500 + list(range(1, 2000)))) for n_hot in (n_left, n_right))
+    rows, others = spark.createDataFrame(left, "a int, key long"), spark.createDataFrame(right[:-9], "b int, key int")
+    with as_if_large(spark):
+        found = rows_of(join_many(rows, measure(others), "key").select("key", "a", "b", F.spark_partition_id()))
+    assert_same_rows([row[:3] for row in found], rows_of(rows.join(others, "key")))
+    assert max(Counter(row[3] for row in found).values()) < len(found) / 4
+
+
+def test_joining_many_rows_with_none(spark, any_size):
+    some, none = spark.range(3), spark.range(0)
+    assert join_many(some, measure(none), "id").count() == join_many(none, measure(none), "id").count() == 0
+
+
 def test_running_totals_cross_block_borders(spark, any_size):
     groups = {"hot": range(900), "a": range(3), "z": range(60)}
     rows = spark.createDataFrame(
