@@ -13,16 +13,18 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from granary.llm.frames import leaves_only_its_result, parts_of
 from granary.scratch import Measured, measure
 
-# Below the first bound doubles hold every partial sum exactly; below the second, longs hold every range of scores.
-_EXACT_IN_DOUBLES = 2**52
 _EXACT_IN_LONGS = 2**61
+# For scores below each bound, the narrowest types that hold every partial sum and every range of scores exactly.
+_NUMBER_TYPES = {2**23: (np.float32, np.int32), 2**52: (np.float64, np.int64), _EXACT_IN_LONGS: (np.int64, np.int64)}
 _QUERIES_AT_ONCE = 64
+_TILES_PER_CORE = 2
+_LEAST_TILE_SIDE = 1024
 
 
 def quantized(vector: Column | str, scale: int) -> Column:
@@ -39,7 +41,7 @@ def top_k(
     *,
     skip_own_id: bool = True,
     n_bins: int = 256,
-    query_block: int = 1024,
+    query_block: int = 8192,
     candidate_block: int = 8192,
 ) -> DataFrame:
     """The `k` candidates of highest inner product with each query, as `query_id`, `rank` (from 1), `vec_id`, `score`.
@@ -48,18 +50,19 @@ def top_k(
     go to the smaller id, and a query with fewer than `k` candidates gets them all. Rows with a null id, vector or
     component take no part. Short and empty vectors are padded with zeros. A repeated candidate counts each time; a
     repeated query id is searched once, with its greatest vector. Vectors so large that a score might not fit into 62
-    bits are refused with a ValueError.
+    bits are refused with a ValueError. A task holds at most about `query_block` and `candidate_block` vectors.
     """
     if k < 1 or n_bins < 2:
         raise ValueError("k must be at least 1 and n_bins at least 2")
-    stored = measure(_usable(candidates), norm=F.max(_norm()))
+    # Candidates are dealt by a number that is written down, so that the rows of a much repeated id are split too.
+    stored = measure(_usable(candidates).withColumn("number", F.monotonically_increasing_id()), norm=F.max(_norm()))
     reach = F.ceil(F.least(_norm() * (stored.metrics["norm"] or 0.0) * (1 + 1e-9), F.lit(float(_EXACT_IN_LONGS))))
     asked = _usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))
     searching = measure(asked.withColumns({"low": -reach, "high": reach}), reach=F.max("high"))
-    if (searching.metrics["reach"] or 0) >= _EXACT_IN_LONGS:
+    exact_types = [types for bound, types in _NUMBER_TYPES.items() if (searching.metrics["reach"] or 0) < bound]
+    if not exact_types:
         raise ValueError("the inner products of these vectors may overflow; quantize them more coarsely")
-    number_type = np.float64 if (searching.metrics["reach"] or 0) < _EXACT_IN_DOUBLES else np.int64
-    tiles = _Tiles(stored, query_block, candidate_block, partial(_scores, number_type, skip_own_id))
+    tiles = _Tiles(stored, query_block, candidate_block, partial(_scores, *exact_types[0], skip_own_id))
 
     located, remaining, n_remaining = [], searching.rows, searching.count
     while n_remaining or not located:
@@ -93,27 +96,39 @@ class _Tiles:
 
     def run(self, queries: DataFrame, n_queries: int, summarize: Callable, schema: str) -> DataFrame:
         """Bring every block of queries together with every block of candidates, and summarize each tile's scores."""
-        n_rows, n_columns = parts_of(n_queries, self.query_block), parts_of(self.candidates.count, self.candidate_block)
+        n_rows, n_columns = self._grid(n_queries)
         score = self.score
 
         def in_tile(asked: pa.Table, stored: pa.Table) -> pa.Table:
             parts = [summarize(*scored) for scored in score(asked, stored)]
             return pa.concat_tables(parts) if parts else pa.table({})
 
-        rows = _dealt(queries, "tile_row", n_rows, "tile_column", n_columns)
-        columns = _dealt(self.candidates.rows, "tile_column", n_columns, "tile_row", n_rows)
-        return rows.cogroup(columns).applyInArrow(in_tile, schema)
+        row, column = F.pmod(F.xxhash64("vec_id"), F.lit(n_rows)), F.pmod(F.xxhash64("number"), F.lit(n_columns))
+        n_tiles = n_rows * n_columns
+        along_row = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
+        down_column = F.sequence(column, F.lit(n_tiles - 1), F.lit(n_columns))
+        sides = _dealt(queries, along_row, n_tiles).cogroup(_dealt(self.candidates.rows, down_column, n_tiles))
+        return sides.applyInArrow(in_tile, schema)
 
+    def _grid(self, n_queries: int) -> tuple[int, int]:
+        """Large, square tiles copy the fewest vectors. They shrink only as far as it takes to keep all cores busy."""
+        n_wanted = _TILES_PER_CORE * self.candidates.rows.sparkSession.sparkContext.defaultParallelism
+        area = max(n_queries * self.candidates.count // n_wanted, _LEAST_TILE_SIDE**2)
+        n_rows = parts_of(n_queries, min(math.isqrt(area), self.query_block))
+        width = min(parts_of(area, parts_of(n_queries, n_rows)), self.candidate_block)
+        return n_rows, parts_of(self.candidates.count, width)
 
-def _dealt(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int):
-    blocks = vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
-    copies = blocks.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-    # A tile is far more work than its bytes suggest, so the partitions must not be merged by size.
-    n_partitions = min(n_own * n_other, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return copies.repartition(n_partitions, "tile_row", "tile_column").groupBy("tile_row", "tile_column")
 
+def _dealt(vectors: DataFrame, tiles: Column, n_tiles: int) -> GroupedData:
+    # A tile is far more work than its bytes suggest, so tiles go to the partitions in turn, which are not merged.
+    n_partitions = min(n_tiles, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    copies = vectors.withColumn("tile", F.explode(tiles)).withColumn("turn", (F.col("tile") % n_partitions).cast("int"))
+    return copies.drop("number").repartitionById(n_partitions, "turn").groupBy("turn", "tile")
 
-def _scores(number_type: type, skip_own_id: bool, queries: pa.Table, candidates: pa.Table) -> Iterator[tuple]:
+
+def _scores(
+    number_type: type, score_type: type, skip_own_id: bool, queries: pa.Table, candidates: pa.Table
+) -> Iterator[tuple]:
     """For a few queries at a time: them, the candidates' ids, all scores, and which of those reach their `low`."""
     if not (len(queries) and len(candidates)):
         return
@@ -121,8 +136,8 @@ def _scores(number_type: type, skip_own_id: bool, queries: pa.Table, candidates:
     ids, stored = candidates["vec_id"].to_numpy(), _matrix(candidates, n_dimensions, number_type)
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         some = queries.slice(start, _QUERIES_AT_ONCE)
-        scores = (_matrix(some, n_dimensions, number_type) @ stored.T).astype(np.int64)
-        contends = scores >= some["low"].to_numpy()[:, None]
+        scores = (_matrix(some, n_dimensions, number_type) @ stored.T).astype(score_type)
+        contends = scores >= some["low"].to_numpy().astype(score_type)[:, None]
         if skip_own_id:
             contends &= some["vec_id"].to_numpy()[:, None] != ids
         yield some, ids, scores, contends
@@ -168,4 +183,5 @@ def _finalists(k: int, queries: pa.Table, ids: np.ndarray, scores: np.ndarray, c
     columns = columns[np.lexsort((ids[columns], -scores[rows, columns], rows))]
     is_best = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
     rows, columns = rows[is_best], columns[is_best]
-    return pa.table({"query_id": queries["vec_id"].take(rows), "vec_id": ids[columns], "score": scores[rows, columns]})
+    best = scores[rows, columns].astype(np.int64)
+    return pa.table({"query_id": queries["vec_id"].take(rows), "vec_id": ids[columns], "score": best})

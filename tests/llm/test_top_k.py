@@ -41,6 +41,13 @@ def test_scores_beyond_doubles_and_fewer_candidates_than_k(spark):
         top_k(vectors(spark, [(1, [2**40])]), vectors(spark, rows), 5)
 
 
+@pytest.mark.parametrize("component", [2895, 4097])
+def test_scores_one_apart_within_and_beyond_single_precision(spark, component):
+    rows = [(one, [component * (-1) ** one, one]) for one in range(1, 30)]
+    found = top_k(vectors(spark, rows[:2]), vectors(spark, rows), 20)
+    assert_same_rows(rows_of(found), brute_force(rows[:2], rows, 20))
+
+
 @pytest.mark.parametrize(("queries", "candidates"), [([], []), ([(1, [1])], []), ([(1, [1])], [(1, [1])])])
 def test_nothing_to_find(spark, queries, candidates):
     assert top_k(vectors(spark, queries), vectors(spark, candidates), 3).count() == 0
