@@ -98,12 +98,20 @@ def similar_names(names: DataFrame, others: DataFrame) -> DataFrame:
     that are one error apart become equal when each drops at most one letter, and only a few names can share such a
     shortened form. A name without one of its words meets only names that keep all of theirs.
     """
-    left = _signatures(names, whole="left", shortened="right")
-    right = _signatures(others, whole="right", shortened="left").toDF("other", "other_is_loose", "signature")
+    ours, theirs = together(names.sparkSession, partial(_keyed, names), partial(_keyed, others))
+    left = _signatures(ours.rows, whole="left", shortened="right")
+    right = _signatures(theirs.rows, whole="right", shortened="left").toDF("other_key", "other_is_loose", "signature")
+    is_loose = F.bool_and(F.col("is_loose") | F.col("other_is_loose")).alias("is_loose")
+    pairs = join_many(left, measure(right), "signature").groupBy("key", "other_key").agg(is_loose)
+    other_names = replace(theirs, rows=theirs.rows.toDF("other", "other_key"))
+    named = lookup(lookup(pairs, ours, "key"), other_names, "other_key")
     # Words that become equal by each dropping two letters may be four errors apart.
-    is_close = F.when(F.col("is_loose") | F.col("other_is_loose"), F.levenshtein("name", "other", 2) >= 0)
-    pairs = join_many(left, measure(right), "signature")
-    return pairs.where(is_close.otherwise(True)).select("name", "other").distinct()
+    return named.where(~F.col("is_loose") | (F.levenshtein("name", "other", 2) >= 0)).select("name", "other")
+
+
+def _keyed(names: DataFrame) -> Measured:
+    """Each name once, with the short `key` that stands for it in its many signatures."""
+    return measure(names.select("name").dropna().distinct().withColumn("key", F.xxhash64("name")))
 
 
 def _signatures(names: DataFrame, whole: str, shortened: str) -> DataFrame:
@@ -119,16 +127,14 @@ def _signatures(names: DataFrame, whole: str, shortened: str) -> DataFrame:
     n_dropped = F.col("first.n_dropped") + F.col("second.n_dropped")
     sides = F.when(n_dropped == 0, F.lit(["both", whole])).when(n_dropped == 1, F.lit([shortened]))
     return (
-        names.where(F.isnotnull("name"))
-        .distinct()
-        .withColumn("words", F.split("name", " "))
-        .select("name", total, F.concat(F.array(unchanged), F.transform("words", _changes_of)).alias("changes"))
-        .select("name", "total", F.inline(F.transform("changes", with_seconds)))
+        names.withColumn("words", F.split("name", " "))
+        .select("key", total, F.concat(F.array(unchanged), F.transform("words", _changes_of)).alias("changes"))
+        .select("key", "total", F.inline(F.transform("changes", with_seconds)))
         .withColumn("first", F.explode("firsts"))
         .withColumn("second", F.explode(F.when(F.col("first.combines"), F.col("seconds")).otherwise(unchanged)))
         .withColumn("side", F.explode(sides))
         .withColumn("signature", F.xxhash64("side", F.expr("total + first.shift + second.shift")))
-        .select("name", "first.is_loose", "signature")
+        .select("key", "first.is_loose", "signature")
     )
 
 
