@@ -24,7 +24,7 @@ from granary.llm.prefix_tree import matches
 from granary.llm.shingles import ordered_sets
 from granary.operators.graphs import components
 from granary.operators.keyed import keep_first
-from granary.operators.lookup import lookup
+from granary.operators.lookup import join_many, lookup
 from granary.operators.running import with_total_before
 from granary.scratch import materialize, measure
 
@@ -163,7 +163,8 @@ class _Forest:
         hosts = self.postings.groupBy("shingle", F.col("home").alias("grove")).agg(
             F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
         )
-        fitting = postings.join(hosts, "shingle").where("least_size <= reach and size <= most_reach")
+        asking = measure(postings.select("shingle", "set_id", "home", "weight", "size", "reach"))
+        fitting = join_many(hosts, asking, "shingle").where("least_size <= reach and size <= most_reach")
         elsewhere = fitting.where("grove < home" if only_earlier else "grove != home")
         return elsewhere.select("set_id", "weight", "grove").distinct()
 
