@@ -11,7 +11,7 @@ from granary.extracts import CUSTOMER
 from granary.jobs.bulk_load import load_documents
 from granary.jobs.compaction import compact_folders
 from granary.jobs.imports import prepare
-from granary.jobs.masking import mask_files
+from granary.jobs.masking import MaskedArea, mask_files
 from granary.jobs.snapshot_load import load_snapshots
 from granary.operators import documents, nested, records
 from granary.plans.snapshots import current_files
@@ -51,6 +51,22 @@ def test_a_fetch_reads_only_the_key_ranges_of_its_folders(spark, data):
     assert f"GreaterThanOrEqual(object_key,{RAW}farm/1.json), LessThanOrEqual(object_key,{RAW}farm/5.json)" in scan
 
 
+@pytest.mark.parametrize("is_small", [True, False])
+def test_more_files_are_masked_in_more_tasks_and_not_in_larger_ones(spark, warehouse, tmp_path, any_size, is_small):
+    # The records are made up for the test.
+    farms = [{"AccountId": str(number), "Notes": "x" * 2_000} for number in range(1_000)]
+    contents = {f"farm/a/{farm['AccountId']}.json": json.dumps([farm]) for farm in farms}
+    object_rows(spark, contents).write.parquet(str(tmp_path / "store"))
+    store, area = TableStore(spark.read.parquet(str(tmp_path / "store")), is_small), MaskedArea(warehouse)
+    store.task_bytes = 80_000
+    files = store.fetch(store.listing().select("object_key").distinct())
+    with event_log(spark, tmp_path / "events"):
+        area.add(files, RUN_TIME)
+    tasks = [json.loads(line)["Task Metrics"] for line in (tmp_path / "events").open() if '"Task Metrics"' in line]
+    assert max(task["Input Metrics"]["Bytes Read"] for task in tasks) < 2 * store.task_bytes
+    assert sorted(row.object_key for row in area.records().select("object_key").collect()) == sorted(contents)
+
+
 def traffic(spark, tmp_path, key, wrap, job):
     """How often a whole job on the paths of large data shuffles the store's content, and how often it writes it."""
     noise = [base64.b64encode(random.Random(number).randbytes(75_000)).decode() for number in range(30)]
